@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from signalflow.functions.text import decode_bytes
-from signalflow.operators.rejects import as_json, rejected
-from signalflow.sources.lines import read_delimited
-from signalflow.sources.quoted_csv import parse_quoted_csv, read_quoted_csv
+from signalflow.operators.rejects import first_reason, rejected
+from signalflow.sources.lines import read_delimited, read_lines, stream_lines
+from signalflow.sources.quoted_csv import assemble_records, parse_records
 
 RAW_CHARSET = "ISO-8859-1"
 
@@ -26,37 +25,43 @@ CLEANED_FIELDS = POST_FIELDS | {26: "cleaned_location"}
 TABBED_SCHEMA = "name string, text string, hashtags string, tweet_count int"
 
 
-def read_raw_posts(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read Latin-1 post files with a header, in a batch or as a stream.
+def read_raw_posts(spark: SparkSession, path: str, require_id: bool = False) -> DataFrame:
+    """Read Latin-1 post files with a header, whose records end with LF, CRLF or CR.
 
-    Gives the `POST_FIELDS`, each record's source, and `reason` and `short_record` for records
-    that are too short. Each file may end its records with LF, CRLF or CR.
+    Gives the `POST_FIELDS` and each record's place in its file. A record that is too short, or
+    lacks a required id, has a `reason` and keeps its text in `record`.
     """
-    names = _names(POST_FIELDS)
-    return _pick_fields(read_quoted_csv(reader, path, names, header="true", encoding=RAW_CHARSET))
+    return parse_raw_lines(read_lines(spark, path, RAW_CHARSET, delimiter=None), require_id)
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The rejects among numbered raw posts, keyed by file and record number after the header."""
-    raw = F.coalesce("short_record", as_json(POST_FIELDS.values()))
-    return rejected(records, "read", F.concat_ws(":", "source_file", "record_no"), raw)
+def stream_raw_lines(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
+    """The lines of arriving raw post files; each batch goes through `parse_raw_lines`."""
+    return stream_lines(spark, folder, RAW_CHARSET, None, files_per_batch)
+
+
+def parse_raw_lines(lines: DataFrame, require_id: bool = False) -> DataFrame:
+    """`read_raw_posts` for the lines of whole files."""
+    return _checked(assemble_records(lines).where(F.col("line_no") > 1), require_id)
 
 
 def parse_archived_posts(archive: DataFrame) -> DataFrame:
     """`read_raw_posts` for a table that holds the files record by record; keeps `record_id`."""
     raw = archive.where(F.col("layout") == "raw")
     headers = raw.groupBy("file_name").agg(F.min("record_id").alias("record_id"))
-    records = raw.join(headers, "record_id", "left_anti").select(
-        "record_id", decode_bytes(F.col("record"), RAW_CHARSET).alias("record")
-    )
-    return _pick_fields(parse_quoted_csv(records, "record", _names(POST_FIELDS)))
+    text = F.regexp_replace(decode_bytes(F.col("record"), RAW_CHARSET), "\r\n?", "\n")
+    records = raw.join(headers, "record_id", "left_anti").select("record_id", text.alias("record"))
+    return _checked(records, require_id=False)
+
+
+def rejected_records(posts: DataFrame) -> DataFrame:
+    """The rejects among the posts of raw files, keyed by `<file>:<line>`."""
+    return rejected(posts, "read", F.concat_ws(":", "source_file", "line_no"), F.col("record"))
 
 
 def read_cleaned_posts(spark: SparkSession, path: str) -> DataFrame:
     """Read the 27-column UTF-8 files without header. Fields that a record lacks are ''."""
-    # With this separator LF ends a record too, and line breaks inside quotes stay as they are.
-    records = read_quoted_csv(spark.read, path, _names(CLEANED_FIELDS), lineSep="\r\n")
-    return records.select(*CLEANED_FIELDS.values())
+    records = assemble_records(read_lines(spark, path))
+    return _with_fields(records, CLEANED_FIELDS).select(*CLEANED_FIELDS.values())
 
 
 def read_tabbed_posts(spark: SparkSession, path: str) -> DataFrame:
@@ -64,12 +69,18 @@ def read_tabbed_posts(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, TABBED_SCHEMA)
 
 
-def _names(fields: Mapping[int, str]) -> list[str]:
-    return [fields.get(position, f"unused_{position}") for position in range(max(fields) + 1)]
+def _with_fields(records: DataFrame, fields: Mapping[int, str]) -> DataFrame:
+    names = [fields.get(position, f"unused_{position}") for position in range(max(fields) + 1)]
+    return parse_records(records, names).select(*records.columns, *fields.values(), "is_short")
 
 
-def _pick_fields(records: DataFrame) -> DataFrame:
-    columns = {name: F.regexp_replace(name, "\r\n?", "\n") for name in POST_FIELDS.values()}
-    columns["reason"] = F.when(F.col("short_record").isNotNull(), "short_record")
-    unused = set(_names(POST_FIELDS)) - set(POST_FIELDS.values())
-    return records.drop(*unused).withColumns(columns)
+def _checked(records: DataFrame, require_id: bool) -> DataFrame:
+    failures = {"short_record": F.col("is_short")}
+    if require_id:
+        failures["missing_id"] = F.col("unit_id") == ""
+    return (
+        _with_fields(records, POST_FIELDS)
+        .withColumn("reason", first_reason(failures))
+        .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+        .drop("is_short")
+    )

@@ -13,7 +13,6 @@ from signalflow.plans.lineage import materialize
 from signalflow.posts import files, stored, totals
 from signalflow.posts.messages import parse_messages
 from signalflow.posts.places import Gazetteer
-from signalflow.sources.lines import with_numbers, with_position
 from signalflow.sources.tables import append_poll, read_table, upsert_results
 
 PREVIEW_ROWS = 20
@@ -56,12 +55,9 @@ def load_post_files(
 ) -> DataFrame:
     """Read raw post files; the quarantine table is replaced by the records that are unusable.
 
-    `ordinal` numbers the posts through all files, which are taken in name order.
+    `ordinal` orders the posts through all files, which are taken in name order.
     """
-    records = with_numbers(materialize(with_position(files.read_raw_posts(spark.read, source))))
-    if require_id:
-        missing_id = F.when(F.col("unit_id") == "", "missing_id")
-        records = records.withColumn("reason", F.coalesce("reason", missing_id))
+    records = materialize(files.read_raw_posts(spark, source, require_id))
     _replace_rejects(files.rejected_records(records), quarantine)
     return accepted(records).select(*files.POST_FIELDS.values(), "ordinal")
 
@@ -96,7 +92,7 @@ def write_reject_report(
     parsed = parse_messages(read_table(spark, messages))
     checked = stored.check_texts(read_table(spark, posts))
     rejects = (
-        rejected(records, "read", F.col("record_id"), F.col("short_record"))
+        rejected(records, "read", F.col("record_id"), F.col("record"))
         .union(rejected(parsed, "store", F.col("msg_offset"), F.col("payload")))
         .union(rejected(checked, "describe", F.col("unit_id"), as_json(stored.STORED_COLUMNS)))
     )

@@ -52,7 +52,7 @@ def normalize_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON message of every raw post, for replaying an archive into a topic."""
-    posts = _raw_posts(spark, data_dir).drop("short_record")
+    posts = _raw_posts(spark, data_dir).drop("record")
     enriched = stored.enrich_posts(posts, ["record_id"], _gazetteer(spark, data_dir))
     return enriched.select("record_id", messages.encode_payload().alias("payload"))
 

@@ -11,8 +11,8 @@ from signalflow.posts.messages import encode_payload, parse_messages, to_documen
 from signalflow.posts.places import Gazetteer
 from signalflow.sources.collection import INDEX_DAY, Collection
 from signalflow.sources.keyed_table import Batch, KeyedTable, MergeRule
-from signalflow.sources.lines import with_numbers, with_position
-from signalflow.sources.tables import file_stream_reader, read_table
+from signalflow.sources.lines import SPLIT
+from signalflow.sources.tables import read_table
 from signalflow.sources.topics import open_topic
 from signalflow.streaming.runner import StreamSettings, cached, run_stream
 from signalflow.streaming.totals import keep_histogram
@@ -37,11 +37,11 @@ def ingest_posts(
     topic = open_topic(spark, target)
     topic.create()
 
-    def ingest(rows: DataFrame, batch: Batch) -> None:
-        with cached(with_position(rows)) as scanned:
-            records = with_numbers(scanned)
+    def ingest(lines: DataFrame, batch: Batch) -> None:
+        with cached(files.parse_raw_lines(lines)) as records:
             Collection(spark, quarantine).append(files.rejected_records(records), batch.label)
-            posts = accepted(records).select("ordinal", *files.POST_FIELDS.values())
+            # Records are already partitioned by split, which spares place matching a shuffle.
+            posts = accepted(records).select("ordinal", *SPLIT, *files.POST_FIELDS.values())
             messages = stored.enrich_posts(posts, ["ordinal"], places).select(
                 (F.col("ordinal") + (batch.number << OFFSET_BITS)).alias("msg_offset"),
                 F.current_timestamp().alias("ts"),
@@ -49,8 +49,7 @@ def ingest_posts(
             )
             topic.append(messages, batch)
 
-    reader = file_stream_reader(spark, stream.batch_size)
-    run_stream(files.read_raw_posts(reader, source), ingest, stream)
+    run_stream(files.stream_raw_lines(spark, source, stream.batch_size), ingest, stream)
 
 
 def store_messages(

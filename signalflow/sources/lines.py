@@ -10,64 +10,43 @@ from pyspark.sql.types import StructType
 from signalflow.functions.text import decode_bytes
 from signalflow.operators.schemas import coerce
 from signalflow.plans.lookups import Lookup
+from signalflow.sources.tables import file_stream_reader
 
+# The piece of a file that one task reads.
+SPLIT = ["source_file", "split_start"]
 
-def with_source(scan: DataFrame) -> DataFrame:
-    """Add the file and the split that each row of a file scan comes from."""
-    return scan.withColumns(
-        {
-            "source_file": F.col("_metadata.file_path"),
-            "split_start": F.col("_metadata.file_block_start"),
-        }
-    )
-
-
-def with_position(scan: DataFrame) -> DataFrame:
-    """Number the rows of a file scan consecutively within each split.
-
-    Call it before any shuffle: a retried task then reads the same bytes in the same order and
-    gives the same numbers.
-    """
-    return scan.withColumn("position", F.monotonically_increasing_id())
-
-
-def with_numbers(rows: DataFrame) -> DataFrame:
-    """From positions, add `record_no` within each file and `ordinal` across files in name order.
-
-    Both count from 1. The rows are not sorted: only one count per split is accumulated, and
-    each row adds its place within its split.
-    """
-    split = ["source_file", "split_start"]
-    splits = rows.groupBy(*split).agg(F.max("position").alias("last"), F.count("*").alias("size"))
-
-    def shift(*within: str) -> Column:
-        return F.sum("size").over(Window.partitionBy(*within).orderBy(*split)) - F.col("last")
-
-    numbers = {"record_no": shift("source_file"), "ordinal": shift()}
-    shifts = Lookup.stored(splits.withColumns(numbers).select(*split, *numbers))
-    shifted = shifts.join_onto(rows, split)
-    return shifted.withColumns({name: F.col(name) + F.col("position") for name in numbers})
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def read_lines(
     spark: SparkSession,
-    paths: str | Sequence[str],
+    paths: str | list[str],
     charset: str = "UTF-8",
     delimiter: str | None = "\n",
 ) -> DataFrame:
-    """One row per line, as valid UTF-8 in `line_text`, with its source and any folder columns.
+    """One row per line, as valid UTF-8 in `line_text`, with its `SPLIT` and any folder columns.
 
     Large files are split between tasks. A `delimiter` of None accepts LF, CRLF and CR alike.
     The character set must write the delimiter as UTF-8 does, as ISO-8859-1 does for ASCII.
     """
-    scan = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep=delimiter)
-    text = decode_bytes(F.col("value"), charset)
-    return with_source(scan).withColumn("line_text", text).drop("value")
+    return _decoded(spark.read.text(paths, lineSep=delimiter), charset)
+
+
+def stream_lines(
+    spark: SparkSession,
+    folder: str,
+    charset: str = "UTF-8",
+    delimiter: str | None = "\n",
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """`read_lines` for the files that arrive below a folder; a batch holds whole files."""
+    reader = file_stream_reader(spark, files_per_batch)
+    return _decoded(reader.text(folder, lineSep=delimiter), charset)
 
 
 def read_delimited(
     spark: SparkSession,
-    paths: str | Sequence[str],
+    paths: str | list[str],
     schema: str,
     separator: str = "\t",
     charset: str = "UTF-8",
@@ -81,3 +60,55 @@ def read_delimited(
             for index, field in enumerate(StructType.fromDDL(schema))
         )
     )
+
+
+def with_position(lines: DataFrame) -> DataFrame:
+    """Add a `position` that counts up by one within each split.
+
+    Call it before any shuffle: a retried task then reads the same bytes in the same order and
+    gives the same numbers.
+    """
+    # Spark sizes splits by the cores it has at the moment. Fixing that number at its current
+    # value keeps two passes in step when executors come and go between them.
+    spark = lines.sparkSession
+    if not spark.conf.get(_MIN_SPLITS, None):
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
+def summarize_splits(lines: DataFrame, measures: Sequence[Column] = ()) -> DataFrame:
+    """One row per split with the measures, and the `numbering` that `with_numbers` needs."""
+    splits = lines.groupBy(*SPLIT).agg(
+        F.min("position").alias("first"), F.max("position").alias("last"), *measures
+    )
+    size = F.col("last") - F.col("first") + 1
+
+    def shift(*within: str) -> Column:
+        return F.sum(size).over(Window.partitionBy(*within).orderBy(*SPLIT)) - F.col("last")
+
+    shifts = shift("source_file").alias("line_no"), shift().alias("ordinal")
+    return splits.withColumn("numbering", F.struct("first", "last", *shifts)).drop("first", "last")
+
+
+def with_numbers(lines: DataFrame, splits: DataFrame | None = None) -> DataFrame:
+    """From positions, add `line_no` within each file and `ordinal` across files in name order.
+
+    Both count from 1. The lines are not sorted: only one count per split is accumulated, and
+    each line adds its place within its split. Further columns of `splits` are added as they are.
+    """
+    known = Lookup.stored(summarize_splits(lines) if splits is None else splits)
+    numbering, position = F.col("numbering"), F.col("position")
+    checked = F.when(position.between(numbering["first"], numbering["last"]), position).otherwise(
+        F.raise_error("the files, or the way they are split, changed while they were being read")
+    )
+    numbers = {name: numbering[name] + checked for name in ("line_no", "ordinal")}
+    return known.join_onto(lines, SPLIT).withColumns(numbers).drop("numbering")
+
+
+def _decoded(scan: DataFrame, charset: str) -> DataFrame:
+    columns = {
+        "source_file": F.col("_metadata.file_path"),
+        "split_start": F.col("_metadata.file_block_start"),
+        "line_text": decode_bytes(F.col("value"), charset),
+    }
+    return scan.withColumns(columns).drop("value")

@@ -1,50 +1,107 @@
-"""Spreadsheet-style CSV: quoted fields may hold commas, line breaks and doubled quotes.
+"""Spreadsheet-style CSV, where quoted fields may hold commas, line breaks and doubled quotes.
 
-Both readers give one text column per name, '' where a field is empty or missing, and
-`short_record`, which holds the raw text of a record with too few fields and is null for all
-others. Further fields are ignored.
+Spark's multi-line CSV reader gives a whole file to one task, and needs one known line end per
+file. Here files are read as lines, split between tasks like any text, and the lines of a record
+are put back together before Spark's CSV parser sees it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from signalflow.plans.projection import compute_once
-from signalflow.sources.lines import with_source
+from signalflow.sources.lines import SPLIT, summarize_splits, with_numbers, with_position
 
-_OTHER_WIDTH = "other_width"
-_OPTIONS = {"multiLine": "true", "escape": '"', "columnNameOfCorruptRecord": _OTHER_WIDTH}
-_QUOTED_FIELD = '(?<![^,])(?:"[^"]*+")++'
+_OPTIONS = {"multiLine": "true", "lineSep": "\n", "escape": '"'}
+_QUOTED = '(?:"[^"]*+")'
+_ENDS_IN_OPEN_FIELD = rf'\A(?:{_QUOTED}*+(?!")[^,]*+,)*+{_QUOTED}*+"[^"]*+\z'
 
 
-def read_quoted_csv(
-    reader: DataFrameReader | DataStreamReader, path: str, names: Sequence[str], **options: str
-) -> DataFrame:
-    """Read files in a batch or as a stream, with further options for Spark's CSV reader.
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """One `record` per row, from the lines of whole files, with inner line ends as LF.
 
-    A quoted line break makes it unsafe to start reading in the middle of a file, so each file
-    is one task and the number of files sets the parallelism.
+    A record keeps the `source_file`, `split_start`, `line_no` and `ordinal` of its first line.
+    A first pass learns which splits begin inside quotes; the second hands their leading lines to
+    the split where that record began, so no task holds much more than one split.
     """
-    scan = reader.schema(_schema(names)).options(**_OPTIONS, **options).csv(path)
-    return _mark_short(with_source(scan), names)
+    text = F.col("line_text")
+    has_quote = text.contains('"')
+    # Whether a line ends inside quotes, for each of the two states in which it may begin.
+    lines = with_position(lines).withColumns(
+        {
+            "from_outside": has_quote & text.rlike(_ENDS_IN_OPEN_FIELD),
+            "from_inside": ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_IN_OPEN_FIELD),
+        }
+    )
+    is_leading = F.col("position") <= F.coalesce("first_close", "position")
+    owner = F.coalesce(F.when(is_leading, F.col("continues")), "split_start")
+    owned = with_numbers(lines, _link_splits(lines)).withColumn("split_start", owner)
 
+    in_split = Window.partitionBy(*SPLIT).orderBy("ordinal")
+    ends_record = F.when(~F.col("ends_inside"), True)
+    finished = F.count(ends_record).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
+    in_order = F.sort_array(F.collect_list(F.struct("ordinal", text)))["line_text"]
+    return (
+        _track_quotes(owned, in_split)
+        .withColumn("_finished", finished)
+        .groupBy(*SPLIT, "_finished")
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.min("ordinal").alias("ordinal"),
+            F.rtrim(F.array_join(in_order, "\n"), F.lit("\r")).alias("record"),
+        )
+        .drop("_finished")
+    )
 
-def parse_quoted_csv(records: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
-    """Replace a column that holds one record per row by the record's fields."""
-    parsed = compute_once(records, "_fields", F.from_csv(column, _schema(names), _OPTIONS))
-    return _mark_short(parsed.select(*records.drop(column).columns, "_fields.*"), names)
 
+def parse_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add one text column per name from each `record`, and whether it `is_short` of fields.
 
-def _schema(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in (*names, _OTHER_WIDTH))
+    Empty and missing fields are '', and further fields are ignored.
+    """
+    schema = ", ".join(f"{name} string" for name in (*names, "_corrupt_record"))
+    parsed = compute_once(records, "_fields", F.from_csv("record", schema, _OPTIONS))
+    fields = F.col("_fields")
+    # Spark reports short and long records alike, so the commas of those few are counted.
+    commas = F.regexp_count(F.regexp_replace("record", f"(?<![^,]){_QUOTED}++", ""), F.lit(","))
+    columns = {name: F.coalesce(fields[name], F.lit("")) for name in names}
+    columns["is_short"] = fields["_corrupt_record"].isNotNull() & (commas + 1 < len(names))
+    return parsed.withColumns(columns).drop("_fields")
 
 
-def _mark_short(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
-    # Spark reports short and long records alike, so the commas of those few are counted.
-    raw = F.col(_OTHER_WIDTH)
-    width = F.regexp_count(F.regexp_replace(raw, _QUOTED_FIELD, ""), F.lit(",")) + 1
-    columns = {name: F.coalesce(name, F.lit("")) for name in names}
-    columns["short_record"] = F.when(width < len(names), F.btrim(raw, F.lit("\r\n")))
-    return parsed.withColumns(columns).drop(_OTHER_WIDTH)
+def _link_splits(lines: DataFrame) -> DataFrame:
+    """Per split, the earlier one whose record it `continues`, if any, up to its `first_close`."""
+    outside, inside, position = F.col("from_outside"), F.col("from_inside"), F.col("position")
+    measures = [
+        F.max(F.when(outside == inside, F.struct(position, inside))).alias("settled"),
+        F.collect_list(F.when(outside & ~inside, position)).alias("flips"),
+        F.min(F.when(~inside, position)).alias("first_close"),
+    ]
+    later_flips = F.filter("flips", lambda at: at > F.coalesce("settled.position", F.lit(-1)))
+    effect = {
+        name: F.coalesce("settled.from_inside", F.lit(state)) != (F.size(later_flips) % 2 == 1)
+        for name, state in (("from_outside", False), ("from_inside", True))
+    }
+    in_file = Window.partitionBy("source_file").orderBy("split_start")
+    splits = _track_quotes(summarize_splits(lines, measures).withColumns(effect), in_file)
+    splits = splits.withColumn("begins_inside", F.lag("ends_inside", 1, False).over(in_file))
+    begins_inside = F.col("begins_inside")
+    owning = F.when(~begins_inside | F.col("first_close").isNotNull(), F.col("split_start"))
+    earlier_owner = F.last(owning, True).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.when(begins_inside, earlier_owner).alias("continues")
+    return splits.select(*SPLIT, "numbering", "first_close", continues)
+
+
+def _track_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add whether each of a run of lines or splits `ends_inside` quotes.
+
+    A piece keeps the state, flips it, or settles it whatever it was. So the state is the last
+    settled one, changed by the flips since.
+    """
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = pieces.withColumn("_flips", F.count(F.when(outside & ~inside, True)).over(so_far))
+    flips = F.col("_flips")
+    settled = F.last(F.when(outside == inside, inside.cast("int") - flips), True).over(so_far)
+    return counted.withColumn("ends_inside", (F.coalesce(settled, F.lit(0)) + flips) % 2 == 1)
