@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from signalflow.functions.documents import parse_typed
+from signalflow.functions.documents import parse_collection
 from signalflow.functions.numbers import parse_decimal, parse_integer
 from signalflow.functions.times import format_utc, parse_iso_time, parse_utc
 
@@ -44,6 +44,10 @@ class Dialect:
     thousands_separator: str = ""
     time_format: str = DEFAULT_TIME_FORMAT
 
+    def __post_init__(self) -> None:
+        if self.decimal_separator == self.thousands_separator:
+            raise ValueError("the decimal and the thousands separator must differ")
+
     @property
     def quoting(self) -> dict[str, str]:
         """Options for Spark's CSV reader and writer."""
@@ -66,7 +70,7 @@ class Dialect:
                 is_hex = text.rlike(r"\A0[xX]\p{XDigit}*\z") & (F.length(text) % 2 == 0)
                 return F.when(is_hex, F.unhex(F.substr(text, F.lit(3))))
             case ArrayType() | MapType() | StructType():
-                return parse_typed(text, data_type)
+                return parse_collection(text, data_type)
         return text.try_cast(data_type)
 
     def format(self, value: Column, data_type: DataType) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalflow.bulk.dialect import Dialect
+from signalflow.functions.csv import field_text, has_other_width, split_record
 from signalflow.operators.keyed import latest_by_key
 from signalflow.operators.rejects import accepted, first_reason
 from signalflow.plans.lineage import materialize_measured
@@ -64,17 +65,16 @@ def check_lines(
     if unknown := set(names) - set(schema.names) - set(options.skip_columns):
         raise ValueError(f"the table has no columns {sorted(unknown)}; skip them or add them")
     # Fields are read as plain text, so that an empty one can be told from the null marker.
-    text_schema = ", ".join(f"`{name}` string" for name in (*names, "_corrupt_record"))
-    split = compute_once(lines, "_texts", F.from_csv("line_text", text_schema, dialect.quoting))
+    split = compute_once(lines, "_texts", split_record(F.col("line_text"), names, dialect.quoting))
     texts = dict.fromkeys(schema.names, F.lit(None).cast("string")) | {
-        name: F.nullif(F.coalesce(F.col("_texts")[name], F.lit("")), F.lit(dialect.null_marker))
+        name: F.nullif(field_text(F.col("_texts"), name), F.lit(dialect.null_marker))
         for name in names
         if name not in options.skip_columns
     }
     parsed = [dialect.parse(texts[f.name], f.dataType).alias(f.name) for f in schema]
     values = {name: F.col("_values")[name] for name in schema.names}
     failures = {
-        "wrong_width": F.col("_texts._corrupt_record").isNotNull(),
+        "wrong_width": has_other_width(F.col("_texts")),
         "null_key": reduce(or_, (texts[name].isNull() for name in keys)),
         "bad_value": reduce(or_, (texts[n].isNotNull() & v.isNull() for n, v in values.items())),
     }
@@ -136,7 +136,7 @@ def _wanted_lines(
     lines = with_position(read_lines(spark, patterns, dialect.charset, delimiter=None))
     lines = lines.withColumn("_order", F.struct("source_file", "split_start", "position"))
     if dialect.header:
-        lines = with_numbers(lines).where(F.col("record_no") > 1).select(*lines.columns)
+        lines = with_numbers(lines).where(F.col("line_no") > 1).select(*lines.columns)
     if options.skip_rows or options.max_rows is not None:
         place = F.col("ordinal") - options.skip_rows
         within_limit = F.lit(True) if options.max_rows is None else place <= options.max_rows

@@ -17,14 +17,14 @@ def checked_accounts(
             lambda field: nullif(
                 if(field[1] = '"', regexp_replace(field[2:-2], '\\(["\\])', '\1', 'g'), field),
                 '{null_marker}')) AS fields,
-            translate(fields[2], '{separators}', '.') AS whole_number,
+            translate(fields[2], '{separators}', '.') AS digits,
             translate(fields[3], '{separators}', '.') AS amount
         FROM import_lines WHERE dialect = '{dialect}'
     ), typed AS (
         SELECT line_id, fields[1] AS handle,
-            if(whole_number SIMILAR TO '[+-]?\d+', TRY_CAST(whole_number AS BIGINT), NULL) AS visits,
-            if(amount SIMILAR TO '[+-]?(\d+\.?|\d*\.\d\d?)', TRY_CAST(amount AS DECIMAL(18, 2)), NULL)
-                AS balance,
+            if(digits SIMILAR TO '[+-]?\d+', TRY_CAST(digits AS BIGINT), NULL) AS visits,
+            if(amount SIMILAR TO '[+-]?(\d+\.?|\d*\.\d\d?)',
+                TRY_CAST(amount AS DECIMAL(18, 2)), NULL) AS balance,
             lower(fields[4]) = '{true_word}' AS verified, {iso_time("fields[5]")} AS joined_at,
             if(fields[6] SIMILAR TO '\s*\[(\s*|{_JSON_STRING}(,{_JSON_STRING})*)\]\s*',
                 TRY_CAST(fields[6] AS JSON) ->> '$[*]', NULL) AS topics,

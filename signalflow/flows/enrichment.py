@@ -1,23 +1,38 @@
-"""From decoded flow records to the full model that is stored and charted."""
+"""From normalised flows to the full model that is stored and charted."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signalflow.flows.labels import Dictionaries, expand_tcp_flags, name_services
 from signalflow.flows.networks import classify_locality, label_autonomous_systems
-from signalflow.flows.normalization import normalize_flows
 from signalflow.operators.ip_ranges import RangeIndex
+from signalflow.plans.projection import split_generated_code
 
+_INPUTS = ["src_addr", "dst_addr", "src_port", "dst_port", "protocol", "tcp_flags"]
 
-def enrich(records: DataFrame, dictionaries: Dictionaries, ranges: RangeIndex) -> DataFrame:
-    """Normalised flows with service names, locality, geography, owners and flags.
+
+def enrich(flows: DataFrame, dictionaries: Dictionaries, ranges: RangeIndex) -> DataFrame:
+    """Add service names, locality, geography, owners and flags.
 
     No lookup drops or repeats a flow, and none shuffles the flows if its table can be broadcast.
     """
     return (
-        normalize_flows(records)
-        .transform(name_services, dictionaries)
-        .transform(classify_locality)
+        flows.transform(classify_locality)
         .transform(label_autonomous_systems, ranges)
+        .transform(name_services, dictionaries)
         .transform(expand_tcp_flags)
         .drop("src_key", "dst_key")
+        .transform(split_generated_code)
     )
+
+
+def enrich_whole_rows(
+    flows: DataFrame, dictionaries: Dictionaries, ranges: RangeIndex
+) -> DataFrame:
+    """`enrich` for a job that keeps every column.
+
+    The columns that only pass through travel as one struct, which is cheaper to copy but cannot
+    be pruned from the scan.
+    """
+    packed = flows.select(*_INPUTS, F.struct(*flows.drop(*_INPUTS).columns).alias("_carried"))
+    return enrich(packed, dictionaries, ranges).select("_carried.*", "*").drop("_carried")

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalflow.functions.addresses import address_key, in_networks
+from signalflow.functions.addresses import in_networks, with_address_keys
 from signalflow.operators.ip_ranges import RangeIndex
-from signalflow.plans.projection import compute_once
 
 ENDS = ("src", "dst")
 
@@ -35,13 +34,15 @@ def classify_locality(flows: DataFrame, private: Sequence[str] = PRIVATE_NETWORK
     Text that is no valid address is public, and a missing address has no locality. The parsed
     addresses stay in `src_key` and `dst_key`.
     """
-    for end in ENDS:
-        address, key = F.col(f"{end}_addr"), F.col(f"{end}_key")
-        locality = F.when(in_networks(key, private), "private").when(address.isNotNull(), "public")
-        flows = compute_once(flows, f"{end}_key", address_key(address))
-        flows = flows.withColumn(f"{end}_locality", locality)
+
+    def locality(end: str) -> Column:
+        is_private = in_networks(F.col(f"{end}_key"), private)
+        return F.when(is_private, "private").when(F.col(f"{end}_addr").isNotNull(), "public")
+
+    keyed = with_address_keys(flows, src_key="src_addr", dst_key="dst_addr")
+    marked = keyed.withColumns({f"{end}_locality": locality(end) for end in ENDS})
     # 'public' sorts after 'private', and greatest skips nulls.
-    return flows.withColumn("flow_locality", F.greatest("src_locality", "dst_locality"))
+    return marked.withColumn("flow_locality", F.greatest("src_locality", "dst_locality"))
 
 
 def label_autonomous_systems(classified: DataFrame, ranges: RangeIndex) -> DataFrame:

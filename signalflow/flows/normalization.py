@@ -50,7 +50,12 @@ def is_supported() -> Column:
 
 
 def normalize_flows(records: DataFrame) -> DataFrame:
-    """The supported records with `flow_id`, the common fields and the `UNCHANGED` columns."""
+    """The records of supported versions, as `common_fields`."""
+    return common_fields(records.where(is_supported()))
+
+
+def common_fields(records: DataFrame, *extra: str) -> DataFrame:
+    """`flow_id`, the fields that the versions report differently, and the `UNCHANGED` columns."""
     is_v9 = F.col("version") == 9
     is_ipv4, is_ipv6 = ~is_v9 | _has_family(4), _has_family(6)
     direction = F.col("direction")
@@ -73,7 +78,7 @@ def normalize_flows(records: DataFrame) -> DataFrame:
         _tag_unless(is_ipv4 | is_ipv6, UNKNOWN_FAMILY_TAG),
         _tag_unless(known_direction.isNotNull(), UNKNOWN_DIRECTION_TAG),
     )
-    return records.where(is_supported()).withColumns(fields).select("flow_id", *fields, *UNCHANGED)
+    return records.withColumns(fields).select("flow_id", *fields, *UNCHANGED, *extra)
 
 
 def _has_family(version: int) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalflow.flows import dashboards, hosts, labels, networks, normalization, streams
 from signalflow.flows.enrichment import enrich
-from signalflow.functions.addresses import address_key
+from signalflow.functions.addresses import with_address_keys
 from signalflow.operators.ip_ranges import RangeIndex
 from signalflow.plans.lineage import scratch_folder
 from signalflow.sources.catalog import load, table_path
@@ -44,8 +44,8 @@ def geolocate_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = F.array("ipv4_src_addr", "ipv4_dst_addr", "ipv6_src_addr", "ipv6_dst_addr")
     records = load(spark, data_dir, "flow_records")
     addresses = records.select(F.explode(seen).alias("addr")).dropna().distinct()
-    located = _ranges(spark, data_dir).locate(addresses, address_key(F.col("addr")), "geo")
-    return located.select("addr", "geo.*")
+    keyed = with_address_keys(addresses, key="addr")
+    return _ranges(spark, data_dir).locate(keyed, F.col("key"), "geo").select("addr", "geo.*")
 
 
 def label_autonomous_systems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +161,7 @@ def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = load(spark, data_dir, "flow_records")
-    return enrich(records, _dictionaries(spark, data_dir), _ranges(spark, data_dir))
+    return enrich(_flows(spark, data_dir), _dictionaries(spark, data_dir), _ranges(spark, data_dir))
 
 
 def _dictionaries(spark: SparkSession, data_dir: str) -> labels.Dictionaries:

@@ -80,7 +80,8 @@ WITH localities AS (
         OR padded[:6] IN ('v4 010', 'v4 127') OR padded[:6] BETWEEN 'v4 224' AND 'v4 239'
         OR padded[:10] IN ('v4 169.254', 'v4 192.168')
         OR padded[:10] BETWEEN 'v4 172.016' AND 'v4 172.031'
-        OR padded SIMILAR TO 'v6 ((0000:){{7}}000[01]|f[cdf].*|fe[89ab].*)', 'private', 'public') AS locality
+        OR padded SIMILAR TO 'v6 ((0000:){{7}}000[01]|f[cdf].*|fe[89ab].*)',
+        'private', 'public') AS locality
     FROM (SELECT addr, {sortable_address("addr")} AS padded FROM ({_ADDRESSES}))
 )
 SELECT flow_id, src.locality AS src_locality, dst.locality AS dst_locality,

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalflow.flows.dashboards import traffic_measures
-from signalflow.flows.enrichment import enrich
+from signalflow.flows.enrichment import enrich_whole_rows
 from signalflow.flows.labels import Dictionaries
-from signalflow.flows.normalization import is_supported, normalize_flows
+from signalflow.flows.normalization import common_fields, is_supported, normalize_flows
 from signalflow.functions.times import utc_date
 from signalflow.operators.ip_ranges import RangeIndex
-from signalflow.operators.rejects import as_json, rejected
+from signalflow.operators.rejects import as_json, as_reject, first_reason
 from signalflow.sources.catalog import SCHEMAS
 from signalflow.sources.collection import INDEX_DAY, Collection
 from signalflow.sources.keyed_table import Batch
@@ -32,16 +32,16 @@ def enrich_flows(
     """Store enriched flows under the day they arrived, and quarantine unsupported versions."""
     dictionaries = Dictionaries.build(read_table(spark, flow_labels))
     ranges = RangeIndex.build(read_table(spark, ip_ranges))
+    flows, rejects = Collection(spark, collection, INDEX_DAY), Collection(spark, quarantine)
 
-    def store(records: DataFrame, batch: Batch) -> None:
-        others = records.where(~is_supported()).withColumn("reason", F.lit("unsupported_version"))
-        rejects = rejected(others, "normalize", F.col("flow_id"), as_json(records.columns))
-        Collection(spark, quarantine).append(rejects, batch.label)
-        flows = enrich(records, dictionaries, ranges)
-        dated = flows.withColumn(INDEX_DAY, utc_date(F.col("received_at")))
-        Collection(spark, collection, INDEX_DAY).append(dated, batch.label)
+    def store(checked: DataFrame, batch: Batch) -> None:
+        dated = checked.withColumn(INDEX_DAY, utc_date(F.col("received_at")))
+        flows.append_checked(enrich_whole_rows(dated, dictionaries, ranges), batch.label, rejects)
 
-    run_stream(_records(spark, source, stream), store, stream)
+    records = _records(spark, source, stream)
+    reason = first_reason({"unsupported_version": ~is_supported()})
+    reject = as_reject("normalize", F.col("flow_id"), reason, as_json(records.columns))
+    run_stream(common_fields(records.withColumn("reject", reject), "reject"), store, stream)
 
 
 def keep_flow_traffic(

@@ -8,13 +8,14 @@ key names an aligned block of addresses.
 import ipaddress
 from collections.abc import Iterable
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-_IPV4 = rf"\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
+from signalflow.plans.projection import compute_once, split_generated_code
+
+_IPV4 = r"\A\d{1,3}+\.\d{1,3}+\.\d{1,3}+\.\d{1,3}+\z"
 
 _GROUP = r"\p{XDigit}{1,4}"
 _GROUPS = rf"(?:{_GROUP}(?::{_GROUP}){{0,6}})?"
@@ -22,10 +23,20 @@ _UNDER_EIGHT_GROUPS = r"(?!(?::*+\p{XDigit}++){8})"
 _IPV6 = rf"\A(?:{_GROUP}(?::{_GROUP}){{7}}|{_UNDER_EIGHT_GROUPS}{_GROUPS}::{_GROUPS})\z"
 
 
-def address_key(address: Column) -> Column:
-    """The key of an IPv4 or IPv6 address in any spelling; null for any other text."""
-    ipv4 = F.when(address.rlike(_IPV4), _ipv4_key(address))
-    return ipv4.when(address.rlike(_IPV6), _ipv6_key(address))
+def with_address_keys(df: DataFrame, **addresses: str) -> DataFrame:
+    """For each `key_column="address_column"`, add the key of that IPv4 or IPv6 address.
+
+    Any standard spelling is accepted; the key of any other text is null.
+    """
+    keys = []
+    for target, column in addresses.items():
+        address, octets = F.col(column), F.col(target)
+        numbers = F.when(address.rlike(_IPV4), F.split(address, r"\.").cast("array<bigint>"))
+        df = df.withColumn(target, numbers)
+        ipv4 = F.when(F.array_max(octets) <= 255, _ipv4_key(octets))
+        keys.append(ipv4.when(address.rlike(_IPV6), _ipv6_key(address)).alias(target))
+    keyed = split_generated_code(compute_once(df, "_keys", F.struct(*keys)))
+    return keyed.withColumns({name: F.col("_keys")[name] for name in addresses}).drop("_keys")
 
 
 def in_networks(key: Column, networks: Iterable[str]) -> Column:
@@ -39,13 +50,9 @@ def _literal_key(address: ipaddress.IPv4Address | ipaddress.IPv6Address) -> str:
     return f"{address.version}{address.packed.hex().upper()}"
 
 
-def _ipv4_key(address: Column) -> Column:
-    octets = [
-        F.substring_index(F.substring_index(address, ".", count), ".", -1).try_cast("bigint")
-        for count in (1, 2, 3, 4)
-    ]
-    shifted = [F.shiftleft(octet, bits) for octet, bits in zip(octets, (24, 16, 8, 0))]
-    return F.hex(reduce(add, shifted, F.lit(4 << 32)))
+def _ipv4_key(octets: Column) -> Column:
+    shifted = (F.shiftleft(octets[place], 24 - 8 * place) for place in range(4))
+    return F.hex(sum(shifted, F.lit(4 << 32)))
 
 
 def _ipv6_key(address: Column) -> Column:

@@ -1,32 +1,42 @@
-"""Strict JSON parsing and typed access to the members of a document."""
+"""Strict parsing of JSON texts into typed values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+    "timeZone": "UTC",
+}
+_STRING = r'\s*+"(?:[^"\\]++|\\.)*+"\s*+'
+_LIST_OF_STRINGS = rf"\A\s*+\[(?:{_STRING}(?:,{_STRING})*+|\s*+)\]"
 
-def parse_document(text: Column) -> Column:
-    """Parse a JSON text once, for `is_whole`, `is_object` and `member` to look at.
+
+def parse_json(text: Column, data_type: DataType) -> Column:
+    """The text as a value of the type; null unless it is exactly one JSON value that fits.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed
-    as the first element of an array, and is whole only if its hash comes out as the second.
+    as a member of an object, and is whole only if the one member after it is its own hash.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _end_mark(text), F.lit("]")))
-
-
-def is_whole(text: Column, document: Column) -> Column:
-    """Whether `document`, from `parse_document(text)`, covers the whole text; never null."""
-    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_end_mark(text))
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"members":{"":'), text, F.lit(',"'), mark, F.lit('":null}}'))
+    envelope = StructType().add("members", MapType(StringType(), data_type)).add("error", "string")
 
+    def unwrapped(parsed: Column) -> Column:
+        is_whole = F.map_keys(parsed["members"]) == F.array(F.lit(""), mark)
+        return F.when(parsed["error"].isNull() & is_whole, parsed["members"][""])
 
-def is_object(text: Column, document: Column) -> Column:
-    """Whether the text is one well-formed JSON object; never null."""
-    return is_whole(text, document) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    # A list of one names the parsed envelope, so that it is computed once for its three uses.
+    return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), unwrapped), 0)
 
 
-def member(document: Column, name: str | None = None, data_type: str = "variant") -> Column:
-    """A member, or without a name the whole value, as `data_type`; null if it does not fit."""
-    return F.try_variant_get(document, f"$[0]['{name}']" if name else "$[0]", data_type)
+def parse_collection(text: Column, data_type: DataType) -> Column:
+    """`parse_json`, except that a list of strings may not hold other values to turn into text."""
+    value = parse_json(text, data_type)
+    is_string_list = data_type == ArrayType(StringType())
+    return F.when(text.rlike(_LIST_OF_STRINGS), value) if is_string_list else value
 
 
 def is_string_or_integer(value: Column) -> Column:
@@ -34,21 +44,3 @@ def is_string_or_integer(value: Column) -> Column:
     # Integers beyond 64 bits are held as decimals of 19 digits or more; `1.0` is a shorter one.
     wide_integers = [f"DECIMAL({digits},0)" for digits in range(19, 39)]
     return F.schema_of_variant(value).isin("STRING", "BIGINT", *wide_integers)
-
-
-def parse_typed(text: Column, data_type: DataType) -> Column:
-    """A JSON text as a list, map or record; null unless it is well-formed and fits the type.
-
-    A list of strings must hold strings only, where Spark would turn other values into text.
-    """
-    document = parse_document(text)
-    value = F.from_json(text, data_type, {"timeZone": "UTC"})
-    fits = is_whole(text, document)
-    if data_type == ArrayType(StringType()):
-        fits &= F.schema_of_variant(member(document)).isin("ARRAY<STRING>", "ARRAY<VOID>")
-        fits &= F.forall(value, lambda element: element.isNotNull())
-    return F.when(fits, value)
-
-
-def _end_mark(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")

@@ -41,7 +41,8 @@ def floor_time(instant: str, seconds: int) -> str:
 
 def log_time(text: str) -> str:
     """A web-log time as an instant."""
-    return rf"""CASE WHEN {text} SIMILAR TO '\d\d/[A-Z][a-z]{{2}}/\d{{4}}(:[0-5]\d){{3}} [+-]\d{{4}}'
+    return rf"""CASE
+        WHEN {text} SIMILAR TO '\d\d/[A-Z][a-z]{{2}}/\d{{4}}(:[0-5]\d){{3}} [+-]\d{{4}}'
         THEN try_strptime({text}, '%d/%b/%Y:%H:%M:%S %z') END"""
 
 
@@ -66,7 +67,8 @@ def sortable_address(text: str) -> str:
             AND list_max(TRY_CAST(string_split({text}, '.') AS INTEGER[])) <= 255
         THEN 'v4 ' || array_to_string(
             list_transform(string_split({text}, '.'), lambda n: lpad(n, 3, '0')), '.')
-        WHEN {text} SIMILAR TO '{group}(:{group}){{7}}' OR ({text} SIMILAR TO '{groups}::{groups}' AND {given} < 8)
+        WHEN {text} SIMILAR TO '{group}(:{group}){{7}}'
+            OR ({text} SIMILAR TO '{groups}::{groups}' AND {given} < 8)
         THEN 'v6 ' || array_to_string(list_transform(
             {before} || list_transform(range(8 - ({given})), lambda n: '0') || {after},
             lambda g: lpad(lower(g), 4, '0')), ':')

@@ -5,9 +5,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The signs include their full-width forms, U+FF03 and U+FF20.
-HASHTAG = r"(?:^|[^\p{L}\p{N}_&/])[#＃]([\p{N}_]*+\p{L}[\p{L}\p{N}_]*)"
-MENTION = r"(?:^|[^\p{L}\p{N}_])[@＠]([A-Za-z0-9_]{1,20})"
+# The signs include their full-width forms, U+FF03 and U+FF20. A pattern finds the sign and then
+# looks back one character, which outside the basic plane is two units of a Java string.
+HASHTAG = r"[#＃](?<![\p{L}\p{N}_&/]{1,2}.)([\p{N}_]*+\p{L}[\p{L}\p{N}_]*)"
+MENTION = r"[@＠](?<![\p{L}\p{N}_]{1,2}.)([A-Za-z0-9_]{1,20})"
 URL = r"(https?://(?:\S*[^\s.,!?)])?)"
 BETWEEN_WORDS = r"[^\p{L}\p{N}_]+"
 

@@ -1,9 +1,9 @@
 """Finding the address range that holds an IP address, with equi-joins only.
 
 Spark would run a join on `first <= address <= last` as a nested loop. Here ranges are sorted
-into tiers by their width, and each tier cuts the address space into cells a sixteenth as wide
-as its widest range. A range therefore covers at most 17 cells whatever its width, and an address
-has one cell to look up per tier.
+into tiers by their width, and each tier cuts the address space into cells as wide as its widest
+range. A range therefore lies in at most two cells whatever its width, and an address has one
+cell to look up per tier.
 """
 
 from dataclasses import dataclass
@@ -13,14 +13,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalflow.functions.addresses import address_key
+from signalflow.functions.addresses import with_address_keys
 from signalflow.plans.lineage import materialize, materialize_measured
 from signalflow.plans.lookups import Lookup, size_in_bytes
-from signalflow.plans.projection import compute_once
+from signalflow.plans.projection import split_generated_code
 
 # Widths within one tier differ by at most this many hex digits.
 TIER_DIGITS = 3
-_HEX_DIGITS = list("0123456789ABCDEF")
 
 
 @dataclass(frozen=True)
@@ -30,8 +29,7 @@ class RangeIndex:
     `probes` lists, for each join, the cell length to try for an IPv4 and an IPv6 key.
     """
 
-    cells: Lookup
-    details: Lookup
+    pieces: Lookup
     probes: list[tuple[int, int]]
 
     @classmethod
@@ -40,18 +38,16 @@ class RangeIndex:
 
         Ranges may overlap. Those with invalid, reversed or mixed ends hold no address.
         """
-        cells = _cells(ranges)
+        pieces = _without_overlaps(_in_cells(ranges))
         cell = F.col("_cell")
         stored, found = materialize_measured(
-            cells,
-            size=size_in_bytes(cells),
+            pieces,
+            size=size_in_bytes(pieces),
             ipv4=F.collect_set(F.when(cell.startswith("4"), F.length(cell))),
             ipv6=F.collect_set(F.when(cell.startswith("6"), F.length(cell))),
         )
-        values = F.struct(*ranges.drop("first_addr", "last_addr").columns)
-        details = ranges.select(F.col("range_id").alias("_range_id"), values.alias("_range"))
         probes = list(zip_longest(sorted(found["ipv4"]), sorted(found["ipv6"]), fillvalue=0))
-        return cls(Lookup(stored, found["size"]), Lookup.measured(details), probes)
+        return cls(Lookup(stored, found["size"]), probes)
 
     def locate(self, df: DataFrame, key: Column, target: str) -> DataFrame:
         """Add the struct `target` with the columns of the range that holds an address key.
@@ -60,48 +56,59 @@ class RangeIndex:
         or repeated. With an index small enough to broadcast `df` is not shuffled; otherwise
         each distinct address is resolved once and `df` is shuffled for a single join.
         """
-        keyed = compute_once(df, "_key", key)
-        if self.cells.fits_broadcast and self.details.fits_broadcast:
-            located = self._resolve(keyed)
-        else:
-            addresses = materialize(keyed.select("_key").distinct())
-            located = Lookup.stored(self._resolve(addresses)).join_onto(keyed, ["_key"])
-        return located.select(*df.columns, F.col("_range").alias(target))
-
-    def _resolve(self, keyed: DataFrame) -> DataFrame:
-        key = F.col("_key")
-        holding = F.filter("_candidates", lambda one: key.between(one["first"], one["last"]))
-        best = F.least("_range_id", F.get(holding, 0)["range_id"])
-        rows = keyed.withColumn("_range_id", F.lit(None).cast("bigint"))
+        keyed = df.withColumn("_key", key)
+        if self.pieces.fits_broadcast:
+            return self._resolve(keyed, target).drop("_key")
+        addresses = materialize(keyed.select("_key").distinct())
+        located = Lookup.stored(self._resolve(addresses, target)).join_onto(keyed, ["_key"])
+        return located.drop("_key")
+
+    def _resolve(self, keyed: DataFrame, target: str) -> DataFrame:
+        key, best, found = F.col("_key"), F.col(target), F.col("_range")
+        holds_key = (F.col("_from") <= key) & (key < F.col("_until"))
+        better = F.coalesce(F.when(found["range_id"] < best["range_id"], found), best, found)
+        rows = keyed.withColumn(target, F.lit(None).cast(self.pieces.rows.schema[-1].dataType))
         for ipv4, ipv6 in self.probes:
             cell = F.substring(key, 1, F.when(key.startswith("4"), ipv4).otherwise(ipv6))
-            rows = self.cells.join_onto(rows.withColumn("_cell", cell), ["_cell"])
-            rows = rows.select(*keyed.columns, best.alias("_range_id"))
-        return self.details.join_onto(rows, ["_range_id"]).drop("_range_id")
+            rows = self.pieces.join_onto(rows.withColumn("_cell", cell), ["_cell"], where=holds_key)
+            rows = rows.select(*keyed.columns, better.alias(target))
+        return split_generated_code(rows)
 
 
-def _cells(ranges: DataFrame) -> DataFrame:
-    """One row per cell, named by its key prefix, with the ranges that reach into it by id."""
+def _in_cells(ranges: DataFrame) -> DataFrame:
+    """Each range under the one or two cells of its tier that it reaches into."""
     first, last = F.col("first"), F.col("last")
-    keyed = compute_once(ranges, "first", address_key(F.col("first_addr")))
-    keyed = compute_once(keyed, "last", address_key(F.col("last_addr")))
-    spans = (
-        keyed.where((first <= last) & (F.length(first) == F.length(last)))
-        .groupBy("first", "last")
-        .agg(F.min("range_id").alias("range_id"))
-        .withColumn("length", F.greatest(F.length(first) - _tier_digits(first, last), F.lit(1)))
+    keyed = with_address_keys(ranges, first="first_addr", last="last_addr")
+    valid = keyed.where((first <= last) & (F.length(first) == F.length(last)))
+    length = F.greatest(F.length(first) - _tier_digits(first, last), F.lit(1))
+    cells = F.array_distinct(F.array(F.left(first, F.col("length")), F.left(last, F.col("length"))))
+    details = ranges.drop("range_id", "first_addr", "last_addr").columns
+    return valid.withColumn("length", length).select(
+        F.explode(cells).alias("_cell"),
+        first.alias("_from"),
+        # Any suffix sorts after a key and before the next one, which makes the end exclusive.
+        F.concat(last, F.lit("+")).alias("_until"),
+        F.struct("range_id", *details).alias("_range"),
     )
-    # A range is no wider than a block of its tier, so it lies in the blocks of its two ends.
-    length = F.col("length")
-    blocks = F.array_distinct(F.array(F.left(first, length), F.left(last, length)))
-    return (
-        spans.withColumn("block", F.explode(blocks))
-        .withColumn("digit", F.explode(F.lit(_HEX_DIGITS)))
-        .withColumn("_cell", F.concat("block", "digit"))
-        .where(F.col("_cell").between(F.left(first, length + 1), F.left(last, length + 1)))
-        .groupBy("_cell")
-        .agg(F.sort_array(F.collect_list(F.struct("range_id", first, last))).alias("_candidates"))
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """Cut each cell at the ends of its ranges, and give every piece to the lowest range id."""
+    distinct = (
+        spans.repartition("_cell")
+        .groupBy("_cell", "_from", "_until")
+        .agg(F.min("_range").alias("_range"))
     )
+    by_id = F.sort_array(F.collect_list(F.struct("_range", "_from", "_until")))
+    cuts = F.sort_array(F.array_union("spans._from", "spans._until"))
+
+    def piece(start: Column, place: Column) -> Column:
+        covering = F.filter("spans", lambda one: (one["_from"] <= start) & (start < one["_until"]))
+        return F.struct(start, F.get("cuts", place + 1), F.get(covering, 0)["_range"])
+
+    cells = distinct.groupBy("_cell").agg(by_id.alias("spans")).withColumn("cuts", cuts)
+    pieces = F.inline(F.transform("cuts", piece)).alias("_from", "_until", "_range")
+    return cells.select("_cell", pieces).where(F.col("_range").isNotNull())
 
 
 def _tier_digits(first: Column, last: Column) -> Column:

@@ -16,14 +16,22 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def rejected(checked: DataFrame, stage: str, key: Column, raw: Column) -> DataFrame:
-    """The other rows in the shape that all jobs share: `stage`, `source_key`, `reason`, `raw`."""
-    return checked.where(F.col("reason").isNotNull()).select(
+def as_reject(stage: str, key: Column, reason: Column, raw: Column) -> Column:
+    """The struct `stage`, `source_key`, `reason`, `raw` that all jobs share; null if no reason."""
+    reject = F.struct(
         F.lit(stage).alias("stage"),
         key.cast("string").alias("source_key"),
-        "reason",
+        reason.alias("reason"),
         raw.alias("raw"),
     )
+    return F.when(reason.isNotNull(), reject)
+
+
+def rejected(checked: DataFrame, stage: str, key: Column, raw: Column) -> DataFrame:
+    """The rows that have a `reason`, with the columns of `as_reject`."""
+    reason = F.col("reason")
+    rejects = checked.where(reason.isNotNull()).select(as_reject(stage, key, reason, raw))
+    return rejects.toDF("reject").select("reject.*")
 
 
 def as_json(columns: Iterable[str]) -> Column:

@@ -2,17 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import add
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from signalflow.functions.numbers import total
 from signalflow.plans.lineage import materialize_measured
-from signalflow.plans.skew import salted_join
+from signalflow.plans.skew import SALT, Salting
 
 BROADCAST_LIMIT = "spark.signalflow.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -45,20 +43,44 @@ class Lookup:
         """The same lookup with new names for all of its columns."""
         return replace(self, rows=self.rows.toDF(*columns))
 
-    def join_onto(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-        """Join on equally named key columns. `facts` is not shuffled if the lookup is small."""
+    def join_onto(
+        self, facts: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
+    ) -> DataFrame:
+        """Join on key columns of equal names and types, and on `where` if it is given.
+
+        `facts` is not shuffled if the lookup is small. Otherwise its hot keys are found and
+        salted, so the shuffle stays balanced. The join may be inner or any left kind.
+        """
         if self.fits_broadcast:
-            return facts.join(F.broadcast(self.rows), list(keys), how)
-        return salted_join(facts, self.rows, keys, how)
+            return _join(facts, F.broadcast(self.rows), keys, how, where)
+        if facts.select(*keys).dtypes != self.rows.select(*keys).dtypes:
+            raise TypeError(f"the join keys {list(keys)} differ in type between the two sides")
+        salting = Salting.for_rows(facts, keys)
+        replicated = salting.replicate(self.rows).hint("merge")
+        return _join(salting.spread(facts), replicated, salting.join_keys, how, where).drop(SALT)
 
 
 def size_in_bytes(df: DataFrame) -> Column:
     """Aggregate: about how many bytes the rows of `df` take in memory."""
-    lengths = []
-    for field in df.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            lengths.append(F.octet_length(field.name))
-        elif not isinstance(field.dataType, AtomicType):
-            lengths.append(F.octet_length(F.to_json(field.name)))
-    fixed = F.lit(8 * (len(df.columns) + 1))
-    return total(reduce(add, map(F.zeroifnull, lengths), fixed))
+    return total(_bytes_of(F.struct(*df.columns), df.schema))
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    match data_type:
+        case StructType():
+            return sum((_bytes_of(value[f.name], f.dataType) for f in data_type), F.lit(8))
+        case StringType() | BinaryType():
+            return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+        case ArrayType() | MapType():
+            return _bytes_of(F.to_json(value), StringType())
+    return F.lit(8)
+
+
+def _join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None
+) -> DataFrame:
+    twins = {key: f"_lookup_{key}" for key in keys}
+    conditions = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    if where is not None:
+        conditions.append(where)
+    return facts.join(lookup.withColumnsRenamed(twins), conditions, how).drop(*twins.values())

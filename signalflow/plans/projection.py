@@ -1,4 +1,4 @@
-"""Keeping costly expressions from being evaluated more than once per row."""
+"""Keeping long chains of per-row expressions fast."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,12 @@ def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     it, once for every use. It cannot do that to the output of a generator.
     """
     return df.withColumn(name, F.explode(F.array(value)))
+
+
+def split_generated_code(df: DataFrame) -> DataFrame:
+    """Start a new generated method here, without a shuffle or any change to the partitions.
+
+    Spark fuses adjacent operators into one method, and the JVM only interprets a method of over
+    8,000 bytes, several times slower. A coalesce that merges nothing is never fused.
+    """
+    return df.coalesce(2**31 - 1)

@@ -55,15 +55,3 @@ class Salting:
 
     def _is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(list(self.hot))
-
-
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join, inner or left, that stays balanced however skewed `facts` is.
-
-    The key columns must have the same types on both sides.
-    """
-    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"the join keys {list(keys)} differ in type between the two sides")
-    salting = Salting.for_rows(facts, keys)
-    replicated = salting.replicate(lookup).hint("merge")
-    return salting.spread(facts).join(replicated, salting.join_keys, how).drop(SALT)

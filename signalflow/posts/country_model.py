@@ -16,9 +16,11 @@ from signalflow.plans.lineage import materialize_measured
 from signalflow.plans.lookups import Lookup
 from signalflow.sources.tables import read_table
 
-# A word speaks for a country only if a G-test finds them related at the 0.1% level. That also
-# keeps common words, which occur in every country, from multiplying the rows of the join.
+# A word speaks for a country if a G-test finds them related at the 0.1% level, and if that
+# country has a fifth of the posts with the word. No word can then speak for more than five
+# countries, which bounds the join however much data makes weak relations significant.
 MIN_G_STATISTIC = 10.83
+MIN_SHARE_OF_WORD = 0.2
 MIN_POSTS = 2
 
 # Scores are whole millionths, so that sums do not depend on the order of adding.
@@ -117,7 +119,8 @@ def _weights(evidence: DataFrame, all_posts: int) -> DataFrame:
     prior = F.log(F.try_divide(share, 1 - share))
     # One imagined post, divided like all posts, keeps the odds finite.
     weight = F.log(F.try_divide(inside + share, outside + 1 - share)) - prior
-    return evidence.where((g_statistic >= MIN_G_STATISTIC) & (weight > 0)).select(
+    is_typical = inside >= MIN_SHARE_OF_WORD * F.col("with_word")
+    return evidence.where((g_statistic >= MIN_G_STATISTIC) & is_typical & (weight > 0)).select(
         "word",
         "country",
         (prior * _SCALE).cast("bigint").alias("prior"),

@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from signalflow.functions.documents import is_object, is_string_or_integer, member, parse_document
+from signalflow.functions.documents import is_string_or_integer, parse_json
 from signalflow.functions.times import utc_date
 from signalflow.operators.keyed import latest_by_key
 from signalflow.operators.rejects import accepted, first_reason
@@ -38,15 +39,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     `missing_id` unless its id is a non-empty string or an integer. Integers become text, and
     missing members, or hashtags that are no array, become null.
     """
-    payload, document = F.col("payload"), F.col("_document")
-    parsed = compute_once(messages, "_document", parse_document(payload))
-    objects = compute_once(parsed, "_document", F.when(is_object(payload, document), document))
-    unit_id = member(document, ID_MEMBER, "string")
-    has_id = is_string_or_integer(member(document, ID_MEMBER)) & (unit_id != "")
-    failures = {"not_object": document.isNull(), "missing_id": ~has_id.eqNullSafe(True)}
-    members = {name: member(document, name, kind) for name, kind in MEMBER_TYPES.items()}
-    columns = {"unit_id": unit_id, **members, "reason": first_reason(failures)}
-    return objects.withColumns(columns).drop("_document")
+    # The two members whose JSON type matters are read as variants, which keep it.
+    types = {**MEMBER_TYPES, ID_MEMBER: "variant", "hashtags": "variant"}
+    schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
+    parsed = compute_once(messages, "_post", parse_json(F.col("payload"), schema))
+    post = F.col("_post")
+    identified = compute_once(parsed, "unit_id", post[ID_MEMBER].try_cast("string"))
+    has_id = is_string_or_integer(post[ID_MEMBER]) & (F.col("unit_id") != "")
+    failures = {"not_object": post.isNull(), "missing_id": ~has_id.eqNullSafe(True)}
+    members = {name: post[name].try_cast(kind) for name, kind in MEMBER_TYPES.items()}
+    return identified.withColumns({**members, "reason": first_reason(failures)}).drop("_post")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

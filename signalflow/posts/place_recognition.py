@@ -100,12 +100,12 @@ def _trigrams(word: Column) -> Column:
 def _best(matches: DataFrame, method: str) -> DataFrame:
     """Per location, the match that `Gazetteer.normalize_location` would choose."""
     rank = F.struct(
-        F.col("place.kind") != "country",
-        F.col("place.country").isNull(),
+        F.col("_place.kind") != "country",
+        F.col("_place.country").isNull(),
         "phrase_start",
         -F.col("phrase_words"),
-        "place.country",
-        "place.place_name",
+        "_place.country",
+        "_place.place_name",
     )
     best = matches.groupBy("tweet_location").agg(F.min(rank).alias("best"))
     return best.select(
@@ -129,7 +129,7 @@ def _misspelt(phrases: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     same_letter = F.substring("phrase", typed_gap + 1, 1) == F.substring("name", name_gap + 1, 1)
     swapped = (F.abs(typed_gap - name_gap) == 1) & same_letter
     close = pairs.where((F.levenshtein("phrase", "name", 1) == 1) | swapped)
-    corrections = Lookup.stored(close.select("phrase", "place").distinct())
+    corrections = Lookup.stored(close.select("phrase", "_place").distinct())
     return _best(corrections.join_onto(phrases, ["phrase"], "inner"), "misspelt")
 
 
@@ -147,4 +147,4 @@ def _unlisted(phrases: DataFrame, listed: DataFrame) -> DataFrame:
     countries = Lookup.stored(beside.groupBy("phrase").agg(usual.alias("country")))
     likely = countries.join_onto(phrases.where(F.col("score") >= MIN_PLACE_SCORE), ["phrase"])
     place = F.struct(F.initcap("phrase").alias("place_name"), F.lit("").alias("kind"), "country")
-    return _best(likely.withColumn("place", place), "unlisted")
+    return _best(likely.withColumn("_place", place), "unlisted")

@@ -1,8 +1,7 @@
 """Finding the places that a free-text location names.
 
 Every run of one to four words of a location is joined to the gazetteer's names, ignoring case
-and punctuation. Matches are gathered per row key rather than per location text, so a location
-that a third of all posts share is no hot key.
+and punctuation.
 """
 
 from collections.abc import Sequence
@@ -36,10 +35,7 @@ def with_phrases(df: DataFrame, text: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Gazetteer:
-    """Place names prepared for any number of lookups.
-
-    In both lookups `keys` are columns that tell the rows of `df` apart.
-    """
+    """Place names prepared for any number of lookups."""
 
     names: Lookup
 
@@ -49,7 +45,7 @@ class Gazetteer:
         parts = words(F.col("place_name"))
         names = places.where(F.size(parts).between(1, MAX_NAME_WORDS)).select(
             F.array_join(parts, " ").alias("phrase"),
-            F.struct("place_name", "kind", "country").alias("place"),
+            F.struct("place_name", "kind", "country").alias("_place"),
         )
         return cls(Lookup.stored(names.distinct()))
 
@@ -57,25 +53,27 @@ class Gazetteer:
         """Add `normalized_location`, the one country a location stands for, or ''.
 
         A named country beats one implied by a region or city; then the earliest match wins,
-        then the longest, then the smallest country.
+        then the longest, then the smallest country. Matches are gathered by `keys`, which must
+        tell the rows apart, so a location that a third of all posts share is no hot key.
         """
-        best = F.min(_ranked(F.col("place.country")))["value"]
+        best = F.min(_ranked(F.col("_place.country")))["value"]
         matches = self._matches(df, keys, column)
         return matches.agg(F.coalesce(best, F.lit("")).alias("normalized_location"))
 
-    def extract_places(self, df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-        """Add all `countries`, `regions` and `cities` of a location, in that same order.
+    def extract_places(self, df: DataFrame, column: str) -> DataFrame:
+        """Each distinct non-empty location with all its `countries`, `regions` and `cities`.
 
-        Each is a comma-joined list without repeats, and null if there is no location text.
+        Each is a comma-joined list without repeats, with the best match first.
         """
 
         def listed(value: Column) -> Column:
             ordered = F.sort_array(F.collect_list(_ranked(value)))["value"]
-            return F.when(F.col(column) != "", F.array_join(F.array_distinct(ordered), ","))
+            return F.array_join(F.array_distinct(ordered), ",")
 
-        kind, name = F.col("place.kind"), F.col("place.place_name")
-        return self._matches(df, keys, column).agg(
-            listed(F.col("place.country")).alias("countries"),
+        locations = df.where(F.col(column) != "").select(column).distinct()
+        kind, name = F.col("_place.kind"), F.col("_place.place_name")
+        return self._matches(locations, [column], column).agg(
+            listed(F.col("_place.country")).alias("countries"),
             listed(F.when(kind == "region", name)).alias("regions"),
             listed(F.when(kind == "city", name)).alias("cities"),
         )
@@ -84,12 +82,12 @@ class Gazetteer:
         phrases = self.names.join_onto(with_phrases(df, F.col(column)), ["phrase"])
         # A row's first phrase stays even without a match, so that the row does.
         is_first = (F.col("phrase_start") == 1) & (F.col("phrase_words") == 1)
-        kept = phrases.where(F.col("place").isNotNull() | is_first)
+        kept = phrases.where(F.col("_place").isNotNull() | is_first)
         return kept.groupBy(*keys, *df.drop(*keys).columns)
 
 
 def _ranked(value: Column) -> Column:
     """A match's value in a struct that sorts best first; null if there is no value."""
-    implied = F.col("place.kind") != "country"
+    implied = F.col("_place.kind") != "country"
     rank = F.struct(implied, "phrase_start", -F.col("phrase_words"), value.alias("value"))
     return F.when(value.isNotNull(), rank)

@@ -161,10 +161,8 @@ def truncate_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries, regions and cities in each distinct stored location."""
-    location = "tweet_location"
     posts = load(spark, data_dir, "stored_posts")
-    locations = posts.where(F.col(location) != "").select(location).distinct()
-    return _gazetteer(spark, data_dir).extract_places(locations, [location], location)
+    return _gazetteer(spark, data_dir).extract_places(posts, "tweet_location")
 
 
 def describe_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:

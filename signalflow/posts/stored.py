@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from signalflow.functions import text
 from signalflow.operators.rejects import accepted, first_reason
+from signalflow.plans.lookups import Lookup
 from signalflow.posts.places import Gazetteer
 
 STORED_COLUMNS = [
@@ -53,4 +54,5 @@ def describe_posts(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     finders = {"hashtags": text.hashtags, "mentions": text.mentions, "urls": text.urls}
     lists = [F.array_join(find(F.col("tweet_text")), ",").alias(n) for n, find in finders.items()]
     entities = accepted(check_texts(posts)).select("unit_id", *lists, "tweet_location")
-    return gazetteer.extract_places(entities, ["unit_id"], "tweet_location").drop("tweet_location")
+    places = Lookup.stored(gazetteer.extract_places(posts, "tweet_location"))
+    return places.join_onto(entities, ["tweet_location"]).drop("tweet_location")

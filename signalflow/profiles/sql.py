@@ -88,7 +88,8 @@ GROUP BY ALL"""
 UPDATE_COLLECTIONS = f"""
 WITH RECURSIVE edits AS (
     SELECT *, row_number() OVER (PARTITION BY profile_id ORDER BY write_time, change_id) AS turn
-    FROM ({_CHANGES}) WHERE op SIMILAR TO 'list_(append|prepend|set)|set_(add|remove)|map_(put|delete)'
+    FROM ({_CHANGES})
+    WHERE op SIMILAR TO 'list_(append|prepend|set)|set_(add|remove)|map_(put|delete)'
 ), replay(profile_id, step, links, topics, settings) AS (
     SELECT profile_id, 0,
         list_filter(coalesce(links, []), lambda link: link IS NOT NULL), coalesce(topics, []),

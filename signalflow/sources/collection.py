@@ -2,9 +2,12 @@
 
 import hashlib
 import json
+from itertools import chain
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from signalflow.sources.filesystem import Folder
 
@@ -34,6 +37,7 @@ class Collection:
         digest = hashlib.sha256(schema.simpleString().encode()).hexdigest()
         name = f"{_SCHEMAS}/{digest}.json"
         if not self._folder.exists(name):
+            _fields_by_name([*self._shapes(), schema])
             self._folder.create_text(name, schema.json())
 
     def append(self, rows: DataFrame, label: str) -> None:
@@ -45,25 +49,46 @@ class Collection:
         self.declare(rows.schema)
         with self._folder.staging() as staging:
             rows.write.partitionBy(*self._partition_by).parquet(self._folder / staging)
-            for source, target in self._moves(staging, f"{_LABEL}={label}"):
-                if not self._folder.exists(target):
-                    self._folder.move(source, target)
+            self._move_in(staging, label)
+
+    def append_checked(self, rows: DataFrame, label: str, quarantine: Self) -> None:
+        """`append` the rows whose struct `reject` is null, and the other structs to `quarantine`.
+
+        Both kinds are written in one pass, so the rows are neither cached nor computed twice.
+        """
+        self.declare(rows.drop("reject").schema)
+        with self._folder.staging() as staging:
+            marked = rows.withColumn("rejected", F.col("reject").isNotNull())
+            path = self._folder / f"{staging}/rows"
+            marked.write.partitionBy("rejected", *self._partition_by).parquet(path)
+            staged = self._spark.read.schema(marked.schema).parquet(path)
+            quarantine.append(staged.where("rejected").select("reject.*"), label)
+            self._move_in(f"{staging}/rows/rejected=false", label)
 
     def read(self) -> DataFrame:
         """All rows, with the columns of every shape matched by name and null where absent."""
-        fields = {}
-        for name in self._folder.children(_SCHEMAS):
-            schema = StructType.fromJson(json.loads(self._folder.read_text(f"{_SCHEMAS}/{name}")))
-            for field in schema:
-                known = fields.setdefault(field.name, field)
-                if known.simpleString() != field.simpleString():
-                    raise TypeError(f"{known.simpleString()} clashes with {field.simpleString()}")
+        fields = _fields_by_name(self._shapes())
         if not fields:
             raise FileNotFoundError(f"no collection at {self._folder.path}")
         scan = self._spark.read.schema(StructType(list(fields.values())))
         return scan.parquet(self._folder.path).select(*fields)
 
-    def _moves(self, staging: str, leaf: str) -> list[tuple[str, str]]:
-        if not self._partition_by:
-            return [(staging, leaf)]
-        return [(f"{staging}/{name}", f"{name}/{leaf}") for name in self._folder.children(staging)]
+    def _shapes(self) -> list[StructType]:
+        texts = (self._folder.read_text(f"{_SCHEMAS}/{n}") for n in self._folder.children(_SCHEMAS))
+        return [StructType.fromJson(json.loads(text)) for text in texts]
+
+    def _move_in(self, staged: str, label: str) -> None:
+        for partition in self._folder.children(staged) if self._partition_by else ["."]:
+            source, target = f"{staged}/{partition}", f"{partition}/{_LABEL}={label}"
+            if self._folder.exists(source) and not self._folder.exists(target):
+                self._folder.move(source, target)
+
+
+def _fields_by_name(shapes: list[StructType]) -> dict[str, StructField]:
+    """The fields of all shapes; raises TypeError if one name has two types."""
+    fields = {}
+    for field in chain.from_iterable(shapes):
+        known = fields.setdefault(field.name, field)
+        if known.simpleString() != field.simpleString():
+            raise TypeError(f"{field.simpleString()} clashes with {known.simpleString()}")
+    return fields

@@ -51,6 +51,12 @@ class MergeRule:
         values = [combine(name).alias(name) for name in columns if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*values).select(*columns)
 
+    def match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on the keys, in which null is a key like any other."""
+        wanted = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
+        same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
+        return rows.join(wanted, same, how)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -142,9 +148,9 @@ class KeyedTable:
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in `wanted`; other rows are dropped before merging."""
         version = self._current()
-        keys = list(version.rule.keys)
+        rule = version.rule
         parts = [self._scan(version, name) for name in version.parts] or [self._scan(version)]
-        return version.rule.merge([part.join(wanted, keys, "left_semi") for part in parts])
+        return rule.merge([rule.match(part, wanted, "left_semi") for part in parts])
 
     def unused_parts(self) -> list[str]:
         """Paths that the current version does not need; only earlier readers may still use them."""
@@ -159,10 +165,9 @@ class KeyedTable:
         if base_size < 10 * sum(change_sizes):
             return version.rule.merge([base, *changes])
         # Most of a large base is untouched and need not pass through the merge.
-        keys = list(version.rule.keys)
-        touched = reduce(DataFrame.unionByName, changes).select(*keys)
-        merged = version.rule.merge([base.join(touched, keys, "left_semi"), *changes])
-        return base.join(touched, keys, "left_anti").unionByName(merged).select(*base.columns)
+        rule, touched = version.rule, reduce(DataFrame.unionByName, changes)
+        merged = rule.merge([rule.match(base, touched, "left_semi"), *changes])
+        return rule.match(base, touched, "left_anti").unionByName(merged)
 
     def _compacted(self, version: _Version) -> _Version:
         """Past `MAX_PARTS`, fold the newest parts into one, back to a much larger part."""

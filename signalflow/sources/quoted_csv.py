@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from signalflow.functions.csv import field_text, has_other_width, split_record
 from signalflow.plans.projection import compute_once
 from signalflow.sources.lines import SPLIT, summarize_splits, with_numbers, with_position
 
@@ -60,13 +61,12 @@ def parse_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Empty and missing fields are '', and further fields are ignored.
     """
-    schema = ", ".join(f"{name} string" for name in (*names, "_corrupt_record"))
-    parsed = compute_once(records, "_fields", F.from_csv("record", schema, _OPTIONS))
+    parsed = compute_once(records, "_fields", split_record(F.col("record"), names, _OPTIONS))
     fields = F.col("_fields")
     # Spark reports short and long records alike, so the commas of those few are counted.
     commas = F.regexp_count(F.regexp_replace("record", f"(?<![^,]){_QUOTED}++", ""), F.lit(","))
-    columns = {name: F.coalesce(fields[name], F.lit("")) for name in names}
-    columns["is_short"] = fields["_corrupt_record"].isNotNull() & (commas + 1 < len(names))
+    columns = {name: field_text(fields, name) for name in names}
+    columns["is_short"] = has_other_width(fields) & (commas + 1 < len(names))
     return parsed.withColumns(columns).drop("_fields")
 
 

@@ -56,6 +56,11 @@ def upsert_results(
         target.upsert(results)
 
 
+def list_unused_parts(spark: SparkSession, table: str) -> str:
+    """List the folders of a keyed table that its current version no longer needs."""
+    return "\n".join(KeyedTable(spark, table).unused_parts())
+
+
 def append_poll(rows: DataFrame, collection: str, at: datetime) -> None:
     """Append rows to a collection with the time of the poll in `ts`.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from signalflow.sources.keyed_table import Batch
 from signalflow.sources.topics import open_topic
-from signalflow.streaming.publishers import Publisher
+from signalflow.streaming.publishers import Publisher, connector
 from signalflow.streaming.runner import StreamSettings, run_stream
 
 
@@ -41,3 +41,10 @@ def publish_channel(
 
     messages = open_topic(spark, source).subscribe(stream.batch_size)
     run_stream(messages.select("payload").dropna(), publish, stream)
+
+
+def publish_to(
+    spark: SparkSession, source: str, channel: str, target: str, stream: StreamSettings
+) -> None:
+    """Publish the payloads of a topic to a channel at a Redis URL, or record them in a folder."""
+    publish_channel(spark, source, channel, connector(target), stream)

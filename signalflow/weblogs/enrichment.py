@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalflow.functions.addresses import address_key
+from signalflow.functions.addresses import with_address_keys
 from signalflow.functions.times import utc_date
 from signalflow.operators.ip_ranges import RangeIndex
-from signalflow.operators.rejects import accepted, rejected
+from signalflow.operators.rejects import as_reject
 from signalflow.sources.catalog import SCHEMAS
 from signalflow.sources.collection import INDEX_DAY, Collection
 from signalflow.sources.keyed_table import Batch
 from signalflow.sources.tables import read_table, stream_table
-from signalflow.streaming.runner import StreamSettings, cached, run_stream
+from signalflow.streaming.runner import StreamSettings, run_stream
 from signalflow.weblogs.agents import AgentRules
 from signalflow.weblogs.parsing import REQUEST_FIELDS, check_lines
 
@@ -20,7 +20,7 @@ GEO_FIELDS = ["country", "city", "lat", "lon"]
 
 def locate_requests(requests: DataFrame, ranges: RangeIndex) -> DataFrame:
     """Add the `GEO_FIELDS` of `remote_ip`; they are null for host names and unlisted addresses."""
-    located = ranges.locate(requests, address_key(F.col("remote_ip")), "_geo")
+    located = ranges.locate(with_address_keys(requests, _ip="remote_ip"), F.col("_ip"), "_geo")
     return located.select(*requests.columns, *(f"_geo.{name}" for name in GEO_FIELDS))
 
 
@@ -42,16 +42,12 @@ def enrich_access_logs(
     """Store every request of a log stream under its own day, and quarantine all other events."""
     rules = AgentRules.build(read_table(spark, agent_rules))
     ranges = RangeIndex.build(read_table(spark, ip_ranges))
+    requests, rejects = Collection(spark, collection, INDEX_DAY), Collection(spark, quarantine)
 
     def store(checked: DataFrame, batch: Batch) -> None:
-        with cached(checked):
-            rejects = rejected(checked, "parse", F.col("event_id"), F.col("message"))
-            Collection(spark, quarantine).append(rejects, batch.label)
-            requests = enrich_requests(accepted(checked).drop("message"), rules, ranges)
-            Collection(spark, collection, INDEX_DAY).append(requests, batch.label)
+        requests.append_checked(enrich_requests(checked, rules, ranges), batch.label, rejects)
 
     events = stream_table(spark, source, SCHEMAS["log_events"], stream.batch_size)
-    # Only rejected events need their raw line after parsing.
-    raw = F.when(F.col("reason").isNotNull(), F.col("message")).alias("message")
-    checked = check_lines(events).select("event_id", *REQUEST_FIELDS, "reason", raw)
+    reject = as_reject("parse", F.col("event_id"), F.col("reason"), F.col("message"))
+    checked = check_lines(events).select("event_id", *REQUEST_FIELDS, reject.alias("reject"))
     run_stream(checked, store, stream)

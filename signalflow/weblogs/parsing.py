@@ -23,20 +23,18 @@ REQUEST_FIELDS = [
 # The two line formats: a request, and a connection on which no request arrived.
 _TEXT = r"[^\r\n]*?"
 _TIME = r"\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4}"
+_USER_AND_TIME = rf"({_TEXT}) \[({_TIME})\]"
 _REQUEST = (
-    rf'(?<user>{_TEXT}) \[(?<time>{_TIME})\] "(?<method>\w+) (?<url>{_TEXT}) '
-    r'HTTP/(?<version>[\d.]+)" (?<code>\d{3}) (?:(?<bytes>\d+)|-)'
-    rf'(?: (?<referrer>"{_TEXT})")?(?: (?<agent>"{_TEXT})")?'
+    rf'{_USER_AND_TIME} "(\w+) ({_TEXT}) HTTP/([\d.]+)" (\d{{3}}) (?:(\d+)|-)'
+    r'(?: ("[^"\r\n]*+)")?(?: ("[^"\r\n]*+)")?'
 )
-_NO_REQUEST = rf'(?<idleUser>{_TEXT}) \[(?<idleTime>{_TIME})\] "-" (?<idleCode>\d{{3}}) -'
-_LINE = rf"\A(?:(?<addr>\S++) - (?:{_REQUEST}|{_NO_REQUEST}))?(?s:.*)"
+_NO_REQUEST = rf'{_USER_AND_TIME} "-" (\d{{3}}) -'
+_LINE = rf"\A(?:(\S++) - (?:{_REQUEST}|{_NO_REQUEST}))?(?s:.*)"
 
-# No field holds a line feed, so one match rewrites a line as its fields, one per line. Referrer
-# and agent keep their opening quote, which tells an empty one from a missing one.
-_FIELD_LINES = (
-    "${addr}\n${user}${idleUser}\n${time}${idleTime}\n${method}\n${url}\n${version}\n"
-    "${code}${idleCode}\n${bytes}\n${referrer}\n${agent}"
-)
+# No field holds a line feed, so one match rewrites a line as its fields, one per line; groups 11
+# to 13 are those of `_NO_REQUEST`. Referrer and agent keep their opening quote, which tells an
+# empty one from a missing one.
+_FIELD_LINES = "\n".join(["$1", "$2$11", "$3$12", "$4", "$5", "$6", "$7$13", "$8", "$9", "$10"])
 
 
 def check_lines(events: DataFrame, column: str = "message") -> DataFrame:
