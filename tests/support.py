@@ -1,19 +1,23 @@
 """Helpers shared by the tests."""
 
-import inspect
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from signalflow.sources.catalog import SCHEMAS, table_path
+from signalflow.sources.catalog import SCHEMAS
+
+
+class Interrupted(Exception):
+    """Stands for a job being killed."""
 
 
 def utc(text):
@@ -36,7 +40,9 @@ def add_file(folder, schema, rows):
     """Let one more Parquet file arrive in a folder."""
     folder = Path(folder)
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), folder / f"{len(list(folder.iterdir())):05d}.parquet")
+    name = f"{len(list(folder.iterdir())):05d}.parquet"
+    pq.write_table(arrow_table(schema, rows), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
     return str(folder)
 
 
@@ -54,10 +60,9 @@ def rows_of(result):
 
 def run_sql(sql, data_dir):
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return database.sql(sql).to_arrow_table()
 
 
@@ -69,23 +74,6 @@ def assert_matches_sql(df, sql, data_dir):
     assert not extra and not missing, f"extra: {extra[:2]}\nmissing: {missing[:2]}"
 
 
-def assert_estimates(df, exact_sql, data_dir, exact_columns=2):
-    """The leading columns are exact, and the others are within 5% or 2 of the exact numbers."""
-    for found, exact in zip(rows_of(df), rows_of(run_sql(exact_sql, data_dir)), strict=True):
-        assert found[:exact_columns] == exact[:exact_columns]
-        for estimate, truth in zip(found[exact_columns:], exact[exact_columns:]):
-            assert abs(estimate - truth) <= max(0.05 * truth, 2), (found, exact)
-
-
-def queries_with_sql(queries, sql):
-    """Each query of a module with the SQL constant of the same name, as test parameters."""
-    return [
-        pytest.param(query, getattr(sql, name.upper()), id=name)
-        for name, query in inspect.getmembers(queries, inspect.isfunction)
-        if hasattr(sql, name.upper()) and not name.startswith("_")
-    ]
-
-
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -103,6 +91,22 @@ def session_setting(spark, name, value):
             spark.conf.set(name, before)
 
 
+@contextmanager
+def failing_once(owner, method, after=0, completes=False):
+    """Interrupt one call of a method, after some good ones, before or behind its own work."""
+    original, calls = getattr(owner, method), count()
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != after:
+            return original(*args, **kwargs)
+        if completes:
+            original(*args, **kwargs)
+        raise Interrupted
+
+    with patch.object(owner, method, interrupted):
+        yield
+
+
 def _sortable(value):
     """A hashable form in which null sorts first."""
     if value is None:
