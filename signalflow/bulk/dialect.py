@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from signalflow.functions.csv import field_text, split_record
 from signalflow.functions.documents import parse_collection
 from signalflow.functions.numbers import parse_decimal, parse_integer
 from signalflow.functions.times import format_utc, parse_iso_time, parse_utc
@@ -45,6 +46,8 @@ class Dialect:
     time_format: str = DEFAULT_TIME_FORMAT
 
     def __post_init__(self) -> None:
+        if any(len(mark) != 1 for mark in (self.delimiter, self.quote, self.escape)):
+            raise ValueError("delimiter, quote and escape must be one character each")
         if self.decimal_separator == self.thousands_separator:
             raise ValueError("the decimal and the thousands separator must differ")
 
@@ -53,6 +56,14 @@ class Dialect:
         """Options for Spark's CSV reader and writer."""
         return {"sep": self.delimiter, "quote": self.quote, "escape": self.escape}
 
+    def split(self, line: Column) -> Column:
+        """The fields of a line, for `text`."""
+        return split_record(line, self.delimiter, self.quote, self.escape)
+
+    def text(self, fields: Column, index: int) -> Column:
+        """One field without its quoting; null if it is the null marker."""
+        return F.nullif(field_text(fields, index, self.quote, self.escape), F.lit(self.null_marker))
+
     def parse(self, text: Column, data_type: DataType) -> Column:
         """A field's value, or null if its text does not fit. Any word but the true one is false."""
         match data_type:

@@ -8,15 +8,14 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalflow.bulk.dialect import Dialect
-from signalflow.functions.csv import field_text, has_other_width, split_record
 from signalflow.operators.keyed import latest_by_key
-from signalflow.operators.rejects import accepted, first_reason
-from signalflow.plans.lineage import materialize_measured
+from signalflow.operators.rejects import accepted, counted, first_reason
+from signalflow.plans.lineage import materialize
 from signalflow.plans.projection import compute_once
 from signalflow.sources.keyed_table import KeyedTable, MergeRule
 from signalflow.sources.lines import read_lines, with_numbers, with_position
@@ -64,25 +63,28 @@ def check_lines(
     names = list(options.columns or schema.names)
     if unknown := set(names) - set(schema.names) - set(options.skip_columns):
         raise ValueError(f"the table has no columns {sorted(unknown)}; skip them or add them")
-    # Fields are read as plain text, so that an empty one can be told from the null marker.
-    split = compute_once(lines, "_texts", split_record(F.col("line_text"), names, dialect.quoting))
-    texts = dict.fromkeys(schema.names, F.lit(None).cast("string")) | {
-        name: F.nullif(field_text(F.col("_texts"), name), F.lit(dialect.null_marker))
-        for name in names
-        if name not in options.skip_columns
-    }
+    fields, texts, values = F.col("_fields"), F.col("_texts"), F.col("_values")
+
+    def text_of(name: str) -> Column:
+        if name not in names or name in options.skip_columns:
+            return F.lit(None).cast("string").alias(name)
+        return dialect.text(fields, names.index(name)).alias(name)
+
     parsed = [dialect.parse(texts[f.name], f.dataType).alias(f.name) for f in schema]
-    values = {name: F.col("_values")[name] for name in schema.names}
+    unfit = (texts[name].isNotNull() & values[name].isNull() for name in schema.names)
     failures = {
-        "wrong_width": has_other_width(F.col("_texts")),
+        "wrong_width": F.size(fields) != len(names),
         "null_key": reduce(or_, (texts[name].isNull() for name in keys)),
-        "bad_value": reduce(or_, (texts[n].isNotNull() & v.isNull() for n, v in values.items())),
+        "bad_value": reduce(or_, unfit),
     }
+    is_accepted = F.col("reason").isNull()
     return (
-        compute_once(split, "_values", F.struct(*parsed))
+        lines.transform(compute_once, "_fields", dialect.split(F.col("line_text")))
+        .transform(compute_once, "_texts", F.struct(*map(text_of, schema.names)))
+        .transform(compute_once, "_values", F.struct(*parsed))
         .withColumn("reason", first_reason(failures))
-        .withColumns({name: F.when(F.col("reason").isNull(), v) for name, v in values.items()})
-        .drop("_texts", "_values")
+        .withColumns({name: F.when(is_accepted, values[name]) for name in schema.names})
+        .drop("_fields", "_texts", "_values")
     )
 
 
@@ -92,14 +94,11 @@ def set_errors_aside(checked: DataFrame, errors: str) -> tuple[DataFrame, Import
     Returns the checked lines without their text, computed once, and their counts.
     """
     is_rejected = F.col("reason").isNotNull()
-    stored, counts = materialize_measured(
-        checked.withColumn("line_text", F.when(is_rejected, F.col("line_text"))),
-        lines=F.count("*"),
-        rejected=F.count("reason"),
-    )
+    lines, counter = counted(checked)
+    stored = materialize(lines.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
     folder = f"{errors}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     stored.where(is_rejected).select("reason", "line_text").write.partitionBy("reason").text(folder)
-    report = ImportReport(counts["lines"] - counts["rejected"], counts["rejected"], folder)
+    report = ImportReport(counter.get["accepted"], counter.get["rejected"], folder)
     return stored.drop("line_text"), report
 
 

@@ -16,6 +16,7 @@ from signalflow import named_queries
 from signalflow.bulk import exporting, importing
 from signalflow.flows import hosts
 from signalflow.flows import streams as flow_streams
+from signalflow.flows.panels import flow_panel
 from signalflow.posts import country_model, live_totals, place_recognition
 from signalflow.posts import jobs as post_jobs
 from signalflow.posts import streams as post_streams
@@ -24,6 +25,7 @@ from signalflow.session import build_session
 from signalflow.sources import tables
 from signalflow.streaming import relay
 from signalflow.weblogs import enrichment, visitors
+from signalflow.weblogs.panels import web_panel
 
 COMMANDS: dict[str, Callable[..., Any]] = {
     "list-queries": named_queries.describe_queries,
@@ -44,14 +46,17 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "word-counts": post_jobs.word_counts,
     "describe-posts": post_jobs.describe_stored_posts,
     "index-stored-posts": post_jobs.index_stored_posts,
+    "search-posts": post_jobs.search_posts,
     "reject-report": post_jobs.write_reject_report,
     "infer-post-country": country_model.infer_post_country,
     "recognize-places": place_recognition.recognize_place_names,
     "enrich-access-logs": enrichment.enrich_access_logs,
+    "web-panel": web_panel,
     "summarize-visitors": visitors.summarize_visitors,
     "visitors-between": visitors.visitors_between,
     "enrich-flows": flow_streams.enrich_flows,
     "keep-flow-traffic": flow_streams.keep_flow_traffic,
+    "flow-panel": flow_panel,
     "cluster-hosts": hosts.cluster_hosts,
     "merge-updates": profile_jobs.merge_updates,
     "update-collections": profile_jobs.update_collections,

@@ -81,7 +81,7 @@ def exporter_interfaces(flows: DataFrame, n: int = 50) -> DataFrame:
 def conversation_partners(flows: DataFrame, sources: int = 50, partners: int = 50) -> DataFrame:
     """The sources with most bytes and, for each, the destinations it sends most to."""
     measures = traffic_measures()
-    pairs = flows.groupBy("src_addr", "dst_addr").agg(*(m.alias(n) for n, m in measures.items()))
+    pairs = facets.aggregate(flows.groupBy("src_addr", "dst_addr"), measures)
     panel = Breakdown("src_addr", sources, "dst_addr", partners, "bytes")
     return (
         facets.rank_nested(pairs, panel)

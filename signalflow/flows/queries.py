@@ -7,7 +7,8 @@ from signalflow.flows import dashboards, hosts, labels, networks, normalization,
 from signalflow.flows.enrichment import enrich
 from signalflow.functions.addresses import with_address_keys
 from signalflow.operators.ip_ranges import RangeIndex
-from signalflow.plans.lineage import scratch_folder
+from signalflow.plans.lineage import materialize, scratch_folder
+from signalflow.plans.parallelism import use_idle_cores
 from signalflow.sources.catalog import load, table_path
 from signalflow.sources.tables import read_table
 from signalflow.streaming.runner import StreamSettings
@@ -35,7 +36,7 @@ def expand_tcp_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each flow and its two ends are private or public."""
-    classified = networks.classify_locality(_flows(spark, data_dir))
+    classified = networks.classify_locality(_spread_flows(spark, data_dir))
     return classified.select("flow_id", "src_locality", "dst_locality", "flow_locality")
 
 
@@ -50,7 +51,7 @@ def geolocate_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_autonomous_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network owners of each flow's ends, and the geography of its public end."""
-    classified = networks.classify_locality(_flows(spark, data_dir))
+    classified = networks.classify_locality(_spread_flows(spark, data_dir))
     labelled = networks.label_autonomous_systems(classified, _ranges(spark, data_dir))
     return labelled.select("flow_id", *_OWNERS_AND_PLACE, "lat", "lon")
 
@@ -99,8 +100,9 @@ def nested_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_series_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly rates for the ten leading values of every charted field, from one pass."""
-    return dashboards.rates(_enriched(spark, data_dir))
+    """Hourly rates for the ten leading values of every charted field."""
+    needed = ["received_at", "bytes", "packets", *dashboards.CHARTED_FIELDS]
+    return dashboards.rates(materialize(_enriched(spark, data_dir).select(*needed)))
 
 
 def rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +138,7 @@ def flow_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_geohash_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows per two-character geohash."""
-    classified = networks.classify_locality(_flows(spark, data_dir))
+    classified = networks.classify_locality(_spread_flows(spark, data_dir))
     return dashboards.heat_map(networks.locate_flows(classified, _ranges(spark, data_dir)))
 
 
@@ -160,8 +162,14 @@ def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalization.normalize_flows(load(spark, data_dir, "flow_records"))
 
 
+def _spread_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = use_idle_cores(load(spark, data_dir, "flow_records"), "flow_id")
+    return normalization.normalize_flows(records)
+
+
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich(_flows(spark, data_dir), _dictionaries(spark, data_dir), _ranges(spark, data_dir))
+    flows = _spread_flows(spark, data_dir)
+    return enrich(flows, _dictionaries(spark, data_dir), _ranges(spark, data_dir))
 
 
 def _dictionaries(spark: SparkSession, data_dir: str) -> labels.Dictionaries:

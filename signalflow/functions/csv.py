@@ -1,26 +1,32 @@
-"""Splitting CSV records into plain text fields, with Spark's own parser."""
+"""Splitting CSV records into text fields.
 
-from collections.abc import Mapping, Sequence
+`from_csv` is not used here. It cannot tell an empty field from a missing one, and a record that
+holds U+FFFF makes it misread the records that follow in the same task.
+"""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNFIT = "_unfit_record"
-
-
-def split_record(record: Column, names: Sequence[str], options: Mapping[str, str]) -> Column:
-    """A struct of the named fields, to be read with `field_text` and `has_other_width`."""
-    schema = ", ".join(f"`{name}` string" for name in (*names, _UNFIT))
-    # The parser skips an empty record, which is really one empty field.
-    text = F.when(record == "", 2 * options.get("quote", '"')).otherwise(record)
-    return F.from_csv(text, schema, {**options, "columnNameOfCorruptRecord": _UNFIT})
-
-
-def field_text(fields: Column, name: str) -> Column:
-    """A field without its quoting; '' if it is empty or missing."""
-    return F.coalesce(fields[name], F.lit(""))
-
 
-def has_other_width(fields: Column) -> Column:
-    """Whether the record has more or fewer fields than names."""
-    return fields[_UNFIT].isNotNull()
+def split_record(
+    record: Column, delimiter: str = ",", quote: str = '"', escape: str = '"'
+) -> Column:
+    """All fields of a record as they are written. An empty record is one empty field."""
+    end, mark, guard = map(re.escape, (delimiter, quote, escape))
+    if escape == quote:
+        quoted = f"(?:{mark}[^{mark}]*+{mark})*+"
+    else:
+        quoted = f"(?:{mark}(?:[^{mark}{guard}]++|{guard}.)*+{mark})?+"
+    field = f"(?s)({quoted}[^{end}]*+){end}"
+    return F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(field), 1)
+
+
+def field_text(fields: Column, index: int, quote: str = '"', escape: str = '"') -> Column:
+    """One field from `split_record` without its quoting; '' if it is empty or missing."""
+    field = F.get(fields, index)
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    unescaped = F.regexp_replace(inner, f"{re.escape(escape)}([{re.escape(quote + escape)}])", "$1")
+    is_quoted = field.startswith(quote) & field.endswith(quote)
+    return F.coalesce(F.when(is_quoted, unescaped), field, F.lit(""))

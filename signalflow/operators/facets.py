@@ -7,7 +7,7 @@ Every operator answers all of its panels from one pass: the fields are stacked i
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from signalflow.functions.numbers import total
@@ -25,6 +25,11 @@ class Breakdown(NamedTuple):
     amount: str
 
 
+def aggregate(groups: GroupedData, measures: Mapping[str, Column]) -> DataFrame:
+    """Compute the measures, each under its name."""
+    return groups.agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
 def stack_facets(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Repeat each row once per field, with its name in `facet` and its text in `term`."""
     terms = [F.col(name).cast("string").alias(name) for name in fields]
@@ -53,7 +58,7 @@ def top_terms(df: DataFrame, limits: Mapping[str, int], **measures: Column) -> D
     `term_rank` counts from 1, and ties go to the smaller text.
     """
     terms = stack_facets(df, list(limits)).where(F.col("term").isNotNull())
-    totals = terms.groupBy("facet", "term").agg(*(m.alias(name) for name, m in measures.items()))
+    totals = aggregate(terms.groupBy("facet", "term"), measures)
     order = [F.desc(next(iter(measures))), "term"]
     ranked = top_n_per_group(totals, ["facet"], max(limits.values()), order, "term_rank")
     kept = ranked.where(F.col("term_rank") <= _value_for("facet", limits))

@@ -18,6 +18,8 @@ from signalflow.plans.skew import Salting
 # Once contraction has left no more links than this, one task finishes them in about a second.
 MAX_REMAINING_LINKS = 250_000
 
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(edges: DataFrame, max_remaining: int = MAX_REMAINING_LINKS) -> DataFrame:
     """One row per `node` with its `component`, named by its smallest node, and `component_size`.
@@ -50,16 +52,19 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     all nodes. Edges are partitioned once, with hubs salted; iterations move only the scores.
     """
     links = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    degrees, found = materialize_measured(_degrees(links), nodes=F.count("*"))
+    degrees, found = materialize_measured(
+        _degrees(links), nodes=F.count("*"), links=total("out_degree")
+    )
     nodes = max(found["nodes"], 1)
-    salting = Salting.for_rows(links, ["src"])
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    salting = Salting.for_rows(links, ["src"], max(cores, found["links"] // LINKS_PER_TASK))
 
     def by_source(rows: DataFrame) -> DataFrame:
         return salting.replicate(rows.withColumnRenamed("node", "src")).hint("shuffle_hash")
 
     shares = (
         salting.spread(links)
-        .repartition(salting.salts, *salting.join_keys)
+        .repartition(salting.partitions, *salting.join_keys)
         .join(by_source(degrees.select("node", "out_degree")), salting.join_keys)
         .persist()
     )

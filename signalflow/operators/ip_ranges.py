@@ -81,7 +81,8 @@ def _in_cells(ranges: DataFrame) -> DataFrame:
     keyed = with_address_keys(ranges, first="first_addr", last="last_addr")
     valid = keyed.where((first <= last) & (F.length(first) == F.length(last)))
     length = F.greatest(F.length(first) - _tier_digits(first, last), F.lit(1))
-    cells = F.array_distinct(F.array(F.left(first, F.col("length")), F.left(last, F.col("length"))))
+    lower, upper = F.left(first, F.col("length")), F.left(last, F.col("length"))
+    cells = F.when(lower == upper, F.array(lower)).otherwise(F.array(lower, upper))
     details = ranges.drop("range_id", "first_addr", "last_addr").columns
     return valid.withColumn("length", length).select(
         F.explode(cells).alias("_cell"),
@@ -95,7 +96,7 @@ def _in_cells(ranges: DataFrame) -> DataFrame:
 def _without_overlaps(spans: DataFrame) -> DataFrame:
     """Cut each cell at the ends of its ranges, and give every piece to the lowest range id."""
     distinct = (
-        spans.repartition("_cell")
+        spans.repartition(spans.sparkSession.sparkContext.defaultParallelism, "_cell")
         .groupBy("_cell", "_from", "_until")
         .agg(F.min("_range").alias("_range"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalflow.functions.geo import geohash, grid_cell, is_point
+from signalflow.operators.facets import aggregate
 
 
 def geohash_grid(
@@ -15,6 +16,5 @@ def geohash_grid(
     """
     row, column = grid_cell(lat, lon, precision)
     cells = df.where(is_point(lat, lon)).groupBy(row.alias("_row"), column.alias("_column"))
-    totals = cells.agg(*(measure.alias(name) for name, measure in measures.items()))
     name = geohash(F.col("_row"), F.col("_column"), precision)
-    return totals.select(name.alias("geohash"), *measures)
+    return aggregate(cells, measures).select(name.alias("geohash"), *measures)

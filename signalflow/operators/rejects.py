@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,17 @@ def first_reason(checks: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(failed, reason) for reason, failed in checks.items()))
 
 
+def counted(checked: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows, and their numbers `read`, `accepted` and `rejected` once they have been written."""
+    counter = Observation()
+    counts = [
+        F.count("*").alias("read"),
+        F.count(F.when(F.col("reason").isNull(), True)).alias("accepted"),
+        F.count("reason").alias("rejected"),
+    ]
+    return checked.observe(counter, *counts), counter
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows whose `reason` is null, without that column."""
     return checked.where(F.col("reason").isNull()).drop("reason")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from signalflow.functions.numbers import total
 from signalflow.functions.times import floor_time
-from signalflow.operators.facets import stack_facets
+from signalflow.operators.facets import aggregate, stack_facets
 from signalflow.operators.ranking import top_n_per_group
 from signalflow.plans.lineage import materialize_measured
 
@@ -24,7 +24,7 @@ def date_histogram(
     buckets = df.where(time.isNotNull()).groupBy(
         floor_time(time, interval).alias("bucket_start"), *split
     )
-    return buckets.agg(*(measure.alias(name) for name, measure in measures.items()))
+    return aggregate(buckets, measures)
 
 
 def top_terms_over_time(
@@ -48,29 +48,33 @@ def rate_series(
     """Amounts per second over time for the `n` leading values of each field and amount.
 
     Gives `facet`, `metric`, `term`, `bucket_start` and `per_second`. All series share one grid
-    without gaps; quiet buckets and negative amounts are 0.
+    without gaps; quiet buckets and negative amounts are 0. `df` is read twice, so that only the
+    leaders, not the long tail, are ever broken down by time.
     """
+    stacked = stack_facets(df, fields)
     sums = {name: total(name) for name in amounts}
-    micros = F.unix_micros("bucket_start")
-    buckets, span = materialize_measured(
-        date_histogram(stack_facets(df, fields), time, interval, ["facet", "term"], **sums),
-        first=F.min(micros),
-        last=F.max(micros),
+    micros = F.unix_micros(floor_time(time, interval))
+    ends = {"first": F.min(micros), "last": F.max(micros)}
+    totals, span = materialize_measured(
+        aggregate(stacked.groupBy("facet", "term"), sums | ends),
+        first=F.min("first"),
+        last=F.max("last"),
     )
     series = ["facet", "metric", "term"]
-    points = buckets.where(F.col("term").isNotNull()).unpivot(
+    ranked = totals.where(F.col("term").isNotNull()).unpivot(
+        ["facet", "term"], list(amounts), "metric", "amount"
+    )
+    leaders = top_n_per_group(ranked, ["facet", "metric"], n, [F.desc("amount"), "term"], "rank")
+    # At most `n` leaders for each of the given fields and amounts.
+    wanted = stacked.join(F.broadcast(leaders), ["facet", "term"], "left_semi")
+    points = date_histogram(wanted, time, interval, ["facet", "term"], **sums).unpivot(
         ["facet", "term", "bucket_start"], list(amounts), "metric", "amount"
     )
-    totals = points.groupBy(*series).agg(F.sum("amount").alias("amount"))
-    ranked = top_n_per_group(totals, ["facet", "metric"], n, [F.desc("amount"), "term"], "rank")
-    leaders = ranked.select(*series)
     grid = _grid(span["first"], span["last"], interval // timedelta.resolution)
-    quiet = leaders.withColumn("bucket_start", F.explode(grid))
-    # At most `n` leaders for each of the given fields and amounts.
-    busy = points.join(F.broadcast(leaders), series)
+    empty = leaders.select(*series, F.explode(grid).alias("bucket_start"))
     per_second = F.greatest("amount", F.lit(0)) / interval.total_seconds()
-    filled = quiet.join(busy, [*series, "bucket_start"], "left")
-    return filled.select(*series, "bucket_start", per_second.alias("per_second"))
+    filled = empty.join(points, empty.columns, "left")
+    return filled.select(*empty.columns, per_second.alias("per_second"))
 
 
 def _grid(first: int | None, last: int | None, step: int) -> Column:

@@ -1,0 +1,22 @@
+"""Keeping all cores busy when the input is a few Parquet row groups."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MIN_ROWS_PER_TASK = 10_000
+
+
+def use_idle_cores(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+    """Spread a scan by a nearly unique key if most cores would have nothing to read.
+
+    One task reads a whole row group, so before costly per-row work a small input is worth a
+    shuffle. An input with more splits than cores is returned as it is, without being read.
+    A stream cannot be measured, and is judged by the batch scan `like`.
+    """
+    scan = (like or rows).select(F.spark_partition_id().alias("task"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() > cores:
+        return rows
+    busy, size = scan.agg(F.size(F.collect_set("task")), F.count("*")).first()
+    tasks = min(cores, size // MIN_ROWS_PER_TASK)
+    return rows.repartition(tasks, key) if tasks > 2 * busy else rows

@@ -24,12 +24,12 @@ class Salting:
 
     keys: Sequence[str]
     hot: Sequence[int]
-    salts: int
+    partitions: int
 
     @classmethod
-    def for_rows(cls, facts: DataFrame, keys: Sequence[str]) -> Self:
+    def for_rows(cls, facts: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Self:
         """Find the keys that would fill half a shuffle partition, in one pass of fixed memory."""
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = partitions or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = max(0.5 / partitions, MIN_HOT_SHARE)
         frequent = frequent_values(F.xxhash64(*keys), share, max_error=share / 10)
         counts, rows = facts.agg(frequent, F.count("*")).first()
@@ -45,12 +45,12 @@ class Salting:
         The salt is the row's input partition: a retried task gives the same one, and it also
         separates rows that are exact copies.
         """
-        salt = F.when(self._is_hot(), F.spark_partition_id() % self.salts).otherwise(0)
+        salt = F.when(self._is_hot(), F.spark_partition_id() % self.partitions).otherwise(0)
         return facts.withColumn(SALT, salt)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once per salt."""
-        last = F.when(self._is_hot(), self.salts - 1).otherwise(0)
+        last = F.when(self._is_hot(), self.partitions - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
     def _is_hot(self) -> Column:

@@ -1,18 +1,18 @@
 """The three layouts of post files, read from folders or from an archive of their records."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalflow.functions.text import decode_bytes
 from signalflow.operators.rejects import first_reason, rejected
+from signalflow.plans.lookups import Lookup
 from signalflow.sources.lines import read_delimited, read_lines, stream_lines
 from signalflow.sources.quoted_csv import assemble_records, parse_records
 
 RAW_CHARSET = "ISO-8859-1"
 
-# The used fields of a raw post file by position, counted from 0. A record has at least 26.
+# The declared schemas: the used fields, all text, by position from 0. A raw record has 26
+# fields and a cleaned one 27.
 POST_FIELDS = {
     0: "unit_id",
     5: "gender",
@@ -47,10 +47,10 @@ def parse_raw_lines(lines: DataFrame, require_id: bool = False) -> DataFrame:
 def parse_archived_posts(archive: DataFrame) -> DataFrame:
     """`read_raw_posts` for a table that holds the files record by record; keeps `record_id`."""
     raw = archive.where(F.col("layout") == "raw")
-    headers = raw.groupBy("file_name").agg(F.min("record_id").alias("record_id"))
+    firsts = raw.groupBy("file_name").agg(F.min("record_id").alias("record_id"))
+    bodies = Lookup.stored(firsts.drop("file_name")).join_onto(raw, ["record_id"], "left_anti")
     text = F.regexp_replace(decode_bytes(F.col("record"), RAW_CHARSET), "\r\n?", "\n")
-    records = raw.join(headers, "record_id", "left_anti").select("record_id", text.alias("record"))
-    return _checked(records, require_id=False)
+    return _checked(bodies.select("record_id", text.alias("record")), require_id=False)
 
 
 def rejected_records(posts: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def rejected_records(posts: DataFrame) -> DataFrame:
 def read_cleaned_posts(spark: SparkSession, path: str) -> DataFrame:
     """Read the 27-column UTF-8 files without header. Fields that a record lacks are ''."""
     records = assemble_records(read_lines(spark, path))
-    return _with_fields(records, CLEANED_FIELDS).select(*CLEANED_FIELDS.values())
+    return parse_records(records, CLEANED_FIELDS).select(*CLEANED_FIELDS.values())
 
 
 def read_tabbed_posts(spark: SparkSession, path: str) -> DataFrame:
@@ -69,17 +69,12 @@ def read_tabbed_posts(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, TABBED_SCHEMA)
 
 
-def _with_fields(records: DataFrame, fields: Mapping[int, str]) -> DataFrame:
-    names = [fields.get(position, f"unused_{position}") for position in range(max(fields) + 1)]
-    return parse_records(records, names).select(*records.columns, *fields.values(), "is_short")
-
-
 def _checked(records: DataFrame, require_id: bool) -> DataFrame:
     failures = {"short_record": F.col("is_short")}
     if require_id:
         failures["missing_id"] = F.col("unit_id") == ""
     return (
-        _with_fields(records, POST_FIELDS)
+        parse_records(records, POST_FIELDS)
         .withColumn("reason", first_reason(failures))
         .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
         .drop("is_short")

@@ -1,18 +1,22 @@
 """Batch jobs over post files and the stored post table. Each can be rerun safely."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalflow.operators.keyed import latest_by_key
 from signalflow.operators.ranking import top_n
-from signalflow.operators.rejects import accepted, as_json, rejected
+from signalflow.operators.rejects import accepted, as_json, counted, rejected
 from signalflow.operators.schemas import union_sources
+from signalflow.operators.search import has_any_word
 from signalflow.plans.lineage import materialize
 from signalflow.posts import files, stored, totals
 from signalflow.posts.messages import parse_messages
 from signalflow.posts.places import Gazetteer
+from signalflow.sources.collection import Collection
 from signalflow.sources.tables import append_poll, read_table, upsert_results
 
 PREVIEW_ROWS = 20
@@ -86,17 +90,22 @@ def read_result_tables(spark: SparkSession, target: str) -> DataFrame:
 
 def write_reject_report(
     spark: SparkSession, archive: str, messages: str, posts: str, table: str
-) -> None:
-    """Replace a table by every record, message and stored post that the post jobs cannot use."""
-    records = files.parse_archived_posts(read_table(spark, archive))
-    parsed = parse_messages(read_table(spark, messages))
-    checked = stored.check_texts(read_table(spark, posts))
-    rejects = (
-        rejected(records, "read", F.col("record_id"), F.col("record"))
-        .union(rejected(parsed, "store", F.col("msg_offset"), F.col("payload")))
-        .union(rejected(checked, "describe", F.col("unit_id"), as_json(stored.STORED_COLUMNS)))
-    )
-    _replace_rejects(rejects, table)
+) -> dict[str, dict[str, int]]:
+    """Replace a table by every record, message and stored post that the post jobs cannot use.
+
+    Returns each stage's numbers of rows `read`, `accepted` and `rejected`.
+    """
+    stages = {
+        "read": (files.parse_archived_posts, archive, "record_id", F.col("record")),
+        "store": (parse_messages, messages, "msg_offset", F.col("payload")),
+        "describe": (stored.check_texts, posts, "unit_id", as_json(stored.STORED_COLUMNS)),
+    }
+    rejects, counters = [], {}
+    for stage, (check, source, key, raw) in stages.items():
+        checked, counters[stage] = counted(check(read_table(spark, source)))
+        rejects.append(rejected(checked, stage, F.col(key), raw))
+    _replace_rejects(materialize(reduce(DataFrame.union, rejects)), table)
+    return {stage: counter.get for stage, counter in counters.items()}
 
 
 def index_stored_posts(spark: SparkSession, table: str, collection: str, at: datetime) -> None:
@@ -105,6 +114,25 @@ def index_stored_posts(spark: SparkSession, table: str, collection: str, at: dat
     append_poll(posts.withColumn("feed", F.lit("poll")), collection, at)
 
 
+def search_posts(
+    spark: SparkSession,
+    collection: str,
+    words: str | None = None,
+    ids: Sequence[str] = (),
+    present: Sequence[str] = (),
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Find indexed posts by any of some words, by id, by the fields they have, and by day."""
+    documents = Collection(spark, collection).read_days(first_day, last_day)
+    if words:
+        texts = [name for name in ("text", "tweet_text") if name in documents.columns]
+        documents = documents.where(has_any_word(F.coalesce(*texts), words))
+    if ids:
+        documents = documents.where(F.col("unit_id").isin(*ids))
+    return documents.dropna(subset=list(present))
+
+
 def _preview(results: DataFrame, n: int) -> None:
     term, amount = results.columns
     top_n(results, n, [F.desc(amount), term]).show(n, truncate=False)

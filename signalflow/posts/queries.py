@@ -240,7 +240,7 @@ def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that the post jobs cannot use, with stage and reason."""
     table = scratch_folder(spark, "rejects")
     inputs = [table_path(data_dir, n) for n in ("post_files", "post_messages", "stored_posts")]
-    jobs.write_reject_report(spark, *inputs, table)
+    print(jobs.write_reject_report(spark, *inputs, table))
     return read_table(spark, table).drop("raw")
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from datetime import date
 from itertools import chain
 from typing import Self
 
@@ -65,6 +66,15 @@ class Collection:
             quarantine.append(staged.where("rejected").select("reject.*"), label)
             self._move_in(f"{staging}/rows/rejected=false", label)
 
+    def read_days(self, first: date | None, last: date | None) -> DataFrame:
+        """The rows from one day to another, both included; other days' files are not opened."""
+        rows = self.read()
+        if first:
+            rows = rows.where(F.col(INDEX_DAY) >= first)
+        if last:
+            rows = rows.where(F.col(INDEX_DAY) <= last)
+        return rows
+
     def read(self) -> DataFrame:
         """All rows, with the columns of every shape matched by name and null where absent."""
         fields = _fields_by_name(self._shapes())

@@ -96,13 +96,17 @@ def with_numbers(lines: DataFrame, splits: DataFrame | None = None) -> DataFrame
     Both count from 1. The lines are not sorted: only one count per split is accumulated, and
     each line adds its place within its split. Further columns of `splits` are added as they are.
     """
-    known = Lookup.stored(summarize_splits(lines) if splits is None else splits)
+    # Without file names a million splits fit a broadcast. Positions are unique across splits, so
+    # the test on them keeps the join exact even if two hashes collide.
+    digest = F.xxhash64(*SPLIT)
+    summary = summarize_splits(lines) if splits is None else splits
+    known = Lookup.stored(summary.withColumn("_split", digest).drop(*SPLIT))
     numbering, position = F.col("numbering"), F.col("position")
-    checked = F.when(position.between(numbering["first"], numbering["last"]), position).otherwise(
-        F.raise_error("the files, or the way they are split, changed while they were being read")
-    )
-    numbers = {name: numbering[name] + checked for name in ("line_no", "ordinal")}
-    return known.join_onto(lines, SPLIT).withColumns(numbers).drop("numbering")
+    in_split = position.between(numbering["first"], numbering["last"])
+    lost = F.raise_error("the files, or their splits, changed while they were being read")
+    numbers = {n: F.coalesce(numbering[n] + position, lost) for n in ("line_no", "ordinal")}
+    joined = known.join_onto(lines.withColumn("_split", digest), ["_split"], where=in_split)
+    return joined.withColumns(numbers).drop("_split", "numbering")
 
 
 def _decoded(scan: DataFrame, charset: str) -> DataFrame:

@@ -2,19 +2,18 @@
 
 Spark's multi-line CSV reader gives a whole file to one task, and needs one known line end per
 file. Here files are read as lines, split between tasks like any text, and the lines of a record
-are put back together before Spark's CSV parser sees it.
+are put back together afterwards.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from signalflow.functions.csv import field_text, has_other_width, split_record
+from signalflow.functions.csv import field_text, split_record
 from signalflow.plans.projection import compute_once
 from signalflow.sources.lines import SPLIT, summarize_splits, with_numbers, with_position
 
-_OPTIONS = {"multiLine": "true", "lineSep": "\n", "escape": '"'}
 _QUOTED = '(?:"[^"]*+")'
 _ENDS_IN_OPEN_FIELD = rf'\A(?:{_QUOTED}*+(?!")[^,]*+,)*+{_QUOTED}*+"[^"]*+\z'
 
@@ -56,18 +55,15 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add one text column per name from each `record`, and whether it `is_short` of fields.
+def parse_records(records: DataFrame, fields: Mapping[int, str]) -> DataFrame:
+    """Add the text columns that `fields` declares by position, and whether a `record` `is_short`.
 
-    Empty and missing fields are '', and further fields are ignored.
+    Empty and missing fields are '', and fields that are not declared are ignored.
     """
-    parsed = compute_once(records, "_fields", split_record(F.col("record"), names, _OPTIONS))
-    fields = F.col("_fields")
-    # Spark reports short and long records alike, so the commas of those few are counted.
-    commas = F.regexp_count(F.regexp_replace("record", f"(?<![^,]){_QUOTED}++", ""), F.lit(","))
-    columns = {name: field_text(fields, name) for name in names}
-    columns["is_short"] = has_other_width(fields) & (commas + 1 < len(names))
-    return parsed.withColumns(columns).drop("_fields")
+    split = compute_once(records, "_fields", split_record(F.col("record")))
+    columns = {name: field_text(F.col("_fields"), position) for position, name in fields.items()}
+    columns["is_short"] = F.size("_fields") <= max(fields)
+    return split.withColumns(columns).drop("_fields")
 
 
 def _link_splits(lines: DataFrame) -> DataFrame:

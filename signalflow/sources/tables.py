@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from signalflow.plans.parallelism import use_idle_cores
 from signalflow.sources.collection import INDEX_DAY, Collection
 from signalflow.sources.filesystem import Folder
 from signalflow.sources.keyed_table import KeyedTable, MergeRule
@@ -37,11 +38,13 @@ def stream_table(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files that arrive below a folder, or a single file, as a stream."""
-    if Folder(spark, path).is_file():
-        # The file source takes a folder or a pattern, so a file is named by a pattern.
-        parent, slash, name = path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
-    return file_stream_reader(spark, files_per_batch).schema(schema).parquet(path)
+    reader = file_stream_reader(spark, files_per_batch).schema(schema)
+    if not Folder(spark, path).is_file():
+        return reader.parquet(path)
+    # The file source takes a folder or a pattern, so a file is named by a pattern.
+    parent, slash, name = path.rpartition("/")
+    rows = reader.parquet(f"{parent}{slash}{{{name}}}")
+    return use_idle_cores(rows, rows.columns[0], like=spark.read.schema(schema).parquet(path))
 
 
 def upsert_results(

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalflow.operators.facets import aggregate
 from signalflow.operators.timeseries import date_histogram
 from signalflow.sources.keyed_table import KeyedTable, MergeRule
 from signalflow.streaming.runner import StreamSettings, run_stream
@@ -38,12 +39,9 @@ def keep_histogram(
         target.create(histogram(timed).schema, MergeRule(keys, "sum"))
         run_stream(timed, lambda rows, batch: target.upsert(histogram(rows), batch), stream)
         return
-    running = (
-        timed.withWatermark("event_time", _duration(lateness))
-        .groupBy(F.window("event_time", _duration(interval)), *split)
-        .agg(*(measure.alias(name) for name, measure in sums.items()))
-        .select(F.col("window.start").alias("bucket_start"), *split, *sums)
-    )
+    bounded = timed.withWatermark("event_time", _duration(lateness))
+    windows = aggregate(bounded.groupBy(F.window("event_time", _duration(interval)), *split), sums)
+    running = windows.select(F.col("window.start").alias("bucket_start"), *split, *sums)
     target.create(running.schema, MergeRule(keys))
     # A replay writes the same totals again; skipping it would leave Spark's state behind.
     run_stream(running, lambda rows, batch: target.upsert(rows), stream, "update")

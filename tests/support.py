@@ -1,5 +1,6 @@
 """Helpers shared by the tests."""
 
+import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -55,7 +56,7 @@ def evaluate(spark, function, values, data_type="string"):
 def rows_of(result):
     """The rows of a DataFrame or an Arrow table as tuples, sorted with nulls first."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sortable)
+    return sorted(_tuples(table), key=_sortable)
 
 
 def run_sql(sql, data_dir):
@@ -69,7 +70,7 @@ def run_sql(sql, data_dir):
 def assert_matches_sql(df, sql, data_dir):
     actual, expected = df.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
-    found, wanted = (Counter(map(_sortable, rows_of(table))) for table in (actual, expected))
+    found, wanted = (Counter(map(_sortable, _tuples(table))) for table in (actual, expected))
     extra, missing = list(found - wanted), list(wanted - found)
     assert not extra and not missing, f"extra: {extra[:2]}\nmissing: {missing[:2]}"
 
@@ -107,10 +108,16 @@ def failing_once(owner, method, after=0, completes=False):
         yield
 
 
+def _tuples(table):
+    return zip(*(column.to_pylist() for column in table.columns))
+
+
 def _sortable(value):
     """A hashable form in which null sorts first."""
     if value is None:
         return ()
+    if isinstance(value, float) and math.isnan(value):
+        return (math.inf, "nan")
     if isinstance(value, dict):
         value = list(value.items())
     if isinstance(value, (list, tuple)):

@@ -41,7 +41,7 @@ def test_per_row_work_needs_no_shuffle_nested_loop_or_python(spark, sample_dir,
     [
         ("discover_posts", "from_json("),
         ("response_codes_over_time", "regexp_replace("),
-        ("extract_hashtags", "from_csv("),
+        ("extract_hashtags", "regexp_extract_all(concat("),
     ],
 )
 def test_a_record_is_parsed_once(spark, sample_dir, name, parser):

@@ -160,7 +160,8 @@ def test_the_reject_report_keeps_raw_content(spark, tmp_path):
         "stored_posts": [{"unit_id": "7"}, {"unit_id": "8", "tweet_text": ""}],
     }
     paths = [add_file(tmp_path / name, name, rows) for name, rows in inputs.items()]
-    jobs.write_reject_report(spark, *paths, str(tmp_path / "rejects"))
+    counts = jobs.write_reject_report(spark, *paths, str(tmp_path / "rejects"))
+    assert list(counts.values()) == [{"read": 2, "accepted": 1, "rejected": 1}] * 3
     assert rows_of(read_table(spark, str(tmp_path / "rejects"))) == [
         ("describe", "7", "null_text", '{"unit_id":"7"}'),
         ("read", "1", "short_record", "é,short"),

@@ -6,6 +6,7 @@ from signalflow.sources.lines import read_delimited, read_lines, with_numbers, w
 from signalflow.sources.quoted_csv import assemble_records, parse_records
 from tests.support import frame, rows_of, session_setting
 
+FIELDS = {0: "a", 1: "b", 2: "c"}
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
@@ -55,7 +56,7 @@ def test_numbering_fails_rather_than_guesses_if_the_splits_change(spark, tmp_pat
 @pytest.mark.parametrize("delimiter", [None, "\n"])
 def test_records_come_back_whole_wherever_files_are_split(spark, tmp_path, split_bytes, delimiter):
     pick = random.Random(split_bytes)
-    pieces = ["a", "é", " ", ",", '"', '"', "\\", "#", "\n", "\n", "\r\n", "x\r"]
+    pieces = ["a", "é", "\uffff", "\0", " ", ",", '"', '"', "\\", "#", "\n", "\n", "\r\n", "x\r"]
     ends = ["\n", "\r\n"] if delimiter else ["\n", "\r\n", "\r"]
     records = [
         [str(number), *("".join(pick.choices(pieces, k=pick.randint(0, 6))) for _ in range(2))]
@@ -68,7 +69,7 @@ def test_records_come_back_whole_wherever_files_are_split(spark, tmp_path, split
 
     with session_setting(spark, SPLIT_BYTES, split_bytes):
         assembled = assemble_records(read_lines(spark, str(tmp_path), delimiter=delimiter))
-        found = rows_of(parse_records(assembled, ["n", "a", "b"]).select("ordinal", "n", "a", "b"))
+        found = rows_of(parse_records(assembled, FIELDS).select("ordinal", *FIELDS.values()))
 
     def as_read(field):
         return field if delimiter else field.replace("\r\n", "\n").replace("\r", "\n")
@@ -85,5 +86,5 @@ def test_an_unclosed_quote_does_not_reach_into_the_next_file(spark, tmp_path):
 
 def test_short_records_are_told_from_empty_fields_and_long_records(spark):
     cases = {",,": False, "a,b,c,d": False, "a,": True, '"a,b","c,d"': True, "": True, " ": True}
-    parsed = parse_records(frame(spark, "record string", zip(cases)), ["a", "b", "c"])
+    parsed = parse_records(frame(spark, "record string", zip(cases)), FIELDS)
     assert dict(rows_of(parsed.select("record", "is_short"))) == cases

@@ -62,8 +62,10 @@ def test_the_lowest_fitting_rule_wins_however_many_there_are(spark, max_inline):
 
 
 def test_a_family_counts_a_visitor_once_across_versions(spark):
-    schema = "remote_ip string, browser string, browser_major string, os_name string, os_major string"
-    visits = [("a", "Lark", "1", "Other"), ("a", "Lark", "2", "Other"), ("b", "Lark", None, "Other")]
+    schema = """
+        remote_ip string, browser string, browser_major string, os_name string, os_major string
+    """
+    visits = [(who, "Lark", major, "Other") for who, major in (("a", "1"), ("a", "2"), ("b", None))]
     assert rows_of(visitor_breakdown(frame(spark, schema, [*visits, *visits, ("c",)]))) == [
         ("browser", "Lark", "1", 1, 1, 2, 1),
         ("browser", "Lark", "2", 1, 2, 2, 1),
