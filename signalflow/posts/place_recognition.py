@@ -11,7 +11,7 @@ how likely it is in a post's text, by word counts that back off to letter trigra
 words. It also keeps ordinary words from being taken for misspelt names.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalflow.functions.numbers import total
@@ -19,7 +19,7 @@ from signalflow.functions.text import words
 from signalflow.operators.keyed import latest_by_key
 from signalflow.plans.lineage import materialize, materialize_measured
 from signalflow.plans.lookups import Lookup
-from signalflow.posts.places import Gazetteer, with_phrases
+from signalflow.posts.places import Gazetteer
 from signalflow.sources.tables import read_table
 
 METHODS = ["listed", "misspelt", "unlisted"]
@@ -27,32 +27,34 @@ METHODS = ["listed", "misspelt", "unlisted"]
 # Shorter names have too many neighbours for a typing error to be told from another word.
 MIN_MISSPELT_LETTERS = 5
 
-# An unlisted word must be about fifty times as likely in a location as in a text.
-MIN_PLACE_SCORE = 4.0
+# Log odds of being a place word. A misspelt name needs even odds; an unlisted one about as much
+# as two locations, and no text, would give it.
+MIN_MISSPELT_SCORE = 0.0
+MIN_UNLISTED_SCORE = 1.5
 
 
 def recognize_place_names(spark: SparkSession, table: str, gazetteer: str) -> DataFrame:
     """Resolve each distinct stored location, also if its place is misspelt or not listed."""
-    places = Gazetteer.build(read_table(spark, gazetteer))
-    return recognize_places(read_table(spark, table), places)
+    return recognize_places(read_table(spark, table), read_table(spark, gazetteer))
 
 
-def recognize_places(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+def recognize_places(posts: DataFrame, places: DataFrame) -> DataFrame:
     """One row per non-empty `tweet_location` with its `place_name`, `country` and `method`.
 
     All three are null if nothing is recognised. An unlisted name gets the country it is most
     often written beside, and none if it never stands beside a listed place.
     """
-    location = F.col("tweet_location")
-    locations = materialize(posts.where(location != "").select(location).distinct())
-    phrases = with_phrases(locations, location)
+    longest = places.agg(F.max(F.size(words(F.col("place_name"))))).first()[0]
+    gazetteer, location = Gazetteer.build(places, max_words=longest or 1), "tweet_location"
+    locations = materialize(posts.where(F.col(location) != "").select(location).distinct())
+    phrases = gazetteer.with_phrases(locations, location)
     listed = materialize(_best(gazetteer.names.join_onto(phrases, ["phrase"], "inner"), "listed"))
-    scores = Lookup.stored(place_scores(locations, posts))
-    unresolved = with_phrases(locations.join(listed, "tweet_location", "left_anti"), location)
-    # Runs of several words have no score, and are not ruled out.
-    plausible = materialize(
-        scores.join_onto(unresolved, ["phrase"]).where(F.coalesce("score", F.lit(0)) >= 0)
-    )
+    unresolved = gazetteer.with_phrases(locations.join(listed, location, "left_anti"), location)
+    scored = Lookup.stored(place_scores(locations, posts)).join_onto(unresolved, ["phrase"])
+    # A run of several words has no score, and is as plausible as the location's best word.
+    best_word = F.max("score").over(Window.partitionBy(location))
+    rated = scored.withColumn("rating", F.coalesce("score", best_word))
+    plausible = materialize(rated.where(F.col("rating") >= MIN_MISSPELT_SCORE))
     found = listed.union(_misspelt(plausible, gazetteer)).union(_unlisted(plausible, listed))
     preference = -F.array_position(F.lit(METHODS), F.col("method"))
     options = found.unionByName(locations, allowMissingColumns=True).withColumn("rank", preference)
@@ -71,26 +73,25 @@ def place_scores(locations: DataFrame, posts: DataFrame) -> DataFrame:
         return materialize_measured(sums, place=total("place"), text=total("text"))
 
     both = uses(locations, "tweet_location", 1).union(uses(posts, "tweet_text", 0))
-    vocabulary, all_words = counts(both.where(F.col("phrase").rlike(r"\p{L}")), "phrase")
+    vocabulary, _ = counts(both.where(F.col("phrase").rlike(r"\p{L}")), "phrase")
     spellings = vocabulary.withColumn("trigram", F.explode(_trigrams(F.col("phrase"))))
     # Each word counts once per side here, so the trigrams describe spelling, not popularity.
     once = {side: F.sign(side).cast("int") for side in ("place", "text")}
     trigrams, all_trigrams = counts(spellings.withColumns(once), "trigram")
-    odds = trigrams.select("trigram", _log_odds(all_trigrams, F.lit(0.0)).alias("odds"))
+    place, text = F.col("place"), F.col("text")
+    # Both rates get the same small floor, so a trigram that one side lacks is strong evidence.
+    floor = 1 / (sum(all_trigrams.values()) + 1)
+    rates = {side: F.col(side) / (size + 1) + floor for side, size in all_trigrams.items()}
+    evidence = F.log(rates["place"] / rates["text"])
     spelled = (
-        Lookup.measured(odds)
-        .join_onto(spellings.where(F.col("place") > 0), ["trigram"])
+        Lookup.measured(trigrams.select("trigram", evidence.alias("evidence")))
+        .join_onto(spellings.where(place > 0), ["trigram"])
         .groupBy("phrase", "place", "text")
-        .agg(F.avg("odds").alias("by_spelling"))
+        .agg(F.avg("evidence").alias("by_spelling"))
     )
-    return spelled.select("phrase", _log_odds(all_words, F.col("by_spelling")).alias("score"))
-
-
-def _log_odds(totals: dict[str, int], prior: Column) -> Column:
-    """The log ratio of the `place` and `text` rates, with one imagined use divided by `prior`."""
-    sizes = (totals["place"] + 1) / (totals["text"] + 1)
-    share = 1 / (1 + F.exp(-prior) / sizes)
-    return F.log((F.col("place") + share) / (F.col("text") + 1 - share) / sizes)
+    # A word's uses are joined by an imagined one, which its spelling divides between the sides.
+    share = 1 / (1 + F.exp(-F.col("by_spelling")))
+    return spelled.select("phrase", F.log((place + share) / (text + 1 - share)).alias("score"))
 
 
 def _trigrams(word: Column) -> Column:
@@ -145,6 +146,6 @@ def _unlisted(phrases: DataFrame, listed: DataFrame) -> DataFrame:
     beside = listed.select(word, "country").groupBy("phrase", "country").count()
     usual = F.min(F.struct(-F.col("count"), "country"))["country"]
     countries = Lookup.stored(beside.groupBy("phrase").agg(usual.alias("country")))
-    likely = countries.join_onto(phrases.where(F.col("score") >= MIN_PLACE_SCORE), ["phrase"])
+    likely = countries.join_onto(phrases.where(F.col("score") >= MIN_UNLISTED_SCORE), ["phrase"])
     place = F.struct(F.initcap("phrase").alias("place_name"), F.lit("").alias("kind"), "country")
     return _best(likely.withColumn("_place", place), "unlisted")

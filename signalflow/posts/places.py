@@ -17,37 +17,43 @@ from signalflow.plans.lookups import Lookup
 MAX_NAME_WORDS = 4
 
 
-def with_phrases(df: DataFrame, text: Column) -> DataFrame:
-    """One row per run of words in a text, with its `phrase`, `phrase_start` and `phrase_words`.
-
-    A text without words gives one row with an empty phrase.
-    """
-    count, start, length = F.size("_words"), F.col("phrase_start"), F.col("phrase_words")
-    longest = F.least(count - start + 1, F.lit(MAX_NAME_WORDS))
-    return (
-        df.withColumn("_words", words(text))
-        .withColumn("phrase_start", F.explode(F.sequence(F.lit(1), F.greatest(count, F.lit(1)))))
-        .withColumn("phrase_words", F.explode(F.sequence(F.lit(1), F.greatest(longest, F.lit(1)))))
-        .withColumn("phrase", F.array_join(F.slice("_words", start, length), " "))
-        .drop("_words")
-    )
-
-
 @dataclass(frozen=True)
 class Gazetteer:
     """Place names prepared for any number of lookups."""
 
     names: Lookup
+    max_words: int
 
     @classmethod
-    def build(cls, places: DataFrame) -> Self:
-        """Prepare a table of `place_name`, `kind` (country, region or city) and `country`."""
+    def build(cls, places: DataFrame, max_words: int = MAX_NAME_WORDS) -> Self:
+        """Prepare a table of `place_name`, `kind` (country, region or city) and `country`.
+
+        Names of more than `max_words` words never match.
+        """
         parts = words(F.col("place_name"))
-        names = places.where(F.size(parts).between(1, MAX_NAME_WORDS)).select(
+        names = places.where(F.size(parts).between(1, max_words)).select(
             F.array_join(parts, " ").alias("phrase"),
             F.struct("place_name", "kind", "country").alias("_place"),
         )
-        return cls(Lookup.stored(names.distinct()))
+        return cls(Lookup.stored(names.distinct()), max_words)
+
+    def with_phrases(self, df: DataFrame, column: str) -> DataFrame:
+        """One row per run of words that could be a name: `phrase`, `phrase_start`, `phrase_words`.
+
+        A text without words gives one row with an empty phrase.
+        """
+
+        def one_to(last: Column) -> Column:
+            return F.explode(F.sequence(F.lit(1), F.greatest(last, F.lit(1))))
+
+        count, start, length = F.size("_words"), F.col("phrase_start"), F.col("phrase_words")
+        return (
+            df.withColumn("_words", words(F.col(column)))
+            .withColumn("phrase_start", one_to(count))
+            .withColumn("phrase_words", one_to(F.least(count - start + 1, F.lit(self.max_words))))
+            .withColumn("phrase", F.array_join(F.slice("_words", start, length), " "))
+            .drop("_words")
+        )
 
     def normalize_location(self, df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
         """Add `normalized_location`, the one country a location stands for, or ''.
@@ -79,7 +85,7 @@ class Gazetteer:
         )
 
     def _matches(self, df: DataFrame, keys: Sequence[str], column: str) -> GroupedData:
-        phrases = self.names.join_onto(with_phrases(df, F.col(column)), ["phrase"])
+        phrases = self.names.join_onto(self.with_phrases(df, column), ["phrase"])
         # A row's first phrase stays even without a match, so that the row does.
         is_first = (F.col("phrase_start") == 1) & (F.col("phrase_words") == 1)
         kept = phrases.where(F.col("_place").isNotNull() | is_first)

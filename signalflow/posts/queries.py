@@ -269,7 +269,7 @@ def publish_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each payload reached a recording publisher on the channel `tweet`."""
     out, source = scratch_folder(spark, "channel"), table_path(data_dir, "post_messages")
     settings = StreamSettings(scratch_folder(spark, "checkpoint"))
-    relay.publish_channel(spark, source, "tweet", publishers.connector(out), settings)
+    relay.publish_channel(spark, source, "tweet", publishers.connector(spark, out), settings)
     deliveries = spark.read.schema(publishers.DELIVERY_SCHEMA).parquet(out)
     return deliveries.groupBy("channel", "payload").agg(F.count("*").alias("deliveries"))
 

@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._at("")).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 

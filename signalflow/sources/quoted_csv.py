@@ -49,8 +49,9 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         .agg(
             F.min("line_no").alias("line_no"),
             F.min("ordinal").alias("ordinal"),
-            F.rtrim(F.array_join(in_order, "\n"), F.lit("\r")).alias("record"),
+            F.array_join(in_order, "\n").alias("record"),
         )
+        .withColumn("record", F.expr(r"trim(TRAILING '\r' FROM record)"))
         .drop("_finished")
     )
 

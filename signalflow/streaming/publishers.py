@@ -8,6 +8,9 @@ from typing import Protocol
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
+
+from signalflow.sources.filesystem import Folder
 
 DELIVERY_SCHEMA = "channel string, payload string"
 
@@ -47,11 +50,11 @@ class RecordingPublisher:
         self._pending.clear()
 
 
-def connector(location: str) -> Callable[[], Publisher]:
-    """How to reach a `redis://` or `rediss://` URL, or else a recording folder."""
+def connector(spark: SparkSession, location: str) -> Callable[[], Publisher]:
+    """How a task reaches a `redis://` or `rediss://` URL, or else a recording folder."""
     if location.startswith(("redis://", "rediss://")):
         return partial(_connect_redis, location)
-    return partial(RecordingPublisher, location)
+    return partial(RecordingPublisher, Folder(spark, location).uri)
 
 
 def _connect_redis(url: str) -> Publisher:

@@ -47,4 +47,4 @@ def publish_to(
     spark: SparkSession, source: str, channel: str, target: str, stream: StreamSettings
 ) -> None:
     """Publish the payloads of a topic to a channel at a Redis URL, or record them in a folder."""
-    publish_channel(spark, source, channel, connector(target), stream)
+    publish_channel(spark, source, channel, connector(spark, target), stream)

@@ -1,6 +1,7 @@
 """The learned models, judged on rows that they have not seen."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from signalflow.named_queries import run_query
 from signalflow.posts import sql
 from signalflow.posts.country_model import predict_countries
 from signalflow.posts.place_recognition import recognize_places
-from signalflow.posts.places import Gazetteer
+from signalflow.posts.places import MAX_NAME_WORDS
 from signalflow.sources.catalog import load
 from tests.support import frame, rows_of, run_sql
 
@@ -69,7 +70,7 @@ def test_misspelt_and_unlisted_places_are_recognised(spark):
     names += [("Stormy", "city", "Land 0")]
     names += [(country, "country", country) for country in set(towns.values())]
 
-    gazetteer = Gazetteer.build(frame(spark, "gazetteer", names))
+    gazetteer = frame(spark, "gazetteer", names)
     table = frame(spark, "tweet_location string, tweet_text string", posts)
     found = {row[0]: row[1:] for row in rows_of(recognize_places(table, gazetteer))}
 
@@ -87,5 +88,10 @@ def test_recognition_agrees_with_exact_matching_on_listed_places(spark, data_dir
     exact = {row[0]: row[1] for row in rows_of(run_sql(sql.EXTRACT_PLACES, data_dir))}
     found = rows_of(run_query(spark, "recognize_place_names", data_dir))
     assert [row[0] for row in found] == list(exact)
-    for location, _, country, method in found:
-        assert (country if method == "listed" else "") == exact[location].split(",")[0]
+    for location, name, country, method in found:
+        name_words = re.findall(r"\w+", name or "")
+        if method == "listed" and len(name_words) > MAX_NAME_WORDS:
+            # Recognition also finds the names that are too long for exact matching.
+            assert re.search(r"\W+".join(name_words), location, re.IGNORECASE)
+        else:
+            assert (country if method == "listed" else "") == exact[location].split(",")[0]

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalflow.posts import jobs, totals
-from signalflow.posts.messages import compact_log, decode_messages, parse_messages
+from signalflow.posts.messages import (
+    MEMBER_TYPES,
+    POST_COLUMNS,
+    compact_log,
+    decode_messages,
+    encode_payload,
+    parse_messages,
+)
 from signalflow.posts.places import Gazetteer
 from signalflow.sources.tables import read_table, upsert_results
 from tests.samples import PLACES, RAW_HEADER, raw_record
@@ -49,6 +56,14 @@ def test_members_are_converted_to_text(spark):
     ]
 
 
+def test_encoding_and_decoding_are_inverse(spark):
+    posts = [("1", "", '"é\\\n\x00🙂', ["a", "", "a"], " 17 ", "{", "", None), ("2", *[None] * 7)]
+    schema = ", ".join(f"{name} {MEMBER_TYPES.get(name, 'string')}" for name in POST_COLUMNS)
+    encoded = frame(spark, schema, posts).select(encode_payload().alias("payload"))
+    assert [len(json.loads(payload)) for (payload,) in rows_of(encoded)] == [8, 8]
+    assert rows_of(decode_messages(encoded)) == posts
+
+
 def test_compaction_takes_a_number_and_its_text_for_one_id(spark):
     log = messages(spark, ['{"_unit_id": "7"}', '{"_unit_id": 7}', '{"_unit_id": 7'])
     compacted = compact_log(log).select("unit_id", "msg_offset", "payload", "versions")
