@@ -8,8 +8,7 @@ from signalflow.flows.enrichment import enrich
 from signalflow.functions.addresses import with_address_keys
 from signalflow.operators.ip_ranges import RangeIndex
 from signalflow.plans.lineage import materialize, scratch_folder
-from signalflow.plans.parallelism import use_idle_cores
-from signalflow.sources.catalog import load, table_path
+from signalflow.sources.catalog import load, load_spread, table_path
 from signalflow.sources.tables import read_table
 from signalflow.streaming.runner import StreamSettings
 
@@ -163,8 +162,7 @@ def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spread_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = use_idle_cores(load(spark, data_dir, "flow_records"), "flow_id")
-    return normalization.normalize_flows(records)
+    return normalization.normalize_flows(load_spread(spark, data_dir, "flow_records"))
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Strict parsing of JSON texts into typed values."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
@@ -10,6 +12,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
     "timeZone": "UTC",
 }
+_MARK = uuid.uuid4().hex
 _STRING = r'\s*+"(?:[^"\\]++|\\.)*+"\s*+'
 _LIST_OF_STRINGS = rf"\A\s*+\[(?:{_STRING}(?:,{_STRING})*+|\s*+)\]"
 
@@ -18,14 +21,13 @@ def parse_json(text: Column, data_type: DataType) -> Column:
     """The text as a value of the type; null unless it is exactly one JSON value that fits.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed
-    as a member of an object, and is whole only if the one member after it is its own hash.
+    as a member of an object, and is whole only if the one member after it is a random mark.
     """
-    mark = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"members":{"":'), text, F.lit(',"'), mark, F.lit('":null}}'))
+    wrapped = F.concat(F.lit('{"members":{"":'), text, F.lit(f',"{_MARK}":null}}}}'))
     envelope = StructType().add("members", MapType(StringType(), data_type)).add("error", "string")
 
     def unwrapped(parsed: Column) -> Column:
-        is_whole = F.map_keys(parsed["members"]) == F.array(F.lit(""), mark)
+        is_whole = F.map_keys(parsed["members"]) == F.lit(["", _MARK])
         return F.when(parsed["error"].isNull() & is_whole, parsed["members"][""])
 
     # A list of one names the parsed envelope, so that it is computed once for its three uses.

@@ -26,7 +26,7 @@ from signalflow.posts import (
     totals,
 )
 from signalflow.posts.places import Gazetteer
-from signalflow.sources.catalog import load, table_path
+from signalflow.sources.catalog import load, load_spread, table_path
 from signalflow.sources.keyed_table import KeyedTable, MergeRule
 from signalflow.sources.tables import poll_table, read_polls, read_table
 from signalflow.streaming import publishers, relay
@@ -59,17 +59,17 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable post messages as typed columns."""
-    return messages.decode_messages(load(spark, data_dir, "post_messages"))
+    return messages.decode_messages(load_spread(spark, data_dir, "post_messages"))
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log compacted to the last usable message of every post."""
-    return messages.compact_log(load(spark, data_dir, "post_messages"))
+    return messages.compact_log(load_spread(spark, data_dir, "post_messages"))
 
 
 def infer_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the message payloads really have."""
-    return infer_fields(load(spark, data_dir, "post_messages"), "payload")
+    return infer_fields(load_spread(spark, data_dir, "post_messages"), "payload")
 
 
 def discover_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 20 fastest-rising hashtags among the current posts."""
-    log = load(spark, data_dir, "post_messages")
+    log = load_spread(spark, data_dir, "post_messages")
     return totals.trending_hashtags(messages.current_posts(log, "ts", "hashtags"))
 
 

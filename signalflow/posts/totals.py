@@ -135,9 +135,13 @@ def word_counts(posts: DataFrame, column: str) -> DataFrame:
 
 
 def sum_post_counts(posts: DataFrame, location: str) -> DataFrame:
-    """Per value of `location`, the sum of the authors' post counts; null if none is a number."""
-    counted = F.sum(parse_integer(F.col("tweet_count"))).alias("tweet_count")
-    return posts.groupBy(F.col(location).alias("tweet_location")).agg(counted)
+    """Per value of `location`, the sum of the authors' post counts.
+
+    The sum is null if no count is a number, or if it does not fit 64 bits.
+    """
+    exact = F.sum(parse_integer(F.col("tweet_count")).cast("decimal(38,0)"))
+    places = posts.groupBy(F.col(location).alias("tweet_location"))
+    return places.agg(exact.try_cast("bigint").alias("tweet_count"))
 
 
 def location_totals(posts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalflow.operators.ip_ranges import RangeIndex
 from signalflow.plans.lineage import scratch_folder
-from signalflow.sources.catalog import load, table_path
+from signalflow.sources.catalog import load, load_spread, table_path
 from signalflow.sources.tables import read_table
 from signalflow.streaming.runner import StreamSettings
 from signalflow.weblogs import dashboards, enrichment, parsing, visitors
@@ -14,7 +14,7 @@ from signalflow.weblogs.agents import AgentRules
 
 def parse_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request line as ten typed fields."""
-    return parsing.parse_access_logs(load(spark, data_dir, "log_events"))
+    return parsing.parse_access_logs(load_spread(spark, data_dir, "log_events"))
 
 
 def classify_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:

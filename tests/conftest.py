@@ -13,8 +13,6 @@ from tests.support import session_setting
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Test queries are too short for the optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # An odd zone with daylight saving shows up any result that depends on the session's.
@@ -38,7 +36,7 @@ def empty_dir(spark, tmp_path_factory):
     return folder
 
 
-@pytest.fixture(params=["sample_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

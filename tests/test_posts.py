@@ -136,6 +136,13 @@ def test_location_totals_ignore_bad_counts_and_keep_other_keys(spark, tmp_path,
     assert "15" in capsys.readouterr().out
 
 
+def test_huge_counts_do_not_stop_the_sum(spark):
+    largest = str(2**63 - 1)
+    rows = [("A", largest), ("A", "5"), ("A", "-6"), ("B", largest), ("B", "1")]
+    posts = frame(spark, "normalized_location string, tweet_count string", rows)
+    assert rows_of(totals.location_totals(posts)) == [("A", 2**63 - 2), ("B", None)]
+
+
 def test_the_whole_analysis_can_be_rerun(spark, tmp_path):
     source, target = tmp_path / "files", str(tmp_path / "out")
     source.mkdir()

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL or exact numbers, on the sample and on empty tables."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,9 +28,22 @@ ESTIMATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run side by side because each keeps only one core busy."""
+
+    def compare(name):
+        assert_matches_sql(run_query(spark, name, data_dir), STATED[name], data_dir)
+
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(run_query(spark, name, data_dir), STATED[name], data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ESTIMATED)
