@@ -112,15 +112,26 @@ def import_csv(
 ) -> ImportReport:
     """Upsert the lines of all matching files into a keyed table; the last line for a key wins."""
     target = KeyedTable(spark, table)
-    lines = _wanted_lines(spark, patterns, dialect, options)
-    checked = check_lines(lines, target.read().schema, target.keys, dialect, options)
-    rows, report = set_errors_aside(checked, errors)
+    rows, report = set_errors_aside(_check_files(spark, target, patterns, dialect, options), errors)
     if options.max_errors is not None and report.rejected > options.max_errors:
         raise ErrorBudgetExceeded(f"{report} exceeds the budget of {options.max_errors} errors")
     target.upsert(latest_by_key(accepted(rows), target.keys, ["_order"]).drop("_order"))
     return report
 
 
+def validate_csv(
+    spark: SparkSession,
+    table: str,
+    patterns: list[str],
+    errors: str,
+    dialect: Dialect = Dialect(),
+    options: ImportOptions = ImportOptions(),
+) -> ImportReport:
+    """Check files against a keyed table and write their error files, without loading anything."""
+    checked = _check_files(spark, KeyedTable(spark, table), patterns, dialect, options)
+    return set_errors_aside(checked.select("line_text", "reason"), errors)[1]
+
+
 def create_table(
     spark: SparkSession, table: str, schema: str, keys: list[str], reset: bool = False
 ) -> None:
@@ -128,10 +139,14 @@ def create_table(
     KeyedTable(spark, table).create(StructType.fromDDL(schema), MergeRule(keys), reset)
 
 
-def _wanted_lines(
-    spark: SparkSession, patterns: list[str], dialect: Dialect, options: ImportOptions
+def _check_files(
+    spark: SparkSession,
+    table: KeyedTable,
+    patterns: list[str],
+    dialect: Dialect,
+    options: ImportOptions,
 ) -> DataFrame:
-    """The lines to load, with an `_order`. They are numbered only if some must be skipped."""
+    """The checked lines, with an `_order`. They are numbered only if some must be skipped."""
     lines = with_position(read_lines(spark, patterns, dialect.charset, delimiter=None))
     lines = lines.withColumn("_order", F.struct("source_file", "split_start", "position"))
     if dialect.header:
@@ -140,4 +155,5 @@ def _wanted_lines(
         place = F.col("ordinal") - options.skip_rows
         within_limit = F.lit(True) if options.max_rows is None else place <= options.max_rows
         lines = with_numbers(lines).where((place > 0) & within_limit)
-    return lines.select("_order", "line_text")
+    wanted = lines.select("_order", "line_text")
+    return check_lines(wanted, table.read().schema, table.keys, dialect, options)

@@ -22,7 +22,7 @@ from signalflow.posts import jobs as post_jobs
 from signalflow.posts import streams as post_streams
 from signalflow.profiles import jobs as profile_jobs
 from signalflow.session import build_session
-from signalflow.sources import tables
+from signalflow.sources import lines, tables
 from signalflow.streaming import relay
 from signalflow.weblogs import enrichment, visitors
 from signalflow.weblogs.panels import web_panel
@@ -65,8 +65,10 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "read-profile-table": profile_jobs.read_profile_table,
     "conform-table": profile_jobs.conform_table,
     "create-table": importing.create_table,
+    "validate-csv": importing.validate_csv,
     "import-csv": importing.import_csv,
     "export-csv": exporting.export_csv,
+    "read-lines": lines.read_mixed_lines,
     "read-table": tables.read_table,
     "poll-table": tables.poll_table,
     "unused-parts": tables.list_unused_parts,

@@ -94,7 +94,11 @@ def _in_cells(ranges: DataFrame) -> DataFrame:
 
 
 def _without_overlaps(spans: DataFrame) -> DataFrame:
-    """Cut each cell at the ends of its ranges, and give every piece to the lowest range id."""
+    """Cut each cell at the ends of its ranges, and give every piece to the lowest range id.
+
+    Copies of a range are reduced first. A cell has room for about 16 ** `TIER_DIGITS` ranges
+    side by side, so only ranges that partly overlap can make its list longer than that.
+    """
     distinct = (
         spans.repartition(spans.sparkSession.sparkContext.defaultParallelism, "_cell")
         .groupBy("_cell", "_from", "_until")

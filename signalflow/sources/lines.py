@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalflow.functions.text import decode_bytes
-from signalflow.operators.schemas import coerce
+from signalflow.operators.schemas import coerce, union_sources
 from signalflow.plans.lookups import Lookup
 from signalflow.sources.tables import file_stream_reader
 
@@ -32,6 +32,14 @@ def read_lines(
     return _decoded(spark.read.text(paths, lineSep=delimiter), charset)
 
 
+def read_mixed_lines(
+    spark: SparkSession, charsets: dict[str, str], delimiter: str | None = "\n"
+) -> DataFrame:
+    """Read the lines of several paths, each given with its character set, as valid UTF-8."""
+    parts = {path: read_lines(spark, path, name, delimiter) for path, name in charsets.items()}
+    return union_sources(parts, "source_path")
+
+
 def stream_lines(
     spark: SparkSession,
     folder: str,

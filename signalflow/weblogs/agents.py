@@ -29,6 +29,7 @@ class AgentRules:
 
     @classmethod
     def build(cls, rules: DataFrame, max_inline: int = MAX_INLINE_RULES) -> Self:
+        """Prepare a rule table, fetching its rows only if there are at most `max_inline`."""
         rules = rules.select("rule_id", "facet", "marker", "family_name")
         first = rules.orderBy("rule_id").take(max_inline + 1)
         return cls(rules, first if len(first) <= max_inline else None)

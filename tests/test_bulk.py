@@ -15,6 +15,7 @@ from signalflow.bulk.importing import (
     check_lines,
     create_table,
     import_csv,
+    validate_csv,
 )
 from signalflow.bulk.queries import REGIONAL
 from signalflow.sources.tables import read_table
@@ -80,6 +81,15 @@ def test_nothing_is_loaded_beyond_the_error_budget(spark, tmp_path, load):
     assert load(files, max_errors=2)[1] == [("a", 1)]
 
 
+def test_validation_loads_nothing(spark, tmp_path):
+    table, file = str(tmp_path / "table"), tmp_path / "a.csv"
+    create_table(spark, table, "name string, visits int", ["name"])
+    file.write_text("a;1.000\nNULL;2\n")
+    report = validate_csv(spark, table, [str(file)], str(tmp_path / "errors"), REGIONAL)
+    assert (report.imported, report.rejected) == (1, 1)
+    assert read_table(spark, table).isEmpty()
+
+
 def test_fields_must_be_loaded_or_skipped(load):
     with pytest.raises(ValueError, match="note"):
         load({"a.csv": ["a,x"]}, columns=["name", "note"])

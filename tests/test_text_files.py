@@ -2,7 +2,13 @@ import random
 
 import pytest
 
-from signalflow.sources.lines import read_delimited, read_lines, with_numbers, with_position
+from signalflow.sources.lines import (
+    read_delimited,
+    read_lines,
+    read_mixed_lines,
+    with_numbers,
+    with_position,
+)
 from signalflow.sources.quoted_csv import assemble_records, parse_records
 from tests.support import frame, rows_of, session_setting
 
@@ -28,6 +34,13 @@ def test_lines_in_a_given_charset_and_delimiter(spark, tmp_path):
     assert lines(charset="ISO-8859-1", delimiter="|") == ["café au\r\n\nlait", "x\n"]
 
 
+def test_files_in_different_charsets_give_the_same_text(spark, tmp_path):
+    charsets = {str(tmp_path / name): name for name in ("UTF-8", "ISO-8859-1")}
+    for name in charsets.values():
+        (tmp_path / name).write_text("café\n", encoding=name)
+    assert rows_of(read_mixed_lines(spark, charsets).select("line_text")) == [("café",)] * 2
+
+
 def test_delimited_rows_survive_short_lines_and_bad_values(spark, tmp_path):
     (tmp_path / "a.tsv").write_text('"a\t1\textra\nb\tmany\nc\n')
     rows = read_delimited(spark, str(tmp_path), "name string, posts int")
