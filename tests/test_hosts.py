@@ -24,7 +24,9 @@ def components_by_search(edges):
         neighbours[src].add(dst)
         neighbours[dst].add(src)
     for start in sorted(neighbours):
-        members, frontier = set(), {start} - found.keys()
+        if start in found:
+            continue
+        members, frontier = set(), {start}
         while frontier:
             members |= frontier
             frontier = set().union(*(neighbours[node] for node in frontier)) - members
