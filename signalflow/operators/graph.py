@@ -3,46 +3,42 @@
 Every iteration is written to the shared folder, so a lost executor costs at most one of them.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalflow.functions.numbers import total
-from signalflow.plans.lineage import materialize, materialize_measured
+from signalflow.plans.lineage import Succession, materialize, materialize_measured
 from signalflow.plans.lookups import Lookup
 from signalflow.plans.skew import Salting
 
-# Once contraction has left no more links than this, one task finishes them in about a second.
-MAX_REMAINING_LINKS = 250_000
-
 LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame, max_remaining: int = MAX_REMAINING_LINKS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `node` with its `component`, named by its smallest node, and `component_size`.
 
-    The graph is contracted: every node merges into the member of its neighbourhood that is
-    first in a fresh pseudo-random order. That removes a constant share of the nodes each time,
-    so the number of steps grows with the logarithm of the graph's size, not with its diameter.
+    The graph is contracted until no link is left: every node merges into the member of its
+    neighbourhood that is first in a fresh pseudo-random order. That removes a constant share of
+    the nodes each time, so the number of steps grows with the logarithm of the graph's size, not
+    with its diameter.
     """
-    links = materialize(_undirected(edges))
+    steps = Succession(edges.sparkSession)
+    links, _ = steps.advance(_undirected(edges))
     merges = []
-    for seed in count():
-        merges.append(Lookup.stored(_choose_leaders(links, seed)))
-        links, left = materialize_measured(_contract(links, merges[-1]), links=F.count("*"))
-        if left["links"] <= max_remaining:
+    for step in count():
+        merges.append(Lookup.stored(_choose_leaders(links, step)))
+        links, left = steps.advance(_contract(links, merges[-1]), links=F.count("*"))
+        if not left["links"]:
             break
-    roots = links.coalesce(1).mapInArrow(_union_find, links.schema).toDF("node", "leader")
+    roots = merges.pop()
     for merge in reversed(merges):
-        roots = _follow(merge.rows, "leader", Lookup.stored(roots))
-    roots = materialize(roots)
-    names = roots.groupBy("leader").agg(
+        roots = Lookup.stored(_follow(merge.rows, "leader", roots))
+    names = roots.rows.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return Lookup.stored(names).join_onto(roots, ["leader"]).drop("leader")
+    return Lookup.stored(names).join_onto(roots.rows, ["leader"]).drop("leader")
 
 
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -71,12 +67,13 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     # A score is a part that is equal for all nodes plus what flows in along edges.
     equal_part = 1 / nodes
     inflows = degrees.select("node", F.lit(0.0).alias("inflow")).limit(0)
+    steps = Succession(edges.sparkSession)
     try:
         for _ in range(iterations):
             sent = damping * (equal_part + F.zeroifnull("inflow")) / F.col("out_degree")
             sources = shares.join(by_source(inflows), salting.join_keys, "left")
             received = sources.groupBy(F.col("dst").alias("node")).agg(F.sum(sent).alias("inflow"))
-            inflows, moved = materialize_measured(received, score=total("inflow"))
+            inflows, moved = steps.advance(received, score=total("inflow"))
             equal_part = (1 - moved["score"]) / nodes
     finally:
         shares.unpersist()
@@ -96,15 +93,27 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(*ends).distinct()
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("place"), F.col(end).alias("leader"))
+def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
+    """Two shortcuts dissolve stars, which a random order would only halve.
+
+    The first step orders the nodes by value. In every second step a node with one link follows
+    it; two such nodes then merely swap names, and merge in the next.
+    """
+    src, dst = (
+        F.struct(
+            (F.xxhash64(F.lit(step), end) if step else F.lit(0)).alias("place"),
+            F.col(end).alias("leader"),
+        )
         for end in ("src", "dst")
-    ]
+    )
     offers = links.select(
-        F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("offer")
+        F.stack(F.lit(2), "src", "dst", "dst", "src").alias("node", "neighbour"),
+        F.least(src, dst).alias("offer"),
     )
-    return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
+    leader = F.min("offer")["leader"]
+    if step % 2:
+        leader = F.when(F.count("*") == 1, F.min("neighbour")).otherwise(leader)
+    return offers.groupBy("node").agg(leader.alias("leader"))
 
 
 def _contract(links: DataFrame, leaders: Lookup) -> DataFrame:
@@ -116,22 +125,3 @@ def _follow(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
     """Replace the nodes in a column by their leaders; a node without one stays."""
     joined = leaders.renamed(column, "_leader").join_onto(rows, [column])
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a bounded set of links into one (node, root) row per node."""
-    parents, schema = {}, None
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        schema = batch.schema
-        for src, dst in zip(*batch.to_pydict().values()):
-            parents[root(src)] = root(dst)
-    if parents:
-        nodes = list(parents)
-        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)

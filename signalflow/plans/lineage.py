@@ -53,14 +53,33 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, and gives later steps column pruning and the frame's true size.
     """
-    path = scratch_folder(df.sparkSession, "step") + "/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return materialize_measured(df)[0]
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, with aggregates over all rows taken in the same pass."""
+    return _write(df, scratch_folder(df.sparkSession, "step"), measures)
+
+
+class Succession:
+    """Materializes frames of which each makes the one before unnecessary, as in a loop."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, scratch_folder(spark, "steps"))
+
+    def advance(self, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """`materialize_measured`, after which the files of the previous frame are removed."""
+        name = self._folder.temporary("step")
+        written = _write(df, self._folder / name, measures)
+        self._folder.discard_temporaries(but=name)
+        return written
+
+
+def _write(
+    df: DataFrame, folder: str, measures: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    stored = materialize(df.observe(observation, *named))
-    return stored, observation.get
+    (df.observe(observation, *named) if named else df).write.parquet(f"{folder}/rows")
+    stored = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    return stored, observation.get if named else {}

@@ -15,6 +15,7 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._new_path(self.path).getFileSystem(settings)
+        self._temporaries: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
@@ -72,8 +73,16 @@ class Folder:
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
+        self._temporaries.add(name)
         return name
 
+    def discard_temporaries(self, but: str | None = None) -> None:
+        """Remove the subfolders that this object made with `temporary`."""
+        for name in self._temporaries - {but}:
+            self._fs.delete(self._at(name), True)
+            self._fs.cancelDeleteOnExit(self._at(name))
+            self._temporaries.remove(name)
+
     @contextmanager
     def staging(self, prefix: str = "_staging") -> Iterator[str]:
         """Yield a new, unique name for a subfolder, and remove what is left there afterwards."""

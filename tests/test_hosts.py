@@ -59,7 +59,7 @@ def test_contraction_joins_long_chains_hubs_and_loops(spark, either_join):
     chain = [f"c{number}" for number in random.Random(6).sample(range(40), 40)]
     edges = [*zip(chain, chain[1:]), *((f"leaf{number}", "hub") for number in range(30))]
     edges += [("alone", "alone"), ("", "é"), ("é", ""), ("", "é")]
-    found = connected_components(frame(spark, EDGES, edges), max_remaining=8)
+    found = connected_components(frame(spark, EDGES, edges))
     assert rows_of(found) == components_by_search(edges)
 
 
