@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalflow.llm import decontamination, mixing, pii, sharding
+from signalflow.llm import (
+    decontamination,
+    extraction,
+    jaccard_join,
+    mixing,
+    pii,
+    quality,
+    sharding,
+    toxicity,
+)
+from signalflow.llm.columns import in_fold
+from signalflow.llm.katz import KatzModel
 from signalflow.llm.pii_labelers import KINDS
 from signalflow.llm.tables import load
 
@@ -11,6 +22,11 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX = {"total_share": 1.5, "max_repeats": 2}
 SHARDS = 24
 
+# The number of folds, and the one that is held out from training.
+TOXICITY_FOLD = (5, 0)
+QUALITY_FOLD = (3, 1)
+LANGUAGE_MODEL_FOLD = (10, 0)
+
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains a benchmark item, as it is or with other values."""
@@ -18,6 +34,31 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(docs, benchmark)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by models that have not seen the labels of one fifth."""
+    docs, held_out = load(spark, data_dir, "documents"), in_fold(*TOXICITY_FOLD)
+    model = toxicity.fit_toxicity_model(docs, load(spark, data_dir, "labels").where(~held_out))
+    return _predictions(docs, held_out, toxicity.toxicity_score(model))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = extraction.extract_text(load(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents linked by sharing at least 85% of their four-word shingles."""
+    return jaccard_join.jaccard_classes(load(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of one third."""
+    docs, held_out = load(spark, data_dir, "documents"), in_fold(*QUALITY_FOLD)
+    model = quality.fit_quality_model(docs, load(spark, data_dir, "labels").where(~held_out))
+    return _predictions(docs, held_out, quality.quality_score(model))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the base spans."""
     base = F.filter("spans", lambda span: span.base)
@@ -57,3 +98,24 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by a Katz and a unigram model of nine tenths of them."""
+    docs, held_out = load(spark, data_dir, "documents"), in_fold(*LANGUAGE_MODEL_FOLD)
+    model = KatzModel.fit(docs.where(~held_out))
+    unigrams = model.vocabulary.score(docs).withColumnRenamed("score", "base_score")
+    return unigrams.join(model.score(docs), "doc_id").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
