@@ -38,7 +38,7 @@ _CAPITALISED = r"\p{Lu}\p{Ll}"
 # A run of capitalised words is one name, which is known by its last word.
 _TOKEN = (
     rf"(?:{_CAPITALISED}[\p{{L}}\p{{M}}]*+\s++(?={_CAPITALISED}))*+"
-    r"([\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[\p{Sc}%°])"
+    r"([\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[\p{Sc}%°])"
 )
 
 
@@ -52,7 +52,7 @@ def template(words: Column | str) -> Column:
 
     def canonical(word: Column, lower: Column) -> Column:
         return (
-            F.when(lower.isin(NUMBER_WORDS) | F.left(word, F.lit(1)).rlike(r"\p{N}"), NUMBER)
+            F.when(lower.isin(NUMBER_WORDS) | F.ascii(word).between(ord("0"), ord("9")), NUMBER)
             .when(lower.isin(UNITS), UNIT)
             .when((word != lower) & word.rlike(f"^{_CAPITALISED}"), NAME)
             .otherwise(lower)
