@@ -13,7 +13,7 @@ import numpy as np
 from signalflow.llm.logistic import sigmoid
 
 FEATURE_BINS = 64
-PAIR_BINS = 12
+PAIR_BINS = 32
 TREE_DEPTH = 2
 LEARNING_RATE = 0.1
 
@@ -70,14 +70,14 @@ class AdditiveModel:
 
         def boost(terms: list[Term]) -> list[Term]:
             for term, cells in [(term, term.cells(rows)) for term in terms] * cycles:
-                step = LEARNING_RATE * _tree(*histograms(term, cells), TREE_DEPTH)
+                step = LEARNING_RATE * _shallow_tree(*histograms(term, cells))
                 term.table[...] += step
                 logits[...] += step.ravel()[cells]
             return terms
 
         def gain(term: Term) -> float:
             gradient, curvature = histograms(term, term.cells(rows))
-            return (gradient * _tree(gradient, curvature, TREE_DEPTH)).sum()
+            return (gradient * _shallow_tree(gradient, curvature)).sum()
 
         features = range(rows.shape[1])
         singles = boost([Term.binned(rows, (feature,), FEATURE_BINS) for feature in features])
@@ -102,20 +102,35 @@ def _edges(values: np.ndarray, bins: int) -> np.ndarray:
     return (distinct[borders] + distinct[borders + 1]) / 2
 
 
-def _tree(gradient: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """The Newton step of each cell's leaf, in a greedy tree that cuts along the table's axes."""
-    whole = gradient.sum(), curvature.sum()
-    best, cut = whole[0] ** 2 / (whole[1] + RIDGE), None
-    for axis in range(gradient.ndim if depth else 0):
-        left, left_curvature = (
-            np.moveaxis(sums, axis, 0).reshape(sums.shape[axis], -1).sum(axis=1).cumsum()[:-1]
-            for sums in (gradient, curvature)
-        )
-        gains = left**2 / (left_curvature + RIDGE)
-        gains += (whole[0] - left) ** 2 / (whole[1] - left_curvature + RIDGE)
-        if gains.max(initial=0.0) > best:
-            best, cut = gains.max(), ([gains.argmax() + 1], axis)
-    if cut is None:
-        return np.full(gradient.shape, whole[0] / (whole[1] + RIDGE))
-    halves = zip(np.split(gradient, *cut), np.split(curvature, *cut))
-    return np.concatenate([_tree(*half, depth - 1) for half in halves], axis=cut[1])
+def _shallow_tree(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """The Newton step of each cell's leaf.
+
+    One feature is cut greedily, `TREE_DEPTH` deep. A pair is cut once along each axis, and both
+    cuts are chosen together, since an interaction need not show in either alone.
+    """
+    sums = np.stack([gradient, curvature])
+    leaves = _intervals(sums, TREE_DEPTH) if gradient.ndim == 1 else _quadrants(sums)
+    pull, resistance = (np.bincount(leaves.ravel(), part.ravel()) for part in sums)
+    return (pull / (resistance + RIDGE))[leaves]
+
+
+def _gain(*leaves: np.ndarray) -> np.ndarray:
+    return sum(gradient**2 / (curvature + RIDGE) for gradient, curvature in leaves)
+
+
+def _intervals(sums: np.ndarray, depth: int) -> np.ndarray:
+    if not depth or sums.shape[1] == 1:
+        return np.zeros(sums.shape[1], int)
+    left = sums.cumsum(axis=1)
+    cut = _gain(left, left[:, -1:] - left)[:-1].argmax() + 1
+    halves = enumerate(np.split(sums, [cut], axis=1))
+    return np.concatenate([2 * _intervals(half, depth - 1) + side for side, half in halves])
+
+
+def _quadrants(sums: np.ndarray) -> np.ndarray:
+    corner = sums.cumsum(axis=1).cumsum(axis=2)
+    top, left, whole = corner[:, :, -1:], corner[:, -1:], corner[:, -1:, -1:]
+    gains = _gain(corner, top - corner, left - corner, whole - top - left + corner)
+    last_row, last_column = np.unravel_index(gains.argmax(), gains.shape)
+    rows, columns = np.indices(gains.shape)
+    return 2 * (rows > last_row) + (columns > last_column)

@@ -1,5 +1,6 @@
 """A binary classification tree, grown greedily by Gini impurity on a small table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -16,8 +17,18 @@ class Tree:
     sides: tuple[Self, ...] = ()
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, depth: int = 10, min_leaf: int = 2) -> Self:
-        """Ties between splits go to the first feature, and between labels to true."""
+    def fit(
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        first: Sequence[int] = (),
+        depth: int = 10,
+        min_leaf: int = 3,
+    ) -> Self:
+        """The `first` features are tested before any other, as long as they part the rows.
+
+        Ties between splits go to the earlier feature, and between labels to true.
+        """
         size, positives = len(labels), labels.sum()
         leaf = cls(bool(2 * positives >= size))
         if not depth or positives in (0, size):
@@ -30,11 +41,16 @@ class Tree:
         allowed = (np.diff(values) > 0) & (np.minimum(below, size - below) >= min_leaf)
         if not allowed.any():
             return leaf
+        preferred = allowed & np.isin(np.arange(len(values)), first)[:, None]
+        allowed = preferred if preferred.any() else allowed
         feature, place = np.unravel_index(np.where(allowed, impurity, np.inf).argmin(), hits.shape)
         threshold = values[feature, place : place + 2].mean()
         above = rows[:, feature] > threshold
-        sides = (cls.fit(rows[side], labels[side], depth - 1, min_leaf) for side in (~above, above))
-        return cls(leaf.label, int(feature), float(threshold), tuple(sides))
+        sides = tuple(
+            cls.fit(rows[side], labels[side], first, depth - 1, min_leaf)
+            for side in (~above, above)
+        )
+        return cls(leaf.label, int(feature), float(threshold), sides)
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         labels = np.full(len(rows), self.label)

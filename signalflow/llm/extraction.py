@@ -80,4 +80,6 @@ def _labelled_blocks(pages: Iterable[tuple[str | None, str | None]]) -> np.ndarr
 
 
 def _fit(table: np.ndarray) -> Tree:
-    return Tree.fit(table[:, :-1], table[:, -1] > 0)
+    """Words and links mean different things in and outside an article, so zones are split first."""
+    zones = [FEATURES.index(name) for name in ("in_margin", "in_article", "beside_article")]
+    return Tree.fit(table[:, :-1], table[:, -1] > 0, first=zones)

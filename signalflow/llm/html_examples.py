@@ -27,7 +27,7 @@ _NAMED = {
 }
 
 
-def example_pages(count: int = 150, seed: int = 0) -> Iterator[tuple[str, str]]:
+def example_pages(count: int = 300, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page and its main text. Main text is made of one word, and the rest of another."""
     chance = random.Random(seed)
     for number in range(count):
@@ -56,7 +56,7 @@ def _page(chance: random.Random, tags: dict[str, str]) -> tuple[str, str]:
         return markup if possible and chance.random() < 0.5 else ""
 
     marked = bool(tags)
-    body = [block("h1", 1, 16, word="main")]
+    body = [block("h1", 1, 16, marked and chance.random() < 0.2, "main")]
     paragraphs = chance.randint(1, 7)
     for place in range(paragraphs):
         between_long_ones = place % 2 and place + 1 < paragraphs
@@ -74,6 +74,7 @@ def _page(chance: random.Random, tags: dict[str, str]) -> tuple[str, str]:
         maybe(block("div", 1, 80), marked),
         maybe(part("comments", block("h3", 1, 3), block("p", 1, 150), block("p", 1, 150)), marked),
         maybe(part("side", block("h3", 1, 3), links(8), maybe(block("p", 5, 60), marked))),
-        part("footer", maybe(links(2)), block("p", 1, 60 if marked else 14, chance.random() / 2)),
+        maybe(links(2)),
+        maybe(part("footer", block("p", 1, 60 if marked else 14, chance.random() / 2))),
     ]
     return "".join(page), "\n\n".join(main)
