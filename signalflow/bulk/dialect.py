@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from signalflow.functions.csv import field_text, split_record
+from signalflow.functions.csv import Quoting
 from signalflow.functions.documents import parse_collection
 from signalflow.functions.numbers import parse_decimal, parse_integer
 from signalflow.functions.times import format_utc, parse_iso_time, parse_utc
@@ -26,15 +26,14 @@ DEFAULT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssZ"
 
 
 @dataclass(frozen=True)
-class Dialect:
+class Dialect(Quoting):
     """The options that import and export share.
 
     Collections and records are JSON, and bytes are `0x` with hex digits. `time_format` is a
-    Spark datetime pattern in UTC; an import always accepts the ISO forms as well.
+    Spark datetime pattern in UTC; an import always accepts the ISO forms as well. It accepts
+    null in a list of texts only with `null_elements`.
     """
 
-    delimiter: str = ","
-    quote: str = '"'
     escape: str = "\\"
     header: bool = False
     charset: str = "UTF-8"
@@ -44,6 +43,7 @@ class Dialect:
     decimal_separator: str = "."
     thousands_separator: str = ""
     time_format: str = DEFAULT_TIME_FORMAT
+    null_elements: bool = False
 
     def __post_init__(self) -> None:
         if any(len(mark) != 1 for mark in (self.delimiter, self.quote, self.escape)):
@@ -56,13 +56,9 @@ class Dialect:
         """Options for Spark's CSV reader and writer."""
         return {"sep": self.delimiter, "quote": self.quote, "escape": self.escape}
 
-    def split(self, line: Column) -> Column:
-        """The fields of a line, for `text`."""
-        return split_record(line, self.delimiter, self.quote, self.escape)
-
     def text(self, fields: Column, index: int) -> Column:
         """One field without its quoting; null if it is the null marker."""
-        return F.nullif(field_text(fields, index, self.quote, self.escape), F.lit(self.null_marker))
+        return F.nullif(self.field_text(fields, index), F.lit(self.null_marker))
 
     def parse(self, text: Column, data_type: DataType) -> Column:
         """A field's value, or null if its text does not fit. Any word but the true one is false."""
@@ -81,7 +77,7 @@ class Dialect:
                 is_hex = text.rlike(r"\A0[xX]\p{XDigit}*\z") & (F.length(text) % 2 == 0)
                 return F.when(is_hex, F.unhex(F.substr(text, F.lit(3))))
             case ArrayType() | MapType() | StructType():
-                return parse_collection(text, data_type)
+                return parse_collection(text, data_type, self.null_elements)
         return text.try_cast(data_type)
 
     def format(self, value: Column, data_type: DataType) -> Column:

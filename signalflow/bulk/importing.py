@@ -18,7 +18,8 @@ from signalflow.operators.rejects import accepted, counted, first_reason
 from signalflow.plans.lineage import materialize
 from signalflow.plans.projection import compute_once
 from signalflow.sources.keyed_table import KeyedTable, MergeRule
-from signalflow.sources.lines import read_lines, with_numbers, with_position
+from signalflow.sources.lines import read_lines
+from signalflow.sources.quoted_csv import assemble_records, number_records
 
 
 @dataclass(frozen=True)
@@ -26,8 +27,9 @@ class ImportOptions:
     """Which parts of the files to load.
 
     `columns` names the fields in file order, by default the table's columns; those that are in
-    `skip_columns` are not loaded. `skip_rows` and `max_rows` count lines through all files in
-    name order, after headers. `max_errors` is the error budget, unlimited if None.
+    `skip_columns` are not loaded. `skip_rows` and `max_rows` count records through all files in
+    name order, after headers. `max_errors` is the error budget, unlimited if None. Records end
+    with LF or CRLF, or with CR alone if `bare_cr` is set.
     """
 
     columns: Sequence[str] = ()
@@ -35,6 +37,7 @@ class ImportOptions:
     skip_rows: int = 0
     max_rows: int | None = None
     max_errors: int | None = None
+    bare_cr: bool = False
 
 
 class ImportReport(NamedTuple):
@@ -58,7 +61,8 @@ def check_lines(
 ) -> DataFrame:
     """Add a `reason` for rejecting each `line_text`, and the columns of `schema` if there is none.
 
-    The reason is the first that applies of `wrong_width`, `null_key` and `bad_value`.
+    The reason is the first that applies of `broken_quoting`, `wrong_width`, `null_key` and
+    `bad_value`.
     """
     names = list(options.columns or schema.names)
     if unknown := set(names) - set(schema.names) - set(options.skip_columns):
@@ -73,6 +77,7 @@ def check_lines(
     parsed = [dialect.parse(texts[f.name], f.dataType).alias(f.name) for f in schema]
     unfit = (texts[name].isNotNull() & values[name].isNull() for name in schema.names)
     failures = {
+        "broken_quoting": ~dialect.is_whole(F.col("line_text")),
         "wrong_width": F.size(fields) != len(names),
         "null_key": reduce(or_, (texts[name].isNull() for name in keys)),
         "bad_value": reduce(or_, unfit),
@@ -110,7 +115,7 @@ def import_csv(
     dialect: Dialect = Dialect(),
     options: ImportOptions = ImportOptions(),
 ) -> ImportReport:
-    """Upsert the lines of all matching files into a keyed table; the last line for a key wins."""
+    """Upsert the records of all matching files into a keyed table; the last for a key wins."""
     target = KeyedTable(spark, table)
     rows, report = set_errors_aside(_check_files(spark, target, patterns, dialect, options), errors)
     if options.max_errors is not None and report.rejected > options.max_errors:
@@ -146,14 +151,14 @@ def _check_files(
     dialect: Dialect,
     options: ImportOptions,
 ) -> DataFrame:
-    """The checked lines, with an `_order`. They are numbered only if some must be skipped."""
-    lines = with_position(read_lines(spark, patterns, dialect.charset, delimiter=None))
-    lines = lines.withColumn("_order", F.struct("source_file", "split_start", "position"))
+    """The checked records, with an `_order`. They are counted only if some must be skipped."""
+    line_end = "\r" if options.bare_cr else "\n"
+    records = assemble_records(read_lines(spark, patterns, dialect.charset, line_end), dialect)
     if dialect.header:
-        lines = with_numbers(lines).where(F.col("line_no") > 1).select(*lines.columns)
+        records = records.where(F.col("line_no") > 1)
     if options.skip_rows or options.max_rows is not None:
-        place = F.col("ordinal") - options.skip_rows
+        place = F.col("record_no") - options.skip_rows
         within_limit = F.lit(True) if options.max_rows is None else place <= options.max_rows
-        lines = with_numbers(lines).where((place > 0) & within_limit)
-    wanted = lines.select("_order", "line_text")
+        records = number_records(records).where((place > 0) & within_limit)
+    wanted = records.select("ordinal", "record").toDF("_order", "line_text")
     return check_lines(wanted, table.read().schema, table.keys, dialect, options)

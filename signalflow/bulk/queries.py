@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalflow.bulk import exporting, importing
+from signalflow.bulk import exporting, importing, restoring
 from signalflow.bulk.dialect import Dialect
 from signalflow.plans.lineage import scratch_folder
-from signalflow.sources.catalog import load, table_path
+from signalflow.sources.catalog import SCHEMAS, load, table_path
+from signalflow.sources.tables import read_table
 
 ACCOUNT_SCHEMA = """
     handle string, visits bigint, balance decimal(18,2), verified boolean, joined_at timestamp,
@@ -57,3 +58,11 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     print(f"{rows} rows exported")
     records = exporting.read_exported(spark, folder, EXPORTED_COLUMNS)
     return records.withColumn("profile_id", F.col("profile_id").cast("bigint"))
+
+
+def restore_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles, with all nested columns, after the way out to CSV files and back."""
+    source, out = table_path(data_dir, "user_profiles"), scratch_folder(spark, "restore")
+    backup, target, schema = f"{out}/backup", f"{out}/profiles", SCHEMAS["user_profiles"]
+    print(restoring.restore_table(spark, source, backup, target, ["profile_id"], schema))
+    return read_table(spark, target)

@@ -23,7 +23,7 @@ def checked_accounts(
     ), typed AS (
         SELECT line_id, fields[1] AS handle,
             if(digits SIMILAR TO '[+-]?\d+', TRY_CAST(digits AS BIGINT), NULL) AS visits,
-            if(amount SIMILAR TO '[+-]?(\d+\.?|\d*\.\d\d?)',
+            if(amount SIMILAR TO '[+-]?(\d{{1,16}}\.?|\d{{0,16}}\.\d\d?)',
                 TRY_CAST(amount AS DECIMAL(18, 2)), NULL) AS balance,
             lower(fields[4]) = '{true_word}' AS verified, {iso_time("fields[5]")} AS joined_at,
             if(fields[6] SIMILAR TO '\s*\[(\s*|{_JSON_STRING}(,{_JSON_STRING})*)\]\s*',
@@ -52,3 +52,9 @@ SELECT profile_id, concat(handle) AS handle, concat(display_name) AS display_nam
     concat(strftime(timezone('UTC', joined_at), '%Y-%m-%d %H:%M:%S+0000')) AS joined_at,
     concat('0x' || lower(hex(avatar))) AS avatar
 FROM user_profiles"""
+
+RESTORE_TABLE = """
+SELECT profile_id, nullif(handle, '') AS handle, nullif(display_name, '') AS display_name,
+    nullif(status, '') AS status, nullif(tier, '') AS tier, followers, balance, verified,
+    date_trunc('second', joined_at) AS joined_at, avatar, address, links, topics, settings
+FROM user_profiles"""

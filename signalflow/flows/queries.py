@@ -8,7 +8,7 @@ from signalflow.flows.enrichment import enrich
 from signalflow.functions.addresses import with_address_keys
 from signalflow.operators.ip_ranges import RangeIndex
 from signalflow.plans.lineage import materialize, scratch_folder
-from signalflow.sources.catalog import load, load_spread, table_path
+from signalflow.sources.catalog import load, table_path
 from signalflow.sources.tables import read_table
 from signalflow.streaming.runner import StreamSettings
 
@@ -35,7 +35,7 @@ def expand_tcp_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each flow and its two ends are private or public."""
-    classified = networks.classify_locality(_spread_flows(spark, data_dir))
+    classified = networks.classify_locality(_flows(spark, data_dir))
     return classified.select("flow_id", "src_locality", "dst_locality", "flow_locality")
 
 
@@ -50,7 +50,7 @@ def geolocate_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_autonomous_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network owners of each flow's ends, and the geography of its public end."""
-    classified = networks.classify_locality(_spread_flows(spark, data_dir))
+    classified = networks.classify_locality(_flows(spark, data_dir))
     labelled = networks.label_autonomous_systems(classified, _ranges(spark, data_dir))
     return labelled.select("flow_id", *_OWNERS_AND_PLACE, "lat", "lon")
 
@@ -137,7 +137,7 @@ def flow_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_geohash_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows per two-character geohash."""
-    classified = networks.classify_locality(_spread_flows(spark, data_dir))
+    classified = networks.classify_locality(_flows(spark, data_dir))
     return dashboards.heat_map(networks.locate_flows(classified, _ranges(spark, data_dir)))
 
 
@@ -161,12 +161,8 @@ def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalization.normalize_flows(load(spark, data_dir, "flow_records"))
 
 
-def _spread_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalization.normalize_flows(load_spread(spark, data_dir, "flow_records"))
-
-
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    flows = _spread_flows(spark, data_dir)
+    flows = _flows(spark, data_dir)
     return enrich(flows, _dictionaries(spark, data_dir), _ranges(spark, data_dir))
 
 

@@ -5,28 +5,47 @@ holds U+FFFF makes it misread the records that follow in the same task.
 """
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def split_record(
-    record: Column, delimiter: str = ",", quote: str = '"', escape: str = '"'
-) -> Column:
-    """All fields of a record as they are written. An empty record is one empty field."""
-    end, mark, guard = map(re.escape, (delimiter, quote, escape))
-    if escape == quote:
-        quoted = f"(?:{mark}[^{mark}]*+{mark})*+"
-    else:
-        quoted = f"(?:{mark}(?:[^{mark}{guard}]++|{guard}.)*+{mark})?+"
-    field = f"(?s)({quoted}[^{end}]*+){end}"
-    return F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(field), 1)
-
-
-def field_text(fields: Column, index: int, quote: str = '"', escape: str = '"') -> Column:
-    """One field from `split_record` without its quoting; '' if it is empty or missing."""
-    field = F.get(fields, index)
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    unescaped = F.regexp_replace(inner, f"{re.escape(escape)}([{re.escape(quote + escape)}])", "$1")
-    is_quoted = field.startswith(quote) & field.endswith(quote)
-    return F.coalesce(F.when(is_quoted, unescaped), field, F.lit(""))
+@dataclass(frozen=True)
+class Quoting:
+    """How fields are separated and quoted. A quote within an unquoted field is ordinary text."""
+
+    delimiter: str = ","
+    quote: str = '"'
+    escape: str = '"'
+
+    def split(self, record: Column) -> Column:
+        """All fields of a record as they are written. An empty record is one empty field."""
+        field = self._pattern("((?:{quote}{body}{quote})?+[^{end}]*+){end}")
+        return F.regexp_extract_all(F.concat(record, F.lit(self.delimiter)), F.lit(field), 1)
+
+    def field_text(self, fields: Column, index: int) -> Column:
+        """One field from `split` without its quoting; '' if it is empty or missing."""
+        field = F.get(fields, index)
+        inner = F.substr(field, F.lit(2), F.length(field) - 2)
+        unescaped = F.regexp_replace(inner, self._pattern("{escape}([{quote}{escape}])"), "$1")
+        is_quoted = field.startswith(self.quote) & field.endswith(self.quote)
+        return F.coalesce(F.when(is_quoted, unescaped), field, F.lit(""))
+
+    def is_whole(self, text: Column) -> Column:
+        """Whether every quoted field is closed right before a delimiter or the end of the text."""
+        whole = self._pattern(r"\A(?:{field}{end})*+{field}\r*+\z")
+        return ~text.contains(self.quote) | text.rlike(whole)
+
+    def ends_open(self, text: Column) -> Column:
+        """Whether the text is whole but for its last field, whose quote is still open."""
+        unfinished = self._pattern(r"\A(?:{field}{end})*+{quote}{body}{pending}\z")
+        return text.contains(self.quote) & text.rlike(unfinished)
+
+    def _pattern(self, template: str) -> str:
+        end, quote, escape = map(re.escape, (self.delimiter, self.quote, self.escape))
+        escaped, pending = (quote * 2, "") if escape == quote else (f"{escape}.", f"{escape}?")
+        body = f"(?:[^{quote}{escape}]++|{escaped})*+"
+        field = f"(?:{quote}{body}{quote}|(?!{quote})[^{end}]*+)"
+        marks = {"end": end, "quote": quote, "escape": escape, "pending": pending}
+        return "(?s)" + template.format(**marks, body=body, field=field)

@@ -12,9 +12,12 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
     "timeZone": "UTC",
 }
+# Spark's parser stops at 1,000 levels, two of which `parse_json` takes.
+MAX_DEPTH = 998
+
 _MARK = uuid.uuid4().hex
-_STRING = r'\s*+"(?:[^"\\]++|\\.)*+"\s*+'
-_LIST_OF_STRINGS = rf"\A\s*+\[(?:{_STRING}(?:,{_STRING})*+|\s*+)\]"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LONG_INTEGER = r"-?[1-9][0-9]{18,}+(?![.eE]|\s*+:)"
 
 
 def parse_json(text: Column, data_type: DataType) -> Column:
@@ -34,15 +37,32 @@ def parse_json(text: Column, data_type: DataType) -> Column:
     return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), unwrapped), 0)
 
 
-def parse_collection(text: Column, data_type: DataType) -> Column:
+def parse_collection(text: Column, data_type: DataType, null_elements: bool = False) -> Column:
     """`parse_json`, except that a list of strings may not hold other values to turn into text."""
     value = parse_json(text, data_type)
-    is_string_list = data_type == ArrayType(StringType())
-    return F.when(text.rlike(_LIST_OF_STRINGS), value) if is_string_list else value
+    element = rf"\s*+(?:{_STRING}{'|null' * null_elements})\s*+"
+    only_strings = text.rlike(rf"\A\s*+\[(?:{element}(?:,{element})*+|\s*+)\]")
+    return F.when(only_strings, value) if data_type == ArrayType(StringType()) else value
+
+
+def quote_long_integers(text: Column) -> Column:
+    """JSON text in which integers of 19 digits or more are strings, so that no digit is lost."""
+    other = rf'{_STRING}|[^"0-9-]++|(?!{_LONG_INTEGER})[0-9-][0-9.eE+-]*+'
+    quoted = F.regexp_replace(text, rf"\G((?:{other})*+)({_LONG_INTEGER})", '$1"$2"')
+    return F.when(text.rlike("[0-9]{19}"), quoted).otherwise(text)
 
 
 def is_string_or_integer(value: Column) -> Column:
-    """Whether a variant holds a JSON string or a number written without a fraction."""
-    # Integers beyond 64 bits are held as decimals of 19 digits or more; `1.0` is a shorter one.
-    wide_integers = [f"DECIMAL({digits},0)" for digits in range(19, 39)]
-    return F.schema_of_variant(value).isin("STRING", "BIGINT", *wide_integers)
+    """Whether a variant holds a JSON string or a 64-bit number written without a fraction."""
+    return F.schema_of_variant(value).isin("STRING", "BIGINT")
+
+
+def is_too_deep(text: Column) -> Column:
+    """Whether the brackets of a JSON text nest beyond `MAX_DEPTH`."""
+    marks = F.regexp_extract_all(text, F.lit(rf"{_STRING}|([\[\]{{}}])"), 1)
+
+    def step(depth: Column, mark: Column) -> Column:
+        change = F.when(mark.isin("[", "{"), 1).when(mark.isin("]", "}"), -1).otherwise(0)
+        return F.when(depth > MAX_DEPTH, depth).otherwise(depth + change)
+
+    return F.aggregate(marks, F.lit(0), step) > MAX_DEPTH

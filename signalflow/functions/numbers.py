@@ -14,7 +14,8 @@ def parse_integer(text: Column, data_type: DataType | str = "bigint", trim: bool
 def parse_decimal(text: Column, data_type: DecimalType) -> Column:
     """A plain decimal number that fits the type without rounding."""
     fraction = rf"(?:\.[0-9]{{0,{data_type.scale}}})?"
-    plain = rf"\A[+-]?(?=\.?[0-9])[0-9]*{fraction}\z"
+    whole = f"[0-9]{{0,{max(data_type.precision - data_type.scale, 1)}}}"
+    plain = rf"\A[+-]?(?=\.?[0-9]){whole}{fraction}\z"
     return F.when(text.rlike(plain), text.try_cast(data_type))
 
 

@@ -28,8 +28,8 @@ TABBED_SCHEMA = "name string, text string, hashtags string, tweet_count int"
 def read_raw_posts(spark: SparkSession, path: str, require_id: bool = False) -> DataFrame:
     """Read Latin-1 post files with a header, whose records end with LF, CRLF or CR.
 
-    Gives the `POST_FIELDS` and each record's place in its file. A record that is too short, or
-    lacks a required id, has a `reason` and keeps its text in `record`.
+    Gives the `POST_FIELDS` and each record's place in its file. A record that is badly quoted,
+    is too short or lacks a required id has a `reason`, and keeps its text in `record`.
     """
     return parse_raw_lines(read_lines(spark, path, RAW_CHARSET, delimiter=None), require_id)
 
@@ -70,12 +70,12 @@ def read_tabbed_posts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _checked(records: DataFrame, require_id: bool) -> DataFrame:
-    failures = {"short_record": F.col("is_short")}
+    failures = {"broken_quoting": F.col("is_broken"), "short_record": F.col("is_short")}
     if require_id:
         failures["missing_id"] = F.col("unit_id") == ""
     return (
         parse_records(records, POST_FIELDS)
         .withColumn("reason", first_reason(failures))
         .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
-        .drop("is_short")
+        .drop("is_short", "is_broken")
     )

@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalflow.functions.documents import is_string_or_integer, parse_json
+from signalflow.functions.documents import (
+    is_string_or_integer,
+    is_too_deep,
+    parse_json,
+    quote_long_integers,
+)
 from signalflow.functions.times import utc_date
 from signalflow.operators.keyed import latest_by_key
 from signalflow.operators.rejects import accepted, first_reason
@@ -36,17 +41,22 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the `POST_COLUMNS` from each `payload`, and a `reason` if the message is unusable.
 
     The reason is `not_object` unless the payload is one well-formed JSON object, and
-    `missing_id` unless its id is a non-empty string or an integer. Integers become text, and
-    missing members, or hashtags that are no array, become null.
+    `missing_id` unless its id is a non-empty string or an integer. A payload that nests beyond
+    what Spark can parse is `too_deep`. Integers of any length become text, and missing members,
+    or hashtags that are no array, become null.
     """
     # The two members whose JSON type matters are read as variants, which keep it.
     types = {**MEMBER_TYPES, ID_MEMBER: "variant", "hashtags": "variant"}
     schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
-    parsed = compute_once(messages, "_post", parse_json(F.col("payload"), schema))
-    post = F.col("_post")
+    payload, post = F.col("payload"), F.col("_post")
+    parsed = compute_once(messages, "_post", parse_json(quote_long_integers(payload), schema))
     identified = compute_once(parsed, "unit_id", post[ID_MEMBER].try_cast("string"))
     has_id = is_string_or_integer(post[ID_MEMBER]) & (F.col("unit_id") != "")
-    failures = {"not_object": post.isNull(), "missing_id": ~has_id.eqNullSafe(True)}
+    failures = {
+        "too_deep": post.isNull() & is_too_deep(payload),
+        "not_object": post.isNull(),
+        "missing_id": ~has_id.eqNullSafe(True),
+    }
     members = {name: post[name].try_cast(kind) for name, kind in MEMBER_TYPES.items()}
     return identified.withColumns({**members, "reason": first_reason(failures)}).drop("_post")
 
@@ -71,7 +81,7 @@ def current_posts(messages: DataFrame, *columns: str) -> DataFrame:
 def to_documents(messages: DataFrame) -> DataFrame:
     """One searchable document per non-null payload; what is no JSON object stays in `unparsed`."""
     parsed = parse_messages(messages.where(F.col("payload").isNotNull()))
-    unparsed = F.when(F.col("reason") == "not_object", F.col("payload"))
+    unparsed = F.when(F.col("reason") != "missing_id", F.col("payload"))
     day = utc_date(F.col("ts"))
     return parsed.select(
         "msg_offset", "ts", day.alias(INDEX_DAY), *POST_COLUMNS, unparsed.alias("unparsed")

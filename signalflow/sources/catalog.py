@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalflow.plans.parallelism import use_idle_cores
-
 _CUSTOM_FIELDS = "struct<env string, roles array<string>, site struct<zone string, rack string>>"
 
 SCHEMAS = {
@@ -62,9 +60,3 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table by its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`load` ahead of costly per-row work: a table of few row groups is spread by its id."""
-    table = load(spark, data_dir, name)
-    return use_idle_cores(table, table.columns[0])

@@ -16,6 +16,7 @@ from signalflow.sources.tables import file_stream_reader
 SPLIT = ["source_file", "split_start"]
 
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
 def read_lines(
@@ -27,16 +28,32 @@ def read_lines(
     """One row per line, as valid UTF-8 in `line_text`, with its `SPLIT` and any folder columns.
 
     Large files are split between tasks. A `delimiter` of None accepts LF, CRLF and CR alike.
-    The character set must write the delimiter as UTF-8 does, as ISO-8859-1 does for ASCII.
+    The character set must write the delimiter as UTF-8 does, as ISO-8859-1 does for ASCII. A
+    byte order mark at the start of a file is skipped.
     """
-    return _decoded(spark.read.text(paths, lineSep=delimiter), charset)
+    return _decoded(_scan(spark, paths, delimiter), charset)
+
+
+def read_exact_lines(spark: SparkSession, path: str, charset: str, delimiter: str) -> DataFrame:
+    """`read_lines`, except that bytes that look like a byte order mark stay in the first line.
+
+    Spark's reader drops them, which shows in a file being longer than its lines.
+    """
+    lines = with_position(_scan(spark, path, delimiter))
+    read = F.sum(F.octet_length("value") + len(delimiter.encode())).alias("read")
+    splits = summarize_splits(lines, [read, F.max("file_size").alias("stored")])
+    has_mark = F.col("stored") > F.sum("read").over(Window.partitionBy("source_file"))
+    numbered = with_numbers(lines, splits.select(*SPLIT, "numbering", has_mark.alias("has_mark")))
+    mark = F.when(F.col("has_mark") & (F.col("line_no") == 1), F.lit(_BYTE_ORDER_MARK))
+    restored = numbered.withColumn("value", F.concat_ws("", mark.cast("string"), "value"))
+    return _decoded(restored.select(*lines.drop("position").columns), charset)
 
 
 def read_mixed_lines(
-    spark: SparkSession, charsets: dict[str, str], delimiter: str | None = "\n"
+    spark: SparkSession, charsets: dict[str, str], delimiter: str = "\n"
 ) -> DataFrame:
     """Read the lines of several paths, each given with its character set, as valid UTF-8."""
-    parts = {path: read_lines(spark, path, name, delimiter) for path, name in charsets.items()}
+    parts = {path: read_exact_lines(spark, path, charsets[path], delimiter) for path in charsets}
     return union_sources(parts, "source_path")
 
 
@@ -49,7 +66,7 @@ def stream_lines(
 ) -> DataFrame:
     """`read_lines` for the files that arrive below a folder; a batch holds whole files."""
     reader = file_stream_reader(spark, files_per_batch)
-    return _decoded(reader.text(folder, lineSep=delimiter), charset)
+    return _decoded(_located(reader.text(folder, lineSep=delimiter)), charset)
 
 
 def read_delimited(
@@ -76,11 +93,6 @@ def with_position(lines: DataFrame) -> DataFrame:
     Call it before any shuffle: a retried task then reads the same bytes in the same order and
     gives the same numbers.
     """
-    # Spark sizes splits by the cores it has at the moment. Fixing that number at its current
-    # value keeps two passes in step when executors come and go between them.
-    spark = lines.sparkSession
-    if not spark.conf.get(_MIN_SPLITS, None):
-        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
@@ -117,10 +129,25 @@ def with_numbers(lines: DataFrame, splits: DataFrame | None = None) -> DataFrame
     return joined.withColumns(numbers).drop("_split", "numbering")
 
 
-def _decoded(scan: DataFrame, charset: str) -> DataFrame:
-    columns = {
-        "source_file": F.col("_metadata.file_path"),
-        "split_start": F.col("_metadata.file_block_start"),
-        "line_text": decode_bytes(F.col("value"), charset),
-    }
-    return scan.withColumns(columns).drop("value")
+def _scan(spark: SparkSession, paths: str | list[str], delimiter: str | None) -> DataFrame:
+    """A text scan whose splits are the same in every pass, even if executors come and go.
+
+    Spark sizes splits by the cores it has at the moment. A scan follows the settings of the
+    session that made it, so that number is fixed in a session of its own; the union with nothing
+    hands the scan back to the caller's.
+    """
+    reading, defaults = spark.newSession(), {_MIN_SPLITS: spark.sparkContext.defaultParallelism}
+    for name, value in (defaults | spark.conf.getAll).items() - reading.conf.getAll.items():
+        reading.conf.set(name, value)
+    scan = _located(reading.read.text(paths, lineSep=delimiter))
+    return spark.createDataFrame([], scan.schema).limit(0).union(scan)
+
+
+def _located(scan: DataFrame) -> DataFrame:
+    fields = {"source_file": "file_path", "split_start": "file_block_start", "file_size": "file_size"}
+    return scan.withColumns({name: F.col("_metadata")[field] for name, field in fields.items()})
+
+
+def _decoded(lines: DataFrame, charset: str) -> DataFrame:
+    text = decode_bytes(F.col("value"), charset)
+    return lines.withColumn("line_text", text).drop("value", "file_size")

@@ -1,4 +1,4 @@
-"""Spreadsheet-style CSV, where quoted fields may hold commas, line breaks and doubled quotes.
+"""CSV files whose quoted fields may hold delimiters, line breaks and quotes.
 
 Spark's multi-line CSV reader gives a whole file to one task, and needs one known line end per
 file. Here files are read as lines, split between tasks like any text, and the lines of a record
@@ -10,41 +10,48 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from signalflow.functions.csv import field_text, split_record
+from signalflow.functions.csv import Quoting
+from signalflow.plans.lineage import materialize
 from signalflow.plans.projection import compute_once
 from signalflow.sources.lines import SPLIT, summarize_splits, with_numbers, with_position
 
-_QUOTED = '(?:"[^"]*+")'
-_ENDS_IN_OPEN_FIELD = rf'\A(?:{_QUOTED}*+(?!")[^,]*+,)*+{_QUOTED}*+"[^"]*+\z'
+SPREADSHEET = Quoting()
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
+def assemble_records(lines: DataFrame, quoting: Quoting = SPREADSHEET) -> DataFrame:
     """One `record` per row, from the lines of whole files, with inner line ends as LF.
 
     A record keeps the `source_file`, `split_start`, `line_no` and `ordinal` of its first line.
-    A first pass learns which splits begin inside quotes; the second hands their leading lines to
-    the split where that record began, so no task holds much more than one split.
+    A line whose quote is never closed, or is closed in the middle of a field, stays a record by
+    itself, and reading goes on with the next line.
+
+    A first pass learns which splits begin inside a record; the second hands their leading lines
+    to the split where that record began, so no task holds more than one split and one record.
     """
-    text = F.col("line_text")
-    has_quote = text.contains('"')
+    text, opens = F.col("line_text"), F.col("from_outside")
+    continued = F.concat(F.lit(quoting.quote), text)
+    # For a line that begins inside quotes: true if it ends the record, false if it shows the
+    # record to be broken, and null if the record goes on.
+    closes = F.when(
+        text.contains(quoting.quote) & ~quoting.ends_open(continued), quoting.is_whole(continued)
+    )
     # Whether a line ends inside quotes, for each of the two states in which it may begin.
-    lines = with_position(lines).withColumns(
-        {
-            "from_outside": has_quote & text.rlike(_ENDS_IN_OPEN_FIELD),
-            "from_inside": ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_IN_OPEN_FIELD),
-        }
+    lines = (
+        with_position(lines)
+        .withColumns({"from_outside": quoting.ends_open(text), "closes": closes})
+        .withColumn("from_inside", F.col("closes").isNull() | (~F.col("closes") & opens))
     )
     is_leading = F.col("position") <= F.coalesce("first_close", "position")
     owner = F.coalesce(F.when(is_leading, F.col("continues")), "split_start")
     owned = with_numbers(lines, _link_splits(lines)).withColumn("split_start", owner)
 
     in_split = Window.partitionBy(*SPLIT).orderBy("ordinal")
-    ends_record = F.when(~F.col("ends_inside"), True)
-    finished = F.count(ends_record).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
+    gets_closed = F.expr("lead(closes) IGNORE NULLS").over(in_split).eqNullSafe(True)
+    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
     in_order = F.sort_array(F.collect_list(F.struct("ordinal", text)))["line_text"]
     return (
-        _track_quotes(owned, in_split)
-        .withColumn("_finished", finished)
+        _track_quotes(owned.withColumn("gets_closed", gets_closed), in_split)
+        .withColumn("_finished", F.count_if(F.expr("NOT (ends_inside AND gets_closed)")).over(earlier))
         .groupBy(*SPLIT, "_finished")
         .agg(
             F.min("line_no").alias("line_no"),
@@ -56,24 +63,38 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def number_records(records: DataFrame) -> DataFrame:
+    """Add `record_no`, which counts the given records from 1 through all files in name order."""
+    records = materialize(records)
+    earlier = Window.orderBy(*SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.zeroifnull(F.sum(F.count("*")).over(earlier)).alias("record_no")
+    within = F.row_number().over(Window.partitionBy(*SPLIT).orderBy("ordinal"))
+    numbered = records.join(records.groupBy(*SPLIT).agg(before), SPLIT)
+    return numbered.withColumn("record_no", F.col("record_no") + within)
+
+
 def parse_records(records: DataFrame, fields: Mapping[int, str]) -> DataFrame:
-    """Add the text columns that `fields` declares by position, and whether a `record` `is_short`.
+    """Add the text columns that `fields` declares by position, `is_short` and `is_broken`.
 
     Empty and missing fields are '', and fields that are not declared are ignored.
     """
-    split = compute_once(records, "_fields", split_record(F.col("record")))
-    columns = {name: field_text(F.col("_fields"), position) for position, name in fields.items()}
-    columns["is_short"] = F.size("_fields") <= max(fields)
+    record, written = F.col("record"), F.col("_fields")
+    columns = {name: SPREADSHEET.field_text(written, place) for place, name in fields.items()}
+    columns["is_short"] = F.size(written) <= max(fields)
+    columns["is_broken"] = ~SPREADSHEET.is_whole(record)
+    split = compute_once(records, "_fields", SPREADSHEET.split(record))
     return split.withColumns(columns).drop("_fields")
 
 
 def _link_splits(lines: DataFrame) -> DataFrame:
     """Per split, the earlier one whose record it `continues`, if any, up to its `first_close`."""
     outside, inside, position = F.col("from_outside"), F.col("from_inside"), F.col("position")
+    deciding = F.when(F.col("closes").isNotNull(), position)
     measures = [
         F.max(F.when(outside == inside, F.struct(position, inside))).alias("settled"),
         F.collect_list(F.when(outside & ~inside, position)).alias("flips"),
-        F.min(F.when(~inside, position)).alias("first_close"),
+        F.min(deciding).alias("first_close"),
+        F.min_by("closes", deciding).alias("closes"),
     ]
     later_flips = F.filter("flips", lambda at: at > F.coalesce("settled.position", F.lit(-1)))
     effect = {
@@ -81,8 +102,10 @@ def _link_splits(lines: DataFrame) -> DataFrame:
         for name, state in (("from_outside", False), ("from_inside", True))
     }
     in_file = Window.partitionBy("source_file").orderBy("split_start")
+    gets_closed = F.last("closes", True).over(in_file.orderBy(F.desc("split_start")))
     splits = _track_quotes(summarize_splits(lines, measures).withColumns(effect), in_file)
-    splits = splits.withColumn("begins_inside", F.lag("ends_inside", 1, False).over(in_file))
+    is_open = F.lag("ends_inside", 1, False).over(in_file)
+    splits = splits.withColumn("begins_inside", is_open & gets_closed.eqNullSafe(True))
     begins_inside = F.col("begins_inside")
     owning = F.when(~begins_inside | F.col("first_close").isNotNull(), F.col("split_start"))
     earlier_owner = F.last(owning, True).over(in_file.rowsBetween(Window.unboundedPreceding, -1))

@@ -1,17 +1,19 @@
 """Reading a table of any kind by its location, and polling it into a collection."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from signalflow.plans.parallelism import use_idle_cores
 from signalflow.sources.collection import INDEX_DAY, Collection
 from signalflow.sources.filesystem import Folder
 from signalflow.sources.keyed_table import KeyedTable, MergeRule
 
+# A backlog is drained in batches of this size, so that a failure repeats no more than that.
+BATCH_BYTES = 8 * 2**30
+
 
 def read_table(spark: SparkSession, location: str, **jdbc_options: str) -> DataFrame:
     """Read a keyed table, a collection, plain Parquet, or `jdbc:<url>#<table>`.
@@ -31,7 +33,9 @@ def read_table(spark: SparkSession, location: str, **jdbc_options: str) -> DataF
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader for the files that arrive anywhere below a folder."""
     reader = spark.readStream.option("recursiveFileLookup", "true")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
 def stream_table(
@@ -43,8 +47,7 @@ def stream_table(
         return reader.parquet(path)
     # The file source takes a folder or a pattern, so a file is named by a pattern.
     parent, slash, name = path.rpartition("/")
-    rows = reader.parquet(f"{parent}{slash}{{{name}}}")
-    return use_idle_cores(rows, rows.columns[0], like=spark.read.schema(schema).parquet(path))
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def upsert_results(
@@ -64,6 +67,15 @@ def list_unused_parts(spark: SparkSession, table: str) -> str:
     return "\n".join(KeyedTable(spark, table).unused_parts())
 
 
+def compact_collection(
+    spark: SparkSession, collection: str, first_open_day: date, rows_per_file: int = 5_000_000
+) -> str:
+    """Rewrite the closed days of a collection into few files, and list the replaced folders."""
+    days = Collection(spark, collection, INDEX_DAY)
+    days.compact(first_open_day, rows_per_file)
+    return "\n".join(days.unused_folders())
+
+
 def append_poll(rows: DataFrame, collection: str, at: datetime) -> None:
     """Append rows to a collection with the time of the poll in `ts`.
 

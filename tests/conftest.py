@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from signalflow.plans.lookups import BROADCAST_LIMIT
-from signalflow.session import build_session
+from signalflow.session import build_session, session_setting
 from signalflow.sources.catalog import SCHEMAS, table_path
-from tests.support import session_setting
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +24,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -79,19 +79,6 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def session_setting(spark, name, value):
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 @contextmanager
 def failing_once(owner, method, after=0, completes=False):
     """Interrupt one call of a method, after some good ones, before or behind its own work."""

@@ -18,6 +18,8 @@ from signalflow.bulk.importing import (
     validate_csv,
 )
 from signalflow.bulk.queries import REGIONAL
+from signalflow.bulk.restoring import restore_table
+from signalflow.session import session_setting
 from signalflow.sources.tables import read_table
 from tests.support import add_file, frame, rows_of, utc
 
@@ -49,6 +51,9 @@ def test_the_first_reason_that_applies_rejects_a_line(spark):
         "NULL;x;no": ("null_key", None, None, None),
         "a;;no": ("bad_value", None, None, None),
         "a; 1;no": ("bad_value", None, None, None),
+        "a;00000000000000001,00;no": ("bad_value", None, None, None),
+        '"a;1;no': ("broken_quoting", None, None, None),
+        '"a"b;1;no': ("broken_quoting", None, None, None),
         "a;1,234;no": ("bad_value", None, None, None),
     }
     schema = StructType.fromDDL("name string, balance decimal(18,2), verified boolean")
@@ -111,6 +116,26 @@ def test_awkward_texts_survive_an_export_to_short_files(spark, tmp_path):
     assert max(size for _, size in rows_of(records.groupBy("_metadata.file_path").count())) == 300
 
 
+def test_awkward_texts_and_nested_nulls_are_restored(spark, tmp_path):
+    pick = random.Random(9)
+    pieces = ["a", "雲", " ", "\t", ",", '"', "\\", "#", "\n", "\r", "\r\n"]
+    texts = ["".join(pick.choices(pieces, k=pick.randint(1, 5))) for _ in range(1000)]
+    lists = [None, [], ["", None, "x\n", "x\n"]]
+    rows = [(i, text, lists[i % 3], texts[-i]) for i, text in enumerate(texts)]
+    source = add_file(tmp_path / "source", "id int, a string, list array<string>, b string", rows)
+    target = str(tmp_path / "target")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 3000):
+        report = restore_table(spark, source, str(tmp_path / "backup"), target, ["id"])
+    assert report[:3] == (1000, 1000, 0)
+    assert rows_of(read_table(spark, target)) == rows
+
+
+def test_quoted_line_breaks_load_and_an_unbalanced_quote_is_set_aside(load):
+    lines = ['"skipped\ntoo",0', '"p\rq",1', '"cut,2', "b,3", '"x\ny,z",4']
+    report, rows = load({"a.csv": lines}, skip_rows=1)
+    assert (rows, report.rejected) == ([("b", 3), ("p\rq", 1), ("x\ny,z", 4)], 1)
+
+
 @pytest.mark.parametrize(
     "dialect",
     [

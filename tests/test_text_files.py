@@ -1,7 +1,9 @@
 import random
+from collections import Counter
 
 import pytest
 
+from signalflow.session import session_setting
 from signalflow.sources.lines import (
     read_delimited,
     read_lines,
@@ -10,7 +12,7 @@ from signalflow.sources.lines import (
     with_position,
 )
 from signalflow.sources.quoted_csv import assemble_records, parse_records
-from tests.support import frame, rows_of, session_setting
+from tests.support import frame, rows_of
 
 FIELDS = {0: "a", 1: "b", 2: "c"}
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -57,10 +59,20 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, either_join
     assert found == [(place, *line) for place, line in enumerate(expected, start=1)]
 
 
-def test_numbering_fails_rather_than_guesses_if_the_splits_change(spark, tmp_path):
+def test_splits_stay_fixed_without_a_change_to_the_session(spark, tmp_path):
     (tmp_path / "a").write_text("line\n" * 300)
+    settings = spark.conf.getAll
     with session_setting(spark, SPLIT_BYTES, 400):
         numbered = with_numbers(with_position(read_lines(spark, str(tmp_path))))
+    assert spark.conf.getAll == settings and numbered.sparkSession is spark
+    assert rows_of(numbered.select("line_no")) == list(zip(range(1, 301)))
+    assert numbered.select("split_start").distinct().count() == 4
+
+
+def test_numbering_fails_rather_than_guesses_if_a_file_changes(spark, tmp_path):
+    (tmp_path / "a").write_text("line\n" * 300)
+    numbered = with_numbers(with_position(read_lines(spark, str(tmp_path))))
+    (tmp_path / "a").write_text("\n" * 1500)
     with pytest.raises(Exception, match="changed while they were being read"):
         numbered.collect()
 
@@ -90,11 +102,35 @@ def test_records_come_back_whole_wherever_files_are_split(spark, tmp_path, split
     assert [row[1:] for row in found] == [tuple(map(as_read, record)) for record in records]
 
 
-def test_an_unclosed_quote_does_not_reach_into_the_next_file(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('1,"open\nstill open\n')
-    (tmp_path / "b.csv").write_text("2,x\n\n3,y")
+def test_an_unclosed_quote_swallows_no_line_of_its_own_or_the_next_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('1,"open\nnext\n')
+    (tmp_path / "b.csv").write_text('2,x"\n\n3,y')
     records = assemble_records(read_lines(spark, str(tmp_path))).select("record", "line_no")
-    assert rows_of(records) == [("", 2), ('1,"open\nstill open', 1), ("2,x", 1), ("3,y", 3)]
+    assert rows_of(records) == [("", 2), ('1,"open', 1), ('2,x"', 1), ("3,y", 3), ("next", 2)]
+
+
+@pytest.mark.parametrize("split_bytes", [700, 2**20])
+def test_broken_records_cost_only_themselves(spark, tmp_path, split_bytes):
+    # Made up for the test: records whose quotes are cut off or closed in the middle of a field.
+    broken = ['x,"cut', 'y,"a"b,c', 'z,"cut again']
+    good = []
+    for name, text in (("plain", "a b"), ("quoted", '"a, b"'), ("multiline", '"a\nb"')):
+        records = [f"{name},{number},{text}" for number in range(300)]
+        good += records
+        mixed = [*records[:7], broken[0], *records[7:200], *broken[1:], *records[200:]]
+        (tmp_path / name).write_text("\n".join(mixed))
+    with session_setting(spark, SPLIT_BYTES, split_bytes):
+        parsed = parse_records(assemble_records(read_lines(spark, str(tmp_path))), FIELDS)
+    found = rows_of(parsed.select("is_broken", "record", "source_file", "split_start"))
+    assert [row[1] for row in found] == sorted(good) + sorted(broken * 3)
+    assert max(Counter(row[2:] for row in found).values()) < split_bytes / 10
+
+
+def test_bytes_that_look_like_a_byte_order_mark_are_kept(spark, tmp_path):
+    for name, content in (("a", "ï»¿x\nï»¿y\n"), ("b", "ï»¿z"), ("c", "plain")):
+        (tmp_path / name).write_text(content, encoding="latin-1")
+    lines = read_mixed_lines(spark, {str(tmp_path): "ISO-8859-1"}).select("line_text")
+    assert rows_of(lines) == [("plain",), ("ï»¿x",), ("ï»¿y",), ("ï»¿z",)]
 
 
 def test_short_records_are_told_from_empty_fields_and_long_records(spark):
