@@ -51,12 +51,14 @@ def label_autonomous_systems(classified: DataFrame, ranges: RangeIndex) -> DataF
     The flow's own `autonomous_system`, `country`, `city`, `lat` and `lon` are those of its
     source if that is public, and otherwise those of a public destination.
     """
-    flows = classified
+    public_keys = {
+        f"{end}_geo": F.when(F.col(f"{end}_locality") == "public", F.col(f"{end}_key"))
+        for end in ENDS
+    }
+    flows = ranges.locate_all(classified, public_keys)
     for end in ENDS:
-        locality = F.col(f"{end}_locality")
-        public_key = F.when(locality == "public", F.col(f"{end}_key"))
-        owner = F.when(locality == "private", "PRIVATE").otherwise(_owner(F.col(f"{end}_geo")))
-        flows = ranges.locate(flows, public_key, f"{end}_geo").withColumn(f"{end}_as", owner)
+        private = F.when(F.col(f"{end}_locality") == "private", "PRIVATE")
+        flows = flows.withColumn(f"{end}_as", private.otherwise(_owner(F.col(f"{end}_geo"))))
     own = _of_own_end("geo")
     geography = {name: own[name] for name in ("country", "city", "lat", "lon")}
     return flows.withColumns({"autonomous_system": _owner(own), **geography})

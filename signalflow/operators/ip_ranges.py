@@ -6,21 +6,27 @@ range. A range therefore lies in at most two cells whatever its width, and an ad
 cell to look up per tier.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import zip_longest
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalflow.functions.addresses import with_address_keys
+from signalflow.functions.numbers import total
 from signalflow.plans.lineage import materialize, materialize_measured
 from signalflow.plans.lookups import Lookup, size_in_bytes
 from signalflow.plans.projection import split_generated_code
+from signalflow.plans.skew import Salting
+from signalflow.sources.tables import read_table
 
 # Widths within one tier differ by at most this many hex digits.
 TIER_DIGITS = 3
 
+_PIECE = ["_cell", "_from", "_until", "_range"]
+
 
 @dataclass(frozen=True)
 class RangeIndex:
@@ -36,32 +42,41 @@ class RangeIndex:
     def build(cls, ranges: DataFrame) -> Self:
         """Index a table with `range_id` and the inclusive ends `first_addr` and `last_addr`.
 
-        Ranges may overlap. Those with invalid, reversed or mixed ends hold no address.
+        Ranges may overlap. Those with invalid, reversed or mixed ends hold no address. A table
+        from `store_range_index` is used as it is.
         """
-        pieces = _without_overlaps(_in_cells(ranges))
+        pieces = ranges if ranges.columns == _PIECE else _without_overlaps(_in_cells(ranges))
         cell = F.col("_cell")
-        stored, found = materialize_measured(
-            pieces,
-            size=size_in_bytes(pieces),
-            ipv4=F.collect_set(F.when(cell.startswith("4"), F.length(cell))),
-            ipv6=F.collect_set(F.when(cell.startswith("6"), F.length(cell))),
-        )
-        probes = list(zip_longest(sorted(found["ipv4"]), sorted(found["ipv6"]), fillvalue=0))
-        return cls(Lookup(stored, found["size"]), probes)
+        lengths = (F.collect_set(F.when(cell.startswith(kind), F.length(cell))) for kind in "46")
+        size, ipv4, ipv6 = pieces.agg(size_in_bytes(pieces), *lengths).first()
+        return cls(Lookup(pieces, size), list(zip_longest(sorted(ipv4), sorted(ipv6), fillvalue=0)))
 
     def locate(self, df: DataFrame, key: Column, target: str) -> DataFrame:
         """Add the struct `target` with the columns of the range that holds an address key.
 
         The lowest `range_id` wins, and the struct is null if no range fits. No row is dropped
-        or repeated. With an index small enough to broadcast `df` is not shuffled; otherwise
-        each distinct address is resolved once and `df` is shuffled for a single join.
+        or repeated.
+        """
+        return self.locate_all(df, {target: key})
+
+    def locate_all(self, df: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+        """`locate` for several addresses of each row, given by the names of their targets.
+
+        With an index small enough to broadcast `df` is read once and not shuffled. Otherwise one
+        more pass counts all its addresses, which are resolved once and also tell the hot ones.
         """
-        keyed = df.withColumn("_key", key)
         if self.pieces.fits_broadcast:
-            return self._resolve(keyed, target).drop("_key")
-        addresses = materialize(keyed.select("_key").distinct())
-        located = Lookup.stored(self._resolve(addresses, target)).join_onto(keyed, ["_key"])
-        return located.drop("_key")
+            for target, key in keys.items():
+                df = self._resolve(df.withColumn("_key", key), target).drop("_key")
+            return df
+        addresses = df.select(F.explode(F.array(*keys.values())).alias("_key"))
+        counts, found = materialize_measured(addresses.groupBy("_key").count(), rows=total("count"))
+        salting = Salting.for_counts(counts, ["_key"], found["rows"])
+        located = Lookup.stored(self._resolve(counts.select("_key"), "_located"))
+        for target, key in keys.items():
+            keyed, lookup = df.withColumn("_key", key), located.renamed("_key", target)
+            df = lookup.join_onto(keyed, ["_key"], salting=salting).drop("_key")
+        return df
 
     def _resolve(self, keyed: DataFrame, target: str) -> DataFrame:
         key, best, found = F.col("_key"), F.col(target), F.col("_range")
@@ -75,6 +90,11 @@ class RangeIndex:
         return split_generated_code(rows)
 
 
+def store_range_index(spark: SparkSession, ip_ranges: str, target: str) -> None:
+    """Index a range table once, in a new folder that any job accepts in that table's place."""
+    RangeIndex.build(read_table(spark, ip_ranges)).pieces.rows.write.parquet(target)
+
+
 def _in_cells(ranges: DataFrame) -> DataFrame:
     """Each range under the one or two cells of its tier that it reaches into."""
     first, last = F.col("first"), F.col("last")
@@ -94,26 +114,51 @@ def _in_cells(ranges: DataFrame) -> DataFrame:
 
 
 def _without_overlaps(spans: DataFrame) -> DataFrame:
-    """Cut each cell at the ends of its ranges, and give every piece to the lowest range id.
+    """Ranges that touch no other stay whole; the rest are cut, and the lowest id gets each piece."""
+    in_cell = Window.partitionBy("_cell").orderBy("_from", "_until")
+    reached = F.max("_until").over(in_cell.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (reached > F.col("_from")) | (F.lead("_from").over(in_cell) < F.col("_until"))
+    marked, found = materialize_measured(
+        spans.groupBy("_cell", "_from", "_until")
+        .agg(F.min("_range").alias("_range"))
+        .withColumn("overlaps", overlaps.eqNullSafe(True)),
+        any=F.bool_or("overlaps"),
+    )
+    whole = marked.where(~F.col("overlaps")).select(*_PIECE)
+    return whole.union(materialize(_cut(marked.where("overlaps")))) if found["any"] else whole
+
 
-    Copies of a range are reduced first. A cell has room for about 16 ** `TIER_DIGITS` ranges
-    side by side, so only ranges that partly overlap can make its list longer than that.
+def _cut(spans: DataFrame) -> DataFrame:
+    """The pieces between the ends of overlapping ranges, in n log n rows.
+
+    With the pieces of a cell numbered, a range is a few aligned blocks of 1, 2, 4, ... pieces,
+    and a piece lies in one block of each size.
     """
-    distinct = (
-        spans.repartition(spans.sparkSession.sparkContext.defaultParallelism, "_cell")
+    in_cell = Window.partitionBy("_cell").orderBy("_from")
+    cuts = spans.select("_cell", F.explode(F.array("_from", "_until")).alias("_from")).distinct()
+    numbered = {"place": F.row_number().over(in_cell), "_until": F.lead("_from").over(in_cell)}
+    pieces, found = materialize_measured(cuts.withColumns(numbered), most=F.max("place"))
+    for end, place in (("_from", "first"), ("_until", "stop")):
+        places = pieces.select("_cell", "_from", "place").toDF("_cell", end, place)
+        spans = spans.join(places, ["_cell", end])
+
+    sizes = F.explode(F.lit([2**level for level in range(found["most"].bit_length())]))
+    low, high = F.ceil(F.col("first") / F.col("size")), F.floor(F.col("stop") / F.col("size"))
+    unpaired = F.array_compact(F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1)))
+    blocks = (
+        spans.withColumn("size", sizes)
+        .where(low < high)
+        .withColumn("block", F.explode(unpaired))
+        .groupBy("_cell", "size", "block")
+        .agg(F.min("_range").alias("_range"))
+    )
+    return (
+        pieces.withColumn("size", sizes)
+        .withColumn("block", F.floor(F.col("place") / F.col("size")))
+        .join(blocks, ["_cell", "size", "block"])
         .groupBy("_cell", "_from", "_until")
         .agg(F.min("_range").alias("_range"))
     )
-    by_id = F.sort_array(F.collect_list(F.struct("_range", "_from", "_until")))
-    cuts = F.sort_array(F.array_union("spans._from", "spans._until"))
-
-    def piece(start: Column, place: Column) -> Column:
-        covering = F.filter("spans", lambda one: (one["_from"] <= start) & (start < one["_until"]))
-        return F.struct(start, F.get("cuts", place + 1), F.get(covering, 0)["_range"])
-
-    cells = distinct.groupBy("_cell").agg(by_id.alias("spans")).withColumn("cuts", cuts)
-    pieces = F.inline(F.transform("cuts", piece)).alias("_from", "_until", "_range")
-    return cells.select("_cell", pieces).where(F.col("_range").isNotNull())
 
 
 def _tier_digits(first: Column, last: Column) -> Column:

@@ -66,12 +66,14 @@ class Succession:
 
     def __init__(self, spark: SparkSession):
         self._folder = Folder(spark, scratch_folder(spark, "steps"))
+        self._latest = ""
 
     def advance(self, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """`materialize_measured`, after which the files of the previous frame are removed."""
         name = self._folder.temporary("step")
         written = _write(df, self._folder / name, measures)
-        self._folder.discard_temporaries(but=name)
+        self._folder.discard(self._latest)
+        self._latest = name
         return written
 
 

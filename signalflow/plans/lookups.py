@@ -44,18 +44,24 @@ class Lookup:
         return replace(self, rows=self.rows.toDF(*columns))
 
     def join_onto(
-        self, facts: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
+        self,
+        facts: DataFrame,
+        keys: Sequence[str],
+        how: str = "left",
+        where: Column | None = None,
+        salting: Salting | None = None,
     ) -> DataFrame:
         """Join on key columns of equal names and types, and on `where` if it is given.
 
-        `facts` is not shuffled if the lookup is small. Otherwise its hot keys are found and
-        salted, so the shuffle stays balanced. The join may be inner or any left kind.
+        `facts` is not shuffled if the lookup is small. Otherwise its hot keys are salted, so the
+        shuffle stays balanced; finding them takes a pass, unless the caller has their `salting`.
+        The join may be inner or any left kind.
         """
         if self.fits_broadcast:
             return _join(facts, F.broadcast(self.rows), keys, how, where)
         if facts.select(*keys).dtypes != self.rows.select(*keys).dtypes:
             raise TypeError(f"the join keys {list(keys)} differ in type between the two sides")
-        salting = Salting.for_rows(facts, keys)
+        salting = salting or Salting.for_rows(facts, keys)
         replicated = salting.replicate(self.rows).hint("merge")
         return _join(salting.spread(facts), replicated, salting.join_keys, how, where).drop(SALT)
 

@@ -26,11 +26,18 @@ class Salting:
     hot: Sequence[int]
     partitions: int
 
+    @classmethod
+    def for_counts(cls, counts: DataFrame, keys: Sequence[str], rows: int) -> Self:
+        """`for_rows` without reading them, given each key's `count` and the sum of those."""
+        partitions = _shuffle_partitions(counts)
+        hot = counts.where(F.col("count") > _hot_share(partitions) * rows)
+        return cls(keys, [key for (key,) in hot.select(F.xxhash64(*keys)).collect()], partitions)
+
     @classmethod
     def for_rows(cls, facts: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Self:
         """Find the keys that would fill half a shuffle partition, in one pass of fixed memory."""
-        partitions = partitions or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = max(0.5 / partitions, MIN_HOT_SHARE)
+        partitions = partitions or _shuffle_partitions(facts)
+        share = _hot_share(partitions)
         frequent = frequent_values(F.xxhash64(*keys), share, max_error=share / 10)
         counts, rows = facts.agg(frequent, F.count("*")).first()
         return cls(keys, [key for key, count in counts if count > share * rows], partitions)
@@ -55,3 +62,11 @@ class Salting:
 
     def _is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(list(self.hot))
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_share(partitions: int) -> float:
+    return max(0.5 / partitions, MIN_HOT_SHARE)

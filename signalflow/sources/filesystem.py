@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,7 +16,7 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._new_path(self.path).getFileSystem(settings)
-        self._temporaries: set[str] = set()
+        self._made: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
@@ -42,6 +43,13 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """Sorted names of the entries that match a glob pattern."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        found = self._fs.globStatus(self._new_path(f"{literal}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(one.getPath().toString().split("/")[-depth:]) for one in found)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -67,30 +75,35 @@ class Folder:
         self._fs.mkdirs(target.getParent())
         if not self._fs.rename(self._at(name), target):
             raise OSError(f"cannot move {self / name} to {self / new_name}")
+        if name.partition("/")[0] in self._made:
+            self._made.add(new_name)
 
     def temporary(self, prefix: str) -> str:
         """Make a subfolder with a new, unique name that is removed when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
-        self._temporaries.add(name)
+        self._made.add(name)
         return name
 
-    def discard_temporaries(self, but: str | None = None) -> None:
-        """Remove the subfolders that this object made with `temporary`."""
-        for name in self._temporaries - {but}:
-            self._fs.delete(self._at(name), True)
-            self._fs.cancelDeleteOnExit(self._at(name))
-            self._temporaries.remove(name)
+    def discard(self, name: str) -> bool:
+        """Remove a subfolder if this very object made it. Anything else is left alone."""
+        if name not in self._made:
+            return False
+        self._fs.delete(self._at(name), True)
+        self._fs.cancelDeleteOnExit(self._at(name))
+        self._made.remove(name)
+        return True
 
     @contextmanager
     def staging(self, prefix: str = "_staging") -> Iterator[str]:
         """Yield a new, unique name for a subfolder, and remove what is left there afterwards."""
         name = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(name)
         try:
             yield name
         finally:
-            self._fs.delete(self._at(name), True)
+            self.discard(name)
 
     def _at(self, name: str):
         return self._new_path(self / name)
