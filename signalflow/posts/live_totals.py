@@ -2,42 +2,51 @@
 
 A message can replace an earlier post, so plain running counts would be too high. Each batch
 takes back what the posts it replaces had added and adds what the new ones bring; the totals of
-all other posts are never computed again.
+all other posts are never computed again. What each post added is kept in Spark's state store, so
+a batch costs as much as its own messages.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from signalflow.functions.numbers import parse_integer
 from signalflow.functions.text import has_content
 from signalflow.plans.lineage import materialize
-from signalflow.posts.messages import decode_messages
+from signalflow.posts.messages import MEMBER_TYPES, decode_messages
 from signalflow.posts.totals import explode_tags
 from signalflow.sources.keyed_table import Batch, KeyedTable, MergeRule
 from signalflow.sources.topics import open_topic
 from signalflow.streaming.runner import StreamSettings, run_stream
 
-_LAST_MESSAGE = MergeRule(["unit_id"], order=["msg_offset"])
-_COUNTED_COLUMNS = ["unit_id", "msg_offset", "hashtags", "tweet_count", "normalized_location"]
+_COUNTED = ["hashtags", "tweet_count", "normalized_location"]
 
 
 def keep_totals(spark: SparkSession, source: str, target: str, stream: StreamSettings) -> None:
     """Keep hashtag and location totals below `target` current after every batch of messages."""
     messages = open_topic(spark, source).subscribe(stream.batch_size)
-    arriving = decode_messages(messages).select(*_COUNTED_COLUMNS)
-    posts, totals = KeyedTable(spark, f"{target}/posts"), KeyedTable(spark, f"{target}/totals")
-    posts.create(arriving.schema, _LAST_MESSAGE)
-    totals.create(_contributions(arriving, 1).schema, MergeRule(["kind", "term"], "sum"))
+    post = F.to_json(F.struct(*_COUNTED)).alias("post")
+    arriving = decode_messages(messages).select("unit_id", "msg_offset", post)
+    signed = arriving.groupBy("unit_id").applyInPandasWithState(
+        _replace_post,
+        outputStructType="post string, sign long",
+        stateStructType="msg_offset long, post string",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    fields = F.from_json("post", ", ".join(f"{name} {MEMBER_TYPES[name]}" for name in _COUNTED))
+    changes = signed.select(fields.alias("post"), "sign").select("post.*", "sign")
+    totals = KeyedTable(spark, f"{target}/totals")
+    totals.create(_contributions(changes).schema, MergeRule(["kind", "term"], "sum"))
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        incoming = materialize(_LAST_MESSAGE.merge([rows]))
-        before = materialize(posts.read_keys(incoming))
-        after = _LAST_MESSAGE.merge([before, incoming])
-        # Totals go first: a replay needs the posts as they were before this batch.
-        totals.upsert(_contributions(after, 1).union(_contributions(before, -1)), batch)
-        posts.upsert(incoming, batch)
+        # A replayed batch must still be computed, since that is what advances the state.
+        totals.upsert(_contributions(materialize(rows)), batch)
 
-    run_stream(arriving, update, stream)
+    run_stream(changes, update, stream)
 
 
 def read_totals(spark: SparkSession, target: str) -> DataFrame:
@@ -47,18 +56,28 @@ def read_totals(spark: SparkSession, target: str) -> DataFrame:
     return totals.select("kind", "term", amount.alias("total"))
 
 
-def _contributions(posts: DataFrame, sign: int) -> DataFrame:
-    """What posts add to the totals. `uses` and `amounts` tell zero apart from nothing."""
-    country = F.col("normalized_location")
-    tags = explode_tags(posts).select(F.lit("hashtag"), "hashtag", F.lit(1))
+def _replace_post(
+    key: tuple, messages: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """The newest version of a post with the sign 1, and the one that it replaces with -1."""
+    offset, post = max(max(zip(part["msg_offset"], part["post"])) for part in messages)
+    known_offset, known = state.getOption or (None, None)
+    if known is None or offset > known_offset:
+        state.update((offset, post))
+        signed = [(post, 1), (known, -1)] if known else [(post, 1)]
+        yield pd.DataFrame(signed, columns=["post", "sign"])
+
+
+def _contributions(posts: DataFrame) -> DataFrame:
+    """What posts add to the totals, by their `sign`. `uses` and `amounts` tell 0 from nothing."""
+    country, sign, amount = F.col("normalized_location"), F.col("uses"), F.col("amount")
+    tags = explode_tags(posts).select(F.lit("hashtag"), "hashtag", F.lit(1), "sign")
     locations = posts.where(has_content(country)).select(
-        F.lit("location"), country, parse_integer(F.col("tweet_count"))
+        F.lit("location"), country, parse_integer(F.col("tweet_count")), "sign"
     )
-    amount, use = F.col("amount"), F.lit(sign).cast("bigint")
     signed = {
         # Wider than the result, so that a huge count which is later taken back does no harm.
         "amount": amount.cast("decimal(38,0)") * sign,
-        "uses": use,
-        "amounts": F.when(amount.isNotNull(), use).otherwise(0),
+        "amounts": F.when(amount.isNotNull(), sign).otherwise(0),
     }
-    return tags.union(locations).toDF("kind", "term", "amount").withColumns(signed)
+    return tags.union(locations).toDF("kind", "term", "amount", "uses").withColumns(signed)

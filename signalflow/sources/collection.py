@@ -2,7 +2,8 @@
 
 import hashlib
 import json
-from datetime import date
+import math
+from datetime import UTC, date, datetime, timedelta
 from itertools import chain
 from typing import Self
 
@@ -16,13 +17,17 @@ INDEX_DAY = "index_day"
 _LABEL = "append_label"
 _SCHEMAS = "_schemas"
 
+# A compacted folder lists, in a file of its own, the batch folders whose rows it holds.
+_COMPACTED = f"{_LABEL}=compacted-"
+_REPLACED = "_replaced.json"
+
 
 class Collection:
     """Rows of any number of shapes under `<path>/[<column>=<value>/]append_label=<label>/`.
 
     The layout is plain partitioned Parquet, so other tools can read it and filters on the
     partition column skip whole folders. It relies on a file system that renames folders
-    atomically.
+    atomically, and it has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -49,7 +54,7 @@ class Collection:
         """
         self.declare(rows.schema)
         with self._folder.staging() as staging:
-            rows.write.partitionBy(*self._partition_by).parquet(self._folder / staging)
+            _write(rows, self._partition_by, self._folder / staging)
             self._move_in(staging, label)
 
     def append_checked(self, rows: DataFrame, label: str, quarantine: Self) -> None:
@@ -61,11 +66,42 @@ class Collection:
         with self._folder.staging() as staging:
             marked = rows.withColumn("rejected", F.col("reject").isNotNull())
             path = self._folder / f"{staging}/rows"
-            marked.write.partitionBy("rejected", *self._partition_by).parquet(path)
+            _write(marked, ["rejected", *self._partition_by], path)
             staged = self._spark.read.schema(marked.schema).parquet(path)
             quarantine.append(staged.where("rejected").select("reject.*"), label)
             self._move_in(f"{staging}/rows/rejected=false", label)
 
+    def compact(self, first_open_day: date, rows_per_file: int) -> None:
+        """Rewrite each earlier day that has new batches into as few files as its rows need.
+
+        A day switches to its new files with one rename, so a stop at any moment leaves every row
+        readable once, and a replaced batch is still known if it is replayed. Replaced folders are
+        removed if this object wrote them; the others are left to `unused_folders`. Do not compact
+        a collection that a stream is reading.
+        """
+        closed = (day for day in self._folder.children() if day < f"{INDEX_DAY}={first_open_day}")
+        live = {day: self._live(day) for day in closed}
+        due = {day: names for day, names in live.items() if any(_COMPACTED not in n for n in names)}
+        if due:
+            self._rewrite(due, rows_per_file)
+        for name in self._unused():
+            self._folder.discard(name)
+
+    def unused_folders(self) -> list[str]:
+        """Paths whose rows a compaction has taken over. Other tools see those rows twice."""
+        return [self._folder / name for name in self._unused()]
+
+    def files_per_day(self) -> DataFrame:
+        """Per `index_day`, the numbers of `rows` and of the data `files` that hold them."""
+        return _count_files(self._scan(self._readable()))
+
+    def read_between(self, time: str, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The rows from `start` up to but not including `end`, by the time that gives their day."""
+        last = end and end - timedelta.resolution
+        rows = self.read_days(*(at and at.astimezone(UTC).date() for at in (start, last)))
+        rows = rows.where(F.col(time) >= start) if start else rows
+        return rows.where(F.col(time) < end) if end else rows
+
     def read_days(self, first: date | None, last: date | None) -> DataFrame:
         """The rows from one day to another, both included; other days' files are not opened."""
         rows = self.read()
@@ -77,11 +113,49 @@ class Collection:
 
     def read(self) -> DataFrame:
         """All rows, with the columns of every shape matched by name and null where absent."""
+        return self._scan(self._readable())
+
+    def _scan(self, names: list[str]) -> DataFrame:
         fields = _fields_by_name(self._shapes())
         if not fields:
             raise FileNotFoundError(f"no collection at {self._folder.path}")
-        scan = self._spark.read.schema(StructType(list(fields.values())))
-        return scan.parquet(self._folder.path).select(*fields)
+        reader = self._spark.read.schema(StructType(list(fields.values())))
+        paths = (self._folder / name for name in names)
+        return reader.option("basePath", self._folder.path).parquet(*paths).select(*fields)
+
+    def _readable(self) -> list[str]:
+        """Folders that together hold every row once."""
+        mixed = {name.partition("/")[0] for name in self._unused()}
+        days = self._folder.children() if mixed else [""]
+        return [name for day in days for name in (self._live(day) if day in mixed else [day])]
+
+    def _live(self, day: str) -> list[str]:
+        present = {f"{day}/{batch}" for batch in self._folder.children(day)}
+        return sorted(present - self._replaced(day))
+
+    def _replaced(self, day: str) -> set[str]:
+        lists = self._folder.matching(f"{day}/{_COMPACTED}*/{_REPLACED}")
+        return {name for one in lists for name in json.loads(self._folder.read_text(one))}
+
+    def _unused(self) -> list[str]:
+        replaced = self._replaced(f"{INDEX_DAY}=*")
+        days = sorted({name.partition("/")[0] for name in replaced})
+        present = (f"{day}/{batch}" for day in days for batch in self._folder.children(day))
+        return [name for name in present if name in replaced]
+
+    def _rewrite(self, days: dict[str, list[str]], rows_per_file: int) -> None:
+        rows = self._scan(list(chain.from_iterable(days.values())))
+        sizes = _count_files(rows).collect()
+        wanted = [(day, min(files, math.ceil(size / rows_per_file))) for day, size, files in sizes]
+        files = F.create_map(*map(F.lit, chain.from_iterable(wanted)))[F.col(INDEX_DAY)]
+        dealt = rows.withColumn("_file", F.monotonically_increasing_id() % files)
+        dealt = dealt.repartition(sum(count for _, count in wanted), INDEX_DAY, "_file")
+        with self._folder.staging() as staging:
+            dealt.drop("_file").write.partitionBy(INDEX_DAY).parquet(self._folder / staging)
+            for day, names in days.items():
+                replaced = sorted(self._replaced(day).union(names))
+                self._folder.create_text(f"{staging}/{day}/{_REPLACED}", json.dumps(replaced))
+                self._folder.move(f"{staging}/{day}", f"{day}/{_COMPACTED}{len(replaced)}")
 
     def _shapes(self) -> list[StructType]:
         texts = (self._folder.read_text(f"{_SCHEMAS}/{n}") for n in self._folder.children(_SCHEMAS))
@@ -90,10 +164,22 @@ class Collection:
     def _move_in(self, staged: str, label: str) -> None:
         for partition in self._folder.children(staged) if self._partition_by else ["."]:
             source, target = f"{staged}/{partition}", f"{partition}/{_LABEL}={label}"
-            if self._folder.exists(source) and not self._folder.exists(target):
+            is_compacted = INDEX_DAY in self._partition_by and target in self._replaced(partition)
+            if self._folder.exists(source) and not (is_compacted or self._folder.exists(target)):
                 self._folder.move(source, target)
 
 
+def _write(rows: DataFrame, partition_by: list[str], path: str) -> None:
+    """Gather each partition's rows first, or every task would write a small file for each."""
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    gathered.write.partitionBy(*partition_by).parquet(path)
+
+
+def _count_files(scan: DataFrame) -> DataFrame:
+    files = F.count_distinct("_metadata.file_path").alias("files")
+    return scan.groupBy(INDEX_DAY).agg(F.count("*").alias("rows"), files)
+
+
 def _fields_by_name(shapes: list[StructType]) -> dict[str, StructField]:
     """The fields of all shapes; raises TypeError if one name has two types."""
     fields = {}

@@ -145,13 +145,6 @@ class KeyedTable:
         version = self._current()
         return self._merged(version, list(version.parts))
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys in `wanted`; other rows are dropped before merging."""
-        version = self._current()
-        rule = version.rule
-        parts = [self._scan(version, name) for name in version.parts] or [self._scan(version)]
-        return rule.merge([rule.match(part, wanted, "left_semi") for part in parts])
-
     def unused_parts(self) -> list[str]:
         """Paths that the current version does not need; only earlier readers may still use them."""
         used = {name.split("/")[0] for name in self._current().parts}

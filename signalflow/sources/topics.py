@@ -12,7 +12,11 @@ from signalflow.sources.keyed_table import Batch
 from signalflow.sources.tables import stream_table
 
 MESSAGE_SCHEMA = "msg_offset bigint, ts timestamp, payload string"
+KAFKA_BATCH_MESSAGES = 10_000_000
+
 _KAFKA = "kafka://"
+_SEQUENCE_HEADER = "msg_offset"
+_PARTITION_BITS, _OFFSET_BITS = 7, 14
 
 
 class FolderTopic:
@@ -36,7 +40,7 @@ class FolderTopic:
 
 
 class KafkaTopic:
-    """A Kafka topic. Offsets order messages within a partition, and a replay may repeat some."""
+    """A Kafka topic of any number of partitions. A replay may repeat some messages."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
@@ -50,22 +54,46 @@ class KafkaTopic:
     def subscribe(self, batch_size: int | None = None) -> DataFrame:
         """The messages as a stream, with at most `batch_size` of them in a batch."""
         reader = self._spark.readStream.format("kafka").options(**self._connection())
-        if batch_size:
-            reader = reader.option("maxOffsetsPerTrigger", batch_size)
-        return reader.load(subscribe=self.name, startingOffsets="earliest").select(
-            F.col("offset").alias("msg_offset"),
-            F.col("timestamp").alias("ts"),
-            F.col("value").cast("string").alias("payload"),
+        records = reader.load(
+            subscribe=self.name,
+            startingOffsets="earliest",
+            includeHeaders=True,
+            maxOffsetsPerTrigger=batch_size or KAFKA_BATCH_MESSAGES,
         )
+        return from_kafka(records)
 
     def append(self, messages: DataFrame, batch: Batch) -> None:
-        values = messages.select(F.col("payload").alias("value"))
-        values.write.format("kafka").options(**self._connection()).save(topic=self.name)
+        to_kafka(messages).write.format("kafka").options(**self._connection()).save(topic=self.name)
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers}
 
 
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Kafka records that carry the sender's order in a header, since partitions do not keep it."""
+    sequence = F.col("msg_offset").cast("string").cast("binary").alias("value")
+    header = F.struct(F.lit(_SEQUENCE_HEADER).alias("key"), sequence)
+    return messages.select(F.col("payload").alias("value"), F.array(header).alias("headers"))
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Messages whose `msg_offset` orders them across partitions.
+
+    It is the number that `to_kafka` sent. Records of other senders are ordered by millisecond,
+    then by the low bits of their partition and offset. A topic should not mix the two kinds.
+    """
+    headers = F.filter("headers", lambda header: header["key"] == _SEQUENCE_HEADER)
+    sent = F.get(headers, 0)["value"].cast("string").try_cast("bigint")
+    arrived = F.unix_millis("timestamp")
+    for name, bits in (("partition", _PARTITION_BITS), ("offset", _OFFSET_BITS)):
+        arrived = F.shiftleft(arrived, bits) + F.col(name) % 2**bits
+    return records.select(
+        F.coalesce(sent, arrived).alias("msg_offset"),
+        F.col("timestamp").alias("ts"),
+        F.col("value").cast("string").alias("payload"),
+    )
+
+
 def open_topic(spark: SparkSession, location: str) -> FolderTopic | KafkaTopic:
     """The topic at a location. Its messages have the columns of `MESSAGE_SCHEMA`."""
     kind = KafkaTopic if location.startswith(_KAFKA) else FolderTopic

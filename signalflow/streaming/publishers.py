@@ -2,8 +2,9 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from functools import partial
-from typing import Protocol
+from typing import Any, Protocol
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -50,6 +51,24 @@ class RecordingPublisher:
         self._pending.clear()
 
 
+class PipelinedPublisher:
+    """Sends to a Redis client many payloads per network call."""
+
+    def __init__(self, client: Any, payloads_per_call: int = 1000):
+        self._client = client
+        self._pipeline = client.pipeline(transaction=False)
+        self._payloads_per_call = payloads_per_call
+
+    def publish(self, channel: str, payload: str) -> None:
+        self._pipeline.publish(channel, payload)
+        if len(self._pipeline) >= self._payloads_per_call:
+            self._pipeline.execute()
+
+    def close(self) -> None:
+        with closing(self._client):
+            self._pipeline.execute()
+
+
 def connector(spark: SparkSession, location: str) -> Callable[[], Publisher]:
     """How a task reaches a `redis://` or `rediss://` URL, or else a recording folder."""
     if location.startswith(("redis://", "rediss://")):
@@ -62,4 +81,4 @@ def _connect_redis(url: str) -> Publisher:
         import redis
     except ImportError as error:
         raise RuntimeError("publishing to Redis needs the redis package on executors") from error
-    return redis.Redis.from_url(url)
+    return PipelinedPublisher(redis.Redis.from_url(url))

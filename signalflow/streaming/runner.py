@@ -23,7 +23,8 @@ class StreamSettings:
 
     A job resumes from its `checkpoint` folder. Without `stop` it handles what has arrived and
     ends. With it, the job starts a batch every `interval_seconds` until the event is set, and
-    then flushes what is pending. `batch_size` caps the files, or the Kafka messages, per batch.
+    then flushes what is pending. `batch_size` caps the files, or the Kafka messages, per batch;
+    without it each source has a limit of its own.
     """
 
     checkpoint: str

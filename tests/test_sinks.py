@@ -1,17 +1,25 @@
 import random
 from datetime import date
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalflow.sources import keyed_table
-from signalflow.sources.collection import Collection
+from signalflow.sources.collection import INDEX_DAY, Collection
 from signalflow.sources.filesystem import Folder
 from signalflow.sources.keyed_table import Batch, KeyedTable, MergeRule
-from signalflow.sources.tables import poll_table, read_polls, read_table, upsert_results
-from signalflow.sources.topics import FolderTopic, open_topic
+from signalflow.sources.tables import (
+    compact_collection,
+    poll_table,
+    read_polls,
+    read_table,
+    upsert_results,
+)
+from signalflow.sources.topics import FolderTopic, from_kafka, open_topic, to_kafka
+from signalflow.streaming.publishers import PipelinedPublisher
 from tests.support import Interrupted, failing_once, frame, physical_plan, rows_of, utc
 
 PAIRS = "name string, amount long"
@@ -98,7 +106,6 @@ def test_a_small_change_does_not_send_a_large_table_through_the_merge(spark, tmp
     table.upsert(spark.range(0, 9000, 4000).select(name, F.lit(0).alias("amount")))
     assert "LeftAnti" in physical_plan(table.read())
     assert rows_of(table.read().groupBy("amount").count()) == [(0, 3), (1, 4998)]
-    assert rows_of(table.read_keys(spark.range(2).select(name)).select("amount")) == [(0,), (1,)]
 
 
 def test_runs_are_committed_in_date_order(spark, new_table):
@@ -150,3 +157,55 @@ def test_topic_locations(spark, tmp_path):
     assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
     with pytest.raises(ValueError, match="<topic>"):
         open_topic(spark, "kafka://one.example:9092")
+
+
+def test_kafka_records_keep_their_order_across_partitions(spark):
+    sent = frame(spark, "post_messages", [(7, None, "old"), (8, None, "new")])
+    delivered = to_kafka(sent).selectExpr(
+        "*", "now() timestamp", "ascii(value) partition", "bigint(ascii(value)) offset"
+    )
+    assert rows_of(from_kafka(delivered).drop("ts")) == [(7, "old"), (8, "new")]
+
+    schema = """
+        timestamp timestamp, partition int, offset long, value binary,
+        headers array<struct<key string, value binary>>
+    """
+    early, late = utc("2024-03-01"), utc("2024-03-01 00:00:00.001")
+    foreign = [(late, 0, 0, b"d"), (early, 1, 0, b"c"), (early, 0, 901, b"b"), (early, 0, 900, b"a")]
+    assert [row[2] for row in rows_of(from_kafka(frame(spark, schema, foreign)))] == list("abcd")
+
+
+def test_payloads_are_published_many_to_a_call():
+    client = MagicMock()
+    pipeline = client.pipeline.return_value
+    pipeline.__len__.side_effect = [1, 2, 1]
+    publisher = PipelinedPublisher(client, payloads_per_call=2)
+    for payload in "abc":
+        publisher.publish("news", payload)
+    publisher.close()
+    calls = [call[0] for call in pipeline.method_calls]
+    assert calls == ["publish", "publish", "execute", "publish", "execute"]
+
+
+def test_compaction_survives_a_stop_and_remembers_its_batches(spark, tmp_path):
+    first_open = date(2024, 3, 3)
+    batch = frame(spark, f"amount int, {INDEX_DAY} date", [(n, date(2024, 3, n)) for n in (1, 2, 3)])
+    collection = Collection(spark, str(tmp_path), INDEX_DAY)
+    for label in "ab":
+        collection.append(batch, label)
+    with failing_once(Folder, "move", after=3), pytest.raises(Interrupted):
+        collection.compact(first_open, rows_per_file=10)
+    assert [row[1:] for row in rows_of(collection.files_per_day())] == [(2, 1), (2, 2), (2, 2)]
+
+    collection.compact(first_open, rows_per_file=10)
+    files = set(tmp_path.rglob("*.parquet"))
+    collection.append(batch, "a")
+    collection.compact(first_open, rows_per_file=10)
+    assert set(tmp_path.rglob("*.parquet")) == files and len(files) == 4
+
+    collection.append(batch, "late")
+    unused = compact_collection(spark, str(tmp_path), first_open).split()
+    collection.append(batch, "a")
+    assert len(unused) == 4 and all(Path(folder).exists() for folder in unused)
+    assert [row[1:] for row in rows_of(collection.files_per_day())] == [(3, 1), (3, 1), (3, 3)]
+    assert rows_of(read_table(spark, str(tmp_path))) == sorted(rows_of(batch) * 3)

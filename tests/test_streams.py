@@ -14,6 +14,7 @@ from signalflow.flows.streams import enrich_flows, keep_flow_traffic
 from signalflow.posts import live_totals, streams
 from signalflow.posts.jobs import index_stored_posts
 from signalflow.profiles.jobs import keep_profile_table, read_profile_table
+from signalflow.sources import tables
 from signalflow.sources.collection import Collection
 from signalflow.sources.keyed_table import KeyedTable
 from signalflow.sources.tables import read_table
@@ -98,7 +99,7 @@ def test_the_last_message_wins_in_any_order(spark, tmp_path, stream, source, tar
     assert store(reset=True) == [("1", "f", "stored", ["x"]), ("2", "m", "stays", [])]
 
 
-@pytest.mark.parametrize("writes_before_crash", [0, 1])
+@pytest.mark.parametrize("writes_before_crash", [False, True])
 def test_replaced_posts_are_taken_out_of_totals(spark, stream, source, target, writes_before_crash):
     def post(offset, unit_id, tags, country, count):
         members = {"hashtags": tags, "normalized_location": country, "tweet_count": count}
@@ -111,11 +112,21 @@ def test_replaced_posts_are_taken_out_of_totals(spark, stream, source, target, w
     add_file(source, "post_messages", [post(1, 1, ["a", "a"], "X", 5), post(5, 2, ["b"], "Y", 7)])
     assert update() == {"a": 2, "b": 1, "X": 5, "Y": 7}
     add_file(source, "post_messages", [post(6, 1, ["b", ""], "Z", 0), post(2, 2, ["old"], "W", 1)])
-    crash_and_resume(update, KeyedTable, "upsert", after=writes_before_crash)
+    with failing_once(KeyedTable, "upsert", completes=writes_before_crash):
+        with pytest.raises(StreamingQueryException, match="Interrupted"):
+            update()
     add_file(source, "post_messages", [post(7, 2, None, "Y", "n/a")])
     assert update() == {"b": 1, "Y": None, "Z": 0}
 
 
+def test_a_backlog_drains_in_batches_of_bounded_bytes(spark, tmp_path, monkeypatch, source, target):
+    monkeypatch.setattr(tables, "BATCH_BYTES", 1)
+    for offset in range(3):
+        add_file(source, "post_messages", [(offset, NOON, "a")])
+    relay.relay_messages(spark, source, target, StreamSettings(str(tmp_path / "checkpoint")))
+    assert len(list((tmp_path / "target").glob("append_label=*"))) == 3
+
+
 def test_the_relay_copies_every_payload_once(spark, stream, source, target):
     rows = [(offset, NOON, payload) for offset, payload in enumerate([None, "", "{", "{", '"x"'])]
     for part in (rows[:2], rows[2:4], rows[4:]):
