@@ -1,7 +1,7 @@
 """Work on ordered per-key logs, where one key's log may be too long for one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,19 +47,40 @@ def running_totals(
     A long log is summed segment by segment, and each segment adds the totals before it.
     """
     logs = split_logs(log, key, order, max_rows)
+    return _running(logs, key, order, F.sum, lambda a, b: a + F.zeroifnull(b), amounts)
 
-    def summed(rows: DataFrame, *within: str) -> DataFrame:
+
+def running_maxima(
+    log: DataFrame,
+    key: str,
+    order: Sequence[str],
+    max_rows: int = MAX_SEGMENT_ROWS,
+    **values: Column,
+) -> DataFrame:
+    """`running_totals` for the greatest non-null value so far."""
+    return _running(split_logs(log, key, order, max_rows), key, order, F.max, F.greatest, values)
+
+
+def _running(
+    logs: SplitLogs,
+    key: str,
+    order: Sequence[str],
+    fold: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+    values: dict[str, Column],
+) -> DataFrame:
+    def folded(rows: DataFrame, *within: str) -> DataFrame:
         so_far = Window.partitionBy(*within).orderBy(*order)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.withColumns({name: F.sum(x).over(so_far) for name, x in amounts.items()})
+        return rows.withColumns({name: fold(x).over(so_far) for name, x in values.items()})
 
-    short = summed(logs.short, key)
+    short = folded(logs.short, key)
     if logs.long is None:
         return short
     earlier = Window.partitionBy(key).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.struct(*(F.sum(F.sum(x)).over(earlier).alias(name) for name, x in amounts.items()))
+    before = F.struct(*(fold(fold(x)).over(earlier).alias(name) for name, x in values.items()))
     carried = Lookup.stored(logs.long.groupBy(key, "segment").agg(before.alias("_before")))
-    long = carried.join_onto(summed(logs.long, key, "segment"), [key, "segment"]).withColumns(
-        {name: F.col(name) + F.zeroifnull(f"_before.{name}") for name in amounts}
+    long = carried.join_onto(folded(logs.long, key, "segment"), [key, "segment"]).withColumns(
+        {name: combine(F.col(name), F.col(f"_before.{name}")) for name in values}
     )
     return short.unionByName(long.drop("segment", "_before"))

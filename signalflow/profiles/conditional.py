@@ -44,7 +44,8 @@ def conditional_outcomes(
     wanted = changes.where(F.col("op").isin(INSERT, UPDATE, COMPARE))
     log = wanted.select(KEY, "change_id", "op", *states).distinct()
     logs = split_logs(log, KEY, ["change_id"], max_segment_rows)
-    stored = profiles.select(KEY, _state(column).alias("to"))
+    changed = wanted.select(KEY).distinct()
+    stored = profiles.select(KEY, _state(column).alias("to")).join(changed, KEY, "left_semi")
     # A short log is one segment, numbered apart from those of the long ones.
     rows, entries = (df.withColumn("segment", F.lit(-1)) for df in (logs.short, stored))
     if logs.long is not None:

@@ -1,12 +1,16 @@
 """Jobs that keep the profile table and migrate it."""
 
+import json
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalflow.operators.schemas import conform
 from signalflow.plans.lineage import materialize
-from signalflow.profiles import cells, conditional, elements
+from signalflow.profiles import cells, conditional, elements, guarded
+from signalflow.profiles.wide import WideLayout
 from signalflow.sources.catalog import SCHEMAS
 from signalflow.sources.keyed_table import KeyedTable, MergeRule
 from signalflow.sources.tables import read_table, stream_table, upsert_results
@@ -32,6 +36,40 @@ def conditional_upsert(spark: SparkSession, profiles: str, changes: str, target:
     return outcomes
 
 
+def apply_guarded_changes(
+    spark: SparkSession,
+    table: str,
+    changes: str,
+    target: str,
+    keys: list[str],
+    guards: Sequence[guarded.Guard | str],
+    inserted_cell: str,
+) -> DataFrame:
+    """Write a table after the updates and deletes whose conditions hold, and report each outcome.
+
+    A guard may be given as JSON, like ["set", "tier", [["status", "in", ["active", "idle"]]]].
+    """
+    parts = (json.loads(guard) if isinstance(guard, str) else guard for guard in guards)
+    rules = [guarded.Guard(*change, [guarded.Condition(*t) for t in tests]) for *change, tests in parts]
+    rows, log = read_table(spark, table), read_table(spark, changes)
+    outcomes = materialize(guarded.guarded_outcomes(rows, log, keys, rules, inserted_cell))
+    upsert_results(guarded.apply_guarded(rows, outcomes, keys), target, keys, overwrite=True)
+    names = outcomes.schema["after"].dataType.names
+    after = (F.col("after")[name].alias(f"{name}_after") for name in names)
+    return outcomes.select("change_id", *keys, "applied", "exists_after", *after)
+
+
+def merge_wide_table(spark: SparkSession, changes: str, target: str, layout: WideLayout) -> None:
+    """Write the wide table that a log of row, cell and partition writes and deletes leads to."""
+    write_wide_table(read_table(spark, changes), target, layout)
+
+
+def write_wide_table(changes: DataFrame, target: str, layout: WideLayout) -> None:
+    """Replace a keyed table by the result of `WideLayout.merge`."""
+    keys = [*layout.partition_key, *layout.clustering]
+    upsert_results(layout.merge(changes), target, keys, overwrite=True)
+
+
 def keep_profile_table(
     spark: SparkSession, profiles: str, changes: str, table: str, stream: StreamSettings
 ) -> None:
@@ -63,9 +101,12 @@ def conform_table(
     """Copy a table into another with a new schema, adding, dropping, renaming and retyping.
 
     A missing target is created. An existing one keeps the rows that the source lacks, unless it
-    is emptied (`truncate`) or made anew with the given schema (`reset`).
+    is emptied (`truncate`) or made anew with the given schema (`reset`). If the conversion makes
+    two keys equal, nothing is written, since one of their rows would be lost.
     """
     rows = conform(read_table(spark, source), schema, renamed_from)
+    if clash := rows.groupBy(F.struct(*keys).alias("key")).count().where("count > 1").first():
+        raise ValueError(f"{clash['count']} rows would share the key {clash.key.asDict()}")
     table = KeyedTable(spark, target)
     if reset or not table.exists():
         table.create_from(rows, MergeRule(keys), reset)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from signalflow.operators import ranking
 from signalflow.operators.ranking import SortKey
 from signalflow.plans.lineage import scratch_folder
-from signalflow.profiles import cells, jobs
+from signalflow.profiles import cells, jobs, wide
+from signalflow.profiles.guarded import Condition, Guard
 from signalflow.sources.catalog import load, table_path
 from signalflow.sources.tables import read_table
 from signalflow.streaming.runner import StreamSettings
@@ -20,6 +21,17 @@ SLICE_RANGES = [
     (datetime(2024, 2, 27, tzinfo=UTC), datetime(2024, 3, 1, tzinfo=UTC)),
     (datetime(2024, 3, 5, tzinfo=UTC), datetime(2024, 3, 6, tzinfo=UTC)),
 ]
+GUARDS = [
+    Guard("set", "status", [Condition("status", "!=", "closed"), Condition("followers", ">=", 10)]),
+    Guard(
+        "set",
+        "tier",
+        [Condition("status", "in", ["active", "idle"]), Condition("followers", ">", 100)],
+    ),
+    Guard("delete", "status", [Condition("followers", "<=", 1000)]),
+    Guard("delete", "tier", [Condition("followers", "<=", 1000)]),
+    Guard("delete", None, [Condition("tier", "=", "free"), Condition("followers", "<", 500)]),
+]
 
 
 def select_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +109,20 @@ def conditional_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.conditional_upsert(spark, *_table_and_log(data_dir), target)
 
 
+def apply_guarded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every insert, and of every update and delete under its conditions."""
+    paths = *_table_and_log(data_dir), scratch_folder(spark, "guarded")
+    return jobs.apply_guarded_changes(spark, *paths, [cells.KEY], GUARDS, "status")
+
+
+def merge_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile's current settings and topics as rows that share its status and followers."""
+    tables = (load(spark, data_dir, name) for name in ("user_profiles", "profile_changes"))
+    target = scratch_folder(spark, "wide")
+    jobs.write_wide_table(wide.profile_item_changes(*tables), target, wide.PROFILE_ITEMS)
+    return read_table(spark, target)
+
+
 def stream_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table at the query time, once the whole change stream has been merged."""
     out = scratch_folder(spark, "profiles")

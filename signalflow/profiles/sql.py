@@ -144,3 +144,36 @@ SELECT profile_id, handle AS login_name, followers::BIGINT AS followers,
     balance::DECIMAL(20, 4) AS balance, {utc_date("joined_at")} AS joined_on,
     {integer("address.zip", "INTEGER")} AS zip, NULL::VARCHAR AS email, topics
 FROM user_profiles"""
+
+MERGE_WIDE_TABLE = """
+WITH log(profile_id, part, item, value, written, place, deleted) AS (
+    SELECT profile_id,
+        CASE WHEN op LIKE 'map%' THEN 'settings' WHEN op LIKE 'set_%' THEN 'topics' ELSE 'static' END,
+        CASE WHEN op LIKE 'map%' THEN map_key WHEN op LIKE 'set_%' THEN new_value ELSE 'status' END,
+        if(op IN ('map_put', 'set'), new_value, NULL), epoch_us(write_time), change_id,
+        op IN ('delete', 'map_delete', 'set_remove')
+    FROM profile_changes WHERE op IN ('map_put', 'map_delete', 'set_add', 'set_remove')
+        OR op IN ('set', 'delete') AND cell_name = 'status'
+    UNION ALL SELECT profile_id, 'static', unnest(['status', 'followers']),
+        unnest([status, followers::VARCHAR]), NULL, 0, false FROM user_profiles
+    UNION ALL SELECT profile_id, 'topics', unnest(topics), NULL, NULL, 0, false FROM user_profiles
+    UNION ALL SELECT profile_id, 'settings', entry.map_key, entry.map_value, NULL, place, false
+    FROM (
+        SELECT profile_id, unnest(settings) AS entry, generate_subscripts(settings, 1) AS place
+        FROM user_profiles)
+), winners AS (
+    SELECT * FROM log WHERE item IS NOT NULL QUALIFY row_number() OVER (
+        PARTITION BY profile_id, part, item
+        ORDER BY written DESC NULLS LAST, deleted DESC, place DESC) = 1
+), alive AS (
+    SELECT * FROM winners WHERE NOT deleted AND NOT EXISTS (
+        SELECT 1 FROM profile_changes AS wipe
+        WHERE wipe.profile_id = winners.profile_id AND op = 'delete' AND cell_name IS NULL
+            AND coalesce(written <= epoch_us(write_time), true))
+), statics AS (
+    SELECT profile_id, max(value) FILTER (item = 'status') AS status,
+        (max(value) FILTER (item = 'followers'))::INTEGER AS followers
+    FROM alive WHERE part = 'static' AND value IS NOT NULL GROUP BY profile_id
+)
+SELECT profile_id, part AS collection_name, item, value AS item_value, status, followers
+FROM (SELECT * FROM alive WHERE part <> 'static') FULL JOIN statics USING (profile_id)"""

@@ -1,5 +1,6 @@
 """Keyed-table maintenance on hand-made cases, and on random logs with one hot profile."""
 
+import operator
 import random
 from datetime import timedelta
 
@@ -15,6 +16,9 @@ from signalflow.profiles.conditional import (
     conditional_outcomes,
 )
 from signalflow.profiles.elements import LIST_OPS, MAP_OPS, SET_OPS, update_collections
+from signalflow.profiles.guarded import apply_guarded, guarded_outcomes
+from signalflow.profiles.queries import GUARDS
+from signalflow.profiles.wide import WideLayout
 from signalflow.sources.catalog import load, table_path
 from signalflow.sources.tables import read_table
 from tests.support import add_file, assert_matches_sql, frame, rows_of, utc
@@ -65,7 +69,14 @@ def random_dir(tmp_path_factory, spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["merge_updates", "apply_deletes", "expire_cells", "fold_counters", "stream_profile_table"],
+    [
+        "merge_updates",
+        "apply_deletes",
+        "expire_cells",
+        "fold_counters",
+        "stream_profile_table",
+        "merge_wide_table",
+    ],
 )
 def test_cells_of_a_random_log(spark, random_dir, name):
     assert_matches_sql(run_query(spark, name, random_dir), getattr(sql, name.upper()), random_dir)
@@ -109,3 +120,79 @@ def test_a_migration_empties_its_target_only_on_request(spark, tmp_path):
     with pytest.raises(TypeError):
         migrate([(4, "1")], "id long, email string")
     assert migrate([(5, "1")], "id long, email string", reset=True) == [(5, None)]
+
+
+@pytest.mark.parametrize("size", [10, 100_000])
+def test_a_migration_refuses_to_make_keys_equal(spark, tmp_path, size):
+    source = add_file(tmp_path / "source", "id string", zip([*map(str, range(size)), "07", "+7"]))
+    with pytest.raises(ValueError, match="3 rows would share the key {'id': 7}"):
+        jobs.conform_table(spark, source, str(tmp_path / "target"), "id int", ["id"])
+    assert not (tmp_path / "target").exists()
+
+
+def meets(row, column, test, constant):
+    if row[column] is None:
+        return test == "!="
+    names = {"=": "eq", "!=": "ne", "<": "lt", "<=": "le", ">": "gt", ">=": "ge"}
+    return row[column] in constant if test == "in" else getattr(operator, names[test])(row[column], constant)
+
+
+@pytest.mark.parametrize("segment_rows", [25, 10_000])
+def test_guarded_changes_equal_a_plain_replay(spark, segment_rows):
+    pick, values = random.Random(5), ["active", "idle", "closed", "free", None]
+    keys, absent = [(zone, n) for zone in "ab" for n in range(20)], dict.fromkeys(["status", "tier", "followers"])
+    state = {
+        key: dict(zip(absent, [*pick.choices(values, k=2), pick.choice([None, 10, 100, 500, 1001])]))
+        for key in keys[::2]
+    }
+    state[keys[0]]["followers"], state[keys[2]]["followers"] = 1000, 499
+
+    def table():
+        return sorted((*key, *row.values()) for key, row in state.items())
+
+    stored = frame(spark, "zone string, n int, status string, tier string, followers int", table())
+    conditions = {(guard.op, guard.cell): guard.conditions for guard in GUARDS}
+    log, expected = [], []
+    for change_id in range(600):
+        key, value = pick.choice([*keys[:3], pick.choice(keys)]), pick.choice(values)
+        op, cell = pick.choice([*conditions, (INSERT, None), ("set", "other")])
+        log.append((change_id, *key, op, cell, value))
+        if cell == "other":
+            continue
+        if op == INSERT:
+            applied = key not in state
+            state.setdefault(key, absent | {"status": value})
+        elif applied := key in state and all(meets(state[key], *c) for c in conditions[op, cell]):
+            state[key][cell] = value if op == "set" else None
+            if cell is None:
+                del state[key]
+        after = {name: state.get(key, absent)[name] for name in ("status", "tier")}
+        expected.append((change_id, *key, applied, key in state, after))
+    schema = "change_id long, zone string, n int, op string, cell_name string, new_value string"
+    changes = frame(spark, schema, log[::-1] + log[:50])
+    outcomes = guarded_outcomes(stored, changes, ["zone", "n"], GUARDS, "status", segment_rows)
+    assert rows_of(outcomes.drop("renewed")) == expected
+    assert rows_of(apply_guarded(stored, outcomes, ["zone", "n"])) == table()
+
+
+def test_a_wide_table_under_cell_row_and_partition_deletes(spark):
+    schema = """
+        write_time int, deleted boolean, cell_name string, site string, day int, low double,
+        high double, owner string, change_id long
+    """
+    log = [
+        *((None, False, None, site, day, 1.0, 2.0) for site in "ab" for day in (1, 2, 3)),
+        *((None, False, None, site, None, None, None, "amy") for site in "abc"),
+        (5, True, "low", "a", 1),
+        (5, True, None, "a", 2),
+        (5, False, "high", "a", 2, None, 9.0),
+        (5, True, None, "b"),
+        (6, False, "high", "b", 3, None, 9.0),
+    ]
+    layout = WideLayout(["site"], ["day"], ["low", "high"], ["owner"])
+    assert rows_of(layout.merge(frame(spark, schema, log))) == [
+        ("a", 1, None, 2.0, "amy"),
+        ("a", 3, 1.0, 2.0, "amy"),
+        ("b", 3, None, 9.0, None),
+        ("c", None, None, None, "amy"),
+    ]
