@@ -1,6 +1,7 @@
 """Running a traffic panel on the stored flow collection, where flows are already enriched."""
 
-from datetime import date
+import inspect
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,10 +29,20 @@ def flow_panel(
     spark: SparkSession,
     collection: str,
     panel: str,
-    first_day: date | None = None,
-    last_day: date | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    interval: timedelta | None = None,
+    size: int | None = None,
 ) -> DataFrame:
-    """Compute a traffic panel over the stored flows of a range of days."""
+    """Compute a traffic panel over the flows received from `start` up to but not including `end`.
+
+    Only those days are read. `interval` is the bucket of the charts over time, and `size` the
+    length of the plain rankings.
+    """
     if panel not in PANELS:
         raise ValueError(f"there is no panel {panel!r}; there are {', '.join(PANELS)}")
-    return PANELS[panel](Collection(spark, collection).read_days(first_day, last_day))
+    given = {name: value for name, value in (("interval", interval), ("n", size)) if value}
+    if given.keys() - inspect.signature(PANELS[panel]).parameters.keys():
+        raise ValueError(f"the panel {panel!r} takes no such interval or size")
+    flows = Collection(spark, collection).read_between("received_at", start, end)
+    return PANELS[panel](flows, **given)

@@ -66,9 +66,9 @@ class AgentRules:
         anchored = self.table.withColumn("anchor", F.substring("marker", 1, _ANCHOR_LETTERS))
         pieces = [
             F.regexp_extract_all("agent", F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
-            for length in range(_ANCHOR_LETTERS + 1)
+            for length in range(1, _ANCHOR_LETTERS + 1)
         ]
-        anchors = F.array_distinct(F.concat(*pieces))
+        anchors = F.array_distinct(F.concat(F.lit([""]), *pieces))
         agents = df.select("agent").distinct().withColumn("anchor", F.explode(anchors))
         rule = F.struct("rule_id", "marker", "family_name")
         winners = (

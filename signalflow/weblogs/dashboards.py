@@ -89,9 +89,10 @@ def visitor_breakdown(classified: DataFrame, families: int = 5, versions: int =
     )
 
 
-def visitor_map(located: DataFrame, precision: int = 3) -> DataFrame:
-    """Exact requests and estimated visitors per map cell, for requests with `lat` and `lon`."""
-    visitors = F.hll_sketch_estimate(distinct_sketch("remote_ip"))
+def visitor_map(located: DataFrame, precision: int = 3, exact: bool = False) -> DataFrame:
+    """Requests with `lat` and `lon` per map cell, and their visitors, estimated unless `exact`."""
+    estimate = F.hll_sketch_estimate(distinct_sketch("remote_ip"))
+    visitors = F.count_distinct("remote_ip") if exact else estimate
     return geohash_grid(
         located, F.col("lat"), F.col("lon"), precision, requests=F.count("*"), visitors=visitors
     )

@@ -30,6 +30,12 @@ def enrich_requests(requests: DataFrame, rules: AgentRules, ranges: RangeIndex)
     return enriched.withColumn(INDEX_DAY, utc_date(F.col("ts")))
 
 
+def server_errors(events: DataFrame) -> DataFrame:
+    """The error events as they are stored, under the day on which they were logged."""
+    day = utc_date(F.col("error_info.logged_at")).alias(INDEX_DAY)
+    return events.select("event_id", "error_info", "message", day).dropna(subset=INDEX_DAY)
+
+
 def enrich_access_logs(
     spark: SparkSession,
     source: str,
@@ -38,16 +44,34 @@ def enrich_access_logs(
     collection: str,
     quarantine: str,
     stream: StreamSettings,
+    errors: str | None = None,
 ) -> None:
-    """Store every request of a log stream under its own day, and quarantine all other events."""
+    """Store every request of a log stream under its own day, and quarantine all other events.
+
+    If an `errors` collection is given, server errors are stored there and not quarantined.
+    """
     rules = AgentRules.build(read_table(spark, agent_rules))
     ranges = RangeIndex.build(read_table(spark, ip_ranges))
     requests, rejects = Collection(spark, collection, INDEX_DAY), Collection(spark, quarantine)
+    failures = Collection(spark, errors, INDEX_DAY) if errors else None
+    reject = as_reject("parse", F.col("event_id"), F.col("reason"), F.col("message"))
 
-    def store(checked: DataFrame, batch: Batch) -> None:
-        requests.append_checked(enrich_requests(checked, rules, ranges), batch.label, rejects)
+    def enriched(events: DataFrame) -> DataFrame:
+        checked = check_lines(events)
+        if failures:
+            checked = checked.where(F.isnull("reason") | F.isnull("error_info.logged_at"))
+        parsed = checked.select("event_id", *REQUEST_FIELDS, reject.alias("reject"))
+        return enrich_requests(parsed, rules, ranges)
 
-    events = stream_table(spark, source, SCHEMAS["log_events"], stream.batch_size)
-    reject = as_reject("parse", F.col("event_id"), F.col("reason"), F.col("message"))
-    checked = check_lines(events).select("event_id", *REQUEST_FIELDS, reject.alias("reject"))
-    run_stream(checked, store, stream)
+    def store(events: DataFrame, batch: Batch) -> None:
+        if failures:
+            failures.append(server_errors(events), batch.label)
+        requests.append_checked(enriched(events), batch.label, rejects)
+
+    log = stream_table(spark, source, SCHEMAS["log_events"], stream.batch_size)
+    log = log.select("event_id", "message", "error_info")
+    nothing = spark.createDataFrame([], log.schema).limit(0)
+    requests.declare(enriched(nothing).drop("reject").schema)
+    if failures:
+        failures.declare(server_errors(nothing).schema)
+    run_stream(log, store, stream)

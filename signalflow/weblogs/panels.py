@@ -1,29 +1,72 @@
-"""Running a web panel on the stored request collection, where requests are already enriched."""
+"""The web dashboard on the stored collections, where requests are already enriched."""
 
-from datetime import date
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalflow.sources.collection import Collection
 from signalflow.weblogs import dashboards
 
-PANELS = {
-    "response-codes": dashboards.response_codes_over_time,
-    "recent-requests": dashboards.recent_requests,
-    "top-urls": dashboards.top_url_statuses,
-    "browsers-and-systems": dashboards.visitor_breakdown,
-    "visitor-map": dashboards.visitor_map,
+
+@dataclass(frozen=True)
+class View:
+    """The time from `start` up to but not including `end`, its buckets, and the panels' sizes."""
+
+    start: datetime | None = None
+    end: datetime | None = None
+    interval: timedelta = timedelta(hours=1)
+    terms: int = 5
+    details: int = 5
+    recent: int = 500
+    map_precision: int = 3
+
+
+REQUEST_PANELS: dict[str, Callable[[DataFrame, View], DataFrame]] = {
+    "response-codes": lambda df, v: dashboards.response_codes_over_time(df, v.interval, v.terms),
+    "recent-requests": lambda df, v: dashboards.recent_requests(df, v.recent),
+    "top-urls": lambda df, v: dashboards.top_url_statuses(df, v.terms, v.details),
+    "browsers-and-systems": lambda df, v: dashboards.visitor_breakdown(df, v.terms, v.details),
+    "visitor-map": lambda df, v: dashboards.visitor_map(df, v.map_precision, exact=True),
+}
+ERROR_PANELS: dict[str, Callable[[DataFrame, View], DataFrame]] = {
+    "error-levels": lambda df, v: dashboards.error_levels_over_time(df, v.interval, v.terms),
+    "recent-errors": lambda df, v: dashboards.recent_errors(df, v.recent),
 }
+PANELS = REQUEST_PANELS | ERROR_PANELS
 
+_ROW = {"panel_time": "timestamp", "term": "string", "detail": "string", "amount": "bigint"}
 
-def web_panel(
-    spark: SparkSession,
-    collection: str,
-    panel: str,
-    first_day: date | None = None,
-    last_day: date | None = None,
-) -> DataFrame:
-    """Compute a web panel over the stored requests of a range of days."""
+
+def web_panel(spark: SparkSession, collection: str, panel: str, view: View = View()) -> DataFrame:
+    """Compute one web panel over stored requests or errors; only the view's days are read."""
     if panel not in PANELS:
         raise ValueError(f"there is no panel {panel!r}; there are {', '.join(PANELS)}")
-    return PANELS[panel](Collection(spark, collection).read_days(first_day, last_day))
+    time = "error_info.logged_at" if panel in ERROR_PANELS else "ts"
+    rows = Collection(spark, collection).read_between(time, view.start, view.end)
+    return PANELS[panel](rows, view)
+
+
+def web_dashboard(
+    spark: SparkSession, requests: str, errors: str, view: View = View()
+) -> DataFrame:
+    """Answer the whole web dashboard from the stored requests and errors, as rows of one shape."""
+
+    def shown(collection: str, panel: str, name: Column | str, *columns: str | None) -> DataFrame:
+        values = (F.col(column) if column else F.lit(None) for column in columns)
+        typed = (value.cast(_ROW[target]).alias(target) for value, target in zip(values, _ROW))
+        return web_panel(spark, collection, panel, view).select(F.lit(name).alias("panel"), *typed)
+
+    versions = None, "family_name", "major", "major_visitors"
+    panels = [
+        shown(requests, "response-codes", "codes", "bucket_start", "response_code", None, "requests"),
+        shown(errors, "error-levels", "levels", "bucket_start", "severity", None, "errors"),
+        shown(requests, "top-urls", "urls", None, "url", "response_code", "requests"),
+        shown(requests, "browsers-and-systems", F.col("facet"), *versions),
+        shown(requests, "visitor-map", "map", None, "geohash", None, "visitors"),
+        shown(errors, "recent-errors", "errors", "logged_at", "client", "message", "row_no"),
+    ]
+    return reduce(DataFrame.union, panels)

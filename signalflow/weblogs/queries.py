@@ -1,20 +1,37 @@
 """The web-log job and dashboard panels, each run on the tables of one data folder."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalflow.operators.ip_ranges import RangeIndex
+from signalflow.operators.schemas import union_sources
 from signalflow.plans.lineage import scratch_folder
-from signalflow.sources.catalog import load, load_spread, table_path
+from signalflow.sources.catalog import load, table_path
 from signalflow.sources.tables import read_table
 from signalflow.streaming.runner import StreamSettings
 from signalflow.weblogs import dashboards, enrichment, parsing, visitors
 from signalflow.weblogs.agents import AgentRules
+from signalflow.weblogs.panels import View, web_dashboard
+
+VIEWS = {
+    "long": View(
+        datetime(2024, 2, 24, 6, 40, tzinfo=UTC),
+        datetime(2024, 3, 8, 14, 10, tzinfo=UTC),
+        timedelta(hours=3),
+    ),
+    "short": View(
+        datetime(2024, 3, 3, 13, 55, tzinfo=UTC),
+        datetime(2024, 3, 3, 14, 10, tzinfo=UTC),
+        timedelta(seconds=30),
+    ),
+}
 
 
 def parse_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request line as ten typed fields."""
-    return parsing.parse_access_logs(load_spread(spark, data_dir, "log_events"))
+    return parsing.parse_access_logs(load(spark, data_dir, "log_events"))
 
 
 def classify_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +51,17 @@ def enrich_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select(*leading, *requests.drop(*leading).columns)
 
 
+def refresh_log_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel over two weeks and over 15 minutes, from the stored requests and errors."""
+    out = scratch_folder(spark, "dashboard")
+    inputs = [table_path(data_dir, name) for name in ("log_events", "agent_rules", "ip_ranges")]
+    requests, errors = f"{out}/requests", f"{out}/errors"
+    settings = StreamSettings(f"{out}/checkpoint")
+    enrichment.enrich_access_logs(spark, *inputs, requests, f"{out}/quarantine", settings, errors)
+    views = {name: web_dashboard(spark, requests, errors, view) for name, view in VIEWS.items()}
+    return union_sources(views, "view_name").select("view_name", *views["long"].columns)
+
+
 def response_codes_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per hour for each hour's five most common response codes."""
     return dashboards.response_codes_over_time(parse_access_logs(spark, data_dir))

@@ -116,3 +116,36 @@ SELECT visit_day, count(*) AS requests, count(DISTINCT remote_ip) AS day_visitor
     SELECT count(DISTINCT remote_ip) FROM visits
     WHERE visit_day BETWEEN today.visit_day - 6 AND today.visit_day) AS week_visitors
 FROM visits AS today GROUP BY visit_day"""
+
+
+def _dashboard(view: str, start: str, end: str, seconds: int) -> str:
+    def within(time: str) -> str:
+        return f"{time} >= TIMESTAMPTZ '{start}:00+00' AND {time} < TIMESTAMPTZ '{end}:00+00'"
+
+    def limited(panel: str) -> str:
+        requests = f"SELECT * FROM ({PARSE_ACCESS_LOGS}) WHERE {within('ts')}"
+        return (
+            panel.replace(PARSE_ACCESS_LOGS, requests)
+            .replace("logged_at IS NOT NULL", within("logged_at"))
+            .replace(floor_time("ts", 3600), floor_time("ts", seconds))
+            .replace(floor_time("logged_at", 12 * 3600), floor_time("logged_at", seconds))
+        )
+
+    return f"""
+    SELECT '{view}' AS view_name, * FROM (
+        SELECT 'codes' AS panel, bucket_start AS panel_time, response_code::VARCHAR AS term,
+            NULL::VARCHAR AS detail, requests AS amount FROM ({limited(RESPONSE_CODES_OVER_TIME)})
+        UNION ALL SELECT 'levels', bucket_start, severity, NULL, errors
+            FROM ({limited(ERROR_LEVELS_OVER_TIME)})
+        UNION ALL SELECT 'urls', NULL, url, response_code::VARCHAR, requests
+            FROM ({limited(TOP_URL_STATUSES)})
+        UNION ALL SELECT facet, NULL, family_name, major, major_visitors
+            FROM ({limited(VISITOR_BREAKDOWN)})
+        UNION ALL SELECT 'map', NULL, geohash, NULL, visitors FROM ({limited(EXACT_VISITOR_MAP)})
+        UNION ALL SELECT 'errors', logged_at, client, message, row_no
+            FROM ({limited(RECENT_ERRORS)}))"""
+
+
+REFRESH_LOG_DASHBOARD = f"""
+{_dashboard("long", "2024-02-24 06:40", "2024-03-08 14:10", 3 * 3600)}
+UNION ALL {_dashboard("short", "2024-03-03 13:55", "2024-03-03 14:10", 30)}"""

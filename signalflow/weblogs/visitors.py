@@ -1,4 +1,4 @@
-"""One small summary per day, from which visitors over any date range are estimated."""
+"""One small summary per day and load, from which visitors over any date range are estimated."""
 
 from datetime import date
 
@@ -19,10 +19,17 @@ def daily_summaries(requests: DataFrame) -> DataFrame:
     )
 
 
-def summarize_visitors(spark: SparkSession, source: str, table: str) -> None:
-    """Store a visitor summary for each day in the log events, replacing that day's earlier one."""
-    requests = parse_access_logs(read_table(spark, source))
-    upsert_results(daily_summaries(requests), table, ["visit_day"])
+def summarize_visitors(
+    spark: SparkSession, source: str, table: str, label: str | None = None
+) -> None:
+    """Add a visitor summary for each day in the log events.
+
+    Late logs add to their days. Only a load with the same `label`, by default the source's
+    location, replaces its own earlier summaries.
+    """
+    summaries = daily_summaries(parse_access_logs(read_table(spark, source)))
+    labelled = summaries.withColumn("load", F.lit(label or source))
+    upsert_results(labelled, table, ["visit_day", "load"])
 
 
 def visitors_between(spark: SparkSession, table: str, first: date, last: date) -> DataFrame:
@@ -39,7 +46,7 @@ def visitors_by_day(summaries: DataFrame) -> DataFrame:
     weeks = summaries.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
     days = weeks.groupBy(F.date_add("visit_day", age).alias("visit_day")).agg(
         F.sum(F.when(age == 0, F.col("requests"))).alias("requests"),
-        F.sum(F.when(age == 0, F.hll_sketch_estimate("sketch"))).alias("day_visitors"),
+        distinct_in_sketches(F.when(age == 0, F.col("sketch"))).alias("day_visitors"),
         distinct_in_sketches("sketch").alias("week_visitors"),
     )
     return days.where(F.col("requests").isNotNull())

@@ -1,6 +1,6 @@
 """Panels and searches over stored collections agree with the same work on the raw tables."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -29,12 +29,14 @@ def test_flow_panels(spark, tmp_path, sample_dir):
     flows = stored_by(enrich_flows, spark, tmp_path, sample_dir, *inputs)
     for panel, sql in (("overview", flow_sql.TOP_TERMS), ("heat-map", flow_sql.FLOW_GEOHASH_GRID)):
         assert_matches_sql(flow_panels.flow_panel(spark, flows, panel), sql, sample_dir)
-    day = date(2024, 3, 1)
-    results = {
-        name: flow_panels.flow_panel(spark, flows, name, day, day) for name in flow_panels.PANELS
-    }
+    day = utc("2024-03-01"), utc("2024-03-02")
+    results = {name: flow_panels.flow_panel(spark, flows, name, *day) for name in flow_panels.PANELS}
     assert not any(result.isEmpty() for result in results.values())
     assert "PartitionFilters: [isnotnull(index_day" in physical_plan(results["histogram"])
+    noon = flow_panels.flow_panel(
+        spark, flows, "histogram", utc("2024-03-01 11:30"), utc("2024-03-01 13:00"), timedelta(hours=1)
+    )
+    assert {row[0] for row in rows_of(noon)} == {utc("2024-03-01 11:00"), utc("2024-03-01 12:00")}
 
 
 def test_web_panels(spark, tmp_path, sample_dir):

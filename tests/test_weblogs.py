@@ -2,10 +2,11 @@ from datetime import date
 
 import pytest
 
+from signalflow.sources.tables import read_table
 from signalflow.weblogs.agents import AgentRules
 from signalflow.weblogs.dashboards import visitor_breakdown
 from signalflow.weblogs.parsing import check_lines, parse_access_logs
-from signalflow.weblogs.visitors import summarize_visitors, visitors_between
+from signalflow.weblogs.visitors import summarize_visitors, visitors_between, visitors_by_day
 from tests.samples import AGENT_RULES, log_line
 from tests.support import add_file, frame, rows_of, utc
 
@@ -61,6 +62,13 @@ def test_the_lowest_fitting_rule_wins_however_many_there_are(spark, max_inline):
     assert {row[0]: row[1:] for row in classified} == cases
 
 
+@pytest.mark.parametrize("max_inline", [100, 0])
+def test_an_empty_marker_fits_every_agent(spark, max_inline):
+    rules = AgentRules.build(frame(spark, "agent_rules", [(1, "browser", "", "Any")]), max_inline)
+    classified = rules.classify(frame(spark, "agent string", [("",), ("x",)]))
+    assert rows_of(classified.select("browser")) == [("Any",)] * 2
+
+
 def test_a_family_counts_a_visitor_once_across_versions(spark):
     schema = """
         remote_ip string, browser string, browser_major string, os_name string, os_major string
@@ -83,3 +91,9 @@ def test_daily_summaries_answer_any_range(spark, tmp_path):
         return rows_of(visitors_between(spark, table, date(2024, 3, first), date(2024, 3, last)))
 
     assert (between(1, 2), between(1, 31), between(3, 8)) == ([(4, 2)], [(5, 3)], [(0, 0)])
+
+    late = add_file(tmp_path / "late", EVENTS, [(8, lines[0]), (9, lines[0].replace("a", "d", 1))])
+    for _ in range(2):
+        summarize_visitors(spark, late, table)
+    assert between(1, 1) == [(4, 3)]
+    assert rows_of(visitors_by_day(read_table(spark, table)))[0] == (date(2024, 3, 1), 4, 3, 3)
