@@ -13,10 +13,11 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from signalflow import named_queries
-from signalflow.bulk import exporting, importing
+from signalflow.bulk import exporting, importing, restoring
 from signalflow.flows import hosts
 from signalflow.flows import streams as flow_streams
 from signalflow.flows.panels import flow_panel
+from signalflow.operators.ip_ranges import store_range_index
 from signalflow.posts import country_model, live_totals, place_recognition
 from signalflow.posts import jobs as post_jobs
 from signalflow.posts import streams as post_streams
@@ -25,7 +26,7 @@ from signalflow.session import build_session
 from signalflow.sources import lines, tables
 from signalflow.streaming import relay
 from signalflow.weblogs import enrichment, visitors
-from signalflow.weblogs.panels import web_panel
+from signalflow.weblogs.panels import web_dashboard, web_panel
 
 COMMANDS: dict[str, Callable[..., Any]] = {
     "list-queries": named_queries.describe_queries,
@@ -47,11 +48,14 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "describe-posts": post_jobs.describe_stored_posts,
     "index-stored-posts": post_jobs.index_stored_posts,
     "search-posts": post_jobs.search_posts,
+    "reconcile-posts": post_jobs.reconcile_posts,
     "reject-report": post_jobs.write_reject_report,
     "infer-post-country": country_model.infer_post_country,
     "recognize-places": place_recognition.recognize_place_names,
+    "index-ip-ranges": store_range_index,
     "enrich-access-logs": enrichment.enrich_access_logs,
     "web-panel": web_panel,
+    "web-dashboard": web_dashboard,
     "summarize-visitors": visitors.summarize_visitors,
     "visitors-between": visitors.visitors_between,
     "enrich-flows": flow_streams.enrich_flows,
@@ -61,6 +65,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "merge-updates": profile_jobs.merge_updates,
     "update-collections": profile_jobs.update_collections,
     "conditional-upsert": profile_jobs.conditional_upsert,
+    "apply-guarded-changes": profile_jobs.apply_guarded_changes,
+    "merge-wide-table": profile_jobs.merge_wide_table,
     "keep-profile-table": profile_jobs.keep_profile_table,
     "read-profile-table": profile_jobs.read_profile_table,
     "conform-table": profile_jobs.conform_table,
@@ -68,9 +74,11 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "validate-csv": importing.validate_csv,
     "import-csv": importing.import_csv,
     "export-csv": exporting.export_csv,
+    "restore-table": restoring.restore_table,
     "read-lines": lines.read_mixed_lines,
     "read-table": tables.read_table,
     "poll-table": tables.poll_table,
+    "compact-collection": tables.compact_collection,
     "unused-parts": tables.list_unused_parts,
 }
 

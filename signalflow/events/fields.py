@@ -125,18 +125,32 @@ def merge_records(events: DataFrame, left: str, right: str, keep_repeats: bool =
     """Merge two records field by field, at any depth; the values of shared fields become lists.
 
     The left side's values come first. Where both sides have values, only the first occurrence
-    of each stays, unless `keep_repeats` is set.
+    of each stays, unless `keep_repeats` is set. Two maps are merged key by key in the same way.
     """
     left_type, right_type = field_type(events, left), field_type(events, right)
     if left_type is None or right_type is None:
         return F.col(right if left_type is None else left)
+    return _merge(F.col(left), F.col(right), left_type, right_type, keep_repeats)
+
+
+def _merge(
+    left: Column, right: Column, left_type: DataType, right_type: DataType, keep_repeats: bool
+) -> Column:
+    def member(name: str) -> Column:
+        if name in left_type.names and name in right_type.names:
+            types = left_type[name].dataType, right_type[name].dataType
+            return _merge(left[name], right[name], *types, keep_repeats).alias(name)
+        return (left if name in left_type.names else right)[name].alias(name)
+
     if isinstance(left_type, StructType) and isinstance(right_type, StructType):
-        members = [
-            merge_records(events, f"{left}.{name}", f"{right}.{name}", keep_repeats).alias(name)
-            for name in dict.fromkeys(left_type.names + right_type.names)
-        ]
-        return F.when(F.col(left).isNotNull() | F.col(right).isNotNull(), F.struct(*members))
-    first, second = _as_list(F.col(left), left_type), _as_list(F.col(right), right_type)
+        members = map(member, dict.fromkeys(left_type.names + right_type.names))
+        return F.when(left.isNotNull() | right.isNotNull(), F.struct(*members))
+    if isinstance(left_type, MapType) and isinstance(right_type, MapType):
+        types = left_type.valueType, right_type.valueType
+        sides = (F.coalesce(side, F.create_map()) for side in (left, right))
+        merged = F.map_zip_with(*sides, lambda _, a, b: _merge(a, b, *types, keep_repeats))
+        return F.when(left.isNotNull() | right.isNotNull(), merged)
+    first, second = _as_list(left, left_type), _as_list(right, right_type)
     both = F.concat(first, second)
     return F.coalesce(both if keep_repeats else F.array_distinct(both), first, second)
 

@@ -1,22 +1,46 @@
-"""Discovering which fields and types a body of JSON documents really has."""
+"""Work on JSON documents without a schema: finding their fields, and merging them by key.
+
+Documents nest to any depth, so each is flattened in Python; all work across documents is Spark's.
+"""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_TYPE_NAMES = {str: "string", bool: "boolean", int: "long", float: "double"}
+from signalflow.operators.sequences import MAX_SEGMENT_ROWS, running_totals
+from signalflow.plans.lineage import materialize
+
+_BRACKET_OR_RUN = re.compile(r'(?:"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++)++|.', re.DOTALL)
+_VALUE = "field_path string, place int, repeat int, value_type string, value_text string"
+
+
+class _Number(NamedTuple):
+    """A number as it is written."""
+
+    kind: str
+    text: str
+
+
+# NaN and Infinity are not JSON, and int rejects them.
+_LITERALS = {
+    "parse_int": partial(_Number, "long"),
+    "parse_float": partial(_Number, "double"),
+    "parse_constant": int,
+}
 
 
 def infer_fields(df: DataFrame, column: str) -> DataFrame:
     """Per `field_path` and `field_type`, the number of `documents` and whether types conflict.
 
     Only JSON objects count. Nested names are joined by dots, and array elements have their
-    array's path. Documents nest to any depth, so they are walked in Python; each batch leaves
-    its task as one count per field and type.
+    array's path. Each batch leaves its task as one count per field and type.
     """
     schema = "field_path string, field_type string, documents bigint"
     counts = df.select(column).dropna().mapInArrow(_count_fields, schema)
@@ -25,36 +49,130 @@ def infer_fields(df: DataFrame, column: str) -> DataFrame:
     return fields.withColumn("has_conflict", types_of_path > 1)
 
 
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Only the type of an integer matters, and NaN and Infinity are not JSON: int rejects them.
-    decoder = json.JSONDecoder(parse_int=len, parse_constant=int)
-    for batch in batches:
-        counts = Counter()
-        for text in batch.column(0).to_pylist():
+def merge_documents(
+    df: DataFrame, key: str, order: str, column: str, max_segment_rows: int = MAX_SEGMENT_ROWS
+) -> DataFrame:
+    """Merge each key's JSON objects in `order`, member by member, so that collisions become lists.
+
+    A later value is added unless the field has it already. A list keeps its own repeats until
+    another list is merged into it. Gives one row per value: the key, `field_path`, `value_no`
+    (from 1 in a list, otherwise 0), `value_type` and `value_text`. Containers within lists are
+    left out. The outcome depends only on where each value first occurs, so the documents of a hot
+    key are reduced side by side rather than replayed.
+    """
+
+    @F.arrow_udf(f"array<struct<{_VALUE}>>")
+    def flatten(texts: pa.Array) -> pa.Array:
+        names = [field.split()[0] for field in _VALUE.split(",")]
+        types = [pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string()]
+        rows = [list(_values(document)) for document in _objects(texts)]
+        return pa.array(rows, pa.list_(pa.struct(zip(names, types))))
+
+    field = F.struct(key, "field_path").alias("field")
+    values = materialize(
+        df.select(key, F.col(order).alias("_order"), F.inline(flatten(column)))
+        .groupBy(field, "value_type", "value_text", "repeat")
+        .agg(F.min(F.struct("_order", "place")).alias("first"), F.max("_order").alias("last"))
+    )
+    is_list_mark = F.col("value_type").isNull()
+    fields = values.groupBy("field").agg(
+        (F.count("*") > 1).alias("is_list"),
+        (F.max(F.when(is_list_mark, F.col("last"))) == F.min("first._order")).alias("only_list"),
+    )
+    kept = values.join(fields, "field").where(
+        ~is_list_mark & ((F.col("repeat") == 0) | F.col("only_list"))
+    )
+    numbered = running_totals(kept, "field", ["first"], max_segment_rows, number=F.lit(1))
+    value_no = F.when(F.col("is_list"), F.col("number")).otherwise(0).cast("int").alias("value_no")
+    return numbered.select("field.*", value_no, "value_type", "value_text")
+
+
+def _objects(texts: pa.Array) -> Iterator[dict]:
+    """Each text's members; none unless it is one JSON object."""
+    decoder = json.JSONDecoder(**_LITERALS)
+    for text in texts.to_pylist():
+        try:
             try:
-                document = decoder.decode(text)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(document, dict):
-                counts.update(_typed_paths(document))
-        if counts:
-            yield pa.record_batch(
-                {
-                    "field_path": [path.encode(errors="replace").decode() for path, _ in counts],
-                    "field_type": [field_type for _, field_type in counts],
-                    "documents": list(counts.values()),
-                }
-            )
+                document = decoder.decode(text or "")
+            except RecursionError:
+                document = _decode_inside_out(text)
+        except ValueError:
+            document = None
+        yield document if isinstance(document, dict) else {}
 
 
-def _typed_paths(document: dict) -> set[tuple[str, str]]:
-    found, pending = set(), list(document.items())
+def _decode_inside_out(text: str) -> Any:
+    """Decode without recursion: each container as it closes, with NaN in place of its children."""
+
+    def decode(pieces: list[str], children: list) -> Any:
+        def child(constant: str) -> Any:
+            return children.pop() if children else int(constant)
+
+        children.reverse()
+        return json.loads(" ".join(pieces), **(_LITERALS | {"parse_constant": child}))
+
+    stack = [([], [])]
+    for piece in _BRACKET_OR_RUN.findall(text):
+        if piece in ("[", "{"):
+            stack.append(([], []))
+        stack[-1][0].append(piece)
+        if piece in ("]", "}") and len(stack) > 1:
+            value = decode(*stack.pop())
+            stack[-1][0].append("NaN")
+            stack[-1][1].append(value)
+    return decode(*stack[-1])
+
+
+def _members(document: dict, into_lists: bool) -> Iterator[tuple[str, Any]]:
+    pending = list(document.items())
     while pending:
         path, value = pending.pop()
         if isinstance(value, dict):
             pending.extend((f"{path}.{name}", member) for name, member in value.items())
-        elif isinstance(value, list):
+        elif into_lists and isinstance(value, list):
             pending.extend((path, element) for element in value)
-        elif value is not None:
-            found.add((path, _TYPE_NAMES[type(value)]))
-    return found
+        else:
+            yield _valid(path), value
+
+
+def _valid(text: str) -> str:
+    """JSON escapes can spell lone surrogates, which no UTF-8 text may hold."""
+    return text if text.isascii() else text.encode(errors="replace").decode()
+
+
+def _literal(value: Any) -> tuple[str, str]:
+    if isinstance(value, str):
+        return "string", _valid(value)
+    if isinstance(value, _Number):
+        return "number", value.text
+    return "null" if value is None else "boolean", json.dumps(value)
+
+
+def _values(document: dict) -> Iterator[tuple]:
+    """Rows of `_VALUE`. A list, even an empty one, is marked by a row without a type."""
+    for path, value in _members(document, into_lists=False):
+        if not isinstance(value, list):
+            yield path, 0, 0, *_literal(value)
+            continue
+        yield path, 0, 0, None, None
+        seen = Counter()
+        for place, element in enumerate(value, 1):
+            if not isinstance(element, (dict, list)):
+                yield path, place, seen[element], *_literal(element)
+                seen[element] += 1
+
+
+def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = Counter()
+        for document in _objects(batch.column(0)):
+            counts.update(
+                {
+                    (path, value.kind if isinstance(value, _Number) else _literal(value)[0])
+                    for path, value in _members(document, into_lists=True)
+                    if value is not None
+                }
+            )
+        if counts:
+            columns = [*zip(*counts), list(counts.values())]
+            yield pa.record_batch(columns, ["field_path", "field_type", "documents"])

@@ -16,11 +16,8 @@ from signalflow.plans.lineage import materialize_measured
 from signalflow.plans.lookups import Lookup
 from signalflow.sources.tables import read_table
 
-# A word speaks for a country if a G-test finds them related at the 0.1% level, and if that
-# country has a fifth of the posts with the word. No word can then speak for more than five
-# countries, which bounds the join however much data makes weak relations significant.
+# A word speaks for a country if a G-test finds them related at the 0.1% level.
 MIN_G_STATISTIC = 10.83
-MIN_SHARE_OF_WORD = 0.2
 MIN_POSTS = 2
 
 # Scores are whole millionths, so that sums do not depend on the order of adding.
@@ -37,7 +34,7 @@ class Accuracy(NamedTuple):
 
 @dataclass(frozen=True)
 class CountryModel:
-    """Log odds per `word` and `country`, and the most frequent country for all other texts."""
+    """Per `word` its `votes` for countries, and the most frequent country for all other texts."""
 
     weights: Lookup
     most_frequent: str | None
@@ -58,7 +55,9 @@ class CountryModel:
         with_word = counts.groupBy("word").agg(F.sum("count").alias("with_word"))
         candidates = counts.where(~is_prior & (F.col("count") >= MIN_POSTS)).join(with_word, "word")
         evidence = Lookup.measured(countries).join_onto(candidates, ["country"])
-        return cls(Lookup.stored(_weights(evidence, found["posts"] or 1)), found["best"])
+        votes = F.collect_list(F.struct("country", "prior", "weight")).alias("votes")
+        weights = _weights(evidence, found["posts"] or 1).groupBy("word").agg(votes)
+        return cls(Lookup.stored(weights), found["best"])
 
     def predict(self, posts: DataFrame, key: str, text: Column) -> DataFrame:
         """Add `predicted_country` to posts that are told apart by `key`."""
@@ -66,6 +65,7 @@ class CountryModel:
         scores = (
             self.weights.join_onto(distinct_words, ["word"], "inner")
             .repartition(key)
+            .select(key, F.inline("votes"))
             .groupBy(key, "country", "prior")
             .agg((F.sum("weight") + F.col("prior")).alias("score"))
         )
@@ -119,8 +119,7 @@ def _weights(evidence: DataFrame, all_posts: int) -> DataFrame:
     prior = F.log(F.try_divide(share, 1 - share))
     # One imagined post, divided like all posts, keeps the odds finite.
     weight = F.log(F.try_divide(inside + share, outside + 1 - share)) - prior
-    is_typical = inside >= MIN_SHARE_OF_WORD * F.col("with_word")
-    return evidence.where((g_statistic >= MIN_G_STATISTIC) & is_typical & (weight > 0)).select(
+    return evidence.where((g_statistic >= MIN_G_STATISTIC) & (weight > 0)).select(
         "word",
         "country",
         (prior * _SCALE).cast("bigint").alias("prior"),

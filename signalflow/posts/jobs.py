@@ -14,7 +14,7 @@ from signalflow.operators.schemas import union_sources
 from signalflow.operators.search import has_any_word
 from signalflow.plans.lineage import materialize
 from signalflow.posts import files, stored, totals
-from signalflow.posts.messages import parse_messages
+from signalflow.posts.messages import MEMBER_TYPES, current_posts, parse_messages
 from signalflow.posts.places import Gazetteer
 from signalflow.sources.collection import Collection
 from signalflow.sources.tables import append_poll, read_table, upsert_results
@@ -54,6 +54,14 @@ def describe_stored_posts(spark: SparkSession, table: str, gazetteer: str) -> Da
     return stored.describe_posts(read_table(spark, table), places)
 
 
+def reconcile_posts(spark: SparkSession, messages: str, table: str) -> DataFrame:
+    """Find the posts that the stored table lacks or holds in an old form, and print how many."""
+    sent = current_posts(read_table(spark, messages), *MEMBER_TYPES)
+    findings = materialize(stored.reconcile(sent, read_table(spark, table)))
+    _preview(findings.groupBy("finding").count(), PREVIEW_ROWS)
+    return findings
+
+
 def load_post_files(
     spark: SparkSession, source: str, quarantine: str, require_id: bool = False
 ) -> DataFrame:
@@ -73,9 +81,8 @@ def posts_to_totals(spark: SparkSession, source: str, gazetteer: str, target: st
     the records with one id, the last in the last file wins.
     """
     records = load_post_files(spark, source, f"{target}/rejects", require_id=True)
-    current = latest_by_key(records, ["unit_id"], ["ordinal"])
-    places = Gazetteer.build(read_table(spark, gazetteer))
-    posts = stored.to_stored_posts(stored.enrich_posts(current, ["unit_id"], places))
+    enriched = stored.enrich_posts(records, Gazetteer.build(read_table(spark, gazetteer)))
+    posts = stored.to_stored_posts(latest_by_key(enriched, ["unit_id"], ["ordinal"]))
     upsert_results(posts, f"{target}/posts", ["unit_id"])
     store_top_hashtags(spark, f"{target}/posts", f"{target}/hashtagcount")
     store_location_totals(spark, f"{target}/posts", f"{target}/tweetcount")

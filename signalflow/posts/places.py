@@ -4,7 +4,6 @@ Every run of one to four words of a location is joined to the gazetteer's names,
 and punctuation.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -55,16 +54,18 @@ class Gazetteer:
             .drop("_words")
         )
 
-    def normalize_location(self, df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    def normalize_location(self, df: DataFrame, column: str) -> DataFrame:
         """Add `normalized_location`, the one country a location stands for, or ''.
 
         A named country beats one implied by a region or city; then the earliest match wins,
-        then the longest, then the smallest country. Matches are gathered by `keys`, which must
-        tell the rows apart, so a location that a third of all posts share is no hot key.
+        then the longest, then the smallest country. Each distinct location is resolved once, and
+        `df` is not shuffled if those with a country fit a broadcast.
         """
-        best = F.min(_ranked(F.col("_place.country")))["value"]
-        matches = self._matches(df, keys, column)
-        return matches.agg(F.coalesce(best, F.lit("")).alias("normalized_location"))
+        best = F.min(_ranked(F.col("_place.country")))["value"].alias("_country")
+        countries = Lookup.stored(self._matches(df, column).agg(best).dropna())
+        found = F.coalesce("_country", F.lit(""))
+        located = countries.join_onto(df, [column])
+        return located.withColumn("normalized_location", found).drop("_country")
 
     def extract_places(self, df: DataFrame, column: str) -> DataFrame:
         """Each distinct non-empty location with all its `countries`, `regions` and `cities`.
@@ -76,20 +77,20 @@ class Gazetteer:
             ordered = F.sort_array(F.collect_list(_ranked(value)))["value"]
             return F.array_join(F.array_distinct(ordered), ",")
 
-        locations = df.where(F.col(column) != "").select(column).distinct()
         kind, name = F.col("_place.kind"), F.col("_place.place_name")
-        return self._matches(locations, [column], column).agg(
+        return self._matches(df, column).agg(
             listed(F.col("_place.country")).alias("countries"),
             listed(F.when(kind == "region", name)).alias("regions"),
             listed(F.when(kind == "city", name)).alias("cities"),
         )
 
-    def _matches(self, df: DataFrame, keys: Sequence[str], column: str) -> GroupedData:
-        phrases = self.names.join_onto(self.with_phrases(df, column), ["phrase"])
-        # A row's first phrase stays even without a match, so that the row does.
+    def _matches(self, df: DataFrame, column: str) -> GroupedData:
+        locations = df.select(column).distinct().where(F.col(column) != "")
+        phrases = self.names.join_onto(self.with_phrases(locations, column), ["phrase"])
+        # A location's first phrase stays even without a match, so that the location does.
         is_first = (F.col("phrase_start") == 1) & (F.col("phrase_words") == 1)
         kept = phrases.where(F.col("_place").isNotNull() | is_first)
-        return kept.groupBy(*keys, *df.drop(*keys).columns)
+        return kept.groupBy(column)
 
 
 def _ranked(value: Column) -> Column:

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalflow.functions import text
-from signalflow.operators import facets, search
-from signalflow.operators.json_fields import infer_fields
+from signalflow.operators import facets, json_fields, search
 from signalflow.operators.rejects import accepted
 from signalflow.operators.schemas import conform, union_sources
 from signalflow.plans.lineage import materialize, scratch_folder
@@ -26,7 +25,7 @@ from signalflow.posts import (
     totals,
 )
 from signalflow.posts.places import Gazetteer
-from signalflow.sources.catalog import load, load_spread, table_path
+from signalflow.sources.catalog import load, table_path
 from signalflow.sources.keyed_table import KeyedTable, MergeRule
 from signalflow.sources.tables import poll_table, read_polls, read_table
 from signalflow.streaming import publishers, relay
@@ -47,29 +46,42 @@ def extract_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country of every raw post's free-text location."""
     posts = _raw_posts(spark, data_dir).select("record_id", "tweet_location")
-    return _gazetteer(spark, data_dir).normalize_location(posts, ["record_id"], "tweet_location")
+    return _gazetteer(spark, data_dir).normalize_location(posts, "tweet_location")
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON message of every raw post, for replaying an archive into a topic."""
     posts = _raw_posts(spark, data_dir).drop("record")
-    enriched = stored.enrich_posts(posts, ["record_id"], _gazetteer(spark, data_dir))
+    enriched = stored.enrich_posts(posts, _gazetteer(spark, data_dir))
     return enriched.select("record_id", messages.encode_payload().alias("payload"))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable post messages as typed columns."""
-    return messages.decode_messages(load_spread(spark, data_dir, "post_messages"))
+    return messages.decode_messages(load(spark, data_dir, "post_messages"))
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log compacted to the last usable message of every post."""
-    return messages.compact_log(load_spread(spark, data_dir, "post_messages"))
+    return messages.compact_log(load(spark, data_dir, "post_messages"))
 
 
 def infer_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the message payloads really have."""
-    return infer_fields(load_spread(spark, data_dir, "post_messages"), "payload")
+    return json_fields.infer_fields(load(spark, data_dir, "post_messages"), "payload")
+
+
+def merge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a post's messages have given each of its fields, in order of arrival."""
+    usable = accepted(messages.parse_messages(load(spark, data_dir, "post_messages")))
+    merged = json_fields.merge_documents(usable, "unit_id", "msg_offset", "payload")
+    return merged.where(F.col("field_path") != messages.ID_MEMBER)
+
+
+def reconcile_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each post is stored as it was last sent."""
+    inputs = table_path(data_dir, "post_messages"), table_path(data_dir, "stored_posts")
+    return jobs.reconcile_posts(spark, *inputs)
 
 
 def discover_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +111,7 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 20 fastest-rising hashtags among the current posts."""
-    log = load_spread(spark, data_dir, "post_messages")
+    log = load(spark, data_dir, "post_messages")
     return totals.trending_hashtags(messages.current_posts(log, "ts", "hashtags"))
 
 

@@ -189,6 +189,26 @@ SELECT * REPLACE (list_filter(
 
 _STORED_TAGS = _tag_uses(_STORED_POSTS)
 
+_DIFFERING = ", ".join(
+    f"if(sent.{name} IS DISTINCT FROM kept.{name}, '{name}', NULL)"
+    for name in "gender tweet_text hashtags tweet_count tweet_location normalized_location".split()
+)
+
+RECONCILE_POSTS = f"""
+WITH sent AS (
+    SELECT * REPLACE (coalesce(hashtags, []) AS hashtags), text AS tweet_text
+    FROM ({_CURRENT_POSTS})
+), compared AS (
+    SELECT coalesce(sent.unit_id, kept.unit_id) AS unit_id, msg_offset,
+        CASE WHEN kept.unit_id IS NULL THEN 'missing' WHEN msg_offset IS NULL THEN 'unsent' END
+            AS alone,
+        if(alone IS NULL, list_filter([{_DIFFERING}], lambda x: x IS NOT NULL), []) AS differing
+    FROM sent FULL JOIN ({_STORED_POSTS}) AS kept ON sent.unit_id = kept.unit_id
+)
+SELECT unit_id, coalesce(alone, if(differing = [], 'current', 'stale')) AS finding, msg_offset,
+    differing
+FROM compared"""
+
 SCAN_TABLE = f"""
 SELECT unit_id, gender, tweet_text, hashtags, {integer("tweet_count")} AS tweet_count,
     tweet_location, normalized_location AS country

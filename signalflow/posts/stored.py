@@ -1,7 +1,5 @@
 """The keyed post table: its shape, how posts get into it, and what each one contains."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -22,9 +20,9 @@ STORED_COLUMNS = [
 ]
 
 
-def enrich_posts(posts: DataFrame, keys: Sequence[str], gazetteer: Gazetteer) -> DataFrame:
-    """Give raw posts, told apart by `keys`, their `hashtags` and `normalized_location`."""
-    located = gazetteer.normalize_location(posts, keys, "tweet_location")
+def enrich_posts(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """Give raw posts their `hashtags` and `normalized_location`."""
+    located = gazetteer.normalize_location(posts, "tweet_location")
     return located.withColumn("hashtags", text.hashtags(F.col("text")))
 
 
@@ -44,6 +42,30 @@ def with_tag_lists(posts: DataFrame) -> DataFrame:
     return posts.withColumn("hashtags", tag_list(posts))
 
 
+def reconcile(sent: DataFrame, posts: DataFrame) -> DataFrame:
+    """Compare stored posts with the last message of each id, which has its `msg_offset`.
+
+    The `finding` is `missing` if a post was only sent, `unsent` if it is only stored, `stale` if
+    the fields in `differing` disagree, and otherwise `current`. A null tag list counts as empty.
+    """
+    fields = STORED_COLUMNS[1:]
+
+    def side(rows: DataFrame, name: str, *extra: str) -> DataFrame:
+        listed = rows.withColumn("hashtags", text.or_empty(tag_list(rows)))
+        return listed.select("unit_id", *extra, F.struct(*fields).alias(name))
+
+    new, old = F.col("new"), F.col("old")
+    both = side(to_stored_posts(sent, "msg_offset"), "new", "msg_offset").join(
+        side(posts, "old"), "unit_id", "full"
+    )
+    matched = new.isNotNull() & old.isNotNull()
+    changed = (F.when(matched & ~new[name].eqNullSafe(old[name]), name) for name in fields)
+    differing = F.array_compact(F.array(*changed))
+    findings = {"missing": old.isNull(), "unsent": new.isNull(), "stale": F.size(differing) > 0}
+    finding = F.coalesce(first_reason(findings), F.lit("current")).alias("finding")
+    return both.select("unit_id", finding, "msg_offset", differing.alias("differing"))
+
+
 def check_texts(posts: DataFrame) -> DataFrame:
     """Add a `reason` to the posts that cannot be described."""
     return posts.withColumn("reason", first_reason({"null_text": F.col("tweet_text").isNull()}))

@@ -11,7 +11,6 @@ from signalflow.posts.messages import encode_payload, parse_messages, to_documen
 from signalflow.posts.places import Gazetteer
 from signalflow.sources.collection import INDEX_DAY, Collection
 from signalflow.sources.keyed_table import Batch, KeyedTable, MergeRule
-from signalflow.sources.lines import SPLIT
 from signalflow.sources.tables import read_table
 from signalflow.sources.topics import open_topic
 from signalflow.streaming.runner import StreamSettings, cached, run_stream
@@ -40,9 +39,7 @@ def ingest_posts(
     def ingest(lines: DataFrame, batch: Batch) -> None:
         with cached(files.parse_raw_lines(lines)) as records:
             Collection(spark, quarantine).append(files.rejected_records(records), batch.label)
-            # Records are already partitioned by split, which spares place matching a shuffle.
-            posts = accepted(records).select("ordinal", *SPLIT, *files.POST_FIELDS.values())
-            messages = stored.enrich_posts(posts, ["ordinal"], places).select(
+            messages = stored.enrich_posts(accepted(records), places).select(
                 (F.col("ordinal") + (batch.number << OFFSET_BITS)).alias("msg_offset"),
                 F.current_timestamp().alias("ts"),
                 encode_payload().alias("payload"),

@@ -121,3 +121,11 @@ def test_python_code_can_cancel_and_multiply_events(typed):
 
     result = custom_code.flat_map_events_in_pandas(typed, digits, "digit string")
     assert rows_of(result) == [("1",), ("4",), ("5",)]
+
+
+def test_open_records_are_merged_key_by_key(spark):
+    schema = "id int, host map<string, string>, input map<string, array<string>>"
+    rows = [(1, [("env", "a"), ("zone", "n")], [("env", ["a", "b"])]), (2, None, [("x", [])]), (3,)]
+    events = frame(spark, schema, rows)
+    merged = events.select("id", fields.merge_records(events, "host", "input"))
+    assert rows_of(merged) == [(1, [("env", ["a", "b"]), ("zone", ["n"])]), (2, [("x", [])]), (3, None)]

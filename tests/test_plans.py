@@ -7,11 +7,22 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from signalflow.flows.networks import classify_locality, label_autonomous_systems
 from signalflow.named_queries import run_query
-from signalflow.plans.lineage import SHARED_FOLDER, materialize, scratch_scope, shared_folder
+from signalflow.operators.ip_ranges import RangeIndex, store_range_index
+from signalflow.plans.lineage import (
+    SHARED_FOLDER,
+    Succession,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
 from signalflow.plans.lookups import BROADCAST_LIMIT, Lookup
 from signalflow.plans.skew import Salting
-from tests.support import physical_plan, rows_of, session_setting
+from signalflow.session import session_setting
+from signalflow.sources.tables import read_table
+from tests.samples import RANGES
+from tests.support import add_file, frame, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -82,6 +93,38 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir, ca
     assert max(map(int, sizes)) <= 8000
 
 
+@pytest.mark.parametrize("name", ["normalize_location", "encode_messages"])
+def test_posts_are_neither_sorted_nor_shuffled_to_find_their_country(spark, sample_dir, name):
+    plan = physical_plan(run_query(spark, name, sample_dir))
+    assert not re.search(r"\bExchange|Sort|Aggregate", plan)
+
+
+def test_both_ends_of_flows_are_located_in_two_passes_without_a_broadcast(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    flows = frame(spark, "src_addr string, dst_addr string", [("192.0.2.1", "2001:db8::1")] * 9)
+    index = str(tmp_path / "index")
+    store_range_index(spark, add_file(tmp_path / "ranges", "ip_ranges", RANGES), index)
+    with session_setting(spark, BROADCAST_LIMIT, -1):
+        classified = classify_locality(flows.mapInArrow(counted, flows.schema))
+        labelled = label_autonomous_systems(classified, RangeIndex.build(read_table(spark, index)))
+    assert rows_of(labelled.select("src_as", "dst_as")) == [("Arv Net (64500)", "64501")] * 9
+    assert reads.value == 2 * 9
+
+
+def test_a_succession_keeps_only_its_latest_result(spark):
+    steps = Succession(spark)
+    first, _ = steps.advance(spark.range(3))
+    written = Path(first.inputFiles()[0].removeprefix("file:"))
+    second, found = steps.advance(first.where("id > 0"), rows=F.count("*"))
+    assert (written.exists(), second.count(), found) == (False, 2, {"rows": 2})
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed):
     lookup = Lookup.measured(spark.range(100).select(F.col("id").alias("key"), F.lit("x")))
     small = lookup.join_onto(skewed, ["key"])

@@ -86,7 +86,7 @@ def test_the_best_match_gives_the_country(spark, either_join):
     }
     posts = frame(spark, "id int, place string", enumerate([*cases, *cases]))
     gazetteer = Gazetteer.build(frame(spark, "gazetteer", PLACES))
-    located = rows_of(gazetteer.normalize_location(posts, ["id"], "place"))
+    located = rows_of(gazetteer.normalize_location(posts, "place"))
     assert [row[1:] for row in located] == [*cases.items()] * 2
 
 
@@ -189,3 +189,18 @@ def test_the_reject_report_keeps_raw_content(spark, tmp_path):
         ("read", "1", "short_record", "é,short"),
         ("store", "1", "not_object", "ping"),
     ]
+
+
+def test_integers_are_told_by_their_text_and_deep_messages_get_their_own_reason(spark):
+    long = "1" * 40
+    cases = {
+        f'{{"_unit_id": {long}, "hashtags": [-{long}, "{long}"]}}': (long, [f"-{long}", long], None),
+        f'{{"_unit_id": "\\" {long}", "other": 0.{long}}}': (f'" {long}', None, None),
+        '{"_unit_id": 1234567890123456789.0}': ("1234567890123456789", None, "missing_id"),
+        f'{{"_unit_id": "a", {long}: 1}}': (None, None, "not_object"),
+        '{"_unit_id": "a", "x": ' + "[" * 997 + "]" * 997 + "}": ("a", None, None),
+        '{"_unit_id": "a", "x": ' + "[" * 998 + "]" * 998 + "}": (None, None, "too_deep"),
+    }
+    parsed = parse_messages(messages(spark, cases))
+    found = rows_of(parsed.select("msg_offset", "unit_id", "hashtags", "reason"))
+    assert [row[1:] for row in found] == list(cases.values())
