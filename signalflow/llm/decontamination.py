@@ -84,7 +84,7 @@ def find_leaks(
     index = Lookup.stored(_index(benchmark, window, min_words))
     widths = [row[0] for row in index.rows.select(F.size("shape")).distinct().collect()]
     windows = _windows(
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _tokens(whole_text())),
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _tokens()),
         F.lit(sorted(widths) or [window]),
     ).select("doc_id", "text_hash", "key", "place", "words")
     alignments = _align(index.join_onto(windows, ["key"], "inner"))
@@ -129,8 +129,8 @@ def _id() -> Column:
     return F.struct("doc_id").alias("id")
 
 
-def _tokens(text: Column) -> Column:
-    return tokens(text).alias("tokens")
+def _tokens() -> Column:
+    return tokens(whole_text()).alias("tokens")
 
 
 def _union(arrays: Column | str) -> Column:
@@ -153,7 +153,7 @@ def _windows(texts: DataFrame, widths: Column) -> DataFrame:
 def _index(benchmark: DataFrame, window: int, min_words: int) -> DataFrame:
     cases = F.array(whole_text(), F.lower(whole_text()), F.upper(whole_text()))
     spellings = benchmark.select("item_id", F.explode(cases).alias("text")).distinct()
-    items = spellings.select("item_id", F.xxhash64("text").alias("spelling"), _tokens(F.col("text")))
+    items = spellings.select("item_id", F.xxhash64("text").alias("spelling"), _tokens())
     ordinary = F.array_except("shape", F.lit([NUMBER, NAME, UNIT]))
     return (
         _windows(items, F.array(F.least(F.size("tokens"), F.lit(window))))
@@ -182,7 +182,8 @@ def _align(matches: DataFrame) -> DataFrame:
     )
     first = F.col("item_place")
     offset = (F.col("place") - first).alias("offset")
-    aligned = matches.groupBy("doc_id", "text_hash", "item_id", "spelling", "item_tokens", offset).agg(
+    pair = ["doc_id", "text_hash", "item_id", "spelling", "item_tokens"]
+    aligned = matches.groupBy(*pair, offset).agg(
         _union(F.sequence(first, first + F.size("shape") - 1)).alias("covered"),
         _union(F.filter(slots, lambda slot: slot.kind.isin(NUMBER, NAME, UNIT))).alias("slots"),
     )

@@ -37,7 +37,7 @@ def fit_block_tree(examples: DataFrame, max_blocks: int = 50_000) -> Tree:
                 table = _labelled_blocks(zip(*batch[chunk].to_pydict().values()))
                 yield pa.record_batch({"block": pa.array(list(table), pa.list_(pa.float64()))})
 
-    pages = examples.select(*(F.make_valid_utf8(name).alias(name) for name in ("html", "main_text")))
+    pages = examples.select(F.make_valid_utf8("html").alias("html"), F.make_valid_utf8("main_text"))
     blocks = pages.mapInArrow(label, "block array<double>")
     sample = blocks.orderBy(F.xxhash64("block")).limit(max_blocks).toArrow()
     return _fit(np.array(sample["block"].to_pylist()).reshape(-1, len(FEATURES) + 1))
@@ -52,8 +52,8 @@ def main_text(html: Column | str, tree: Tree) -> Column:
         for chunk in text_chunks(pages):
             split = [split_blocks(page) for page in pages[chunk].to_pylist()]
             kept = iter(tree.predict(np.concatenate([block_features(blocks) for blocks in split])))
-            joined = (BLOCK_SEPARATOR.join(b.text for b in blocks if next(kept)) for blocks in split)
-            texts.append(pa.array(joined, pa.string()))
+            paragraphs = ([block.text for block in blocks if next(kept)] for blocks in split)
+            texts.append(pa.array(map(BLOCK_SEPARATOR.join, paragraphs), pa.string()))
         return pa.concat_arrays(texts)
 
     return extract(F.make_valid_utf8(html))

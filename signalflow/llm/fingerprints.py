@@ -134,7 +134,7 @@ class EditEmbedding:
         most samples at the same steps. A cipher per draw keeps samples of different steps from
         agreeing just because some letters are common.
         """
-        ciphers = [np.uint8(1) + ((np.arange(256) + key) % 255).astype(np.uint8) for key in range(255)]
+        ciphers = (np.add.outer(np.arange(255), np.arange(256)) % 255 + 1).astype(np.uint8)
         draws = defaultdict(list)
         for walk, sample in np.ndindex(self.walks, self.samples):
             step = 0

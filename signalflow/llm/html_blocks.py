@@ -98,7 +98,7 @@ def split_blocks(page: str | None) -> list[Block]:
             continue
         if pieces and tag not in _UNSEEN and not zone.unseen:
             if words := "".join(pieces).split():
-                blocks.append(Block(" ".join(words), len(words), min(len(linked), len(words)), zone))
+                blocks.append(Block(" ".join(words), len(words), len(linked[: len(words)]), zone))
                 in_link = False
             pieces, linked = [], []
         if is_end:
@@ -115,10 +115,9 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     """One row of `FEATURES` per block of a page."""
     has_article = any(block.zone.article and not block.zone.margin for block in blocks)
     own = [(0, 0.0), *((b.words, b.linked_words / b.words) for b in blocks), (0, 0.0)]
-    rows = [
-        (*this, *previous, *following, zone.heading, zone.margin, zone.article, has_article > zone.article)
-        for previous, this, following, (*_, zone) in zip(own, own[1:], own[2:], blocks)
-    ]
+    zones = [block.zone for block in blocks]
+    hints = [(z.heading, z.margin, z.article, has_article and not z.article) for z in zones]
+    rows = [sum(parts, ()) for parts in zip(own[1:], own, own[2:], hints)]
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 

@@ -41,7 +41,7 @@ def _page(chance: random.Random, tags: dict[str, str]) -> tuple[str, str]:
         tag = tags.get(role, "div")
         return f"<{tag}>{''.join(inner)}</{tag.split()[0]}>"
 
-    def block(tag: str, fewest: int, most: int, link_share: float = 0.0, word: str = "other") -> str:
+    def block(tag: str, fewest: int, most: int, link_share: float = 0, word: str = "other") -> str:
         words = [word] * round(fewest * (most / fewest) ** chance.random())
         linked = int(link_share * len(words))
         if word == "main":

@@ -124,7 +124,8 @@ class PartEnum:
         sets, place = owners(counts), places(counts)
         signatures = contents + mix(np.repeat(limits, counts) << 32 | place)
 
-        certain = parts * (self.tolerance + 1) - self._differences(sizes + np.minimum(partners, limits))
+        differences = self._differences(sizes + np.minimum(partners, limits))
+        certain = parts * (self.tolerance + 1) - differences
         weakest_first = np.argsort(sets * 256 + np.minimum(filled, 255), kind="stable")
         kept = weakest_first[place >= np.repeat(certain - 1, counts)]
         return sets[kept], signatures[kept]

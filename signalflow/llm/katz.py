@@ -128,8 +128,8 @@ class KatzModel:
         """Answer the tokens whose n-gram was seen, and ask the next lower order for the rest."""
         if n == 0:
             return requests.groupBy("shard").applyInArrow(_scores, "doc_id long, score double")
-        answers = _with_table(requests, self.tables[n], partial(_answer, *self.orders[n - 1 : n + 1]))
-        return self._evaluate(answers, n - 1)
+        answer = partial(_answer, self.orders[n - 1], self.orders[n])
+        return self._evaluate(_with_table(requests, self.tables[n], answer), n - 1)
 
     def _extend(self, docs: DataFrame) -> None:
         lower, vocabulary = self.orders[-1], self.vocabulary
@@ -255,10 +255,11 @@ def _tally(counts: DataFrame, order: Order) -> tuple[np.ndarray, pd.DataFrame]:
             count, shorter = records[-2].view(np.int64), records[-1].view(float)
             history = order.split.index.get_indexer(_key(records[: order.n - 1])) + 1
             groups, cells = pd.factorize(history * classes + np.minimum(count, classes - 1))
-            sums = [np.bincount(groups, weights) for weights in (np.ones(len(count)), count, shorter)]
+            sums = [np.bincount(groups, weights) for weights in (count > 0, count, shorter)]
             yield pa.record_batch([cells, *sums], ["cell", "grams", "total", "covered"])
 
-    tallies = counts.mapInArrow(tally_blocks, "cell long, grams double, total double, covered double")
+    schema = "cell long, grams double, total double, covered double"
+    tallies = counts.mapInArrow(tally_blocks, schema)
     found = tallies.groupBy("cell").agg(*map(F.sum, tallies.columns[1:])).toArrow()
     sums = np.zeros((3, (hot + 1) * classes))
     sums[:, found["cell"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]

@@ -11,7 +11,7 @@
    copies therefore costs linear work, and no link between different classes is lost.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from typing import Protocol
 
@@ -55,13 +55,13 @@ class Similarity(Protocol):
         """The exact check: from a text's position and others, those that it links with."""
 
 
-def link_classes(docs: DataFrame, similarity: Similarity, tile_bytes: int = TILE_BYTES) -> DataFrame:
+def link_classes(
+    docs: DataFrame, similarity: Similarity, tile_bytes: int = TILE_BYTES
+) -> DataFrame:
     """Per row that has an id: `doc_id`, `size` and the smallest id it reaches, `component_id`."""
     docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()
     described, found = materialize_measured(
-        docs.mapInArrow(partial(_describe, similarity), "doc_id long, size long, digest long, bytes long"),
-        texts=F.count("*"),
-        size=total("size"),
+        _describe(docs, similarity), texts=F.count("*"), size=total("size")
     )
     firsts = materialize(
         described.where(F.col("size") > 0)
@@ -87,12 +87,15 @@ def link_classes(docs: DataFrame, similarity: Similarity, tile_bytes: int = TILE
     )
 
 
-def _describe(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, texts in document_chunks(batches):
-        sizes, digests = similarity.describe(texts)
-        weights = pc.binary_length(texts).to_numpy().astype(np.int64) + DOCUMENT_BYTES
-        digests = np.where(sizes > 0, digests.view(np.int64), ids)
-        yield pa.record_batch({"doc_id": ids, "size": sizes, "digest": digests, "bytes": weights})
+def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    def describe(batches):
+        for ids, texts in document_chunks(batches):
+            sizes, digests = similarity.describe(texts)
+            digests = np.where(sizes > 0, digests.view(np.int64), ids)
+            weights = pc.binary_length(texts).to_numpy().astype(np.int64) + DOCUMENT_BYTES
+            yield pa.record_batch(dict(doc_id=ids, size=sizes, digest=digests, bytes=weights))
+
+    return docs.mapInArrow(describe, "doc_id long, size long, digest long, bytes long")
 
 
 def _least_per_signature(signatures: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +119,8 @@ def _pivots(docs: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
             ids = ids[positions].view(np.uint64)
             leaders, shared = _least_per_signature(signatures, ids)
             records = np.stack([signatures, ids, leaders, shared])
-            yield from pack(records, np.where(ids == leaders, signatures, leaders), shards).to_batches()
+            keys = np.where(ids == leaders, signatures, leaders)
+            yield from pack(records, keys, shards).to_batches()
 
     def meet(blocks):
         signatures, ids, leaders, shared = unpack(blocks, 4)
@@ -191,30 +195,32 @@ def _cross_tiles(members: DataFrame, reached: DataFrame, tile_bytes: int) -> Dat
 
 
 def _verify(docs: DataFrame, similarity: Similarity, visits: DataFrame) -> DataFrame:
-    """Bring the texts to their `tiles`, and find the `root` and `anchor` that each reaches there."""
-
-    def span(tile):
-        tile = tile.sort_by([("anchor", "ascending"), ("doc_id", "ascending")], null_placement="at_start")
-        anchors = tile["anchor"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
-        labels = np.where(anchors < 0, np.arange(len(tile)), len(tile) + anchors)
-        linked = similarity.matcher(tile["text"].combine_chunks())
-        for place in range(len(tile) - 1):
-            strangers = place + np.flatnonzero(labels[place:] != labels[place])
-            if len(strangers) and len(partners := linked(place, strangers)):
-                labels[np.isin(labels, labels[partners])] = labels[place]
-        least = {}
-        for name in ("doc_id", "anchor"):
-            known = [pair for pair in zip(labels.tolist(), tile[name].to_pylist()) if pair[1] is not None]
-            of_label = dict(sorted(known, reverse=True))
-            least[name] = pa.array(map(of_label.get, labels.tolist()), pa.int64())
-        return pa.table(
-            [tile["hood"], tile["doc_id"], least["doc_id"], least["anchor"]],
-            ["hood", "doc_id", "root", "anchor"],
-        )
-
-    texts = Lookup.stored(visits).join_onto(docs, ["doc_id"], "inner")
+    """Bring the texts to their `tiles`, and find the `root` and `anchor` that each reaches."""
+    schema = "hood long, doc_id long, root long, anchor long"
     return (
-        texts.select("hood", F.explode("tiles").alias("tile"), "doc_id", "anchor", "text")
+        Lookup.stored(visits)
+        .join_onto(docs, ["doc_id"], "inner")
+        .select("hood", F.explode("tiles").alias("tile"), "doc_id", "anchor", "text")
         .groupBy("hood", "tile")
-        .applyInArrow(span, "hood long, doc_id long, root long, anchor long")
+        .applyInArrow(lambda tile: _span(similarity, tile), schema)
     )
+
+
+def _span(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """Compare each text with the later ones to which it is not connected yet."""
+    tile = tile.sort_by("anchor", null_placement="at_start")
+    ids, anchors = tile["doc_id"].to_pylist(), tile["anchor"].to_pylist()
+    firsts = {}
+    labels = np.array([i if a is None else firsts.setdefault(a, i) for i, a in enumerate(anchors)])
+    linked = similarity.matcher(tile["text"].combine_chunks())
+    for place in range(len(tile) - 1):
+        strangers = place + np.flatnonzero(labels[place:] != labels[place])
+        if len(strangers) and len(partners := linked(place, strangers)):
+            labels[np.isin(labels, labels[partners])] = labels[place]
+
+    def least_connected(values: list[int | None]) -> pa.Array:
+        known = (pair for pair in zip(labels.tolist(), values) if pair[1] is not None)
+        return pa.array(map(dict(sorted(known, reverse=True)).get, labels.tolist()), pa.int64())
+
+    reached = {"root": least_connected(ids), "anchor": least_connected(anchors)}
+    return pa.table({"hood": tile["hood"], "doc_id": tile["doc_id"], **reached})

@@ -177,7 +177,8 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?<=\b(?:Mr|Mrs|Ms|Dr|Prof)\. ){_TITLE_CASE}(?: {_TITLE_CASE})?"
+        rf"(?=\p{{Lu}})(?<!\p{{L}})"
+        rf"(?:(?<=\b(?:Mr|Mrs|Ms|Dr|Prof)\. ){_TITLE_CASE}(?: {_TITLE_CASE})?"
         rf"|(?!Dear ){_TITLE_CASE}(?: {_TITLE_CASE}){{1,2}}+)(?!\p{{L}})",
         r"mr|mrs|ms|dr|prof|dear|name is|name:|signed|regards",
         listed=rf"(?:^| )(?:{'|'.join(GIVEN_NAMES)}) ",

@@ -3,7 +3,6 @@
 import string
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +44,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     doubled = np.zeros(len(text), bool)
     doubled[1:] = (words.hashes[1:] == words.hashes[:-1]) & (text[1:] == text[:-1])
     phrases = np.maximum(counts - 2, counts > 0)
-    byte_counts = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in utf8(texts)])
+    contents = (np.frombuffer(content, np.uint8) for content in utf8(texts))
+    byte_counts = np.array([np.bincount(content, minlength=256) for content in contents])
     sizes = np.maximum(byte_counts.sum(axis=1), 1)
     return np.column_stack(
         [
@@ -76,8 +76,9 @@ def fit_quality_model(
                 yield batch[chunk].drop_columns("text").append_column("features", features)
 
     sample = labelled_sample(docs, labels, "quality", max_per_class).drop("doc_id")
-    examples: pd.DataFrame = (
-        sample.mapInArrow(featurise, f"{sample.drop('text').schema.toDDL()}, features array<double>")
+    schema = sample.drop("text").schema.toDDL() + ", features array<double>"
+    examples = (
+        sample.mapInArrow(featurise, schema)
         .groupBy("draw", "label", "class_size")
         .agg(F.min("features").alias("features"))
         .toArrow()

@@ -121,9 +121,9 @@ def _extents(dimensions: int) -> list[Column]:
 def _split(units: DataFrame, ranges: Sequence[float | None]) -> DataFrame:
     """Move every unit one level down. A node is known by its first `shard` and its `leaves`."""
     widths = [extent / (whole or 1.0) for extent, whole in zip(_extents(len(ranges)), ranges)]
-    nodes = units.groupBy("shard").agg(F.sum("size").alias("bytes"), F.array(*widths).alias("widths"))
-    widest = F.array_position("widths", F.array_max("widths")).cast("int")
-    nodes = Lookup.stored(nodes.select("shard", "bytes", widest.alias("axis")))
+    widest = F.array_position(F.array(*widths), F.array_max(F.array(*widths))).cast("int")
+    measures = F.sum("size").alias("bytes"), widest.alias("axis")
+    nodes = Lookup.stored(units.groupBy("shard").agg(*measures))
     along = nodes.join_onto(units, ["shard"]).withColumn("at", F.element_at("point", F.col("axis")))
     ordered = totals_before(along, ["shard"], ["at", *_UNIT], before=F.col("size"))
     leaves = F.col("leaves")

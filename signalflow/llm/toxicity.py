@@ -102,17 +102,7 @@ def fit_toxicity_model(
     calibrated by cross-validation. Without examples of both classes no text scores 0.5, unless
     all examples are toxic.
     """
-    sample = labelled_sample(docs, labels, "toxic", max_per_class)
-    sample = materialize(sample.groupBy("draw", "label", "class_size").agg(F.min("text").alias("text")))
-    used = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw"))
-    fitting = (
-        sample.select("draw", "label", F.octet_length("text").alias("bytes"))
-        .where(F.col("bytes") <= max_bytes_per_class)
-        .select("draw", used.alias("used"))
-        .where(F.col("used") <= max_bytes_per_class)
-    )
-    examples = sample.join(F.broadcast(fitting), "draw", "left_semi").withColumn("text", F.lower("text"))
-    examples = examples.toArrow().sort_by("draw")
+    examples = _fetch(labelled_sample(docs, labels, "toxic", max_per_class), max_bytes_per_class)
     words = split_words(examples["text"].combine_chunks(), _WORD_BREAKS)
     distinct = _first_of_near_copies(words)
     words = _of_texts(words, distinct)
@@ -159,6 +149,20 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     return interpolate(counts, continuations)
 
 
+def _fetch(sample: DataFrame, max_bytes_per_class: int) -> pa.Table:
+    """One lower-cased text per id, in the order of the draw, until a class has its bytes."""
+    texts = sample.groupBy("draw", "label", "class_size").agg(F.lower(F.min("text")).alias("text"))
+    texts = materialize(texts)
+    used = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw"))
+    fitting = (
+        texts.select("draw", "label", F.octet_length("text").alias("bytes"))
+        .where(F.col("bytes") <= max_bytes_per_class)
+        .select("draw", used.alias("used"))
+        .where(F.col("used") <= max_bytes_per_class)
+    )
+    return texts.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
+
+
 def _compressed(compared: np.ndarray) -> np.ndarray:
     """Keeps the order, but stops the extreme ratios of very short texts from steering the fit."""
     return np.arcsinh(50 * compared)

@@ -10,7 +10,7 @@ WORDS = [a + b + c for c in ("", *SYLLABLES) for b in SYLLABLES for a in SYLLABL
 FREQUENCIES = [1 / rank for rank in range(1, len(WORDS) + 1)]
 
 # Names that the operators use for their own results and intermediate columns.
-CLASHING = "key row id size score words tokens label weight copies rank place spans hood bytes point"
+CLASHING = "key row id size score words tokens label weight copies rank place spans bytes point"
 
 
 def prose(seed, length):

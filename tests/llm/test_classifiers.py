@@ -47,9 +47,10 @@ def test_kneser_ney_sums_to_one_and_lends_one_class_the_counts_of_the_other():
 
 def test_toxicity_carries_over_to_new_word_forms_and_needs_the_whole_phrase(spark):
     known = [[f"grunk{ending}" for ending in SYLLABLES[:15]], ["get lost"]]
-    texts = [with_insults(i, known[i % 2] if i % 5 < 2 else ["get baba", "baba lost"]) for i in range(500)]
-    model = fit_toxicity_model(documents(spark, texts), labels(spark, ((i, int(i % 5 < 2)) for i in range(500))))
-    cases = (["GRUNKZU!", "grunkxe"], ["Get lost"], ["get baba", "baba lost"], ["baba"])
+    harmless, toxic = ["get baba", "baba lost"], [int(i % 5 < 2) for i in range(500)]
+    texts = [with_insults(i, known[i % 2] if toxic[i] else harmless) for i in range(500)]
+    model = fit_toxicity_model(documents(spark, texts), labels(spark, enumerate(toxic)))
+    cases = (["GRUNKZU!", "grunkxe"], ["Get lost"], harmless, ["baba"])
     new = [with_insults(1000 + i, cases[i % 4]) for i in range(80)] + ["", None]
     found = scores(documents(spark, new), toxicity_score(model))
     assert [score >= 0.5 for score in found] == [i % 4 < 2 for i in range(80)] + [False, False]
@@ -64,7 +65,8 @@ def test_pair_tables_learn_what_no_sum_of_single_features_can():
     def accuracy(model):
         return np.mean((model.predict(rows[3000:]) >= 0.5) == truth[3000:])
 
-    single, paired = (AdditiveModel.fit(rows[:3000], truth[:3000], np.ones(3000), pairs=n) for n in (0, 1))
+    training = rows[:3000], truth[:3000], np.ones(3000)
+    single, paired = (AdditiveModel.fit(*training, pairs=pairs) for pairs in (0, 1))
     assert paired.terms[-1].features == (1, 3)
     assert accuracy(single) < 0.6 and accuracy(paired) > 0.9
 

@@ -23,7 +23,8 @@ def items(spark, *texts):
 
 
 def test_numbers_names_and_units_become_placeholders(spark):
-    found = evaluate(spark, lambda text: template(tokens(text)), ["Mary Ann paid $1,200.50 for TWO kg!"])
+    texts = ["Mary Ann paid $1,200.50 for TWO kg!"]
+    found = evaluate(spark, lambda text: template(tokens(text)), texts)
     assert found == [["<name>", "paid", "<unit>", "<number>", "for", "<number>", "<unit>"]]
 
 
@@ -52,7 +53,8 @@ def test_parts_of_long_items_and_whole_short_items_count(spark):
     long_item = prose("item", 80)
     benchmark = items(spark, long_item, "who wrote the play Hamlet?", "3 + 4", "", None)
     words = long_item.split()
-    texts = [" ".join(words[20:33]), " ".join(words[20:32]), "So who wrote the play Faust", "3 + 4", ""]
+    texts = [" ".join(words[20:33]), " ".join(words[20:32])]
+    texts += ["So who wrote the play Faust", "3 + 4", ""]
     flags = rows_of(flag_contaminated(documents(spark, texts), benchmark))
     assert [row[1] for row in flags] == [True, False, True, False, False]
 

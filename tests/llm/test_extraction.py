@@ -60,7 +60,8 @@ def test_a_tree_learns_the_rule_of_its_own_table(spark):
     rows = [(f"<p>{prose(i, 3)}<p>{prose(i, 30)}", prose(i, 3)) for i in range(9)] + [(None, None)]
     tree = fit_block_tree(frame(spark, EXAMPLES, rows))
     assert extracted(spark, [f"<p>short<p>{LONG}"], tree) == ["short"]
-    assert extracted(spark, ["<nav>a</nav>b"], fit_block_tree(frame(spark, EXAMPLES, []))) == ["a\n\nb"]
+    untrained = fit_block_tree(frame(spark, EXAMPLES, []))
+    assert extracted(spark, ["<nav>a</nav>b"], untrained) == ["a\n\nb"]
 
 
 def test_odd_pages_and_an_empty_table(spark):

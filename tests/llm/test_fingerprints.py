@@ -62,7 +62,8 @@ def test_near_duplicates_are_recalled_and_every_link_is_true(spark):
 
 def test_comparing_two_columns(spark):
     text, embedding = prose(1, 200), EditEmbedding()
-    pairs = frame(spark, "n int, a string, b string", [(0, text, text), (1, text, text + "qq"), (2, text, "")])
+    rows = [(0, text, text), (1, text, text + "qq"), (2, text, "")]
+    pairs = frame(spark, "n int, a string, b string", rows)
     pairs = pairs.withColumn("prints", embedding.fingerprints("a", "b"))
     prints = F.col("prints")[0], F.col("prints")[1]
     edits = embedding.verified_edits((F.col("a"), F.col("b")), prints)
@@ -75,7 +76,8 @@ def test_odd_rows(spark):
     prints = {row[0]: row[-1] for row in rows_of(fingerprint_documents(docs))}
     assert prints[1] == prints[2] == "0" * 384 and prints[4] == prints[5]
     assert len(set(prints.values())) == 6
-    assert rows_of(edit_classes(docs))[:-1] == [(-7, -7), (1, 1), (2, 2), (3, 3), (4, 4), (4, 4), (5, 4)]
+    classes = rows_of(edit_classes(docs))
+    assert classes[:-1] == [(-7, -7), (1, 1), (2, 2), (3, 3), (4, 4), (4, 4), (5, 4)]
 
 
 def test_an_empty_table(spark):

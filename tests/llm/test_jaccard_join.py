@@ -83,7 +83,8 @@ def test_a_tie_with_the_threshold_links_and_only_a_to_z_are_folded(spark):
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     found = rows_of(jaccard_classes(docs))
-    assert found[:-1] == [(-7, 1, -7), (1, 0, 1), (2, 0, 2), (3, 0, 3), *[(4, 56, 4)] * 2, (5, 56, 4)]
+    assert found[:4] == [(-7, 1, -7), (1, 0, 1), (2, 0, 2), (3, 0, 3)]
+    assert found[4:-1] == [(4, 56, 4), (4, 56, 4), (5, 56, 4)]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert [row[0] for row in rows_of(kept)] == [None, -7, 1, 2, 3, 4, 2**63 - 1]

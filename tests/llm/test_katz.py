@@ -25,7 +25,7 @@ class PlainKatz:
                 self.after[history[start:]][word] += 1
         self.discounts = []
         for length in range(order):
-            counts = [n for h, seen in self.after.items() if len(h) == length for n in seen.values()]
+            counts = [n for h in self.after if len(h) == length for n in self.after[h].values()]
             self.discounts.append(good_turing_discounts(np.bincount(counts, minlength=8)))
         self.backoffs = {}
 

@@ -24,7 +24,8 @@ def plain_tree(points, first, leaves, ranges):
 
 def test_shards_equal_a_plain_k_d_tree_that_reaches_the_target_bytes(spark):
     chance = random.Random(0)
-    rows = [(i, f"{i} " * chance.randint(1, 30), chance.random(), chance.gauss(0, 9)) for i in range(600)]
+    texts = [f"{i} " * chance.randint(1, 30) for i in range(600)]
+    rows = [(i, text, chance.random(), chance.gauss(0, 9)) for i, text in enumerate(texts)]
     points = [(i, len(text) + 8, place) for i, text, *place in rows]
     docs = frame(spark, "doc_id long, text string, x double, y double", rows)
     plan = plan_shards(docs, ["x", "y"], target_bytes=sum(p[1] for p in points) // 5 + 1)
