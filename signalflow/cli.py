@@ -83,10 +83,14 @@ COMMANDS: dict[str, Callable[..., Any]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    commands: dict[str, Callable[..., Any]] = COMMANDS,
+    program: str = "signalflow",
+) -> None:
     """Run one command. A resulting DataFrame is shown, or written if `--output` is given."""
-    options = vars(build_parser().parse_args(argv))
-    result = _call(COMMANDS[options["command"]], options)
+    options = vars(build_parser(commands, program).parse_args(argv))
+    result = _call(commands[options["command"]], options)
     if not isinstance(result, DataFrame):
         if result is not None:
             print(result)
@@ -96,10 +100,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(options["show"], truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="signalflow")
+def build_parser(jobs: dict[str, Callable[..., Any]], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_options(command, job)

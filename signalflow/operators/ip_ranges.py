@@ -114,7 +114,7 @@ def _in_cells(ranges: DataFrame) -> DataFrame:
 
 
 def _without_overlaps(spans: DataFrame) -> DataFrame:
-    """Ranges that touch no other stay whole; the rest are cut, and the lowest id gets each piece."""
+    """Ranges that touch no other stay whole; of the rest, the lowest id gets each piece."""
     in_cell = Window.partitionBy("_cell").orderBy("_from", "_until")
     reached = F.max("_until").over(in_cell.rowsBetween(Window.unboundedPreceding, -1))
     overlaps = (reached > F.col("_from")) | (F.lead("_from").over(in_cell) < F.col("_until"))

@@ -6,11 +6,12 @@ bit mask, which a change tests and rewrites. A log too long for one task is cut
 each is first run from every possible mask, which tells the mask that the next is entered with.
 """
 
+import json
 import operator
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -56,6 +57,11 @@ class Guard(NamedTuple):
     cell: str | None
     conditions: Sequence[Condition]
 
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        op, cell, tests = json.loads(text)
+        return cls(op, cell, [Condition(*test) for test in tests])
+
 
 def guarded_outcomes(
     table: DataFrame,
@@ -95,11 +101,12 @@ def guarded_outcomes(
     for guard in guards:
         bits = sum({2 << conditions.index(condition) for condition in guard.conditions})
         tested = tested.when((op == guard.op) & cell.eqNullSafe(guard.cell), _EXISTS + bits)
+    met = (touches(c.column) & c.holds(new_value(c.column)) for c in conditions)
     step = {
         "tested": tested,
         "wanted": F.when(inserts, 0).otherwise(tested),
         "kept": mask([~whole_row, *(~touches(c.column) for c in conditions)]),
-        "added": mask([inserts, *(touches(c.column) & c.holds(new_value(c.column)) for c in conditions)]),
+        "added": mask([inserts, *met]),
     }
     key = F.struct(*keys).alias("key")
     log = changes.where(tested.isNotNull()).select(key, "change_id", op, cell, "new_value")

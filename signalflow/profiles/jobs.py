@@ -1,6 +1,5 @@
 """Jobs that keep the profile table and migrate it."""
 
-import json
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -49,8 +48,7 @@ def apply_guarded_changes(
 
     A guard may be given as JSON, like ["set", "tier", [["status", "in", ["active", "idle"]]]].
     """
-    parts = (json.loads(guard) if isinstance(guard, str) else guard for guard in guards)
-    rules = [guarded.Guard(*change, [guarded.Condition(*t) for t in tests]) for *change, tests in parts]
+    rules = [guarded.Guard.from_json(one) if isinstance(one, str) else one for one in guards]
     rows, log = read_table(spark, table), read_table(spark, changes)
     outcomes = materialize(guarded.guarded_outcomes(rows, log, keys, rules, inserted_cell))
     upsert_results(guarded.apply_guarded(rows, outcomes, keys), target, keys, overwrite=True)

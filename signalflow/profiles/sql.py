@@ -148,7 +148,8 @@ FROM user_profiles"""
 MERGE_WIDE_TABLE = """
 WITH log(profile_id, part, item, value, written, place, deleted) AS (
     SELECT profile_id,
-        CASE WHEN op LIKE 'map%' THEN 'settings' WHEN op LIKE 'set_%' THEN 'topics' ELSE 'static' END,
+        CASE WHEN op LIKE 'map%' THEN 'settings' WHEN op LIKE 'set_%' THEN 'topics'
+            ELSE 'static' END,
         CASE WHEN op LIKE 'map%' THEN map_key WHEN op LIKE 'set_%' THEN new_value ELSE 'status' END,
         if(op IN ('map_put', 'set'), new_value, NULL), epoch_us(write_time), change_id,
         op IN ('delete', 'map_delete', 'set_remove')

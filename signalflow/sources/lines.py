@@ -144,7 +144,7 @@ def _scan(spark: SparkSession, paths: str | list[str], delimiter: str | None) ->
 
 
 def _located(scan: DataFrame) -> DataFrame:
-    fields = {"source_file": "file_path", "split_start": "file_block_start", "file_size": "file_size"}
+    fields = dict(source_file="file_path", split_start="file_block_start", file_size="file_size")
     return scan.withColumns({name: F.col("_metadata")[field] for name, field in fields.items()})
 
 

@@ -47,11 +47,12 @@ def assemble_records(lines: DataFrame, quoting: Quoting = SPREADSHEET) -> DataFr
 
     in_split = Window.partitionBy(*SPLIT).orderBy("ordinal")
     gets_closed = F.expr("lead(closes) IGNORE NULLS").over(in_split).eqNullSafe(True)
+    ends_record = ~(F.col("ends_inside") & F.col("gets_closed"))
     earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
     in_order = F.sort_array(F.collect_list(F.struct("ordinal", text)))["line_text"]
     return (
         _track_quotes(owned.withColumn("gets_closed", gets_closed), in_split)
-        .withColumn("_finished", F.count_if(F.expr("NOT (ends_inside AND gets_closed)")).over(earlier))
+        .withColumn("_finished", F.count_if(ends_record).over(earlier))
         .groupBy(*SPLIT, "_finished")
         .agg(
             F.min("line_no").alias("line_no"),

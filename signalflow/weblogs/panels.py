@@ -60,9 +60,10 @@ def web_dashboard(
         typed = (value.cast(_ROW[target]).alias(target) for value, target in zip(values, _ROW))
         return web_panel(spark, collection, panel, view).select(F.lit(name).alias("panel"), *typed)
 
+    codes = "bucket_start", "response_code", None, "requests"
     versions = None, "family_name", "major", "major_visitors"
     panels = [
-        shown(requests, "response-codes", "codes", "bucket_start", "response_code", None, "requests"),
+        shown(requests, "response-codes", "codes", *codes),
         shown(errors, "error-levels", "levels", "bucket_start", "severity", None, "errors"),
         shown(requests, "top-urls", "urls", None, "url", "response_code", "requests"),
         shown(requests, "browsers-and-systems", F.col("facet"), *versions),

@@ -12,7 +12,8 @@ TYPES = {str: "string", bool: "boolean", int: "number", type(None): "null"}
 
 def plain_merge(earlier, later):
     if isinstance(later, dict):
-        return earlier | {k: plain_merge(earlier[k], v) if k in earlier else v for k, v in later.items()}
+        both = earlier.keys() & later.keys()
+        return earlier | later | {name: plain_merge(earlier[name], later[name]) for name in both}
     known = earlier if isinstance(earlier, list) else [earlier]
     if isinstance(later, list):
         return list(dict.fromkeys(known + later))
@@ -57,4 +58,5 @@ def test_fields_are_found_at_any_depth(spark):
     # Made up for the test: the same document cut off, followed by more, and with a non-JSON value.
     broken = [deep[:-1], deep + "]", deep + deep, deep.replace("2", "NaN")]
     found = infer_fields(frame(spark, "payload string", zip([deep, *broken])), "payload")
-    assert [row[:3] for row in rows_of(found)] == [("id", "string", 1), ("x", "long", 1), ("x.y", "double", 1)]
+    fields = rows_of(found.drop("has_conflict"))
+    assert fields == [("id", "string", 1), ("x", "long", 1), ("x.y", "double", 1)]

@@ -128,4 +128,5 @@ def test_open_records_are_merged_key_by_key(spark):
     rows = [(1, [("env", "a"), ("zone", "n")], [("env", ["a", "b"])]), (2, None, [("x", [])]), (3,)]
     events = frame(spark, schema, rows)
     merged = events.select("id", fields.merge_records(events, "host", "input"))
-    assert rows_of(merged) == [(1, [("env", ["a", "b"]), ("zone", ["n"])]), (2, [("x", [])]), (3, None)]
+    both = [("env", ["a", "b"]), ("zone", ["n"])]
+    assert rows_of(merged) == [(1, both), (2, [("x", [])]), (3, None)]

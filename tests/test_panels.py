@@ -30,12 +30,13 @@ def test_flow_panels(spark, tmp_path, sample_dir):
     for panel, sql in (("overview", flow_sql.TOP_TERMS), ("heat-map", flow_sql.FLOW_GEOHASH_GRID)):
         assert_matches_sql(flow_panels.flow_panel(spark, flows, panel), sql, sample_dir)
     day = utc("2024-03-01"), utc("2024-03-02")
-    results = {name: flow_panels.flow_panel(spark, flows, name, *day) for name in flow_panels.PANELS}
+    results = {
+        name: flow_panels.flow_panel(spark, flows, name, *day) for name in flow_panels.PANELS
+    }
     assert not any(result.isEmpty() for result in results.values())
     assert "PartitionFilters: [isnotnull(index_day" in physical_plan(results["histogram"])
-    noon = flow_panels.flow_panel(
-        spark, flows, "histogram", utc("2024-03-01 11:30"), utc("2024-03-01 13:00"), timedelta(hours=1)
-    )
+    start, end = utc("2024-03-01 11:30"), utc("2024-03-01 13:00")
+    noon = flow_panels.flow_panel(spark, flows, "histogram", start, end, timedelta(hours=1))
     assert {row[0] for row in rows_of(noon)} == {utc("2024-03-01 11:00"), utc("2024-03-01 12:00")}
 
 

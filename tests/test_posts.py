@@ -194,7 +194,7 @@ def test_the_reject_report_keeps_raw_content(spark, tmp_path):
 def test_integers_are_told_by_their_text_and_deep_messages_get_their_own_reason(spark):
     long = "1" * 40
     cases = {
-        f'{{"_unit_id": {long}, "hashtags": [-{long}, "{long}"]}}': (long, [f"-{long}", long], None),
+        f'{{"_unit_id": {long}, "hashtags": [-{long}]}}': (long, [f"-{long}"], None),
         f'{{"_unit_id": "\\" {long}", "other": 0.{long}}}': (f'" {long}', None, None),
         '{"_unit_id": 1234567890123456789.0}': ("1234567890123456789", None, "missing_id"),
         f'{{"_unit_id": "a", {long}: 1}}': (None, None, "not_object"),

@@ -134,15 +134,18 @@ def meets(row, column, test, constant):
     if row[column] is None:
         return test == "!="
     names = {"=": "eq", "!=": "ne", "<": "lt", "<=": "le", ">": "gt", ">=": "ge"}
-    return row[column] in constant if test == "in" else getattr(operator, names[test])(row[column], constant)
+    if test == "in":
+        return row[column] in constant
+    return getattr(operator, names[test])(row[column], constant)
 
 
 @pytest.mark.parametrize("segment_rows", [25, 10_000])
 def test_guarded_changes_equal_a_plain_replay(spark, segment_rows):
     pick, values = random.Random(5), ["active", "idle", "closed", "free", None]
-    keys, absent = [(zone, n) for zone in "ab" for n in range(20)], dict.fromkeys(["status", "tier", "followers"])
+    keys, sizes = [(zone, n) for zone in "ab" for n in range(20)], [None, 10, 100, 500, 1001]
+    absent = dict.fromkeys(["status", "tier", "followers"])
     state = {
-        key: dict(zip(absent, [*pick.choices(values, k=2), pick.choice([None, 10, 100, 500, 1001])]))
+        key: dict(zip(absent, [*pick.choices(values, k=2), pick.choice(sizes)]))
         for key in keys[::2]
     }
     state[keys[0]]["followers"], state[keys[2]]["followers"] = 1000, 499

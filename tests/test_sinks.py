@@ -171,7 +171,7 @@ def test_kafka_records_keep_their_order_across_partitions(spark):
         headers array<struct<key string, value binary>>
     """
     early, late = utc("2024-03-01"), utc("2024-03-01 00:00:00.001")
-    foreign = [(late, 0, 0, b"d"), (early, 1, 0, b"c"), (early, 0, 901, b"b"), (early, 0, 900, b"a")]
+    foreign = [(late, 0, 0, b"d"), (early, 1, 0, b"c"), (early, 0, 9, b"b"), (early, 0, 8, b"a")]
     assert [row[2] for row in rows_of(from_kafka(frame(spark, schema, foreign)))] == list("abcd")
 
 
@@ -189,7 +189,7 @@ def test_payloads_are_published_many_to_a_call():
 
 def test_compaction_survives_a_stop_and_remembers_its_batches(spark, tmp_path):
     first_open = date(2024, 3, 3)
-    batch = frame(spark, f"amount int, {INDEX_DAY} date", [(n, date(2024, 3, n)) for n in (1, 2, 3)])
+    batch = frame(spark, f"n int, {INDEX_DAY} date", [(n, date(2024, 3, n)) for n in (1, 2, 3)])
     collection = Collection(spark, str(tmp_path), INDEX_DAY)
     for label in "ab":
         collection.append(batch, label)
