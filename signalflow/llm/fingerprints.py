@@ -118,6 +118,9 @@ class EditEmbedding:
 
         return linked
 
+    def loners(self, docs: DataFrame, size: int) -> DataFrame:
+        return docs.select("doc_id").limit(0)
+
     @cached_property
     def _coins(self) -> np.ndarray:
         """Per step, walk and symbol, whether to move on. Symbol 0 ends a text, and never does."""

@@ -21,8 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalflow.llm.arrays import mix, owners, places, shingle_sets, split_words, sum_by
+from signalflow.llm.arrays import (
+    document_chunks,
+    mix,
+    owners,
+    places,
+    shingle_sets,
+    split_words,
+    sum_by,
+)
 from signalflow.llm.linking import TILE_BYTES, Matcher, link_classes
+from signalflow.llm.packed import BLOCKS, pack, shards_for, unpack
 from signalflow.plans.lookups import Lookup
 
 SPARE_PARTS = 0.1
@@ -88,6 +97,32 @@ class PartEnum:
 
         return linked
 
+    def loners(self, docs: DataFrame, size: int) -> DataFrame:
+        """The documents with so many shingles of their own that no other can be similar."""
+        shards, (low, high) = shards_for(docs.sparkSession, size / 4), self._ratio
+
+        def spread(batches):
+            for ids, texts in document_chunks(batches):
+                shingles, sizes = shingle_sets(split_words(texts), self.width)
+                shingles, firsts, counts = np.unique(shingles, True, return_counts=True)
+                holders = np.stack([ids, sizes])[:, owners(sizes)[firsts]].view(np.uint64)
+                records = np.vstack([shingles, counts > 1, holders])
+                yield from pack(records, shingles, shards).to_batches()
+
+        def keep_private(blocks):
+            records = unpack(blocks, 4)
+            shared = pd.Index(records[0]).duplicated(keep=False) | (records[1] > 0)
+            return pack(records[2:, ~shared], records[2, ~shared], shards)
+
+        def judge(blocks):
+            ids, sizes = unpack(blocks, 2).view(np.int64)
+            ids, firsts, private = np.unique(ids, return_index=True, return_counts=True)
+            return pa.table({"doc_id": ids[high * private > (high - low) * sizes[firsts]]})
+
+        by_shingle = docs.mapInArrow(spread, BLOCKS).groupBy("shard")
+        private = by_shingle.applyInArrow(keep_private, BLOCKS)
+        return private.groupBy("shard").applyInArrow(judge, "doc_id long")
+
     def _differences(self, both_sizes):
         """The most elements in which similar sets of this joint size differ."""
         low, high = self._ratio

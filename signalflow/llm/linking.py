@@ -8,7 +8,9 @@
    links, which is one row per document.
 4. Every tile of a large neighbourhood also holds the same few anchors. Documents that reached the
    same anchor are connected, so only the rest are compared across tiles. A huge group of near
-   copies therefore costs linear work, and no link between different classes is lost.
+   copies therefore costs linear work, and no link between different classes is lost. Documents
+   that the `Similarity` proves to have no partner, such as those that only share a passage, are
+   not compared across tiles either.
 """
 
 from collections.abc import Callable
@@ -54,6 +56,9 @@ class Similarity(Protocol):
     def matcher(self, texts: pa.Array) -> Matcher:
         """The exact check: from a text's position and others, those that it links with."""
 
+    def loners(self, docs: DataFrame, size: int) -> DataFrame:
+        """Ids of documents that surely link with none of the others, which have `size` bytes."""
+
 
 def link_classes(
     docs: DataFrame, similarity: Similarity, tile_bytes: int = TILE_BYTES
@@ -71,12 +76,12 @@ def link_classes(
     shards = shards_for(docs.sparkSession, similarity.signature_count(**found))
     members = materialize(_neighbourhoods(materialize(_pivots(docs, similarity, shards)), firsts))
     verify = partial(_verify, docs, similarity)
-    reached, found = materialize_measured(
-        verify(_own_tiles(members, tile_bytes)), split=F.count("anchor")
-    )
-    links = reached
-    if found["split"]:
-        links = reached.unionByName(verify(_cross_tiles(members, reached, tile_bytes)))
+    links = materialize(verify(_own_tiles(members, tile_bytes)))
+    split = members.where(F.col("hood_bytes") > tile_bytes)
+    if split_bytes := split.agg(total("bytes")).first()[0]:
+        crowd = Lookup.measured(split.select("doc_id")).join_onto(docs, ["doc_id"], "left_semi")
+        split = split.join(similarity.loners(crowd, split_bytes), "doc_id", "left_anti")
+        links = links.unionByName(verify(_cross_tiles(split, links, tile_bytes)))
     edges = links.select(F.col("doc_id").alias("src"), F.col("root").alias("dst"))
     components = connected_components(edges.where(F.col("src") != F.col("dst")))
     classes = firsts.join(components, F.col("doc_id") == F.col("node"), "left").select(
@@ -168,10 +173,10 @@ def _own_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
     return members.select("doc_id", "hood", anchor, visited.alias("tiles"))
 
 
-def _cross_tiles(members: DataFrame, reached: DataFrame, tile_bytes: int) -> DataFrame:
+def _cross_tiles(split: DataFrame, reached: DataFrame, tile_bytes: int) -> DataFrame:
     """Tiles that pair the blocks of a split neighbourhood, but not those of one anchor."""
     anchored = reached.groupBy("hood", "doc_id").agg(F.min("anchor").alias("anchor"))
-    split = members.where(F.col("hood_bytes") > tile_bytes).join(anchored, ["hood", "doc_id"])
+    split = materialize(split.join(anchored, ["hood", "doc_id"]))
     sides = (
         split.groupBy("hood", "anchor")
         .agg(F.ceil(F.sum("bytes") * 2 / tile_bytes).alias("blocks"))

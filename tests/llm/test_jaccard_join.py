@@ -74,6 +74,13 @@ def test_no_link_is_lost_between_the_tiles_of_a_large_group(spark):
     assert rows_of(found) == plain_classes(texts, 5, 80)
 
 
+def test_documents_that_only_share_a_passage_need_no_comparison(spark):
+    passage = " ".join(WORDS[:80])
+    texts = [f"{passage} {' '.join(WORDS[100 * i : 100 * i + 20 + i % 2])}" for i in range(1, 9)]
+    loners = PartEnum(width=1).loners(documents(spark, [passage, *texts]).repartition(3), 0)
+    assert rows_of(loners) == [(1,), (3,), (5,), (7,)]
+
+
 def test_a_tie_with_the_threshold_links_and_only_a_to_z_are_folded(spark):
     texts = [" ".join(WORDS[:20]), " ".join(WORDS[:17]).upper(), " ".join(WORDS[4:20]), "É", "é"]
     found = jaccard_classes(documents(spark, texts), width=1, threshold=0.85)
