@@ -138,7 +138,8 @@ def _scan(spark: SparkSession, paths: str | list[str], delimiter: str | None) ->
     """
     reading, defaults = spark.newSession(), {_MIN_SPLITS: spark.sparkContext.defaultParallelism}
     for name, value in (defaults | spark.conf.getAll).items() - reading.conf.getAll.items():
-        reading.conf.set(name, value)
+        if reading.conf.isModifiable(name) or not name.startswith("spark."):
+            reading.conf.set(name, value)
     scan = _located(reading.read.text(paths, lineSep=delimiter))
     return spark.createDataFrame([], scan.schema).limit(0).union(scan)
 

@@ -1,6 +1,7 @@
 """Panels and searches over stored collections agree with the same work on the raw tables."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
@@ -9,7 +10,8 @@ from signalflow.flows import sql as flow_sql
 from signalflow.flows.streams import enrich_flows
 from signalflow.posts.jobs import index_stored_posts, search_posts
 from signalflow.posts.streams import index_messages
-from signalflow.sources.catalog import table_path
+from signalflow.sources.catalog import load, table_path
+from signalflow.sources.tables import read_table
 from signalflow.streaming.runner import StreamSettings
 from signalflow.weblogs import panels as web_panels
 from signalflow.weblogs import sql as web_sql
@@ -37,13 +39,22 @@ def test_flow_panels(spark, tmp_path, sample_dir):
     assert "PartitionFilters: [isnotnull(index_day" in physical_plan(results["histogram"])
     start, end = utc("2024-03-01 11:30"), utc("2024-03-01 13:00")
     noon = flow_panels.flow_panel(spark, flows, "histogram", start, end, timedelta(hours=1))
-    assert {row[0] for row in rows_of(noon)} == {utc("2024-03-01 11:00"), utc("2024-03-01 12:00")}
+    stored = read_table(spark, flows)
+    received = stored.where((stored.received_at >= start) & (stored.received_at < end))
+    assert all(row[0].minute == row[0].second == 0 for row in rows_of(noon))
+    assert sum(row[2] for row in rows_of(noon)) == received.dropna(subset="last_switched").count()
 
 
 def test_web_panels(spark, tmp_path, sample_dir):
-    inputs = ["log_events", "agent_rules", "ip_ranges"]
-    requests = stored_by(enrich_access_logs, spark, tmp_path, sample_dir, *inputs)
-    results = {name: web_panels.web_panel(spark, requests, name) for name in web_panels.PANELS}
+    inputs, errors = ["log_events", "agent_rules", "ip_ranges"], str(tmp_path / "errors")
+    job = partial(enrich_access_logs, errors=errors)
+    requests = stored_by(job, spark, tmp_path, sample_dir, *inputs)
+    stored = (read_table(spark, path) for path in (requests, errors, f"{tmp_path}/rejects"))
+    assert sum(rows.count() for rows in stored) == load(spark, sample_dir, "log_events").count()
+    results = {
+        name: web_panels.web_panel(spark, errors if "error" in name else requests, name)
+        for name in web_panels.PANELS
+    }
     assert not any(result.isEmpty() for result in results.values())
     assert_matches_sql(results["browsers-and-systems"], web_sql.VISITOR_BREAKDOWN, sample_dir)
     with pytest.raises(ValueError, match="top-urls"):
