@@ -4,7 +4,8 @@ Texts become templates, in which every number, name and unit is a placeholder of
 other words are lower-cased. Windows of the documents' templates are joined with those of the
 items by their hash. Windows that agree on where the item starts form an alignment, which counts
 only if its slots are consistent: each name or unit of the item is always replaced by the same
-one, and different ones by different ones. Numbers may change freely.
+one, and different ones by different ones. Numbers may change freely, and a window in which
+nothing changed always counts.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -87,10 +88,13 @@ def find_leaks(
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _tokens()),
         F.lit(sorted(widths) or [window]),
     ).select("doc_id", "text_hash", "key", "place", "words")
+    if not index.fits_broadcast:
+        # Its keys alone may still fit, and then only the matching windows are shuffled.
+        keys = Lookup.stored(index.rows.select("key").distinct())
+        windows = keys.join_onto(windows, ["key"], "left_semi")
     alignments = _align(index.join_onto(windows, ["key"], "inner"))
     spellings = (
-        alignments.where("consistent")
-        .groupBy("doc_id", "item_id", "spelling", "item_tokens")
+        alignments.groupBy("doc_id", "item_id", "spelling", "item_tokens")
         .agg(_union("covered").alias("covered"), F.bool_or("changed").alias("changed"))
         .withColumn("matched", F.size("covered"))
         .withColumn("coverage", F.col("matched") / F.col("item_tokens"))
@@ -171,7 +175,7 @@ def _index(benchmark: DataFrame, window: int, min_words: int) -> DataFrame:
 
 
 def _align(matches: DataFrame) -> DataFrame:
-    """Per alignment, which is never longer than its item: the `covered` places and its verdict."""
+    """Per alignment, which is never longer than its item: the `covered` places that count."""
     slots = F.transform(
         "shape",
         lambda kind, i: F.struct(
@@ -180,18 +184,20 @@ def _align(matches: DataFrame) -> DataFrame:
             F.lower(F.get("words", i)).alias("found"),
         ),
     )
+
+    def changed(some: Column | str) -> Column:
+        return F.exists(some, lambda slot: slot.asked != slot.found)
+
     first = F.col("item_place")
-    offset = (F.col("place") - first).alias("offset")
+    places = F.sequence(first, first + F.size("shape") - 1)
     pair = ["doc_id", "text_hash", "item_id", "spelling", "item_tokens"]
-    aligned = matches.groupBy(*pair, offset).agg(
-        _union(F.sequence(first, first + F.size("shape") - 1)).alias("covered"),
+    aligned = matches.groupBy(*pair, (F.col("place") - first).alias("offset")).agg(
+        _union(places).alias("covered"),
+        _union(F.when(~changed(slots), places)).alias("copied"),
         _union(F.filter(slots, lambda slot: slot.kind.isin(NUMBER, NAME, UNIT))).alias("slots"),
     )
     bound = F.filter("slots", lambda slot: slot.kind != NUMBER)
     asked, found = (F.size(F.array_distinct(bound[side])) for side in ("asked", "found"))
-    return aligned.withColumns(
-        {
-            "consistent": (asked == F.size(bound)) & (found == F.size(bound)),
-            "changed": F.exists("slots", lambda slot: slot.asked != slot.found),
-        }
-    )
+    consistent = (asked == F.size(bound)) & (found == F.size(bound))
+    covered = F.when(consistent, F.col("covered")).otherwise(F.col("copied"))
+    return aligned.withColumns({"covered": covered, "changed": consistent & changed("slots")})

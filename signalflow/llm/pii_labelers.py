@@ -141,7 +141,6 @@ KINDS = (
         "account",
         r"(?<![\w.])[0-9]{8,19}+(?!\w)",
         "account|card|passport|licen[cs]e|customer|member|patient",
-        listed=_CARD_ISSUERS,
     ),
     Kind(
         "birth_date",

@@ -49,6 +49,12 @@ def test_reparameterised_questions_are_found_if_their_slots_are_consistent(spark
     ]
 
 
+def test_a_copied_part_counts_even_if_another_name_follows_it(spark):
+    first_sentence = ITEM.partition(". ")[0]
+    found = find_leaks(documents(spark, [f"{first_sentence}. Bob is lazy."]), items(spark, ITEM))
+    assert rows_of(found.select("matched_tokens", "reparameterised")) == [(15, False)]
+
+
 def test_parts_of_long_items_and_whole_short_items_count(spark):
     long_item = prose("item", 80)
     benchmark = items(spark, long_item, "who wrote the play Hamlet?", "3 + 4", "", None)
