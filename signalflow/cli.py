@@ -52,6 +52,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "reject-report": post_jobs.write_reject_report,
     "infer-post-country": country_model.infer_post_country,
     "recognize-places": place_recognition.recognize_place_names,
+    "resolve-locations": place_recognition.resolve_locations,
     "index-ip-ranges": store_range_index,
     "enrich-access-logs": enrichment.enrich_access_logs,
     "web-panel": web_panel,

@@ -26,16 +26,14 @@ def store_top_hashtags(
     spark: SparkSession, source: str, table: str, top: int = totals.TOP_HASHTAGS
 ) -> None:
     """Print the most frequent hashtags of the stored posts and upsert them into a result table."""
-    winners = materialize(totals.top_hashtags(read_table(spark, source), top))
-    _preview(winners, top)
-    upsert_results(winners, table, ["hashtag"])
+    winners = totals.top_hashtags(read_table(spark, source), top)
+    _preview(upsert_results(winners, table, ["hashtag"]), top)
 
 
 def store_location_totals(spark: SparkSession, source: str, table: str) -> None:
     """Sum the authors' post counts per country, print the largest and upsert them all."""
-    sums = materialize(totals.location_totals(read_table(spark, source)))
-    _preview(sums, PREVIEW_ROWS)
-    upsert_results(sums, table, ["tweet_location"])
+    sums = totals.location_totals(read_table(spark, source))
+    _preview(upsert_results(sums, table, ["tweet_location"]), PREVIEW_ROWS)
 
 
 def raw_location_totals(spark: SparkSession, source: str) -> DataFrame:

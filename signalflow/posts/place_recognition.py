@@ -38,6 +38,17 @@ def recognize_place_names(spark: SparkSession, table: str, gazetteer: str) -> Da
     return recognize_places(read_table(spark, table), read_table(spark, gazetteer))
 
 
+def resolve_locations(spark: SparkSession, table: str, posts: str, gazetteer: str) -> DataFrame:
+    """Add a place and a country to any table with a `tweet_location`, however carelessly typed.
+
+    The texts of the stored `posts` show the language model what ordinary words look like.
+    """
+    rows, texts = read_table(spark, table), read_table(spark, posts).select("tweet_text")
+    corpus = rows.select("tweet_location").unionByName(texts, allowMissingColumns=True)
+    places = Lookup.stored(recognize_places(corpus, read_table(spark, gazetteer)))
+    return places.join_onto(rows, ["tweet_location"])
+
+
 def recognize_places(posts: DataFrame, places: DataFrame) -> DataFrame:
     """One row per non-empty `tweet_location` with its `place_name`, `country` and `method`.
 

@@ -189,6 +189,12 @@ def recognize_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_recognition.recognize_place_names(spark, *inputs)
 
 
+def resolve_written_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place and country of every carelessly typed location."""
+    tables = ("written_locations", "stored_posts", "gazetteer")
+    return place_recognition.resolve_locations(spark, *(table_path(data_dir, t) for t in tables))
+
+
 def infer_post_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """A country for every stored post, guessed from its text."""
     return country_model.infer_post_country(spark, table_path(data_dir, "stored_posts"))

@@ -11,6 +11,7 @@ SCHEMAS = {
         unit_id string, gender string, tweet_text string, hashtags string, tweet_count string,
         tweet_location string, normalized_location string
     """,
+    "written_locations": "location_id bigint, tweet_location string",
     "gazetteer": "place_name string, kind string, country string",
     "log_events": f"""
         event_id bigint, received_at timestamp, log_type string, message string,

@@ -108,21 +108,26 @@ class KeyedTable:
     def has_applied(self, batch: Batch) -> bool:
         return batch.number <= self._current().last_batches.get(batch.stream, -1)
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Merge rows in by key; other keys stay. A batch that was applied before is skipped."""
-        if batch and self.has_applied(batch):
-            return
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Merge rows in by key, and return them as they were written. Other keys stay.
+
+        A batch that was applied before is skipped.
+        """
         version = self._current()
+        if batch and self.has_applied(batch):
+            return self._scan(version)
         part = self._write(version.rule.merge([self._fit(rows, version)]))
         batches = version.last_batches | ({batch.stream: batch.number} if batch else {})
         extended = replace(version, parts=version.parts | part, last_batches=batches)
         self._commit(self._compacted(extended))
+        return self._scan(version, *part)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole content in one step."""
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Replace the whole content in one step, and return it."""
         version = self._current()
         part = self._write(version.rule.merge([self._fit(rows, version)]))
         self._commit(replace(version, parts=part))
+        return self._scan(version, *part)
 
     def write_runs(self, rows: DataFrame, run: str, overwrite: bool = False) -> None:
         """Catch up on many runs: one `upsert` or `overwrite` per date in the column `run`.

@@ -52,14 +52,11 @@ def stream_table(
 
 def upsert_results(
     results: DataFrame, table: str, keys: Sequence[str], overwrite: bool = False
-) -> None:
-    """Write a run's results by key. Keys that the run lacks stay, unless `overwrite` is set."""
+) -> DataFrame:
+    """Write a run's results by key and return them. Other keys stay unless `overwrite`."""
     target = KeyedTable(results.sparkSession, table)
     target.create(results.schema, MergeRule(keys))
-    if overwrite:
-        target.overwrite(results)
-    else:
-        target.upsert(results)
+    return target.overwrite(results) if overwrite else target.upsert(results)
 
 
 def list_unused_parts(spark: SparkSession, table: str) -> str:

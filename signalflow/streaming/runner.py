@@ -14,7 +14,7 @@ from signalflow.sources.keyed_table import Batch
 
 _POLL_SECONDS = 0.2
 
-BatchHandler = Callable[[DataFrame, Batch], None]
+BatchHandler = Callable[[DataFrame, Batch], object]
 
 
 @dataclass(frozen=True)

@@ -95,3 +95,10 @@ def test_recognition_agrees_with_exact_matching_on_listed_places(spark, data_dir
             assert re.search(r"\W+".join(name_words), location, re.IGNORECASE)
         else:
             assert (country if method == "listed" else "") == exact[location].split(",")[0]
+
+
+def test_every_written_location_gets_a_row_and_most_a_country(spark, sample_dir):
+    found = rows_of(run_query(spark, "resolve_written_locations", sample_dir))
+    assert [row[:2] for row in found] == rows_of(run_sql("FROM written_locations", sample_dir))
+    methods = [method for *_, country, method in found if country]
+    assert len(methods) > 0.6 * len(found) and set(methods) == {"listed", "misspelt", "unlisted"}
