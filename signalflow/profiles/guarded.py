@@ -115,14 +115,14 @@ def guarded_outcomes(
     steps = materialize(
         Lookup.measured(stored).join_onto(log.distinct(), ["key"]).withColumns(step)
     )
-    verdicts = _verdicts(steps.fillna({"entry": 0}), 2 << len(conditions), max_segment_rows)
+    decisions = _decisions(steps.fillna({"entry": 0}), 2 << len(conditions), max_segment_rows)
 
     def last(where: Column, value: Column) -> Column:
         return F.when(F.col("applied") & where, F.struct("change_id", value.alias("value")))
 
     writes = {f"last_{name}": last(touches(name), new_value(name)) for name in written}
     history = running_maxima(
-        materialize(steps.join(verdicts, ["key", "change_id"])),
+        materialize(steps.join(decisions, ["key", "change_id"])),
         "key",
         ["change_id"],
         max_segment_rows,
@@ -157,7 +157,7 @@ def apply_guarded(table: DataFrame, outcomes: DataFrame, keys: Sequence[str]) ->
     return merged.where(final.isNull() | final.exists_after).withColumns(values)[table.columns]
 
 
-def _verdicts(steps: DataFrame, masks: int, max_segment_rows: int) -> DataFrame:
+def _decisions(steps: DataFrame, masks: int, max_segment_rows: int) -> DataFrame:
     """Whether each change is `applied`, given the mask with which its key's log is entered."""
     steps = steps.select("key", "change_id", "entry", *_STEP)
     logs = split_logs(steps, "key", ["change_id"], max_segment_rows)

@@ -11,7 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from signalflow.sources.catalog import SCHEMAS
@@ -69,7 +69,7 @@ def run_sql(sql, data_dir):
 
 def assert_matches_sql(df, sql, data_dir):
     actual, expected = df.toArrow(), run_sql(sql, data_dir)
-    assert actual.column_names == expected.column_names
+    assert df.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     found, wanted = (Counter(map(_sortable, _tuples(table))) for table in (actual, expected))
     extra, missing = list(found - wanted), list(wanted - found)
     assert not extra and not missing, f"extra: {extra[:2]}\nmissing: {missing[:2]}"

@@ -63,6 +63,12 @@ def test_contraction_joins_long_chains_hubs_and_loops(spark, either_join):
     assert rows_of(found) == components_by_search(edges)
 
 
+def test_contraction_alone_solves_a_chain_of_a_thousand(spark):
+    chain = [f"c{number}" for number in random.Random(7).sample(range(1000), 1000)]
+    found = connected_components(frame(spark, EDGES, zip(chain, chain[1:])))
+    assert rows_of(found) == [(node, "c0", 1000) for node in sorted(chain)]
+
+
 def test_rank_of_the_flows(spark, data_dir):
     edges = rows_of(run_sql(sql.CONVERSATION_EDGES, data_dir))
     assert_page_rank(run_query(spark, "host_rank", data_dir), edges, 10)

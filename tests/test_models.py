@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from signalflow.named_queries import run_query
 from signalflow.posts import sql
-from signalflow.posts.country_model import predict_countries
+from signalflow.posts.country_model import CountryModel, predict_countries
 from signalflow.posts.place_recognition import recognize_places
 from signalflow.posts.places import MAX_NAME_WORDS
 from signalflow.sources.catalog import load
@@ -102,3 +102,11 @@ def test_every_written_location_gets_a_row_and_most_a_country(spark, sample_dir)
     assert [row[:2] for row in found] == rows_of(run_sql("FROM written_locations", sample_dir))
     methods = [method for *_, country, method in found if country]
     assert len(methods) > 0.6 * len(found) and set(methods) == {"listed", "misspelt", "unlisted"}
+
+
+def test_a_word_can_speak_for_many_countries(spark):
+    rows = [("fjord", f"North {n}") for n in range(8) for _ in range(20 + n)]
+    posts = frame(spark, "text string, country string", rows + [("x", "South")] * 900)
+    model = CountryModel.train(posts, posts.text, posts.country)
+    asked = frame(spark, "id int, text string", [(1, "fjord")])
+    assert rows_of(model.predict(asked, "id", asked.text)) == [(1, "fjord", "North 7")]

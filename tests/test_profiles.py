@@ -21,7 +21,7 @@ from signalflow.profiles.queries import GUARDS
 from signalflow.profiles.wide import WideLayout
 from signalflow.sources.catalog import load, table_path
 from signalflow.sources.tables import read_table
-from tests.support import add_file, assert_matches_sql, frame, rows_of, utc
+from tests.support import add_file, assert_matches_sql, frame, physical_plan, rows_of, utc
 
 START = utc("2024-03-08 23:59")
 
@@ -103,6 +103,7 @@ def test_a_chain_of_comparisons_carries_through_all_segments(spark):
     applied = [row[1] for row in rows_of(outcomes.select("change_id", "applied"))]
     assert applied == [False] * 15 + [True] + [False] * 25 + [True] * 30
     assert rows_of(apply_outcomes(profiles, outcomes)) == [(1, "30", None), (2, "kept", "free")]
+    assert "LeftSemi" in physical_plan(outcomes).partition("MapInPandas")[2]
 
 
 def test_a_migration_empties_its_target_only_on_request(spark, tmp_path):
