@@ -12,6 +12,7 @@ sums need. A hot history is instead spread by whole n-grams; its sums are aggreg
 broadcast, as are the hot n-grams themselves. No count is pruned.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -20,7 +21,7 @@ from typing import Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalflow.llm.arrays import document_chunks, places, run_starts, sum_by
@@ -28,6 +29,7 @@ from signalflow.llm.packed import BLOCKS, pack, shards_for, unpack
 from signalflow.llm.vocabulary import Head, Vocabulary, identified, tokenize
 from signalflow.plans.lineage import Succession
 from signalflow.session import session_setting
+from signalflow.sources.filesystem import Folder
 
 # Counts above this are taken as reliable and are not discounted.
 MAX_DISCOUNTED = 5
@@ -42,6 +44,8 @@ _LOG_UNIT = 2.0**-32
 # The tag of blocks that hold partial sums per document rather than n-grams to look up.
 _SUMS = 1
 
+_DESCRIPTION = "model.json"
+
 # Every step of the training ends in a table, so its shuffle files can go as soon as it is over.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -107,6 +111,36 @@ class KatzModel:
                 model._extend(identified(docs))
         return model
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """A model that `save` has written."""
+        folder = Folder(spark, path)
+        stored = json.loads(folder.read_text(_DESCRIPTION))
+        vocabulary = Vocabulary.from_counts(spark.read.parquet(folder / "tokens"), stored["head"])
+        orders = [
+            Order(n, stored["shards"], _series(*hot), _series(*split))
+            for n, (hot, split) in enumerate(stored["orders"])
+        ]
+        tables = [spark.read.schema(BLOCKS).parquet(folder / f"{one.n}-grams") for one in orders]
+        return cls(vocabulary, orders, tables)
+
+    def save(self, path: str) -> None:
+        """Keep the model in a new folder, for later applications to `load`."""
+
+        def listed(values: pd.Series) -> list[list]:
+            return [values.tolist(), values.index.to_numpy().view(np.int64).tolist()]
+
+        folder = Folder(self.vocabulary.counts.sparkSession, path)
+        self.vocabulary.counts.write.parquet(folder / "tokens")
+        for n, table in enumerate(self.tables):
+            table.write.parquet(folder / f"{n}-grams")
+        description = {
+            "head": len(self.vocabulary.head.value.tokens),
+            "shards": self.orders[0].shards,
+            "orders": [[listed(one.hot), listed(one.split)] for one in self.orders],
+        }
+        folder.create_text(_DESCRIPTION, json.dumps(description))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per `doc_id`, the log10 probability of its whole `text` as `score`.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from signalflow.functions.numbers import total
 from signalflow.llm.arrays import document_chunks, owners, split_words
-from signalflow.plans.lineage import materialize_measured
+from signalflow.plans.lineage import materialize
 
 END = 2**63 - 1
 
@@ -76,14 +76,22 @@ class Vocabulary:
                 yield pa.record_batch({"token": tokens.view(np.int64), "count": counts})
 
         partial = identified(docs).mapInArrow(count_chunks, "token long, count long")
-        counts, totals = materialize_measured(
-            partial.groupBy("token").agg(F.sum("count").alias("count")),
-            tokens=total("count"),
-            distinct=F.count("*"),
-        )
-        top = _most_frequent(counts, head_tokens)
+        counts = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
+        return cls.from_counts(counts, head_tokens)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, head_tokens: int) -> Self:
+        """The head is all tokens above the lowest count that leaves at most `head_tokens`."""
+        # There are fewer different counts than the square root of twice the number of tokens.
+        tally = counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow()
+        tally = tally.sort_by([("count", "descending")])
+        levels, tokens = tally["count"].to_numpy(), tally["tokens"].to_numpy()
+        floor = int(levels[np.cumsum(tokens) > head_tokens].max(initial=0))
+        top = counts.where(F.col("count") > floor).toArrow()
+        top = top.sort_by([("count", "descending"), ("token", "ascending")])
         head = Head(top["token"].to_numpy().view(np.uint64), top["count"].to_numpy())
-        return cls(counts, head=docs.sparkSession.sparkContext.broadcast(head), **totals)
+        shared = counts.sparkSession.sparkContext.broadcast(head)
+        return cls(counts, int(levels @ tokens), int(tokens.sum()), shared)
 
     def score(self, docs: DataFrame, smoothing: float = 0.1) -> DataFrame:
         """Per id: `n_tokens`, how many of them were counted (`n_known`), and their `score`.
@@ -126,15 +134,3 @@ class Vocabulary:
             (F.sum("n") - F.count_if(F.col("rare") & F.col("count").isNull())).alias("n_known"),
             (F.sum("sum") + rare_logs - F.sum("n") * scale).alias("score"),
         )
-
-
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """All tokens above the lowest count that leaves at most `limit` of them.
-
-    There are fewer different counts than the square root of twice the number of tokens.
-    """
-    tally = counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow()
-    tally = tally.sort_by([("count", "descending")])
-    beyond = tally["count"].to_numpy()[np.cumsum(tally["tokens"].to_numpy()) > limit]
-    top = counts.where(F.col("count") > int(beyond.max(initial=0))).toArrow()
-    return top.sort_by([("count", "descending"), ("token", "ascending")])

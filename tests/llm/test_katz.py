@@ -80,10 +80,11 @@ def test_discounts_free_exactly_the_share_of_singletons():
     assert good_turing_discounts(np.array([0, 0, 5, 0, 1, 0, 0])).tolist() == [1] * 7
 
 
-def test_odd_rows_by_both_models(spark):
+def test_odd_rows_by_both_models_after_saving_and_loading(spark, tmp_path):
     docs = odd_documents(spark)
     rows = [row for row in ODD_ROWS if row[0] is not None]
-    model = KatzModel.fit(docs, vocabulary=Vocabulary.count(docs, head_tokens=50))
+    KatzModel.fit(docs, vocabulary=Vocabulary.count(docs, head_tokens=50)).save(str(tmp_path))
+    model = KatzModel.load(spark, str(tmp_path))
     plain = PlainKatz([row[1] for row in rows], 2)
     counts = plain.after[()]
     rows.append((9, "unknown baba"))
