@@ -2,7 +2,10 @@
 
 A Spark row costs several times the bytes of an n-gram or a signature. Here the records that one
 task has for one shard travel as a single row, and Spark groups those rows by shard. Records are
-the columns of a matrix of unsigned 64-bit numbers, with one line per field.
+the columns of a matrix of unsigned 64-bit numbers, with one line per field. Most numbers are
+small, so a block holds a bit mask of its non-zero bytes, and those bytes. Where there are so
+many shards that a block has only a few records, it holds them as they are; at worst this costs
+what a shuffle of ordinary rows would.
 """
 
 import math
@@ -14,14 +17,17 @@ from pyspark.sql import SparkSession
 
 from signalflow.llm.arrays import mix, run_starts
 
-BLOCKS = "shard int, tag int, records int, data binary"
+BLOCKS = "shard int, tag int, records int, mask binary, data binary"
 _ARROW_BLOCKS = pa.schema(
-    {"shard": pa.int32(), "tag": pa.int32(), "records": pa.int32(), "data": pa.binary()}
+    dict(shard=pa.int32(), tag=pa.int32(), records=pa.int32(), mask=pa.binary(), data=pa.binary())
 )
 
 # One shard is unpacked at a time, so this bounds a Python worker's memory.
 RECORDS_PER_SHARD = 1_000_000
 
+# Compressing fewer records than this takes longer than sending them.
+MIN_COMPRESSED = 64
+
 
 def shards_for(spark: SparkSession, records: float) -> int:
     """Enough shards to bound their size and to occupy every core."""
@@ -32,23 +38,50 @@ def pack(records: np.ndarray, keys: np.ndarray, shards: int, tag: int = 0) -> pa
     """One block per shard; records with equal keys go to the same one."""
     targets = (mix(keys) % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(targets, kind="stable")
-    targets = targets[order]
-    starts = run_starts(targets)
-    parts = np.split(records.take(order, axis=1), starts, axis=1)[1:]
-    columns = [
-        targets[starts].astype(np.int32),
-        [tag] * len(parts),
-        [part.shape[1] for part in parts],
-        [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts],
+    records, starts = records.take(order, axis=1), run_starts(targets[order])
+    targets, sizes = targets[order[starts]].astype(np.int32), np.diff(starts, append=len(order))
+    large = sizes >= MIN_COMPRESSED
+    compressed = [
+        {"shard": shard, "tag": tag, **_encode(records[:, start : start + size])}
+        for shard, start, size in zip(targets[large], starts[large], sizes[large])
     ]
-    return pa.table(columns, schema=_ARROW_BLOCKS)
+    plain = _plain(records[:, np.repeat(~large, sizes)], targets[~large], sizes[~large], tag)
+    return pa.concat_tables([pa.Table.from_pylist(compressed, _ARROW_BLOCKS), plain])
 
 
 def unpack(blocks: pa.Table | pa.RecordBatch, fields: int, tag: int = 0) -> np.ndarray:
     """The records of all blocks with this tag."""
-    blocks = blocks.filter(pc.equal(blocks["tag"], tag))
-    parts = [
-        np.frombuffer(pa.decompress(data.as_buffer(), 8 * fields * size, "zstd"), np.uint64)
-        for data, size in zip(blocks["data"], blocks["records"].to_pylist())
-    ]
-    return np.hstack([np.empty((fields, 0), np.uint64), *(p.reshape(fields, -1) for p in parts)])
+    tagged, is_plain = pc.equal(blocks["tag"], tag), blocks["mask"].is_null()
+    plain = b"".join(blocks["data"].filter(pc.and_(tagged, is_plain)).to_pylist())
+    compressed = blocks.filter(pc.and_not(tagged, is_plain)).to_pylist()
+    parts = [_decode(block, fields) for block in compressed]
+    parts.append(np.frombuffer(plain, np.uint64).reshape(-1, fields).T)
+    return np.ascontiguousarray(np.hstack(parts))
+
+
+def _plain(records: np.ndarray, targets: np.ndarray, sizes: np.ndarray, tag: int) -> pa.Table:
+    offsets = np.append(0, np.cumsum(sizes) * 8 * len(records)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.T.tobytes())]
+    data = pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+    columns = [targets, np.full(len(sizes), tag), sizes, pa.nulls(len(sizes), pa.binary()), data]
+    return pa.table(columns, schema=_ARROW_BLOCKS)
+
+
+def _encode(records: np.ndarray) -> dict:
+    content = np.ascontiguousarray(records).view(np.uint8).ravel()
+    used = content != 0
+    return {
+        "records": records.shape[1],
+        "mask": pa.compress(np.packbits(used), "zstd", asbytes=True),
+        "data": pa.compress(content.compress(used), "zstd", asbytes=True),
+    }
+
+
+def _decode(block: dict, fields: int) -> np.ndarray:
+    def expand(name: str, size: int) -> np.ndarray:
+        return np.frombuffer(pa.decompress(block[name], size, "zstd"), np.uint8)
+
+    content = np.unpackbits(expand("mask", fields * block["records"]))
+    used = np.flatnonzero(content.view(bool))
+    content[used] = expand("data", len(used))
+    return content.view(np.uint64).reshape(fields, -1)
