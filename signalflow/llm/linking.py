@@ -71,32 +71,38 @@ def link_classes(
     firsts = materialize(
         described.where(F.col("size") > 0)
         .groupBy("digest", "size")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("bytes", "doc_id").alias("bytes"))
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min_by("bytes", "doc_id").alias("bytes"),
+            F.count("*").alias("copies"),
+        )
     )
     shards = shards_for(docs.sparkSession, similarity.signature_count(**found))
-    members = materialize(_neighbourhoods(materialize(_pivots(docs, similarity, shards)), firsts))
+    members = _neighbourhoods(materialize(_pivots(docs, similarity, shards)), firsts, tile_bytes)
     verify = partial(_verify, docs, similarity)
-    links = materialize(verify(_own_tiles(members, tile_bytes)))
-    split = members.where(F.col("hood_bytes") > tile_bytes)
+    links = materialize(verify(_own_tiles(members)))
+    split = members.where(F.col("blocks") > 1)
     if split_bytes := split.agg(total("bytes")).first()[0]:
         crowd = Lookup.measured(split.select("doc_id")).join_onto(docs, ["doc_id"], "left_semi")
         split = split.join(similarity.loners(crowd, split_bytes), "doc_id", "left_anti")
         links = links.unionByName(verify(_cross_tiles(split, links, tile_bytes)))
     edges = links.select(F.col("doc_id").alias("src"), F.col("root").alias("dst"))
     components = connected_components(edges.where(F.col("src") != F.col("dst")))
-    classes = firsts.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "digest", "size", F.coalesce("component", "doc_id").alias("component")
-    )
-    return described.join(classes, ["digest", "size"], "left").select(
-        "doc_id", "size", F.coalesce("component", "doc_id").alias("component_id")
+    component = F.coalesce("component", "doc_id")
+    classes = (
+        firsts.join(components, F.col("doc_id") == F.col("node"), "left")
+        .where((F.col("copies") > 1) | F.isnotnull("component"))
+        .select("digest", "size", component.alias("component"))
     )
+    classified = Lookup.stored(classes).join_onto(described, ["digest", "size"])
+    return classified.select("doc_id", "size", component.alias("component_id"))
 
 
 def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def describe(batches):
         for ids, texts in document_chunks(batches):
             sizes, digests = similarity.describe(texts)
-            digests = np.where(sizes > 0, digests.view(np.int64), ids)
+            digests = digests.view(np.int64)
             weights = pc.binary_length(texts).to_numpy().astype(np.int64) + DOCUMENT_BYTES
             yield pa.record_batch(dict(doc_id=ids, size=sizes, digest=digests, bytes=weights))
 
@@ -143,11 +149,11 @@ def _pivots(docs: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
     return met.groupBy("shard").applyInArrow(answer, "doc_id long, pivot long")
 
 
-def _neighbourhoods(pivots: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(`hood`, `doc_id`, `bytes`) for the representatives, with their neighbourhood's totals."""
-    homes = pivots.groupBy("doc_id").agg(F.min("pivot").alias("hood"))
-    members = (
-        pivots.join(homes.withColumnRenamed("doc_id", "pivot"), "pivot")
+def _neighbourhoods(pivots: DataFrame, firsts: DataFrame, tile_bytes: int) -> DataFrame:
+    """Each `hood` of each representative, with the hood's number of `blocks` and its `anchors`."""
+    homes = Lookup.stored(pivots.groupBy("doc_id").agg(F.min("pivot")).toDF("pivot", "hood"))
+    members = materialize(
+        homes.join_onto(pivots, ["pivot"])
         .select("hood", "doc_id")
         .distinct()
         .join(firsts.select("doc_id", "bytes"), "doc_id")
@@ -155,18 +161,23 @@ def _neighbourhoods(pivots: DataFrame, firsts: DataFrame) -> DataFrame:
     anchors = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(draw))) for draw in range(ANCHORS)]
     hoods = members.groupBy("hood").agg(
         F.count("*").alias("members"),
-        F.sum("bytes").alias("hood_bytes"),
+        _blocks_needed(tile_bytes),
         F.array(*anchors).alias("anchors"),
     )
-    return members.join(hoods.where(F.col("members") > 1), "hood")
+    return Lookup.stored(hoods.where(F.col("members") > 1)).join_onto(members, ["hood"], "inner")
+
+
+def _blocks_needed(block_bytes: float) -> Column:
+    """Aggregate. A block has room for a few texts however long they are, as a text is never cut."""
+    return F.ceil(F.least(F.sum("bytes") / block_bytes, F.count("*") / ANCHORS)).alias("blocks")
 
 
-def _block(blocks: Column | str) -> Column:
+def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
-def _own_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
-    blocks = F.ceil(F.col("hood_bytes") / tile_bytes)
+def _own_tiles(members: DataFrame) -> DataFrame:
+    blocks = F.col("blocks")
     is_anchor = (blocks > 1) & F.array_contains("anchors", F.col("doc_id"))
     visited = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
     anchor = F.when(is_anchor, F.col("doc_id")).alias("anchor")
@@ -179,7 +190,7 @@ def _cross_tiles(split: DataFrame, reached: DataFrame, tile_bytes: int) -> DataF
     split = materialize(split.join(anchored, ["hood", "doc_id"]))
     sides = (
         split.groupBy("hood", "anchor")
-        .agg(F.ceil(F.sum("bytes") * 2 / tile_bytes).alias("blocks"))
+        .agg(_blocks_needed(tile_bytes / 2))
         .groupBy("hood")
         .agg(F.collect_list(F.struct("anchor", "blocks")).alias("sides"))
     )
@@ -196,7 +207,8 @@ def _cross_tiles(split: DataFrame, reached: DataFrame, tile_bytes: int) -> DataF
 
     opposite = F.filter("sides", lambda side: F.coalesce(side.anchor != anchor, F.lit(True)))
     tiles = F.flatten(F.transform(opposite, tiles_with))
-    return split.join(sides, "hood").select("doc_id", "hood", "anchor", tiles.alias("tiles"))
+    opposed = Lookup.stored(sides).join_onto(split, ["hood"])
+    return opposed.select("doc_id", "hood", "anchor", tiles.alias("tiles"))
 
 
 def _verify(docs: DataFrame, similarity: Similarity, visits: DataFrame) -> DataFrame:
