@@ -86,11 +86,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, **design) -> DataFrame:
     Of rows that agree in id, text and source, any one stands for all of their copies.
     """
     plan = plan_mix(docs, weights, **design).where(F.col("copies") > 0)
-    wanted = plan.groupBy(F.struct("doc_id", "row_hash").alias("key")).agg(
-        F.sum("copies").alias("copies")
-    )
-    keyed = docs.select(F.struct("doc_id", _row_hash()).alias("key"), F.struct("*").alias("row"))
-    taken = keyed.dropDuplicates(["key"]).join(wanted, "key")
+    keys, id_hash = ["id_hash", "row_hash"], F.xxhash64("doc_id").alias("id_hash")
+    wanted = plan.groupBy(id_hash, "row_hash").agg(F.sum("copies").alias("copies"))
+    keyed = docs.select(id_hash, _row_hash(), F.struct("*").alias("row"))
+    taken = keyed.dropDuplicates(keys).join(wanted, keys)
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -73,13 +73,11 @@ def plan_shards(
 
 def shard_documents(docs: DataFrame, **tree) -> DataFrame:
     """`docs` with the `shard` and `slot` of `plan_shards`, which replace columns of those names."""
-    places = plan_shards(docs, **tree).select(
-        F.struct("doc_id", "row_hash").alias("key"), "shard", "slot"
-    )
-    key = F.struct("doc_id", _row_hash(docs)).alias("key")
+    keys, id_hash = ["id_hash", "row_hash"], F.xxhash64("doc_id").alias("id_hash")
+    places = plan_shards(docs, **tree).select(id_hash, "row_hash", "shard", "slot")
     kept = [docs[f"`{name}`"] for name in docs.drop("shard", "slot").columns]
-    distinct = docs.select(key, F.struct(*kept).alias("row")).dropDuplicates(["key"])
-    return places.join(distinct, "key").select("row.*", "shard", "slot")
+    keyed = docs.select(id_hash, _row_hash(docs), F.struct(*kept).alias("row"))
+    return places.join(keyed.dropDuplicates(keys), keys).select("row.*", "shard", "slot")
 
 
 def _row_hash(docs: DataFrame) -> Column:
