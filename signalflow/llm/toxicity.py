@@ -17,7 +17,7 @@ from typing import Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalflow.llm.arrays import (
@@ -153,14 +153,13 @@ def _fetch(sample: DataFrame, max_bytes_per_class: int) -> pa.Table:
     """One lower-cased text per id, in the order of the draw, until a class has its bytes."""
     texts = sample.groupBy("draw", "label", "class_size").agg(F.lower(F.min("text")).alias("text"))
     texts = materialize(texts)
-    used = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw"))
-    fitting = (
-        texts.select("draw", "label", F.octet_length("text").alias("bytes"))
-        .where(F.col("bytes") <= max_bytes_per_class)
-        .select("draw", used.alias("used"))
-        .where(F.col("used") <= max_bytes_per_class)
-    )
-    return texts.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
+    sizes, used, fitting = texts.select("draw", "label", F.octet_length("text")), [0, 0], []
+    for draw, label, size in sorted(sizes.collect()):
+        if used[label] + size <= max_bytes_per_class:
+            used[label] += size
+            fitting.append(draw)
+    chosen = sample.sparkSession.createDataFrame(pa.table({"draw": np.array(fitting, float)}))
+    return texts.join(F.broadcast(chosen), "draw", "left_semi").toArrow().sort_by("draw")
 
 
 def _compressed(compared: np.ndarray) -> np.ndarray:
