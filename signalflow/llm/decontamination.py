@@ -41,6 +41,8 @@ _TOKEN = (
     rf"(?:{_CAPITALISED}[\p{{L}}\p{{M}}]*+\s++(?={_CAPITALISED}))*+"
     r"([\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[\p{Sc}%°])"
 )
+# Four or more capitalised words, with at most three short ones after each, may be title case.
+_TITLE_CASE = r"\p{Lu}\S*+(?:\P{L}++(?:\p{Ll}{1,3}+\P{L}++){0,3}+\p{Lu}\S*+){3,}+"
 
 
 def tokens(text: Column) -> Column:
@@ -76,7 +78,7 @@ def find_leaks(
     or the share `min_coverage` of them. Returns `doc_id`, `item_id`, `matched_tokens`, `coverage`
     and `reparameterised`, which is true if a slot holds another value than in the item.
 
-    Punctuation and spacing do not matter, and an item is also found in all lower or upper case.
+    Punctuation and spacing do not matter, and an item is also found in lower, upper or title case.
     An item shorter than the window must match as a whole. A window with fewer than `min_words`
     different ordinary words says nothing, so null, empty and all-number texts match nothing.
     Repeated rows count once; different texts under one id, null included, are reported together.
@@ -85,7 +87,7 @@ def find_leaks(
     index = Lookup.stored(_index(benchmark, window, min_words))
     widths = [row[0] for row in index.rows.select(F.size("shape")).distinct().collect()]
     windows = _windows(
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _tokens()),
+        _readings(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), _tokens()),
         F.lit(sorted(widths) or [window]),
     ).select("doc_id", "text_hash", "key", "place", "words")
     if not index.fits_broadcast:
@@ -133,6 +135,12 @@ def _id() -> Column:
     return F.struct("doc_id").alias("id")
 
 
+def _readings(docs: DataFrame) -> DataFrame:
+    """Each whole `text`, and in lower case its title-case passages, which would pass for names."""
+    titles = F.array_join(F.regexp_extract_all(whole_text(), F.lit(_TITLE_CASE), 0), " ")
+    return docs.select("doc_id", F.explode(F.array(whole_text(), F.lower(titles))).alias("text"))
+
+
 def _tokens() -> Column:
     return tokens(whole_text()).alias("tokens")
 

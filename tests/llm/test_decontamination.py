@@ -49,6 +49,14 @@ def test_reparameterised_questions_are_found_if_their_slots_are_consistent(spark
     ]
 
 
+def test_a_copy_in_title_case_is_not_taken_for_a_name(spark):
+    headline = " ".join(word.title() if len(word) > 3 else word for word in ITEM.split())
+    long_title = prose(2, 30_000).title()
+    texts = [f"{prose(1, 50)} {ITEM.title()}", headline, f"{long_title} {ITEM.title()}", long_title]
+    found = find_leaks(documents(spark, texts), items(spark, ITEM))
+    assert rows_of(found.select("doc_id", "coverage")) == [(0, 1.0), (1, 1.0), (2, 1.0)]
+
+
 def test_a_copied_part_counts_even_if_another_name_follows_it(spark):
     first_sentence = ITEM.partition(". ")[0]
     found = find_leaks(documents(spark, [f"{first_sentence}. Bob is lazy."]), items(spark, ITEM))
