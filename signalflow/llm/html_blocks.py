@@ -27,7 +27,7 @@ _INLINE = frozenset(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s
     samp small span strike strong sub sup time tt u var wbr""".split()
 )
-_VOID = frozenset("area base col embed hr input link meta param source track".split())
+_VOID = frozenset("area base col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 # Elements that the next one of their kind closes.
 _SIBLING_CLOSED = frozenset("dd dt li td th tr".split())
@@ -43,6 +43,15 @@ _MARGINS = frozenset(
     social sponsor sponsored subscribe toolbar widget""".split()
 )
 _ARTICLES = frozenset("article content entry main post story".split())
+# Class names like `has-sidebar` or `tag-social` say what an element has, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S+")
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:reader )?(?:comments?|replies|responses)(?: \(\d+\))?:?"
+    r"|(?:add|leave|post) a (?:comment|reply):?",
+    re.IGNORECASE,
+)
+# A block of so many words is running text rather than a title or a byline.
+_PARAGRAPH_WORDS = 25
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -52,6 +61,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -94,9 +104,13 @@ def split_blocks(page: str | None) -> list[Block]:
             linked += pieces[-1].split() if in_link else []
         if tag == "a":
             in_link = not is_end and "href" in attributes.lower()
-        if tag in _INLINE or tag in ("", "br"):
+        if tag in ("", "br"):
+            continue
+        # An inline element matters only if it is hidden, or inside a hidden one of its kind.
+        if tag in _INLINE and not opened[tag] and not _is_hidden(attributes):
             continue
-        if pieces and tag not in _UNSEEN and not zone.unseen:
+        ends_block = tag not in _INLINE and tag not in _UNSEEN
+        if pieces and ends_block and (not zone.unseen or parent in _INLINE):
             if words := "".join(pieces).split():
                 blocks.append(Block(" ".join(words), len(words), len(linked[: len(words)]), zone))
                 in_link = False
@@ -104,11 +118,11 @@ def split_blocks(page: str | None) -> list[Block]:
         if is_end:
             close(tag)
         elif tag not in _VOID and not attributes.endswith("/"):
-            if (parent == "p" and tag not in _UNSEEN) or (parent == tag and tag in _SIBLING_CLOSED):
+            if (parent == "p" and ends_block) or (parent == tag and tag in _SIBLING_CLOSED):
                 close(parent)
             stack.append((tag, _enter(stack[-1][1], tag, attributes)))
             opened[tag] += 1
-    return blocks
+    return list(_with_comments_marked(blocks))
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
@@ -131,17 +145,38 @@ def _tags(page: str) -> Iterator[tuple[str, bool, str, str]]:
     yield page[position:], True, "html", ""
 
 
+def _with_comments_marked(blocks: list[Block]) -> Iterator[Block]:
+    """Where no tag tells, reader comments are known by their heading below the running text."""
+    after_text = in_comments = False
+    for block in blocks:
+        zone = block.zone
+        if after_text and not (zone.article or zone.margin or block.linked_words):
+            in_comments = in_comments or _COMMENTS_HEADING.fullmatch(block.text) is not None
+        after_text = after_text or (block.words >= _PARAGRAPH_WORDS and not zone.margin)
+        is_comment = in_comments and not zone.article
+        yield block._replace(zone=zone._replace(margin=True)) if is_comment else block
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+
+
+@lru_cache(maxsize=4096)
+def _is_hidden(attributes: str) -> bool:
+    values = _values(attributes)
+    return "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
+
+
 @lru_cache(maxsize=4096)
 def _enter(outer: Zone, tag: str, attributes: str) -> Zone:
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    values = _values(attributes)
+    named = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     hints = {tag} if tag in ("html", "body", "main") else {tag, *re.findall("[a-z]+", named)}
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     side_part = outer.side_part or not hints.isdisjoint(_SIDE_PARTS)
     page_header = "header" in hints and not outer.article
     inherited = outer.margin and tag not in ("article", "main")
     return Zone(
-        unseen=outer.unseen or hidden or tag in _UNSEEN,
+        unseen=outer.unseen or _is_hidden(attributes) or tag in _UNSEEN,
         side_part=side_part,
         margin=side_part or page_header or inherited or not hints.isdisjoint(_MARGINS),
         article=outer.article or not hints.isdisjoint(_ARTICLES),

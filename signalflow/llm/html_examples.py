@@ -1,7 +1,8 @@
 """A small set of made-up pages whose main text is known, built from common layouts.
 
-They train the default block classifier. Pages with semantic tags, with telling class names and
-with neither are equally frequent, so the tree learns to fall back on words and links.
+They train the default block classifier. Pages have semantic tags, telling class names or neither,
+so the tree learns to fall back on words and links. Half of those with class names mark only their
+margins, and leave the article in a plain element.
 """
 
 import random
@@ -25,13 +26,15 @@ _NAMED = {
     "comments": "div class=comments",
     "footer": "div id=footer",
 }
+_MARGINS_NAMED = {role: tag for role, tag in _NAMED.items() if role != "main"}
+_LAYOUTS = (_SEMANTIC, _NAMED, {}, _SEMANTIC, _MARGINS_NAMED, {})
 
 
-def example_pages(count: int = 300, seed: int = 0) -> Iterator[tuple[str, str]]:
+def example_pages(count: int = 600, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page and its main text. Main text is made of one word, and the rest of another."""
     chance = random.Random(seed)
     for number in range(count):
-        yield _page(chance, (_SEMANTIC, _NAMED, {})[number % 3])
+        yield _page(chance, _LAYOUTS[number % len(_LAYOUTS)])
 
 
 def _page(chance: random.Random, tags: dict[str, str]) -> tuple[str, str]:
@@ -55,23 +58,24 @@ def _page(chance: random.Random, tags: dict[str, str]) -> tuple[str, str]:
     def maybe(markup: str, possible: bool = True) -> str:
         return markup if possible and chance.random() < 0.5 else ""
 
-    marked = bool(tags)
-    body = [block("h1", 1, 16, marked and chance.random() < 0.2, "main")]
+    marked, framed = bool(tags), "main" in tags
+    has_header, has_menu, has_title = (chance.random() < 0.75 for _ in range(3))
+    body = [block("h1", 1, 16, framed and chance.random() < 0.2, "main")] if has_title else []
     paragraphs = chance.randint(1, 7)
     for place in range(paragraphs):
         between_long_ones = place % 2 and place + 1 < paragraphs
         if place % 2 == 0 and place and chance.random() < 0.3:
             body.append(block("h2", 1, 8, word="main"))
-        fewest = 1 if marked or between_long_ones else 17
+        fewest = 1 if framed or between_long_ones else 17
         body.append(block("p", fewest, 200, chance.choice([0, 0, 0.1, 0.3, 0.5]), "main"))
         body.append(maybe(maybe(part("advert", block("p", 1, 60))), marked))
     page = [
-        part("header", block("div", 1, 6), maybe(block("h2", 1, 40), marked)),
-        part("menu", links(2)),
+        part("header", block("div", 1, 6), maybe(block("h2", 1, 40), marked)) * has_header,
+        part("menu", links(2)) * has_menu,
         maybe(part("advert", block("p", 1, 60 if marked else 12))),
-        maybe(block("div", 1, 80), marked),
+        maybe(block("div", 1, 80), framed),
         part("main", *body, maybe(links(10))),
-        maybe(block("div", 1, 80), marked),
+        maybe(block("div", 1, 80), framed),
         maybe(part("comments", block("h3", 1, 3), block("p", 1, 150), block("p", 1, 150)), marked),
         maybe(part("side", block("h3", 1, 3), links(8), maybe(block("p", 5, 60), marked))),
         maybe(links(2)),

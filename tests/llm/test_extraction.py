@@ -26,6 +26,8 @@ def extracted(spark, pages, tree=None):
         ('<div title="a > b">x<button>no</button> y</div><p hidden>no</p>', ["x y"]),
         ("<!DOCTYPE html><![if x]>text</div>more<p cla", ["text", "more"]),
         ("shown<script>never closed", ["shown"]),
+        ("<p>a <span hidden>no <span>no</span> no</span>b<img hidden> c", ["a b c"]),
+        ('<p>a<i style="visibility: hidden">never closed</p><p>b', ["a", "b"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
         ("<div>" * 50_000 + "deep" + "</i></section>" * 50_000, ["deep"]),
     ],
@@ -46,8 +48,26 @@ def test_the_article_is_found_with_and_without_semantic_tags(spark):
         f"<form><main><h1>Title</h1>{body}<aside>{NOISE}</aside></main></form><div>{NOISE}</div>",
         f"<div id=story><h1>Title</h1>{body}</div><div class='left sidebar'>{NOISE}</div>",
         f"<table><td>{menu}<td><h1>Title</h1>{body}</table>{menu}<div>All rights reserved</div>",
+        f"<nav>{menu}</nav><h1>Title</h1>{body}<aside>{NOISE}</aside><footer>{NOISE}</footer>",
     ]
-    assert extracted(spark, pages) == [f"Title\n\n{LONG}\n\nYes.\n\nSee {LONGER}"] * 4
+    assert extracted(spark, pages) == [f"Title\n\n{LONG}\n\nYes.\n\nSee {LONGER}"] * 5
+
+
+def test_a_page_needs_neither_menu_nor_title(spark):
+    pages = [f"<p>{LONG}</p>", LONGER, f"<p>{LONG}<p>{LONGER}<footer>{NOISE}</footer>"]
+    assert extracted(spark, pages) == [LONG, LONGER, f"{LONG}\n\n{LONGER}"]
+
+
+def test_class_names_that_describe_an_article_do_not_make_it_a_margin(spark):
+    page = f"""<div class="layout with-sidebar"><div class="post has-comments tag-social">
+        <p>{LONG}</p></div><div class=sidebar>{NOISE}</div></div>"""
+    assert extracted(spark, [page]) == [LONG]
+
+
+def test_reader_comments_without_telling_tags_are_known_by_their_heading(spark):
+    body = f"<p>{LONG}</p><h2>Comments</h2><p>{LONGER}</p>"
+    found = extracted(spark, [f"<div>{body}</div>", f"<article>{body}</article>"])
+    assert found == [LONG, f"{LONG}\n\nComments\n\n{LONGER}"]
 
 
 def test_most_held_out_pages_are_extracted_exactly(spark):
