@@ -30,7 +30,7 @@ from signalflow.llm.arrays import (
     split_words,
     sum_by,
 )
-from signalflow.llm.linking import TILE_BYTES, Matcher, link_classes
+from signalflow.llm.linking import TILE_BYTES, Links, Matcher, link_classes, link_pairs
 from signalflow.llm.packed import BLOCKS, pack, shards_for, unpack
 from signalflow.plans.lookups import Lookup
 
@@ -184,6 +184,22 @@ def jaccard_classes(
     return classes.withColumnRenamed("size", "n_shingles")
 
 
+def jaccard_links(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_bytes: int = TILE_BYTES
+) -> Links:
+    """The join itself: all links of `jaccard_classes`, which also says how odd rows are handled.
+
+    Documents with equal sets are represented by the smallest of their ids. `pairs` has one row
+    (`doc_id`, `other_id`) per link between representatives. `members` has one per document:
+    `doc_id`, `n_shingles`, `representative`, and `n_links`, the other rows that it links with.
+
+    The pairs grow with the square of a group of different near copies. They are found in tiles of
+    bounded size, but deduplication should use the classes, which cost linear work.
+    """
+    pairs, members = link_pairs(docs, PartEnum(width, threshold), tile_bytes)
+    return Links(pairs, members.withColumnRenamed("size", "n_shingles"))
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row, with all columns, of each class of `jaccard_classes`: that with the smallest id.
 

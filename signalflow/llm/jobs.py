@@ -49,6 +49,15 @@ def drop_near_duplicates(
     return jaccard_join.drop_near_duplicates(read_table(spark, documents), width, threshold)
 
 
+def write_similar_pairs(
+    spark: SparkSession, documents: str, target: str, width: int = 5, threshold: float = 0.8
+) -> None:
+    """Write the `pairs` of similar texts, and their `members` with link counts, to a new folder."""
+    links = jaccard_join.jaccard_links(read_table(spark, documents), width, threshold)
+    for name, table in links._asdict().items():
+        table.write.parquet(f"{target}/{name}")
+
+
 def edit_classes(
     spark: SparkSession, documents: str, embedding: fingerprints.EditEmbedding
 ) -> DataFrame:
@@ -99,6 +108,7 @@ COMMANDS = {
     "score-toxicity": score_toxicity,
     "score-language": score_language,
     "drop-near-duplicates": drop_near_duplicates,
+    "write-similar-pairs": write_similar_pairs,
     "edit-classes": edit_classes,
     "decontaminate": decontaminate,
     "redact": redact,

@@ -11,17 +11,19 @@
    copies therefore costs linear work, and no link between different classes is lost. Documents
    that the `Similarity` proves to have no partner, such as those that only share a passage, are
    not compared across tiles either.
+
+Where the links themselves are wanted, `link_pairs` lists those of the same neighbourhoods.
 """
 
 from collections.abc import Callable
 from functools import partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from signalflow.functions.numbers import total
@@ -60,11 +62,66 @@ class Similarity(Protocol):
         """Ids of documents that surely link with none of the others, which have `size` bytes."""
 
 
+class Links(NamedTuple):
+    """The linked `pairs` of representatives, and the `members` that each of them stands for."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def link_classes(
     docs: DataFrame, similarity: Similarity, tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
     """Per row that has an id: `doc_id`, `size` and the smallest id it reaches, `component_id`."""
-    docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()
+    docs = _texts(docs)
+    described, firsts, members = _gather(docs, similarity, tile_bytes)
+    verify = partial(_verify, docs, similarity)
+    links = materialize(verify(_own_tiles(members)))
+    if (split := _split_members(docs, similarity, members)) is not None:
+        links = links.unionByName(verify(_cross_tiles(split, links, tile_bytes)))
+    edges = links.select(F.col("doc_id").alias("src"), F.col("root").alias("dst"))
+    components = connected_components(edges.where(F.col("src") != F.col("dst")))
+    component = F.coalesce("component", "doc_id")
+    classes = (
+        firsts.join(components, F.col("doc_id") == F.col("node"), "left")
+        .where((F.col("copies") > 1) | F.isnotnull("component"))
+        .select("digest", "size", component.alias("component"))
+    )
+    classified = Lookup.stored(classes).join_onto(described, ["digest", "size"])
+    return classified.select("doc_id", "size", component.alias("component_id"))
+
+
+def link_pairs(docs: DataFrame, similarity: Similarity, tile_bytes: int = TILE_BYTES) -> Links:
+    """Every link, as (`doc_id`, `other_id`) with the smaller id first, but not those of copies.
+
+    The members are the rows that have an id: `doc_id`, `size`, `representative` and `n_links`,
+    the number of other rows that it links with, copies included.
+    """
+    docs = _texts(docs)
+    described, firsts, members = _gather(docs, similarity, tile_bytes // 2)
+    compared = members.where(F.col("blocks") == 1)
+    if (split := _split_members(docs, similarity, members)) is not None:
+        compared = compared.unionByName(split)
+    pairs = materialize(
+        _fill_tiles(docs, _paired_tiles(compared))
+        .applyInArrow(lambda tile: _list_links(similarity, tile), "doc_id long, other_id long")
+        .where(F.col("doc_id") < F.col("other_id"))
+        .distinct()
+    )
+    counted = Lookup.stored(_count_links(pairs, firsts)).join_onto(described, ["digest", "size"])
+    representative = F.coalesce("representative", "doc_id").alias("representative")
+    n_links = F.zeroifnull("n_links").alias("n_links")
+    return Links(pairs, counted.select("doc_id", "size", representative, n_links))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()
+
+
+def _gather(
+    docs: DataFrame, similarity: Similarity, tile_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's description, the representative of each, and their neighbourhoods."""
     described, found = materialize_measured(
         _describe(docs, similarity), texts=F.count("*"), size=total("size")
     )
@@ -78,24 +135,36 @@ def link_classes(
         )
     )
     shards = shards_for(docs.sparkSession, similarity.signature_count(**found))
-    members = _neighbourhoods(materialize(_pivots(docs, similarity, shards)), firsts, tile_bytes)
-    verify = partial(_verify, docs, similarity)
-    links = materialize(verify(_own_tiles(members)))
+    pivots = materialize(_pivots(docs, similarity, shards))
+    return described, firsts, _neighbourhoods(pivots, firsts, tile_bytes)
+
+
+def _split_members(docs: DataFrame, similarity: Similarity, members: DataFrame) -> DataFrame | None:
+    """The members of neighbourhoods of several blocks, if there are any, without the loners."""
     split = members.where(F.col("blocks") > 1)
-    if split_bytes := split.agg(total("bytes")).first()[0]:
-        crowd = Lookup.measured(split.select("doc_id")).join_onto(docs, ["doc_id"], "left_semi")
-        split = split.join(similarity.loners(crowd, split_bytes), "doc_id", "left_anti")
-        links = links.unionByName(verify(_cross_tiles(split, links, tile_bytes)))
-    edges = links.select(F.col("doc_id").alias("src"), F.col("root").alias("dst"))
-    components = connected_components(edges.where(F.col("src") != F.col("dst")))
-    component = F.coalesce("component", "doc_id")
-    classes = (
-        firsts.join(components, F.col("doc_id") == F.col("node"), "left")
-        .where((F.col("copies") > 1) | F.isnotnull("component"))
-        .select("digest", "size", component.alias("component"))
+    if not (size := split.agg(total("bytes")).first()[0]):
+        return None
+    crowd = Lookup.measured(split.select("doc_id")).join_onto(docs, ["doc_id"], "left_semi")
+    return split.join(similarity.loners(crowd, size), "doc_id", "left_anti")
+
+
+def _count_links(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Per description with any links: its `representative` and `n_links`."""
+    copies = F.col("copies")
+    copied = Lookup.measured(firsts.where(copies > 1).select("doc_id", "copies"))
+    both_ways = pairs.union(pairs.select("other_id", "doc_id"))
+    partners = (
+        copied.renamed("other_id", "copies")
+        .join_onto(both_ways, ["other_id"])
+        .groupBy("doc_id")
+        .agg(F.sum(F.coalesce(copies, F.lit(1))).alias("partners"))
+    )
+    return (
+        firsts.join(partners, "doc_id", "left")
+        .withColumn("n_links", copies - 1 + F.zeroifnull("partners"))
+        .where(F.col("n_links") > 0)
+        .select("digest", "size", F.col("doc_id").alias("representative"), "n_links")
     )
-    classified = Lookup.stored(classes).join_onto(described, ["digest", "size"])
-    return classified.select("doc_id", "size", component.alias("component_id"))
 
 
 def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -211,16 +280,40 @@ def _cross_tiles(split: DataFrame, reached: DataFrame, tile_bytes: int) -> DataF
     return opposed.select("doc_id", "hood", "anchor", tiles.alias("tiles"))
 
 
+def _paired_tiles(members: DataFrame) -> DataFrame:
+    """One tile for each `block` of a neighbourhood, and one for every two of them."""
+    blocks, own = F.col("blocks"), F.col("block")
+    tiles = F.transform(
+        F.sequence(F.lit(0), blocks - 1),
+        lambda other: F.least(own, other) * blocks + F.greatest(own, other),
+    )
+    placed = members.withColumn("block", _block(blocks))
+    return placed.select("doc_id", "hood", "block", tiles.alias("tiles"))
+
+
+def _fill_tiles(docs: DataFrame, visits: DataFrame) -> GroupedData:
+    """Bring the texts to the `tiles` that they visit."""
+    texts = Lookup.stored(visits).join_onto(docs, ["doc_id"], "inner")
+    return texts.withColumn("tile", F.explode("tiles")).drop("tiles").groupBy("hood", "tile")
+
+
 def _verify(docs: DataFrame, similarity: Similarity, visits: DataFrame) -> DataFrame:
-    """Bring the texts to their `tiles`, and find the `root` and `anchor` that each reaches."""
+    """The `root` and `anchor` that each text reaches in each of its tiles."""
     schema = "hood long, doc_id long, root long, anchor long"
-    return (
-        Lookup.stored(visits)
-        .join_onto(docs, ["doc_id"], "inner")
-        .select("hood", F.explode("tiles").alias("tile"), "doc_id", "anchor", "text")
-        .groupBy("hood", "tile")
-        .applyInArrow(lambda tile: _span(similarity, tile), schema)
-    )
+    return _fill_tiles(docs, visits).applyInArrow(lambda tile: _span(similarity, tile), schema)
+
+
+def _list_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """The links between the two blocks of a tile, or within its only one."""
+    tile = tile.sort_by("block")
+    ids, blocks = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
+    last_block = np.searchsorted(blocks, blocks[-1])
+    linked = similarity.matcher(tile["text"].combine_chunks())
+    firsts = np.arange(last_block or len(ids) - 1)
+    partners = [linked(one, np.arange(max(one + 1, last_block), len(ids))) for one in firsts]
+    ones = np.repeat(ids[firsts], [len(found) for found in partners])
+    others = ids[np.concatenate([firsts[:0], *partners])]
+    return pa.table({"doc_id": np.minimum(ones, others), "other_id": np.maximum(ones, others)})
 
 
 def _span(similarity: Similarity, tile: pa.Table) -> pa.Table:

@@ -1,10 +1,16 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
-from signalflow.llm.jaccard_join import PartEnum, drop_near_duplicates, jaccard_classes
+from signalflow.llm.jaccard_join import (
+    PartEnum,
+    drop_near_duplicates,
+    jaccard_classes,
+    jaccard_links,
+)
 from tests.llm.corpus import WORDS, documents, edited, odd_documents, prose
 from tests.support import rows_of
 
@@ -74,6 +80,23 @@ def test_no_link_is_lost_between_the_tiles_of_a_large_group(spark):
     assert rows_of(found) == plain_classes(texts, 5, 80)
 
 
+def test_pairs_and_link_counts_equal_brute_force(spark):
+    original = prose("original", 200)
+    texts = families(10) + [edited(original, seed, seed % 5) for seed in range(80)]
+    pairs, members = jaccard_links(documents(spark, texts).repartition(4), tile_bytes=100_000)
+    sets, links = [shingles(text, 5) for text in texts], list(plain_links(texts, 5, 80))
+    first = [sets.index(one) for one in sets]
+    counts = Counter(end for link in links for end in link)
+    assert rows_of(pairs) == [(i, j) for i, j in links if (first[i], first[j]) == (i, j)]
+    assert rows_of(members) == [(i, len(one), first[i], counts[i]) for i, one in enumerate(sets)]
+
+
+def test_copies_are_counted_as_links_but_not_listed(spark):
+    pairs, members = jaccard_links(odd_documents(spark))
+    assert rows_of(pairs) == []
+    assert rows_of(members.where("n_links > 0")) == [(4, 56, 4, 2), (4, 56, 4, 2), (5, 56, 4, 2)]
+
+
 def test_documents_that_only_share_a_passage_need_no_comparison(spark):
     passage = " ".join(WORDS[:80])
     texts = [f"{passage} {' '.join(WORDS[100 * i : 100 * i + 20 + i % 2])}" for i in range(1, 9)]
@@ -99,3 +122,4 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert rows_of(drop_near_duplicates(documents(spark, []))) == []
+    assert [rows_of(table) for table in jaccard_links(documents(spark, []))] == [[], []]
