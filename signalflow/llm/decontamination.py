@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, also with other numbers, names and units.
 
-Texts become templates, in which every number, name and unit is a placeholder of its type and all
-other words are lower-cased. Windows of the documents' templates are joined with those of the
+Texts become templates, in which every number, name and unit is a placeholder of its type and
+words in capitals are lower-cased. Windows of the documents' templates are joined with those of the
 items by their hash. Windows that agree on where the item starts form an alignment, which counts
 only if its slots are consistent: each name or unit of the item is always replaced by the same
 one, and different ones by different ones. Numbers may change freely, and a window in which
@@ -25,8 +25,8 @@ NUMBER_WORDS = """
 
 # Units of length, mass, volume, time, speed, temperature, data and money.
 UNIT_SIGNS = """
-    mm cm m km ft yd mi mg g kg oz lb lbs ml l gal ms sec min hr hrs mph kph ° celsius fahrenheit
-    kb mb gb tb % percent $ € £ ¥ usd eur gbp yen foot feet inch inches
+    mm cm m km ft yd mi mg g kg oz lb lbs ml mL l gal ms sec min hr hrs mph kph ° celsius fahrenheit
+    kb kB mb gb tb % percent $ € £ ¥ usd eur gbp yen foot feet inch inches
 """.split()
 UNIT_NOUNS = """
     millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile
@@ -51,17 +51,23 @@ def tokens(text: Column) -> Column:
 
 
 def template(words: Column | str) -> Column:
-    """The tokens with typed placeholders for numbers, units and capitalised words."""
+    """The tokens with typed placeholders for numbers, units and capitalised words.
 
-    def canonical(word: Column, lower: Column) -> Column:
+    Most tokens begin with a small letter and fill no slot. They stay as they are, since changing
+    case is the costliest step.
+    """
+
+    def canonical(word: Column) -> Column:
+        lower = F.lower(word)
         return (
-            F.when(lower.isin(NUMBER_WORDS) | F.ascii(word).between(ord("0"), ord("9")), NUMBER)
+            F.when(_begins_within(word, "a", "z") & ~word.isin(*NUMBER_WORDS, *UNITS), word)
+            .when(_begins_within(word, "0", "9") | lower.isin(NUMBER_WORDS), NUMBER)
             .when(lower.isin(UNITS), UNIT)
-            .when((word != lower) & word.rlike(f"^{_CAPITALISED}"), NAME)
+            .when(word.rlike(f"^{_CAPITALISED}"), NAME)
             .otherwise(lower)
         )
 
-    return F.zip_with(words, F.transform(words, F.lower), canonical)
+    return F.transform(words, canonical)
 
 
 def find_leaks(
@@ -89,6 +95,7 @@ def find_leaks(
     windows = _windows(
         _readings(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), _tokens()),
         F.lit(sorted(widths) or [window]),
+        window,
     ).select("doc_id", "text_hash", "key", "place", "words")
     if not index.fits_broadcast:
         # Its keys alone may still fit, and then only the matching windows are shuffled.
@@ -130,6 +137,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **matching) -> DataFram
     return leaked.join_onto(keyed, ["id"], "left_anti").select("row.*")
 
 
+def _begins_within(word: Column, first: str, last: str) -> Column:
+    return (word >= first) & (word < chr(ord(last) + 1))
+
+
 def _id() -> Column:
     """The id as a join key: inside a struct, null equals null."""
     return F.struct("doc_id").alias("id")
@@ -149,16 +160,19 @@ def _union(arrays: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
-def _windows(texts: DataFrame, widths: Column) -> DataFrame:
+def _windows(texts: DataFrame, widths: Column, widest: int) -> DataFrame:
     """One row per window: its `place` from 1, its `words`, their `shape` and its hash `key`."""
-    last = F.size("tokens") - F.col("width") + 1
+    place, width = F.col("place"), F.col("width")
+    last = F.size("tokens") - width + 1
+    # Hashing in place leaves the slices to be cut only for the few windows that match.
+    hashed = (F.when(width > i, F.get("template", place + (i - 1))) for i in range(widest))
     return (
         texts.withColumn("template", template("tokens"))
         .withColumn("width", F.explode(widths))
         .withColumn("place", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
-        .withColumn("words", F.slice("tokens", F.col("place"), F.col("width")))
-        .withColumn("shape", F.slice("template", F.col("place"), F.col("width")))
-        .withColumn("key", F.xxhash64("shape"))
+        .withColumn("words", F.slice("tokens", place, width))
+        .withColumn("shape", F.slice("template", place, width))
+        .withColumn("key", F.xxhash64(*hashed))
     )
 
 
@@ -168,7 +182,7 @@ def _index(benchmark: DataFrame, window: int, min_words: int) -> DataFrame:
     items = spellings.select("item_id", F.xxhash64("text").alias("spelling"), _tokens())
     ordinary = F.array_except("shape", F.lit([NUMBER, NAME, UNIT]))
     return (
-        _windows(items, F.array(F.least(F.size("tokens"), F.lit(window))))
+        _windows(items, F.array(F.least(F.size("tokens"), F.lit(window))), window)
         .where(F.size(ordinary) >= max(min_words, 1))
         .select(
             "key",
