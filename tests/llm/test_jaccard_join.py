@@ -11,6 +11,7 @@ from signalflow.llm.jaccard_join import (
     jaccard_classes,
     jaccard_links,
 )
+from signalflow.llm.jobs import write_similar_pairs
 from tests.llm.corpus import WORDS, documents, edited, odd_documents, prose
 from tests.support import rows_of
 
@@ -91,8 +92,10 @@ def test_pairs_and_link_counts_equal_brute_force(spark):
     assert rows_of(members) == [(i, len(one), first[i], counts[i]) for i, one in enumerate(sets)]
 
 
-def test_copies_are_counted_as_links_but_not_listed(spark):
-    pairs, members = jaccard_links(odd_documents(spark))
+def test_copies_are_counted_as_links_but_not_listed(spark, tmp_path):
+    odd_documents(spark).write.parquet(f"{tmp_path}/documents")
+    write_similar_pairs(spark, f"{tmp_path}/documents", f"{tmp_path}/out")
+    pairs, members = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("pairs", "members"))
     assert rows_of(pairs) == []
     assert rows_of(members.where("n_links > 0")) == [(4, 56, 4, 2), (4, 56, 4, 2), (5, 56, 4, 2)]
 
