@@ -2,10 +2,13 @@
 
 A message can replace an earlier post, so plain running counts would be too high. Each batch
 takes back what the posts it replaces had added and adds what the new ones bring; the totals of
-all other posts are never computed again. What each post added is kept in Spark's state store, so
-a batch costs as much as its own messages.
+all other posts are never computed again. What each post added is kept in Spark's state store, in
+buckets by a hash of its id, because every state key costs a Python call of some milliseconds. A
+batch reads and rewrites only the buckets of its own messages.
 """
 
+import json
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,22 +21,43 @@ from signalflow.functions.text import has_content
 from signalflow.plans.lineage import materialize
 from signalflow.posts.messages import MEMBER_TYPES, decode_messages
 from signalflow.posts.totals import explode_tags
+from signalflow.sources.filesystem import Folder
 from signalflow.sources.keyed_table import Batch, KeyedTable, MergeRule
 from signalflow.sources.topics import open_topic
 from signalflow.streaming.runner import StreamSettings, run_stream
 
+STATE_BUCKETS = 2**14
+
 _COUNTED = ["hashtags", "tweet_count", "normalized_location"]
+_LOWEST_OFFSET = -(2**63)
+_BUCKETS_FILE = "_state_buckets"
+
 
+def keep_totals(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    stream: StreamSettings,
+    buckets: int = STATE_BUCKETS,
+) -> None:
+    """Keep hashtag and location totals below `target` current after every batch of messages.
 
-def keep_totals(spark: SparkSession, source: str, target: str, stream: StreamSettings) -> None:
-    """Keep hashtag and location totals below `target` current after every batch of messages."""
+    The totals do not depend on `buckets`. Fewer drain a backlog faster and more make a small
+    batch cheaper; allow one per thousand posts or so. A checkpoint keeps its first number.
+    """
+    _pin_buckets(Folder(spark, stream.checkpoint), buckets)
     messages = open_topic(spark, source).subscribe(stream.batch_size)
-    post = F.to_json(F.struct(*_COUNTED)).alias("post")
-    arriving = decode_messages(messages).select("unit_id", "msg_offset", post)
-    signed = arriving.groupBy("unit_id").applyInPandasWithState(
-        _replace_post,
+    arriving = decode_messages(messages).select(
+        F.pmod(F.xxhash64("unit_id"), F.lit(buckets)).alias("bucket"),
+        "unit_id",
+        # One null would make pandas round all offsets of its bucket to floats.
+        F.coalesce("msg_offset", F.lit(_LOWEST_OFFSET)).alias("msg_offset"),
+        F.to_json(F.struct(*_COUNTED)).alias("post"),
+    )
+    signed = arriving.groupBy("bucket").applyInPandasWithState(
+        _replace_posts,
         outputStructType="post string, sign long",
-        stateStructType="msg_offset long, post string",
+        stateStructType="posts binary",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
@@ -56,15 +80,34 @@ def read_totals(spark: SparkSession, target: str) -> DataFrame:
     return totals.select("kind", "term", amount.alias("total"))
 
 
-def _replace_post(
+def _pin_buckets(checkpoint: Folder, buckets: int) -> None:
+    """Refuse to resume with other buckets, in which the posts to replace would not be found."""
+    if buckets < 1:
+        raise ValueError(f"buckets must be at least 1, got {buckets}")
+    if not checkpoint.exists(_BUCKETS_FILE):
+        checkpoint.create_text(_BUCKETS_FILE, str(buckets))
+    pinned = int(checkpoint.read_text(_BUCKETS_FILE))
+    if pinned != buckets:
+        raise ValueError(f"{checkpoint.path} was started with buckets={pinned}, not {buckets}")
+
+
+def _replace_posts(
     key: tuple, messages: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """The newest version of a post with the sign 1, and the one that it replaces with -1."""
-    offset, post = max(max(zip(part["msg_offset"], part["post"])) for part in messages)
-    known_offset, known = state.getOption or (None, None)
-    if known is None or offset > known_offset:
-        state.update((offset, post))
-        signed = [(post, 1), (known, -1)] if known else [(post, 1)]
+    """The newest versions of a bucket's posts with the sign 1, and those they replace with -1."""
+    newest = {}
+    for part in messages:
+        for unit_id, version in zip(part["unit_id"], zip(part["msg_offset"], part["post"])):
+            newest[unit_id] = max(version, newest.get(unit_id, version))
+    posts = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+    signed = []
+    for unit_id, (offset, post) in newest.items():
+        known_offset, known = posts.get(unit_id, (None, None))
+        if known is None or offset > known_offset:
+            posts[unit_id] = offset, post
+            signed += [(post, 1), (known, -1)] if known else [(post, 1)]
+    if signed:
+        state.update((zlib.compress(json.dumps(posts).encode(), zlib.Z_BEST_SPEED),))
         yield pd.DataFrame(signed, columns=["post", "sign"])
 
 

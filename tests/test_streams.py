@@ -14,6 +14,7 @@ from signalflow.flows.streams import enrich_flows, keep_flow_traffic
 from signalflow.posts import live_totals, streams
 from signalflow.posts.jobs import index_stored_posts
 from signalflow.profiles.jobs import keep_profile_table, read_profile_table
+from signalflow.session import session_setting
 from signalflow.sources import tables
 from signalflow.sources.collection import Collection
 from signalflow.sources.keyed_table import KeyedTable
@@ -119,6 +120,32 @@ def test_replaced_posts_are_taken_out_of_totals(spark, stream, source, target, w
     assert update() == {"b": 1, "Y": None, "Z": 0}
 
 
+def test_many_posts_take_a_bounded_number_of_state_updates(spark, stream, source, target):
+    add_file(source, "post_messages", [message(n, n, hashtags=["a"]) for n in range(20_000)])
+    live_totals.keep_totals(spark, source, target, stream)
+    assert rows_of(live_totals.read_totals(spark, target)) == [("hashtag", "a", 20_000)]
+    assert spark.read.format("statestore").load(stream.checkpoint).count() <= 2**14
+
+
+def test_posts_in_one_bucket_replace_only_themselves(spark, stream, source, target):
+    def send(*posts):
+        add_file(source, "post_messages", [message(*post, hashtags=[tag]) for *post, tag in posts])
+
+    def update():
+        with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
+            live_totals.keep_totals(spark, source, target, stream, buckets=1)
+
+    high = 2**62
+    send((high, "1", "old"), (None, "2", "unordered"), (5, "é", "stays"), (4, "é", "older"))
+    send((high + 1, "1", "new"), (None, "01", "other"), (0, "2", "new"), (3, "é", "late"))
+    send((5, "é", "stays"))
+    crash_and_resume(update, KeyedTable, "upsert", after=1)
+    totals = live_totals.read_totals(spark, target).drop("kind")
+    assert rows_of(totals) == [("new", 2), ("other", 1), ("stays", 1)]
+    with pytest.raises(ValueError, match="buckets=1, not 2"):
+        live_totals.keep_totals(spark, source, target, stream, buckets=2)
+
+
 def test_a_backlog_drains_in_batches_of_bounded_bytes(spark, tmp_path, monkeypatch, source, target):
     monkeypatch.setattr(tables, "BATCH_BYTES", 1)
     for offset in range(3):
