enrich_flows: stop shuffling the enriched flows by day

Symptom: enrich_flows shuffled 338 MB to store 44 MB of flow records.
Evidence: 334 MB of that was the rebalance by day just before the write. It moved every flow at its widest, even when the flows already lay together by day.
Fix: One pass measures the files that a batch's tasks would write. If they are large and few per task, they are written in place; otherwise the flows are rebalanced before enrichment. Tasks keep their few files open instead of sorting. Lookups too large to broadcast keep the old plan.
Effect: at 1 GB of input CPU 729 -> 805 s, shuffle 3.34 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.28 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 453 -> 202 MB; at 6 GB of input CPU 2484 -> 2536 s, shuffle 19.95 -> 8.44 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 7.66 GB, longest task 41 -> 32 s, peak JVM execution memory of a task 872 -> 202 MB; with hot keys, at 1 GB of input CPU 603 -> 757 s, shuffle 3.26 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.26 GB, longest task 21 -> 30 s, peak JVM execution memory of a task 453 -> 202 MB.

@@ -33,10 +33,16 @@ def enrich_flows(
     dictionaries = Dictionaries.build(read_table(spark, flow_labels))
     ranges = RangeIndex.build(read_table(spark, ip_ranges))
     flows, rejects = Collection(spark, collection, INDEX_DAY), Collection(spark, quarantine)
+    # Flows are gathered by day while they are narrow, unless a lookup may scatter them again.
+    gathered = dictionaries.entries.fits_broadcast and ranges.pieces.fits_broadcast
+    # Rejects get no day, so a task needs only one file for them.
+    day = F.when(F.isnull("reject"), utc_date(F.col("received_at")))
 
     def store(checked: DataFrame, batch: Batch) -> None:
-        dated = checked.withColumn(INDEX_DAY, utc_date(F.col("received_at")))
-        flows.append_checked(enrich_whole_rows(dated, dictionaries, ranges), batch.label, rejects)
+        dated = checked.withColumn(INDEX_DAY, day)
+        dated = flows.gather(dated) if gathered else dated
+        enriched = enrich_whole_rows(dated, dictionaries, ranges)
+        flows.append_checked(enriched, batch.label, rejects, gathered)
 
     records = _records(spark, source, stream)
     reason = first_reason({"unsupported_version": ~is_supported()})

@@ -7,10 +7,13 @@ from datetime import UTC, date, datetime, timedelta
 from itertools import chain
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from signalflow.functions.numbers import total
+from signalflow.plans.lookups import size_in_bytes
+from signalflow.session import session_setting
 from signalflow.sources.filesystem import Folder
 
 INDEX_DAY = "index_day"
@@ -21,6 +24,16 @@ _SCHEMAS = "_schemas"
 _COMPACTED = f"{_LABEL}=compacted-"
 _REPLACED = "_replaced.json"
 
+_TARGET_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_MERGE_TASKS = "spark.sql.adaptive.coalescePartitions.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Every open file buffers its rows, so a task with a whole input split may fill only a few at once.
+_MAX_FILES_UNSHUFFLED = 4
+
+# A safety limit, should the shuffle deal one task many partitions: Spark sorts the rows beyond it.
+_MAX_OPEN_FILES = 16
+
 
 class Collection:
     """Rows of any number of shapes under `<path>/[<column>=<value>/]append_label=<label>/`.
@@ -57,16 +70,32 @@ class Collection:
             _write(rows, self._partition_by, self._folder / staging)
             self._move_in(staging, label)
 
-    def append_checked(self, rows: DataFrame, label: str, quarantine: Self) -> None:
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together now, ahead of per-row work that makes them wider.
+
+        One pass measures the files that the tasks would write as they are. The rows are shuffled
+        only if those are below Spark's target size on average, or too many for one task.
+        """
+        files = _unshuffled_files(rows, self._partition_by)
+        as_bytes = self._spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+        target = as_bytes(rows.sparkSession.conf.get(_TARGET_SIZE))
+        if files.size >= files.number * target and files.most_in_task <= _MAX_FILES_UNSHUFFLED:
+            return rows
+        return rows.hint("rebalance", files.partitions, *self._partition_by)
+
+    def append_checked(
+        self, rows: DataFrame, label: str, quarantine: Self, gathered: bool = False
+    ) -> None:
         """`append` the rows whose struct `reject` is null, and the other structs to `quarantine`.
 
         Both kinds are written in one pass, so the rows are neither cached nor computed twice.
+        `gathered` says that they come from `gather` and have not been shuffled since.
         """
         self.declare(rows.drop("reject").schema)
         with self._folder.staging() as staging:
             marked = rows.withColumn("rejected", F.col("reject").isNotNull())
             path = self._folder / f"{staging}/rows"
-            _write(marked, ["rejected", *self._partition_by], path)
+            _write(marked, ["rejected", *self._partition_by], path, gathered)
             staged = self._spark.read.schema(marked.schema).parquet(path)
             quarantine.append(staged.where("rejected").select("reject.*"), label)
             self._move_in(f"{staging}/rows/rejected=false", label)
@@ -169,10 +198,37 @@ class Collection:
                 self._folder.move(source, target)
 
 
-def _write(rows: DataFrame, partition_by: list[str], path: str) -> None:
-    """Gather each partition's rows first, or every task would write a small file for each."""
-    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    gathered.write.partitionBy(*partition_by).parquet(path)
+def _write(rows: DataFrame, partition_by: list[str], path: str, gathered: bool = False) -> None:
+    """Gather each partition's rows first, or every task would write a small file for each.
+
+    Tasks with `gathered` rows keep their files open instead of sorting the rows. Spark may split
+    those tasks but not merge them, so that each has only a few files.
+    """
+    if gathered:
+        with (
+            session_setting(rows.sparkSession, _OPEN_FILES, _MAX_OPEN_FILES),
+            session_setting(rows.sparkSession, _MERGE_TASKS, False),
+        ):
+            rows.write.partitionBy(*partition_by).parquet(path)
+    else:
+        rows = rows.hint("rebalance", *partition_by) if partition_by else rows
+        rows.write.partitionBy(*partition_by).parquet(path)
+
+
+def _unshuffled_files(rows: DataFrame, partition_by: list[str]) -> Row:
+    """The `number`, `size`, `most_in_task` and `partitions` of one file per task and partition.
+
+    Rows without a partition value are not counted.
+    """
+    groups = rows.groupBy(F.spark_partition_id().alias("_task"), *partition_by)
+    files = groups.agg(size_in_bytes(rows).alias("_size")).dropna(subset=partition_by)
+    files = files.withColumn("_in_task", F.count("*").over(Window.partitionBy("_task")))
+    return files.agg(
+        F.count("*").alias("number"),
+        total("_size").alias("size"),
+        F.coalesce(F.max("_in_task"), F.lit(0)).alias("most_in_task"),
+        F.count_distinct(*partition_by).alias("partitions"),
+    ).first()
 
 
 def _count_files(scan: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,6 +80,20 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def partitioned_writes():
+    """Collect the physical plans of the frames that are written to partition folders."""
+    original, plans = DataFrameWriter.partitionBy, []
+
+    def recorded(writer, *columns):
+        if columns:
+            plans.append(physical_plan(writer._df))
+        return original(writer, *columns)
+
+    with patch.object(DataFrameWriter, "partitionBy", recorded):
+        yield plans
+
+
 @contextmanager
 def failing_once(owner, method, after=0, completes=False):
     """Interrupt one call of a method, after some good ones, before or behind its own work."""
