top_sources_by_peers: count ports only for the leading sources

Symptom: top_sources_by_peers shuffled 69 MB to pick 50 sources from 44 MB of flow records.
Evidence: Two distinct counts in one aggregation made Spark expand each flow to three rows. A million flows sent 2.0 million rows into the first shuffle, with the ports of every source, although only peers decide the rank.
Fix: Rank the sources from their address pairs alone, broadcast the n leaders, and count their ports and flows in a second scan. The broadcast has at most n rows at any data size, and a hot source is still spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 132 -> 159 s, shuffle 0.70 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.21 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 285 -> 143 MB; at 6 GB of input CPU 503 -> 435 s, shuffle 4.64 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.24 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 141 -> 164 s, shuffle 0.63 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 252 -> 126 MB.

@@ -92,15 +92,20 @@ def conversation_partners(flows: DataFrame, sources: int = 50, partners: int = 5
 
 
 def top_sources_by_peers(flows: DataFrame, n: int = 50) -> DataFrame:
-    """The sources that reach most distinct destinations, as scanners do."""
-    sources = flows.dropna(subset=["src_addr", "dst_addr"]).groupBy("src_addr")
-    reach = sources.agg(
-        F.count_distinct("dst_addr").alias("peers"),
-        F.count_distinct("dst_port").alias("ports"),
-        F.count("*").alias("flows"),
+    """The sources that reach most distinct destinations, as scanners do.
+
+    Only address pairs are shuffled to rank the sources. A second pass counts the ports and flows
+    of the `n` leaders.
+    """
+    linked = flows.dropna(subset=["src_addr", "dst_addr"])
+    reach = linked.groupBy("src_addr").agg(F.count_distinct("dst_addr").alias("peers"))
+    leaders = top_n(reach, n, [F.desc("peers"), "src_addr"], "src_rank")
+    counted = (
+        linked.join(F.broadcast(leaders), "src_addr")
+        .groupBy("src_addr", "src_rank", "peers")
+        .agg(F.count_distinct("dst_port").alias("ports"), F.count("*").alias("flows"))
     )
-    ranked = top_n(reach, n, [F.desc("peers"), "src_addr"], "src_rank")
-    return ranked.select("src_addr", "src_rank", "peers", "ports", "flows")
+    return top_n(counted, n, ["src_rank"])
 
 
 def approx_cardinality(flows: DataFrame) -> DataFrame:

@@ -1,3 +1,6 @@
+import re
+
+from signalflow.flows.dashboards import top_sources_by_peers
 from signalflow.flows.labels import Dictionaries, expand_tcp_flags, name_services
 from signalflow.flows.networks import classify_locality, label_autonomous_systems
 from signalflow.flows.normalization import (
@@ -7,9 +10,10 @@ from signalflow.flows.normalization import (
 )
 from signalflow.operators.ip_ranges import RangeIndex
 from tests.samples import RANGES
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 ENDS = "src_addr string, dst_addr string"
+CONTACTS = f"{ENDS}, dst_port int"
 
 
 def test_each_version_reads_its_own_columns(spark):
@@ -75,3 +79,28 @@ def test_a_flow_belongs_to_its_public_source_even_if_that_is_unlisted(spark, eit
     flows = label_autonomous_systems(classify_locality(frame(spark, ENDS, cases)), ranges)
     found = flows.select("src_addr", "dst_addr", "src_as", "dst_as", "autonomous_system", "country")
     assert rows_of(found) == [(*ends, *labels) for ends, labels in cases.items()]
+
+
+def test_ports_are_shuffled_only_for_the_leading_sources(spark):
+    flows = frame(spark, CONTACTS, [("a", "x", 1), ("b", "x", 2)])
+    plan = physical_plan(top_sources_by_peers(flows, n=1))
+    _, ranking = plan.split("BroadcastExchange")
+    assert "Expand" not in plan and "TakeOrderedAndProject(limit=1" in ranking
+    assert not re.search(r"Exchange.*dst_port", ranking)
+
+
+def test_sources_come_in_rank_order_with_copies_ties_and_missing_values(spark):
+    contacts = [
+        *[("c", "x", 1)] * 2,
+        *[("c", "y", 1), ("c", "c", 0), ("c", "x", None), ("c", None, 9)],
+        *[("a", "x", None), ("a", "X", None)],
+        *[("B", "x", 1), ("B", "", 2)],
+        *[("", "x", port) for port in range(9)],
+        *[(None, peer, 1) for peer in "wxyz"],
+        ("d", None, 1),
+    ]
+    flows = frame(spark, CONTACTS, contacts)
+    ranked = [("c", 1, 3, 2, 5), ("B", 2, 2, 2, 2), ("a", 3, 2, 0, 2), ("", 4, 1, 9, 9)]
+    for n in (0, 2, 50):
+        assert top_sources_by_peers(flows, n).collect() == ranked[:n]
+    assert top_sources_by_peers(frame(spark, CONTACTS, [])).collect() == []
